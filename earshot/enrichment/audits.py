@@ -10,14 +10,16 @@ from earshot import schemas
 from earshot.enrichment.replies import (
     ALLOWED_RANGES,
     ALLOWED_VALUES,
+    BODY,
     INSIGHTS,
+    REPLY_SCHEMAS,
     VALID,
     decode_replies,
-    sentiment_object,
 )
 from earshot.functions import strict_json
 from earshot.functions.logic import first_label, is_true
 from earshot.functions.sentiment import keyword_label, lexicon_score, sentiment_category
+from earshot.plans.execution import evaluate_once
 
 CALL_OUTCOMES = {
     "valid_calls": VALID,
@@ -56,23 +58,19 @@ def pending_model_requests(posts: DataFrame, replies: DataFrame, kind: str = INS
 
 def reply_schema_violations(replies: DataFrame) -> DataFrame:
     """Each field of a valid insight reply that is ``missing``, ``wrong_type`` or ``not_allowed``."""
-    sections = ((sentiment_object(INSIGHTS), schemas.SENTIMENT), (F.col("document"), schemas.FINDINGS))
-    problems = [
-        _problem(strict_json.member(source, field.name), field).alias(field.name)
-        for source, schema in sections
+    outer = strict_json.parse_object(F.col(BODY), REPLY_SCHEMAS[INSIGHTS].names)
+    inner = strict_json.member(F.col("findings"), "sentiment")
+    parts = {"findings": outer, "sentiment": strict_json.as_object(inner, schemas.SENTIMENT.names)}
+    checks = (
+        F.struct(
+            F.lit(field.name).alias("field_name"),
+            _problem(strict_json.member(F.col(part), field.name), field).alias("problem"),
+        )
+        for part, schema in (("sentiment", schemas.SENTIMENT), ("findings", schemas.FINDINGS))
         for field in schema
-    ]
-    checked = decode_replies(replies, INSIGHTS).where(F.col("status") == VALID)
-    found = (
-        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("problem"))
-        for _, schema in sections
-        for name in schema.names
-    )
-    return (
-        checked.select("reply_id", *problems)
-        .select("reply_id", F.inline(F.array(*found)))
-        .where(F.col("problem").isNotNull())
     )
+    valid = decode_replies(replies, INSIGHTS).where(F.col("status") == VALID)
+    return evaluate_once(valid, parts).select("reply_id", F.inline(F.array(*checks))).dropna()
 
 
 def model_fallback_rates(posts: DataFrame, replies: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def _problem(value: Column, field: T.StructField) -> Column:
         schemas.FLAG: strict_json.as_boolean,
     }
     typed = readers.get(field.dataType, strict_json.as_array)(value)
-    rules = {"missing": strict_json.is_missing(value), "wrong_type": typed.isNull()}
+    rules = {"missing": value.isNull(), "wrong_type": typed.isNull()}
     if field.dataType == schemas.TEXTS:
         rules["wrong_type"] |= F.exists(typed, lambda element: element.isNull())
     if field.name in ALLOWED_VALUES:

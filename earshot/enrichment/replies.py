@@ -14,11 +14,17 @@ from earshot import schemas
 from earshot.functions import strict_json
 from earshot.functions.logic import first_label, named
 from earshot.functions.sentiment import LABELS
-from earshot.functions.strict_json import as_array, as_number, as_string, member
-from earshot.plans.execution import evaluate_once
+from earshot.functions.strict_json import as_boolean, as_number, as_string, member
+from earshot.functions.text import no_strings
+from earshot.plans.execution import built_once, evaluate_once
 from earshot.plans.ranking import top_per_group
 
 SENTIMENT, BRANDS, INSIGHTS = KINDS = ("sentiment", "brands", "insights")
+REPLY_SCHEMAS = {
+    SENTIMENT: schemas.SENTIMENT,
+    BRANDS: T.ArrayType(schemas.MENTION),
+    INSIGHTS: schemas.record(schemas.record(sentiment=schemas.SENTIMENT), schemas.FINDINGS),
+}
 VALID = "valid"
 
 # The values and ranges that the model is asked to keep to.
@@ -33,68 +39,46 @@ ALLOWED_VALUES = {
 }
 ALLOWED_RANGES = {"sentiment_score": (-1, 1), "confidence": (0, 1)}
 
+# What may surround the JSON of a reply: white space, and one code fence.
 PADDING = " \t\r\n\f\v"
 CODE_FENCE = r"(?s)\A```(?:json)?(.*)```\z"
+# The column of a decoded reply that holds its JSON text, marked for strict reading.
+BODY = "_body"
+SCALAR_READERS = {schemas.TEXT: as_string, schemas.REAL: as_number, schemas.FLAG: as_boolean}
+
 
+def decode_replies(replies: DataFrame, kind: str | None = None) -> DataFrame:
+    """Add the ``status`` to all replies, or those of one kind, and prepare ``reply_fields``.
 
-def sentiment_object(kind: str) -> Column:
-    """Where a decoded reply of this kind keeps its sentiment fields."""
-    return member(F.col("document"), "sentiment") if kind == INSIGHTS else F.col("document")
+    The status is ``no_reply``, ``not_json``, ``wrong_shape`` or ``valid``.
+    """
+    if kind is None:
+        return evaluate_once(replies, _decoding_steps(KINDS))
+    return evaluate_once(replies.where(F.col("kind") == kind), _decoding_steps((kind,)))
 
 
+@built_once
 def reply_fields(kind: str) -> dict[str, Column]:
     """The typed columns that a decoded reply of this kind supplies."""
+    document = _document(kind)
     if kind == BRANDS:
-        return {"brands": _mentions(_brand_entries())}
-    findings = _read(F.col("document"), schemas.FINDINGS) if kind == INSIGHTS else {}
-    return {**_read(sentiment_object(kind), schemas.SENTIMENT), **findings}
-
-
-def decode_replies(replies: DataFrame, kind: str | None = None) -> DataFrame:
-    """Add the JSON ``document`` and the ``status`` to all replies, or to those of one kind.
-
-    The status is ``no_reply``, ``not_json``, ``wrong_shape`` or ``valid``. White space and one
-    code fence around the JSON are allowed; prose is not.
-    """
-    kinds = KINDS if kind is None else (kind,)
-    if kind is not None:
-        replies = replies.where(F.col("kind") == kind)
-    body = F.regexp_replace(F.btrim("reply", F.lit(PADDING)), CODE_FENCE, "$1")
-    has_shape = F.coalesce(*(F.when(F.col("kind") == name, _has_shape(name)) for name in kinds))
-    status = first_label(
-        {
-            "no_reply": F.col("reply").isNull(),
-            "not_json": F.col("document").isNull(),
-            VALID: has_shape,
-        },
-        "wrong_shape",
-    )
-    return evaluate_once(replies, "document", strict_json.parse(body)).withColumn("status", status)
+        return {"brands": _typed(document, REPLY_SCHEMAS[BRANDS])}
+    if kind == SENTIMENT:
+        return _fields(document, schemas.SENTIMENT)
+    sentiment = _fields(member(document, "sentiment"), schemas.SENTIMENT)
+    return {**sentiment, **_fields(document, schemas.FINDINGS)}
 
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """The status of each reply and, if it is valid, its score, label and brand names."""
-    sentiment, brands, insights = (reply_fields(kind) for kind in KINDS)
-
-    def when_valid(**by_kind: Column) -> Column:
-        chosen = (F.when(F.col("kind") == kind, value) for kind, value in by_kind.items())
-        return F.when(F.col("status") == VALID, F.coalesce(*chosen))
-
-    return decode_replies(replies).select(
-        "reply_id",
-        "post_seq",
-        "kind",
-        "status",
-        *(
-            when_valid(sentiment=sentiment[name], insights=insights[name]).alias(name)
-            for name in ("sentiment_score", "sentiment_label")
-        ),
-        when_valid(
-            sentiment=F.array().cast(schemas.TEXTS),
-            brands=brands["brands"]["brand_name"],
-            insights=insights["brands"]["brand_name"],
-        ).alias("brand_names"),
-    )
+    core = {
+        name: F.coalesce(reply_fields(SENTIMENT)[name], reply_fields(INSIGHTS)[name])
+        for name in ("sentiment_score", "sentiment_label")
+    }
+    entries = F.coalesce(_document(BRANDS), member(_document(INSIGHTS), "brands"))
+    core["brand_names"] = _typed(member(entries, "brand_name"), schemas.TEXTS)
+    if_valid = {name: F.when(F.col("status") == VALID, value) for name, value in core.items()}
+    return decode_replies(replies).select("reply_id", "post_seq", "kind", "status", *named(if_valid))
 
 
 def valid_answers(replies: DataFrame, kind: str) -> DataFrame:
@@ -109,34 +93,62 @@ def latest_answers(replies: DataFrame, kind: str) -> DataFrame:
     return top_per_group(answers, ["post_seq"], [F.desc("reply_id")], 1, "_rank").drop("_rank")
 
 
-def _brand_entries() -> Column:
-    """The entries of a reply about brands, which may be a list or one bare entry."""
-    return F.coalesce(as_array(F.col("document")), F.array("document"))
+def _document(kind: str) -> Column:
+    """The opened JSON of a decoded reply, or null if the reply is of another kind."""
+    return F.col(f"_{kind}")
 
 
-def _read(source: Column, schema: T.StructType) -> dict[str, Column]:
-    readers = {
-        schemas.TEXT: as_string,
-        schemas.TEXTS: strict_json.strings_in,
-        schemas.REAL: as_number,
-        schemas.FLAG: strict_json.as_boolean,
-        T.ArrayType(schemas.MENTION): lambda value: _mentions(as_array(value)),
+@built_once
+def _decoding_steps(kinds: tuple[str, ...]) -> dict[str, Column]:
+    reply = F.col("reply")
+    is_bare = reply.startswith("{") & reply.endswith("}")
+    unwrapped = F.regexp_replace(F.btrim(reply, F.lit(PADDING)), CODE_FENCE, "$1")
+    outcomes = {
+        VALID: F.coalesce(*(F.when(F.col("kind") == kind, _has_shape(kind)) for kind in kinds)),
+        "no_reply": reply.isNull(),
+        "not_json": strict_json.parse(F.col(BODY)).isNull(),
+    }
+    return {
+        "_text": F.when(is_bare, reply).otherwise(unwrapped),
+        BODY: strict_json.mark(F.col("_text")),
+        **{f"_{kind}": F.when(F.col("kind") == kind, _open(kind)) for kind in kinds},
+        "status": first_label(outcomes, "wrong_shape"),
     }
-    return {field.name: readers[field.dataType](member(source, field.name)) for field in schema}
+
+
+def _open(kind: str) -> Column:
+    body = F.col(BODY)
+    if kind != BRANDS:
+        return strict_json.parse_record(body, REPLY_SCHEMAS[kind])
+    # A reply about brands may be a list, or one bare entry.
+    entries = strict_json.as_records(strict_json.parse(body), schemas.MENTION)
+    entry = strict_json.parse_record(body, schemas.MENTION)
+    return F.when(body.rlike(r"\A\s*\["), entries).otherwise(F.array(entry))
+
+
+def _has_shape(kind: str) -> Column:
+    if kind == BRANDS:
+        return F.forall(_document(BRANDS), _is_mention)
+    fields = reply_fields(kind)
+    return fields["sentiment_score"].isNotNull() & fields["sentiment_label"].isNotNull()
 
 
 def _is_mention(entry: Column) -> Column:
     return as_string(member(entry, "brand_name")).isNotNull()
 
 
-def _mentions(entries: Column) -> Column:
-    usable = F.filter(F.coalesce(entries, F.array().cast("array<variant>")), _is_mention)
-    return F.transform(usable, lambda entry: F.struct(*named(_read(entry, schemas.MENTION))))
+def _fields(members: Column, schema: T.StructType) -> dict[str, Column]:
+    return {field.name: _typed(member(members, field.name), field.dataType) for field in schema}
 
 
-def _has_shape(kind: str) -> Column:
-    if kind == BRANDS:
-        return F.forall(_brand_entries(), _is_mention)
-    sentiment = sentiment_object(kind)
-    has_score = as_number(member(sentiment, "sentiment_score")).isNotNull()
-    return has_score & as_string(member(sentiment, "sentiment_label")).isNotNull()
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A scalar of this type or null; or a list, which keeps only its strings or its mentions."""
+    if kind in SCALAR_READERS:
+        return SCALAR_READERS[kind](value)
+    if kind == schemas.TEXTS:
+        return F.coalesce(F.array_compact(F.transform(value, as_string)), no_strings())
+
+    def mention(entry: Column) -> Column:
+        return F.struct(*named(_fields(entry, schemas.MENTION)))
+
+    return F.coalesce(F.transform(F.filter(value, _is_mention), mention), F.array().cast(kind))

@@ -1,80 +1,118 @@
-"""Strict, typed access to JSON text through Spark's variant type.
+"""Strict, typed access to JSON text, on top of ``from_json``.
 
-``from_json`` is too forgiving to validate input: it turns numbers into strings, accepts single
-quotes and ignores whatever follows the first value. Here a value of another JSON type than the
-one asked for reads as null, and nothing is ever converted.
+By itself ``from_json`` is too forgiving to validate input: it reads ``5`` and ``"5"`` alike, and
+ignores whatever follows the first value. Spark's variant type keeps types apart, but it refuses
+repeated keys and its fields are slow to read. Two small changes to the text close both gaps:
+
+* ``mark`` puts a space at the start of every JSON string. Every value is then read as text, and
+  only a string begins with a space; anything else comes as its JSON literal.
+* The text is parsed inside an array, followed by a string without that space. Marked text has no
+  such string, so finding it in second place proves that exactly one value came before it.
+
+The ``as_`` functions take one such value. They give null if it has another type; none converts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from earshot.functions.text import no_strings
+from earshot.schemas import TEXT, TEXTS, record
 
 WHITESPACE = " \t\r\n"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+MARK, QUOTE, BACKSLASH = " ", '"', "\\"
+SEAL = "end"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
 
-def parse(text: Column) -> Column:
-    """The variant of ``text`` if that is exactly one JSON value, otherwise null.
+def mark(text: Column) -> Column:
+    """JSON text with every string marked. It is valid exactly if ``text`` is.
 
-    Spark's parser stops after the first value. To make it read to the end, the text is placed in
-    an array and followed by its own hash: only one whole value leaves the hash in second place.
+    Escaped backslashes and quotes are respelled first, so every remaining quote opens or closes a
+    string. After a closing one the mark is only white space.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    respelled = text
+    for character in (BACKSLASH, QUOTE):
+        by_number = f"{BACKSLASH}u{ord(character):04x}"
+        respelled = F.replace(respelled, F.lit(BACKSLASH + character), F.lit(by_number))
+    plain = F.when(text.contains(BACKSLASH + QUOTE), respelled).otherwise(text)
+    return F.replace(plain, F.lit(QUOTE), F.lit(QUOTE + MARK))
+
+
+def parse(marked: Column) -> Column:
+    """The value of marked text that is exactly one JSON value, otherwise null."""
+
+    def unseal(items: Column) -> Column:
+        return F.when(F.get(items, 1) == SEAL, F.coalesce(F.get(items, 0), F.lit("null")))
+
+    sealed = F.concat(F.lit("["), marked, F.lit(f',"{SEAL}"]'))
+    return _with(F.from_json(sealed, TEXTS, STRICT), unseal)
 
-    def unseal(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (as_integer(F.get(pair, 1)) == seal)
-        return F.when(intact, F.get(pair, 0))
 
-    # The lambda binds the parsed pair to a name, so the text is parsed once for its three uses.
-    return F.transform(F.array(as_array(F.try_parse_json(sealed))), unseal)[0]
+def parse_object(marked: Column, keys: Iterable[str]) -> Column:
+    """``as_object`` of ``parse``, in a single pass over the text."""
+    return _parse_shaped(marked, _shape_of(_flat(keys)))
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a member is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def parse_record(marked: Column, schema: T.StructType) -> Column:
+    """An object whose nested objects and arrays are opened as far as ``schema`` has them.
+
+    Where something else stands in the place of one, that place is null. The usual document takes
+    a single pass; only one with such a place is taken apart level by level.
+    """
+    shape = _shape_of(schema)
+    piecewise = _with(parse(marked), lambda value: _take_apart(value, shape))
+    return F.coalesce(_parse_shaped(marked, shape), piecewise)
 
 
-def member(value: Column, key: str) -> Column:
-    """One member of an object, matched case-sensitively; null if ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def member(members: Column, key: str) -> Column:
+    """The value of a key, matched case-sensitively. It is null if absent or JSON null."""
+    return members[MARK + key]
 
 
 def as_object(value: Column, keys: Iterable[str]) -> Column:
-    """An object as a struct with one variant for each of ``keys``, matched case-sensitively."""
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.try_variant_get(value, "$", f"struct<{members}>")
+    """An object, from which ``member`` takes any of ``keys``. Of a repeated key the last counts."""
+    return F.when(value.startswith("{"), F.from_json(value, _shape_of(_flat(keys)), STRICT))
+
+
+def as_records(value: Column, schema: T.StructType) -> Column:
+    """An array whose elements are opened as ``parse_record`` would."""
+    return _take_apart(value, T.ArrayType(_shape_of(schema)))
 
 
 def as_array(value: Column) -> Column:
-    """An array as an array of variants."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The values of an array."""
+    return F.when(value.startswith("["), F.from_json(value, TEXTS))
 
 
 def as_string(value: Column) -> Column:
     """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    unmarked = F.substr(value.cast("binary"), F.lit(len(MARK) + 1)).cast("string")
+    return F.when(value.startswith(MARK), unmarked)
 
 
 def as_boolean(value: Column) -> Column:
     """JSON ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def as_integer(value: Column) -> Column:
     """An integer literal that fits 64 bits. ``1.0`` and ``1e2`` are not."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(~value.startswith(MARK), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    # A number beyond the range of doubles comes as Infinity in quotes, but without the mark.
+    return F.when(~value.startswith(MARK), F.replace(value, F.lit(QUOTE)).try_cast("double"))
 
 
 def as_time(value: Column) -> Column:
@@ -85,10 +123,49 @@ def as_time(value: Column) -> Column:
 
 def as_string_array(value: Column) -> Column:
     """An array that holds nothing but strings and nulls."""
-    fits = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(fits, F.try_variant_get(value, "$", "array<string>"))
 
+    def strings(items: Column) -> Column:
+        fits = F.forall(items, lambda item: item.isNull() | item.startswith(MARK))
+        return F.when(fits, F.transform(items, as_string))
+
+    return _with(as_array(value), strings)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _flat(keys: Iterable[str]) -> T.StructType:
+    return record(**dict.fromkeys(keys, TEXT))
+
+
+def _shape_of(kind: T.DataType) -> T.DataType:
+    """The type to read marked text with: keys are marked, and every other value is text."""
+    if isinstance(kind, T.StructType):
+        members = {MARK + field.name: _shape_of(field.dataType) for field in kind}
+        return record(**members, **{SEAL: TEXT})
+    return T.ArrayType(_shape_of(kind.elementType)) if isinstance(kind, T.ArrayType) else TEXT
+
+
+def _parse_shaped(marked: Column, shape: T.StructType) -> Column:
+    def unseal(read: Column) -> Column:
+        intact = read["malformed"].isNull() & F.get(read["items"], 1)[SEAL].isNotNull()
+        return F.when(intact, F.get(read["items"], 0))
+
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{SEAL}":""}}]}}'))
+    schema = record(items=T.ArrayType(shape), malformed=TEXT)
+    return _with(F.from_json(sealed, schema, STRICT), unseal)
+
+
+def _take_apart(value: Column, shape: T.DataType) -> Column:
+    if isinstance(shape, T.ArrayType):
+        return F.transform(as_array(value), lambda item: _take_apart(item, shape.elementType))
+    if not isinstance(shape, T.StructType):
+        return value
+
+    def opened(members: Column) -> Column:
+        parts = (_take_apart(members[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.struct(*parts)
 
-def strings_in(value: Column) -> Column:
-    """The strings of an array, in order. Anything that is not an array has none."""
-    return F.coalesce(F.array_compact(F.transform(as_array(value), as_string)), no_strings())
+    return F.when(value.startswith("{"), _with(F.from_json(value, _flat(shape.names)), opened))

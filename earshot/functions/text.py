@@ -35,7 +35,8 @@ def no_strings() -> Column:
 
 def longer_than(text: Column, limit: int) -> Column:
     """Whether ``text`` has more than ``limit`` code points. Null is not longer."""
-    return F.coalesce(F.length(text) > limit, F.lit(False))
+    # The byte length is known without a scan, and settles it for nearly every value.
+    return F.coalesce((F.octet_length(text) > limit) & (F.length(text) > limit), F.lit(False))
 
 
 def place_columns(location: Column) -> dict[str, Column]:
@@ -44,7 +45,7 @@ def place_columns(location: Column) -> dict[str, Column]:
     The country is the last piece. The city is the first of two or more, and the region the
     next-to-last of three or more. A missing or empty piece gives null.
     """
-    commas = F.length(location) - F.length(F.replace(location, F.lit(","), F.lit("")))
+    commas = F.octet_length(location) - F.octet_length(F.replace(location, F.lit(","), F.lit("")))
 
     def piece(value: Column, commas_needed: int) -> Column:
         return F.when((commas >= commas_needed) & (F.trim(value) != ""), F.trim(value))

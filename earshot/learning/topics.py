@@ -4,6 +4,9 @@ Posts are too short and too formulaic for a topic model over all their words, wh
 phrase rather than subjects. So the things that people talk about are picked out first: common
 nouns, recognized by the article or possessive before them. Things that keep coming up one after
 the other are then linked, and each connected group is a theme.
+
+Everything is learned from distinct texts, in which a word counts once, so that neither a flood
+of copies nor one long rant can make a theme.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.logic import is_true
@@ -23,8 +26,10 @@ from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import greatest_per_key, top_per_group
 from earshot.plans.scratch import materialize, materialize_with, measure
 
-# A word, or any other visible character, which keeps phrases from spanning punctuation.
-TOKEN = r"\p{L}[\p{L}'-]*|\S"
+WORD = r"\p{Ll}[\p{Ll}'-]+"
+WORD_START = r"(?<![\p{L}'-])"
+# Looks ahead at a word and the one after it, if any, so that successive matches can overlap.
+PHRASE_AHEAD = rf"(?=({WORD}(?: {WORD})?))"
 LISTED_TERMS = 10
 
 
@@ -33,119 +38,143 @@ class TopicSettings:
     """What counts as a thing, and as a link between two things."""
 
     language: str = "english"
-    determiners: Sequence[str] = ("the", "a", "an", "this", "that", "my", "our", "your", "their")
-    # A thing follows a determiner this many times, and in this share of its uses.
-    min_uses: int = 3
+    determiners: Sequence[str] = ("the", "a", "an", "this", "my", "our", "your", "their")
+    # A thing follows a determiner in this many texts, and in this share of those that use it.
+    # Names of brands and products follow determiners too, but hardly ever in lower case.
+    min_texts: int = 3
     min_noun_share: float = 0.2
     # Two words are one thing if the second follows the first this often.
     min_phrase_share: float = 0.4
-    # A noun whose posts have a mean score this far from zero is a verdict, like "a disaster".
-    max_tone: float = 0.35
-    # Linked things meet this many times, this much more often than by chance, and each is among
-    # the other's closest few.
-    min_meetings: int = 3
-    min_lift: float = 3.0
+    # A noun whose texts have a mean score this far from zero is a verdict, like "a disaster".
+    max_tone: float = 0.3
+    # Linked things meet more often than by chance, by this G statistic (p = 0.001), and each is
+    # among the other's closest few.
+    min_evidence: float = 10.83
     neighbours: int = 3
+    # A thing without links is a theme of its own if this share of all texts names it.
+    min_lone_share: float = 0.005
 
 
-def post_topics(raw: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """The ``id`` and the ``topics`` of each post that has a text. A post may have none."""
-    posts = _things_in_posts(raw, settings)
-    return (
-        _touched_themes(posts, _themes(posts, settings))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_set("topic")).alias("topics"))
-    )
+DEFAULT_SETTINGS = TopicSettings()
 
 
-def discover_topics(raw: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
+def discover_topics(raw: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each theme with its leading terms, the posts that touch it and their mean score.
 
     A theme is named after its most used term. Posts that touch none have a row with a null topic.
     """
-    posts = _things_in_posts(raw, settings)
-    themes = _themes(posts, settings)
+    texts, themes = _texts_with_topics(_latest_texts(raw), settings)
     reach = (
-        _touched_themes(posts, themes)
-        .groupBy("id", "score")
-        .agg(F.collect_set("topic").alias("topics"))
-        .select(F.explode_outer("topics").alias("topic"), "score")
+        texts.withColumn("topic", F.explode_outer("topics"))
+        .groupBy("topic")
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.try_divide(F.sum("score"), F.sum("scored")).alias("avg_sentiment"),
+        )
+    )
+    most_used = [F.desc("uses"), F.asc("term")]
+    terms = (
+        top_per_group(themes, ["topic"], most_used, LISTED_TERMS, "rank")
         .groupBy("topic")
-        .agg(F.count("*").alias("posts"), F.avg("score").alias("avg_sentiment"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
     )
-    leading = top_per_group(themes, ["topic"], [F.desc("uses"), F.asc("term")], LISTED_TERMS, "rank")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    return reach.join(leading.groupBy("topic").agg(in_order.alias("terms")), "topic", "left").select(
+    return reach.join(terms, "topic", "left").select(
         "topic", F.coalesce("terms", no_strings()).alias("terms"), "posts", "avg_sentiment"
     )
 
 
-def _things_in_posts(raw: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The latest version of each post, with the ``things`` that it names, in order."""
+def post_topics(raw: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ``id`` and the ``topics`` of each post that has a text. A post may have none."""
+    posts = materialize(_latest_texts(raw))
+    texts, _ = _texts_with_topics(posts, settings)
+    keyed = posts.select("id", _digest())
+    return lookup_join(keyed, texts.select("digest", "topics"), ["digest"]).select("id", "topics")
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text")).alias("digest")
+
+
+def _latest_texts(raw: DataFrame) -> DataFrame:
     score = F.col("original_sentiment_score")
-    versions = raw.where(F.col("text").isNotNull()).withColumn("score", F.when(is_usable_score(score), score))
-    posts = materialize(greatest_per_key(versions, ["id"], ["processing_timestamp", "text", "score"]))
-    tokens, place = F.col("tokens"), F.col("place")
-    words = (
-        posts.select("id", "score", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens"))
-        .select("*", F.posexplode_outer(tokens).alias("place", "word"))
-        .where(F.col("word").rlike(r"^\p{Ll}.."))
-        .select(
-            "id",
-            "score",
-            place,
-            "word",
-            F.get(tokens, place + 1).alias("following"),
-            F.lower(F.get(tokens, place - 1)).isin(*settings.determiners).alias("as_noun"),
-        )
-    )
-    found = (
-        lookup_join(words, _vocabulary(words, settings), ["word"])
-        .where(F.col("second").isNull() | (F.col("second") == F.col("following")))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct(place, "term")))["term"].alias("things"))
-    )
-    return materialize(posts.select("id", "score").join(found, "id", "left"))
+    versions = raw.dropna(subset="text").withColumn("score", F.when(is_usable_score(score), score))
+    return greatest_per_key(versions, ["id"], ["processing_timestamp", "text", "score"])
 
 
-def _vocabulary(words: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The things, each as its ``term``, its first ``word`` and, for a phrase, its ``second``."""
-    stop_words = StopWordsRemover.loadDefaultStopWords(settings.language)
-    following, noun_uses = F.col("following"), F.col("noun_uses")
-    could_continue = F.col("as_noun") & following.rlike(r"^\p{Ll}") & ~following.isin(stop_words)
-    usage = materialize(
-        words.where(~F.col("word").isin(stop_words))
-        .groupBy("word", F.when(could_continue, following).alias("second"))
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if("as_noun").alias("as_noun"),
+def _texts_with_topics(posts: DataFrame, settings: TopicSettings) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts with their posts, scores and ``topics``, and the terms of each topic."""
+    texts = measure(
+        posts.groupBy("text").agg(
+            F.count("*").alias("posts"),
             F.count("score").alias("scored"),
             F.sum("score").alias("score"),
+            _digest(),
         )
     )
+    phrases = _distinct_matches(F.lower("text"), WORD_START + PHRASE_AHEAD)
+    candidates = texts.rows.select("digest", F.posexplode(phrases).alias("place", "phrase"))
+    named = materialize(
+        lookup_join(candidates.withColumn("word", _first_word()), _things(texts.rows, settings), ["word"])
+        .where(F.col("term").isin(F.col("word"), F.col("phrase")))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+        .withColumn("terms", F.array_distinct("terms"))
+    )
+    themes = measure(_themes(named, texts.count, settings))
+    topics = (
+        lookup_join(named.withColumn("term", F.explode("terms")), themes, ["term"])
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_set("topic")).alias("topics"))
+    )
+    labelled = texts.rows.join(topics, "digest", "left")
+    return labelled.withColumn("topics", F.coalesce("topics", no_strings())), themes.rows
+
+
+def _distinct_matches(text: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
+def _first_word() -> Column:
+    return F.substring_index("phrase", " ", 1)
+
+
+def _things(texts: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Each thing as its ``term``, which is one or two words, and the first ``word`` of that."""
+    stop_words = StopWordsRemover.loadDefaultStopWords(settings.language)
+    after_determiner = rf"{WORD_START}(?i:{'|'.join(settings.determiners)}) {PHRASE_AHEAD}"
+    phrase, as_noun = F.col("phrase"), F.col("as_noun")
+    continues = phrase.contains(" ") & ~F.substring_index(phrase, " ", -1).isin(stop_words)
     nouns = (
-        usage.groupBy("word")
+        texts.withColumn("phrase", F.explode(_distinct_matches(F.col("text"), after_determiner)))
+        .withColumn("score", F.try_divide("score", "scored"))
+        .groupBy(phrase)
+        .agg(F.count("*").alias("texts"), F.count("score").alias("scored"), F.sum("score").alias("score"))
+        .groupBy(_first_word().alias("word"))
         .agg(
-            F.sum("as_noun").alias("noun_uses"),
-            (F.sum("as_noun") / F.sum("uses")).alias("noun_share"),
+            F.sum("texts").alias("as_noun"),
             F.try_divide(F.sum("score"), F.sum("scored")).alias("tone"),
-            F.max(F.when(F.col("second").isNotNull(), F.struct("uses", "second"))).alias("phrase"),
+            F.max(F.when(continues, F.struct("texts", phrase))).alias("usual"),
         )
-        .where((noun_uses >= settings.min_uses) & (F.col("noun_share") >= settings.min_noun_share))
+        .where(~F.col("word").isin(stop_words) & (as_noun >= settings.min_texts))
         .where(~is_true(F.abs("tone") > settings.max_tone))
     )
-    needed = F.greatest(noun_uses * settings.min_phrase_share, F.lit(settings.min_uses))
-    second = F.when(F.col("phrase.uses") >= needed, F.col("phrase.second"))
-    return nouns.select("word", second.alias("second"), F.concat_ws(" ", "word", second).alias("term"))
+    words = _distinct_matches(F.lower("text"), f"{WORD_START}({WORD})")
+    usage = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    needed = F.greatest(as_noun * settings.min_phrase_share, F.lit(settings.min_texts))
+    term = F.when(F.col("usual.texts") >= needed, F.col("usual.phrase")).otherwise(F.col("word"))
+    return (
+        nouns.join(usage, "word")
+        .where(as_noun >= F.col("count") * settings.min_noun_share)
+        .select("word", term.alias("term"))
+    )
 
 
-def _themes(posts: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The ``topic`` and the ``uses`` of each ``term`` that is linked to another."""
-    things, a, b, met = map(F.col, ("things", "a", "b", "meetings"))
-    successive = F.zip_with(things, F.slice(things, 2, F.size(things)), lambda x, y: F.array(x, y))
+def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
+    """The pairs ``a`` and ``b`` of things that follow each other far more often than by chance."""
+    terms, a, b, met, expected = map(F.col, ("terms", "a", "b", "meetings", "expected"))
+    successive = F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda x, y: F.array(x, y))
     meetings, totals = materialize_with(
-        posts.where(F.size(things) > 1)
-        .select(F.explode(successive).alias("pair"))
+        named.select(F.explode(successive).alias("pair"))
         .select(F.array_min("pair").alias("a"), F.array_max("pair").alias("b"))
         .where(a != b)
         .groupBy(a, b)
@@ -154,25 +183,28 @@ def _themes(posts: DataFrame, settings: TopicSettings) -> DataFrame:
         ends=F.sum(met),
     )
     degrees = meetings.groupBy("term").agg(F.sum(met).alias("degree"))
-    by_chance = F.col("by_chance")
+    evidence = 2 * (met * F.log(met / expected) - (met - expected))
     associated = (
-        lookup_join(meetings.where(met >= settings.min_meetings), degrees, ["term"])
+        lookup_join(meetings.where(met >= settings.min_texts), degrees, ["term"])
         .groupBy(a, b, met)
-        .agg((F.product("degree") / totals["ends"]).alias("by_chance"))
-        .where(met >= by_chance * settings.min_lift)
+        .agg((F.product("degree") / totals["ends"]).alias("expected"))
+        .where((met > expected) & (evidence >= settings.min_evidence))
         .withColumn("term", F.explode(F.array(a, b)))
     )
-    closest_first = [((met - by_chance) / F.sqrt(by_chance)).desc(), a, b]
-    chosen = top_per_group(associated, ["term"], closest_first, settings.neighbours, "rank")
-    mutual = chosen.groupBy(a, b).count().where(F.col("count") == 2)
-
-    uses = posts.select(F.explode(things).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    members = connected_components(mutual).withColumnRenamed("node", "term").join(uses, "term")
+    chosen = top_per_group(associated, ["term"], [evidence.desc(), a, b], settings.neighbours, "rank")
+    return chosen.groupBy(a, b).count().where(F.col("count") == 2)
+
+
+def _themes(named: DataFrame, all_texts: int, settings: TopicSettings) -> DataFrame:
+    """The ``topic`` and the ``uses`` of each ``term`` that belongs to a theme."""
+    components = connected_components(_links(named, settings)).withColumnRenamed("node", "term")
+    members = (
+        named.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("uses"))
+        .join(components, "term", "left")
+        .where(F.col("component").isNotNull() | (F.col("uses") >= all_texts * settings.min_lone_share))
+        .withColumn("component", F.coalesce("component", "term"))
+    )
     name = F.min_by("term", F.struct(-F.col("uses"), "term")).alias("topic")
-    return materialize(members.join(members.groupBy("component").agg(name), "component"))
-
-
-def _touched_themes(posts: DataFrame, themes: DataFrame) -> DataFrame:
-    """A row for each thing in each post, and at least one per post, with the thing's topic."""
-    terms = posts.select("id", "score", F.explode_outer("things").alias("term"))
-    return lookup_join(terms, measure(themes.select("term", "topic")), ["term"], "left")
+    return members.join(members.groupBy("component").agg(name), "component")

@@ -27,11 +27,14 @@ def viral_content(staged: DataFrame, as_of: date, days: int = 7, k: int = 100) -
 
     The virality score is a post's engagement as a multiple of the mean of all those posts.
     """
+    post_date, arrival = F.col("post_timestamp").cast("date"), F.col("processing_date")
+    is_recent = within_days(post_date, as_of, days)
+    # A version that arrived before every recent one can displace none, so its date is not read.
+    first_arrival = staged.where(is_recent).agg(F.min(arrival)).first()[0] or as_of
     candidates = (
-        deduplicate_posts(staged)
-        .withColumnRenamed("brand_mentioned", "brand_name")
-        .withColumn("post_date", F.col("post_timestamp").cast("date"))
-        .where(within_days(F.col("post_date"), as_of, days))
+        deduplicate_posts(staged.where(arrival >= first_arrival))
+        .where(is_recent)
+        .withColumns({"brand_name": F.col("brand_mentioned"), "post_date": post_date})
     )
     norms = candidates.groupBy("brand_name").agg(F.avg("total_engagement").alias("norm"))
     return (

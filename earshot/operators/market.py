@@ -131,7 +131,9 @@ def _brand_sets(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Each set of known brands that some post names, over all its versions, with its posts."""
     return materialize(
         with_known_brands(raw.select("id", "text"), F.col("text"), master)
-        .select("id", F.explode("known_brands.brand_name").alias("name"))
+        # An inner explode would make Catalyst run the matcher again, to filter out empty arrays.
+        .select("id", F.explode_outer("known_brands.brand_name").alias("name"))
+        .where(F.col("name").isNotNull())
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(brand_key(F.col("name")))).alias("brands"))
         .groupBy("brands")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions import strict_json
 from earshot.functions.logic import any_of, first_label, named
-from earshot.plans.execution import evaluate_once
+from earshot.plans.execution import built_once, evaluate_once
 
 DECODERS = {
     schemas.TEXT: strict_json.as_string,
@@ -26,24 +26,7 @@ def decode_post_messages(messages: DataFrame) -> DataFrame:
     A payload is accepted if it is one JSON object with an id, in which every post field is
     absent, null or of the JSON type that fits its column. Other keys are ignored.
     """
-    payload, value, members, post = map(F.col, ("payload", "_value", "_members", "post"))
-    fields = {item.name: DECODERS[item.dataType](members[item.name]) for item in schemas.POST}
-    mistyped = (post[name].isNull() & ~strict_json.is_missing(members[name]) for name in fields)
-    reason = first_label(
-        {
-            "empty": payload.isNull() | (F.btrim(payload, F.lit(strict_json.WHITESPACE)) == ""),
-            "not_json": value.isNull(),
-            "not_object": members.isNull(),
-            "missing_id": strict_json.is_missing(members["id"]),
-            "bad_field": any_of(mistyped),
-        }
-    )
-    decoded = evaluate_once(messages, "_value", strict_json.parse(payload))
-    decoded = evaluate_once(decoded, "_members", strict_json.as_object(value, fields))
-    decoded = evaluate_once(decoded, "post", F.struct(*named(fields)))
-    # Inlined into a filter, this one condition on 19 fields makes constraint inference explode.
-    decoded = evaluate_once(decoded, "reason", reason)
-    return decoded.select(*messages.columns, "post", "reason")
+    return evaluate_once(messages, _decoding_steps()).select(*messages.columns, "post", "reason")
 
 
 def accepted_posts(decoded: DataFrame) -> DataFrame:
@@ -60,3 +43,26 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     """The other messages, intact, each with the reason that it was refused."""
     refused = decoded.where(F.col("reason").isNotNull())
     return refused.select(*schemas.POST_MESSAGES.names, "reason")
+
+
+@built_once
+def _decoding_steps() -> dict[str, Column]:
+    payload, members, post = map(F.col, ("payload", "_members", "post"))
+    marked = strict_json.mark(payload)
+    given = {name: strict_json.member(members, name) for name in schemas.POST.names}
+    typed = {field.name: DECODERS[field.dataType](given[field.name]) for field in schemas.POST}
+    syntax_faults = {
+        "empty": payload.isNull() | (F.btrim(payload, F.lit(strict_json.WHITESPACE)) == ""),
+        "not_json": strict_json.parse(marked).isNull(),
+    }
+    content_faults = {
+        "missing_id": given["id"].isNull(),
+        "bad_field": any_of(post[name].isNull() & given[name].isNotNull() for name in given),
+    }
+    reason = F.when(members.isNull(), first_label(syntax_faults, "not_object"))
+    return {
+        "_members": strict_json.parse_object(marked, given),
+        "post": F.struct(*named(typed)),
+        # Inlined into a filter, this condition on 19 fields makes constraint inference explode.
+        "reason": reason.otherwise(first_label(content_faults)),
+    }

@@ -12,6 +12,7 @@ from earshot.functions.engagement import engagement_rate, total_engagement
 from earshot.functions.logic import any_of, first_label, named
 from earshot.functions.sentiment import sentiment_category
 from earshot.functions.text import brand_key, longer_than
+from earshot.plans.execution import built_once
 from earshot.plans.ranking import greatest_per_key
 
 # The raw columns that a staged post needs, with the reason given when one is missing.
@@ -55,6 +56,7 @@ def row_quality_score() -> Column:
     )
 
 
+@built_once
 def _staged_columns() -> dict[str, Column]:
     score = F.col("original_sentiment_score")
     return {
@@ -77,7 +79,9 @@ def _staged_columns() -> dict[str, Column]:
     }
 
 
-def _reject_rules(staged: dict[str, Column]) -> dict[str, Column]:
+@built_once
+def _reject_rules() -> dict[str, Column]:
+    staged = _staged_columns()
     missing = {reason: F.col(column).isNull() for column, reason in REQUIRED.items()}
     too_long = any_of(longer_than(staged[name], limit) for name, limit in STAGED_LENGTHS.items())
     return {**missing, "too_long": too_long}
@@ -95,13 +99,12 @@ def normalize_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def flag_rejects(raw: DataFrame) -> DataFrame:
     """Add ``reject_reason``: the first staging rule that a raw post breaks, or null."""
-    return raw.withColumn("reject_reason", first_label(_reject_rules(_staged_columns())))
+    return raw.withColumn("reject_reason", first_label(_reject_rules()))
 
 
 def stage_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw posts that pass validation, cleaned. Repeats stay, and nothing is shuffled."""
-    staged = _staged_columns()
-    return raw.where(~any_of(_reject_rules(staged).values())).select(*named(staged), *keep)
+    return normalize_posts(raw.where(~any_of(_reject_rules().values())), keep)
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:

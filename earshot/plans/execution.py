@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +17,43 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """``withColumn`` for a costly expression, such as parsing JSON.
+def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns, such as parsed JSON, one after the other.
 
-    Catalyst copies a projected expression into every later filter that mentions it. It does not
-    look through a generator, so exploding a one-element array evaluates it once per row.
+    Catalyst copies a projected expression into every later filter that mentions it, unless it is
+    non-deterministic. A test on the partition id, which always holds, makes it count as such.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(expression)))
+    for name, expression in columns.items():
+        rows = rows.withColumn(name, F.when(F.spark_partition_id() >= 0, expression))
+    return rows
+
+
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the Columns that ``build`` returns for as long as the Spark context lives.
+
+    Every Column operation is a call into the JVM, and a stream would otherwise make the same
+    thousands of calls for each batch. Callers must not change what they get.
+    """
+
+    @lru_cache(maxsize=16)
+    def remembered(_context: SparkContext, *arguments: Hashable) -> Result:
+        return build(*arguments)
+
+    @wraps(build)
+    def recall(*arguments: Hashable) -> Result:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small file scan out to all cores, ahead of costly work on each row.
+
+    A few Parquet row groups would keep only a few cores busy. A scan with more splits than there
+    are cores is returned as it is, so a large table is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

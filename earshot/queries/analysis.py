@@ -8,7 +8,13 @@ from earshot import schemas
 from earshot.enrichment import audits, insights, profiles, replies, reports, rules, triage
 from earshot.jobs import analysis
 from earshot.plans.scratch import materialize
-from earshot.queries.snapshot import brand_master, fresh_warehouse, posts_and_replies, raw_posts
+from earshot.queries.snapshot import (
+    brand_master,
+    fresh_warehouse,
+    model_replies,
+    posts_and_replies,
+    raw_posts,
+)
 from earshot.sources.exports import read_insights
 from earshot.sources.readers import Inputs
 
@@ -31,7 +37,7 @@ def rule_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The status and the decoded core of each stored model reply."""
-    return replies.parse_model_replies(Inputs(spark, folder).read("model_replies"))
+    return replies.parse_model_replies(model_replies(spark, folder))
 
 
 def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +126,7 @@ def pending_model_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Each field of an accepted insight reply that breaks the insight schema."""
-    return audits.reply_schema_violations(Inputs(spark, folder).read("model_replies"))
+    return audits.reply_schema_violations(model_replies(spark, folder))
 
 
 def model_fallback_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.jobs import masters, posts, retention
 from earshot.operators import geography, messages, staging, versions
+from earshot.plans.execution import spread
 from earshot.queries.snapshot import NOW, TODAY, fresh_warehouse, raw_posts, staged_posts
 from earshot.sources.readers import Inputs
 from earshot.streaming import ingestion
@@ -34,7 +35,7 @@ def ingest_post_messages(spark: SparkSession, folder: str) -> DataFrame:
 def message_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The queue messages that cannot become posts, intact, with the reason."""
     table = fresh_warehouse(spark).dead_letters
-    decoded = messages.decode_post_messages(Inputs(spark, folder).read("post_messages"))
+    decoded = messages.decode_post_messages(_messages(spark, folder))
     table.insert_missing(messages.dead_letters(decoded), ["message_id"])
     return table.read()
 
@@ -90,7 +91,7 @@ def upsert_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The freshest version of each post after the queue is merged into the stored posts."""
     warehouse = fresh_warehouse(spark)
     posts.merge_posts(warehouse.current_posts, raw_posts(spark, folder))
-    posts.merge_post_messages(warehouse, Inputs(spark, folder).read("post_messages"))
+    posts.merge_post_messages(warehouse, _messages(spark, folder))
     return warehouse.current_posts.read().select("id", *versions.FRESHNESS)
 
 
@@ -123,3 +124,7 @@ def load_platform_master(spark: SparkSession, folder: str, now: datetime = NOW)
     warehouse = fresh_warehouse(spark)
     warehouse.platforms.append(Inputs(spark, folder).read("platform_master"))
     return masters.load_platform_master(warehouse, raw_posts(spark, folder), now).drop("created_at")
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(Inputs(spark, folder).read("post_messages"))

@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.staging import stage_posts
+from earshot.plans.execution import spread
 from earshot.plans.scratch import scratch_path
 from earshot.sources.readers import Inputs
 from earshot.sources.warehouse import Warehouse
@@ -36,7 +37,11 @@ def brand_master(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read("brand_master")
 
 
+def model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's stored replies, ready to be parsed on all cores."""
+    return spread(Inputs(spark, folder).read("model_replies"))
+
+
 def posts_and_replies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The posts handed to the text analysis, and the model's stored replies."""
-    inputs = Inputs(spark, folder)
-    return inputs.read("analysis_posts"), inputs.read("model_replies")
+    return Inputs(spark, folder).read("analysis_posts"), model_replies(spark, folder)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import audience, marts, views
+from earshot.plans.scratch import materialize
 from earshot.queries.snapshot import TODAY, brand_master, staged_posts
 
 
@@ -22,7 +23,7 @@ def recent_brand_metrics(spark: SparkSession, folder: str, as_of: date = TODAY)
 
 def sentiment_dashboard(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """Each brand's past week beside yesterday's overall rank and its direction."""
-    daily = _daily(spark, folder)
+    daily = materialize(_daily(spark, folder).drop("unique_posts", "unique_locations", "sentiment_trend"))
     return views.sentiment_dashboard(daily, marts.brand_rankings(daily), as_of)
 
 
