@@ -21,7 +21,7 @@ ERROR_MESSAGE_LENGTH = 5000
 
 def load_quality_metrics(warehouse: Warehouse, staged: DataFrame) -> None:
     """Grade the dates of ``staged``, replacing their earlier grades."""
-    warehouse.quality_metrics.replace(data_quality_metrics(staged))
+    warehouse.quality_metrics.upsert(data_quality_metrics(staged), ["check_date", "table_name"])
 
 
 def raise_quality_alerts(warehouse: Warehouse, as_of: date | None = None) -> None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from earshot.functions.logic import COMPARISON_DECIMALS, comparable, is_finite
+from earshot.functions.logic import COMPARISON_DECIMALS, comparable, is_finite, named
 from earshot.operators.anomalies import SPIKE_DEVIATIONS
 from earshot.operators.staging import deduplicate_posts
 from earshot.plans.joins import lookup_join
@@ -61,10 +62,20 @@ def clipped_sentiment_baselines(staged: DataFrame, z: float = SPIKE_DEVIATIONS)
 
 def _clip(scores: DataFrame, z: float) -> DataFrame:
     """Clip each brand by whole cells, until nothing is left to remove or a cell has to be split."""
+    score = F.col("sentiment_score")
+    aggregates = {
+        "count": F.count("*"),
+        "mean": F.avg(score),
+        "variance": F.var_pop(score),
+        "low": F.min(score),
+        "high": F.max(score),
+    }
+    summaries, progress_schema = list(aggregates), to_arrow_schema(PROGRESS)
 
-    def clip_brand(cells: pd.DataFrame) -> pd.DataFrame:
-        brand, posts, rounds = (cells[name].iat[0] for name in ("brand_name", "posts", "rounds"))
-        kept = cells[["count", "mean", "variance", "low", "high"]].to_numpy(dtype=float)
+    def clip_brand(cells: pa.Table) -> pa.Table:
+        brand, posts, rounds = (cells[name][0].as_py() for name in ("brand_name", "posts", "rounds"))
+        kept = np.column_stack([cells[name].to_numpy() for name in summaries])
+        posts = posts or int(kept[:, 0].sum())
         while True:
             counts, means, variances, lows, highs = kept.T
             size, low, high = counts.sum(), lows.min(), highs.max()
@@ -80,16 +91,9 @@ def _clip(scores: DataFrame, z: float) -> DataFrame:
             if settled or (touched != removed).any():
                 break
             kept, rounds = kept[~removed], rounds + 1
-        posts = max(posts, cells["count"].sum())
-        return pd.DataFrame([(brand, posts, int(size), rounds, mean, deviation, low, high, settled)])
+        outcome = (brand, posts, int(size), rounds, mean, deviation, low, high, settled)
+        return pa.table([[value] for value in outcome], progress_schema)
 
-    score = F.col("sentiment_score")
     cell = F.floor(F.atan(score) * CELLS_PER_RADIAN).alias("cell")
-    cells = scores.groupBy("brand_name", "posts", "rounds", cell).agg(
-        F.count("*").alias("count"),
-        F.avg(score).alias("mean"),
-        F.var_pop(score).alias("variance"),
-        F.min(score).alias("low"),
-        F.max(score).alias("high"),
-    )
-    return cells.groupBy("brand_name").applyInPandas(clip_brand, PROGRESS)
+    cells = scores.groupBy("brand_name", "posts", "rounds", cell).agg(*named(aggregates))
+    return cells.groupBy("brand_name").applyInArrow(clip_brand, PROGRESS)

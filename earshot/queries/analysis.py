@@ -24,6 +24,11 @@ def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return rules.keyword_sentiment(_posts(spark, folder)).drop("run_date")
 
 
+def keyword_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's posts and labels under the keyword rule."""
+    return reports.keyword_metrics(rules.keyword_sentiment(_posts(spark, folder)))
+
+
 def rule_brand_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every known brand that the text of a raw post names."""
     return rules.rule_brand_mentions(raw_posts(spark, folder), brand_master(spark, folder))
@@ -61,6 +66,11 @@ def batch_analyze_posts(spark: SparkSession, folder: str) -> DataFrame:
     return insights.with_brand_names(stored)
 
 
+def insight_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's posts, urgent posts and labels according to its insights."""
+    return reports.insight_metrics(_insights(spark, folder))
+
+
 def export_insights(spark: SparkSession, folder: str) -> DataFrame:
     """The insights as nested documents, read back from their JSON export."""
     warehouse = fresh_warehouse(spark)

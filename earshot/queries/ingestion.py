@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,16 @@ from earshot import schemas
 from earshot.jobs import masters, posts, retention
 from earshot.operators import geography, messages, staging, versions
 from earshot.plans.execution import spread
-from earshot.queries.snapshot import NOW, TODAY, fresh_warehouse, raw_posts, staged_posts
+from earshot.queries.snapshot import TODAY, fresh_warehouse, last_second, raw_posts, staged_posts
 from earshot.sources.readers import Inputs
 from earshot.streaming import ingestion
 from earshot.streaming.runner import DRAIN, replay
 
 
-def land_raw_posts(spark: SparkSession, folder: str, load_time: datetime = NOW) -> DataFrame:
+def land_raw_posts(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """The raw table after landing the post files; rows that do not fit it are set aside."""
     warehouse, files = fresh_warehouse(spark), Inputs(spark, folder).path("raw_social_posts")
-    ingestion.land_raw_posts(warehouse, files, "parquet", load_time).awaitTermination()
+    ingestion.land_raw_posts(warehouse, files, "parquet", last_second(as_of)).awaitTermination()
     return warehouse.raw_posts.read().select(*schemas.RAW_POSTS.names)
 
 
@@ -40,6 +40,11 @@ def message_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def normalize_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw posts cleaned and measured but not validated, to preview what staging would store."""
+    return staging.normalize_posts(staging.flag_rejects(raw_posts(spark, folder)), ["reject_reason"])
+
+
 def stage_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table: the raw posts that pass validation, cleaned."""
     warehouse = fresh_warehouse(spark)
@@ -111,19 +116,20 @@ def purge_raw_posts(spark: SparkSession, folder: str, as_of: date = TODAY) -> Da
     return warehouse.raw_posts.read().select(*schemas.RAW_POSTS.names)
 
 
-def load_brand_master(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def load_brand_master(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """The brand master after merging the submitted brands, with what happened to each row."""
     inputs, warehouse = Inputs(spark, folder), fresh_warehouse(spark)
     warehouse.brands.append(inputs.read("brand_master"))
-    merged = masters.load_brand_master(warehouse, inputs.read("brand_feed"), now)
+    merged = masters.load_brand_master(warehouse, inputs.read("brand_feed"), last_second(as_of))
     return merged.drop("created_at", "updated_at")
 
 
-def load_platform_master(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def load_platform_master(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """The platform master after adding the platforms that only posts name."""
     warehouse = fresh_warehouse(spark)
     warehouse.platforms.append(Inputs(spark, folder).read("platform_master"))
-    return masters.load_platform_master(warehouse, raw_posts(spark, folder), now).drop("created_at")
+    loaded = masters.load_platform_master(warehouse, raw_posts(spark, folder), last_second(as_of))
+    return loaded.drop("created_at")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:

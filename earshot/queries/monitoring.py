@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs import monitoring, retention
 from earshot.operators import executions, quality
-from earshot.queries.snapshot import TODAY, fresh_warehouse, raw_posts, staged_posts
+from earshot.queries.snapshot import TODAY, fresh_warehouse, night_after, raw_posts, staged_posts
 from earshot.sources.readers import Inputs
 
-# The log is purged in the night after the snapshot.
-LOG_PURGE_TIME = datetime.combine(TODAY + timedelta(days=1), time(3))
+# The log is purged at this hour of the night after the snapshot's day.
+LOG_PURGE_HOUR = 3
 
 
 def data_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,13 +59,11 @@ def job_health(spark: SparkSession, folder: str) -> DataFrame:
     return executions.job_health(executions.current_executions(_log(spark, folder)))
 
 
-def purge_execution_log(
-    spark: SparkSession, folder: str, now: datetime = LOG_PURGE_TIME
-) -> DataFrame:
+def purge_execution_log(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """A stored copy of the run log after the entries older than a year are deleted."""
     warehouse = fresh_warehouse(spark)
     warehouse.execution_log.append(_log(spark, folder))
-    retention.purge_execution_log(warehouse, now)
+    retention.purge_execution_log(warehouse, night_after(as_of, LOG_PURGE_HOUR))
     return warehouse.execution_log.read()
 
 

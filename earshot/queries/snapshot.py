@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,18 @@ from earshot.plans.scratch import scratch_path
 from earshot.sources.readers import Inputs
 from earshot.sources.warehouse import Warehouse
 
-# The day on which a snapshot is read unless a query is given another, and its last second.
+# The day on which a snapshot is read unless a query is given another.
 TODAY = date(2024, 6, 30)
-NOW = datetime.combine(TODAY, time(23, 59, 59))
+
+
+def last_second(day: date) -> datetime:
+    """The time at which the loads of ``day`` are taken to run."""
+    return datetime.combine(day, time(23, 59, 59))
+
+
+def night_after(day: date, hour: int = 0) -> datetime:
+    """A whole hour of the day after ``day``."""
+    return datetime.combine(day + timedelta(days=1), time(hour))
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:

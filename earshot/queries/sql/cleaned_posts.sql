@@ -1,24 +1,3 @@
 -- The posts of all three origins that pass validation, in the staging columns.
--- uses: judged_posts
-SELECT origin, message_id, change_id,
-    id AS post_id,
-    trim(text, ' ') AS post_text,
-    upper(trim(brand_mentioned, ' ')) AS brand_mentioned,
-    timestamp AS post_timestamp,
-    user_id,
-    ifnull(user_followers, 0) AS user_followers,
-    lower(platform) AS platform,
-    trim(location, ' ') AS location_clean,
-    ifnull(language, 'en') AS language_code,
-    verified_user IS TRUE AS is_verified_user,
-    list_sum([0, retweets, likes, replies, upvotes, comments])::BIGINT AS total_engagement,
-    if(user_followers > 0, list_sum([0, retweets, likes, replies]) / user_followers, 0)
-        AS engagement_rate,
-    original_sentiment_score AS sentiment_score,
-    if(abs(sentiment_score) > 0.2, if(sentiment_score > 0, 'positive', 'negative'), 'neutral')
-        AS sentiment_category,
-    ingestion_date AS processing_date,
-    if(post_text = '', 0.5, if(trim(brand_mentioned, ' ') = '', 0.6, 1))::DOUBLE
-        AS data_quality_score
-FROM judged_posts
-WHERE reject_reason IS NULL
+-- uses: normalized_posts
+SELECT * EXCLUDE (reject_reason) FROM normalized_posts WHERE reject_reason IS NULL

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.anomalies import recent_scored_posts, sentiment_baselines
-from earshot.queries.snapshot import TODAY, fresh_warehouse, staged_posts
+from earshot.queries.snapshot import TODAY, fresh_warehouse, night_after, staged_posts
 from earshot.sources.readers import Inputs
 from earshot.streaming import live
 from earshot.streaming.runner import DRAIN, replay
 
-END_OF_TODAY = datetime.combine(TODAY + timedelta(days=1), time())
-
 
 def stream_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly brand figures, kept straight from the message queue."""
@@ -72,10 +70,10 @@ def stream_action_items(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.live_action_items.read().drop("run_date")
 
 
-def stream_stalled_runs(spark: SparkSession, folder: str, now: datetime = END_OF_TODAY) -> DataFrame:
+def stream_stalled_runs(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """The job attempts that did not end within an hour, which the failure alert never sees."""
     warehouse, log = fresh_warehouse(spark), Inputs(spark, folder).stream("execution_log")
-    live.stalled_runs(warehouse, log, now, cadence=DRAIN).awaitTermination()
+    live.stalled_runs(warehouse, log, night_after(as_of), cadence=DRAIN).awaitTermination()
     return warehouse.stalled_attempts.read()
 
 

@@ -31,6 +31,8 @@ Partition = date | str | None
 # A table that is not split by date keeps all its rows in this one partition.
 WHOLE_COLUMN, WHOLE_VALUE = "part", "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+READ_OPTIONS = {"mode": "FAILFAST", "wholetext": "true"}
 WRITE_SETTINGS = {
     # Adaptive execution is what splits a hot date over many writers.
     "spark.sql.adaptive.enabled": "true",
@@ -206,7 +208,10 @@ class Table:
         return {name for name in names if name.startswith(f"{self.partition_by}=")}
 
     def _load(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, schema, mode="FAILFAST", wholetext=True)
+        # By default Spark starts one task for each folder that it lists.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_settings(self.spark, {LISTING_TASKS_SETTING: cores}):
+            return self.spark.read.load(path, self.file_format, schema, **READ_OPTIONS)
 
     def _saved_rows(self, journal: str) -> DataFrame:
         return self._load(folders.join(journal, "rows"), self._stored_schema)

@@ -90,9 +90,7 @@ class Warehouse:
     author_sketches = _mart("daily_author_sketches", schemas.AUTHOR_SKETCHES, "date_key")
 
     quality_metrics = _table(
-        "monitoring/data_quality_metrics",
-        record(schemas.QUALITY_METRICS, created_at=TIME),
-        "check_date",
+        "monitoring/data_quality_metrics", record(schemas.QUALITY_METRICS, created_at=TIME)
     )
     execution_log = _table("monitoring/execution_log", schemas.EXECUTION_LOG, "created_month")
     executions = _table("monitoring/current_executions", schemas.CURRENT_EXECUTIONS, "created_month")

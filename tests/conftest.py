@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from earshot.session import build_session
+from earshot.plans.joins import BROADCAST_LIMIT_SETTING
+from earshot.plans.ranking import TASK_ROWS_SETTING
+from earshot.session import build_session, temporary_settings
 from earshot.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,3 +38,11 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["as small data", "as large data"])
+def any_size(request, spark):
+    """Runs a test twice: as it is, and with limits so low that the plans for large data apply."""
+    tight = {BROADCAST_LIMIT_SETTING: "0", TASK_ROWS_SETTING: "10"}
+    with temporary_settings(spark, tight if request.param == "as large data" else {}):
+        yield
