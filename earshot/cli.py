@@ -32,7 +32,10 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder with one <table>.parquet for each input table"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-    "--input": {"required": True, "help": "folder or file to read; Parquet unless --format is given"},
+    "--input": {
+        "required": True,
+        "help": "folder or file to read; Parquet unless --format is given",
+    },
     "--format": {"choices": list(POST_FILE_OPTIONS), "default": "parquet"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to take as today"},
     "--now": {"type": datetime.fromisoformat, "help": "the UTC time to take as now"},
@@ -284,7 +287,9 @@ def _live_leaders(args: Namespace) -> None:
 @_job("live-anomalies", "--input", "--as-of", "--cadence")
 def _live_anomalies(args: Namespace) -> None:
     """Flag queue messages whose score is far from the brand's norm in staging."""
-    norms = sentiment_baselines(recent_scored_posts(args.warehouse.staged_posts.read(), _today(args)))
+    norms = sentiment_baselines(
+        recent_scored_posts(args.warehouse.staged_posts.read(), _today(args))
+    )
     messages = _stream(args, schemas.POST_MESSAGES)
     live.sentiment_anomalies(args.warehouse, messages, norms, args.cadence).awaitTermination()
 

@@ -57,7 +57,7 @@ def pending_model_requests(posts: DataFrame, replies: DataFrame, kind: str = INS
 
 
 def reply_schema_violations(replies: DataFrame) -> DataFrame:
-    """Each field of a valid insight reply that is ``missing``, ``wrong_type`` or ``not_allowed``."""
+    """The fields of valid insights that are ``missing``, ``wrong_type`` or ``not_allowed``."""
     outer = strict_json.parse_object(F.col(BODY), REPLY_SCHEMAS[INSIGHTS].names)
     inner = strict_json.member(F.col("findings"), "sentiment")
     parts = {"findings": outer, "sentiment": strict_json.as_object(inner, schemas.SENTIMENT.names)}
@@ -80,7 +80,10 @@ def model_fallback_rates(posts: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("post_seq", "kind")
         .agg(
             F.count("*").alias("calls"),
-            *(F.count_if(F.col("status") == status).alias(name) for name, status in CALL_OUTCOMES.items()),
+            *(
+                F.count_if(F.col("status") == status).alias(name)
+                for name, status in CALL_OUTCOMES.items()
+            ),
         )
     )
     return (
@@ -111,7 +114,10 @@ def scorer_agreement(answered: DataFrame) -> DataFrame:
         .withColumn("lexicon_score", lexicon_score(text))
         .withColumns(labels)
         .groupBy(*labels)
-        .agg(F.count("*").alias("posts"), F.avg(F.when(in_range, confidence)).alias("avg_confidence"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.avg(F.when(in_range, confidence)).alias("avg_confidence"),
+        )
         .select(*labels, "posts", share.alias("share"), "avg_confidence")
     )
 

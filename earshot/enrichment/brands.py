@@ -63,7 +63,9 @@ def _match_in_tasks(lowered: Column, brands: Sequence[Row]) -> Column:
         for needle, owners in places.items():
             automaton.add_word(needle, owners)
         automaton.make_automaton()
-        table = pa.array(entries, pa.struct([("brand_id", pa.int64()), ("brand_name", pa.string())]))
+        table = pa.array(
+            entries, pa.struct([("brand_id", pa.int64()), ("brand_name", pa.string())])
+        )
         for texts in batches:
             offsets, found = [0], []
             for text in texts.to_pylist():

@@ -62,7 +62,9 @@ def ask_model(
                     }
                 )
 
-    schema = schemas.record(requests.select(key).schema, reply=schemas.TEXT, call_error=schemas.TEXT)
+    schema = schemas.record(
+        requests.select(key).schema, reply=schemas.TEXT, call_error=schemas.TEXT
+    )
     return requests.select(key, "text").repartition(tasks, key).mapInArrow(call, schema)
 
 
@@ -73,7 +75,9 @@ def executive_reports(digest: DataFrame, model: Model | None = None) -> DataFram
         answered = digest.withColumns({"reply": nothing, "call_error": nothing})
     else:
         requests = digest.select("run_date", digest_text().alias("text"))
-        answered = digest.join(ask_model(requests, "run_date", model, REPORT_INSTRUCTIONS), "run_date")
+        answered = digest.join(
+            ask_model(requests, "run_date", model, REPORT_INSTRUCTIONS), "run_date"
+        )
     usable = F.col("reply").rlike(r"\S")
     return answered.withColumns(
         {

@@ -74,7 +74,9 @@ def with_brand_names(insights: DataFrame) -> DataFrame:
 
 def nest_insights(insights: DataFrame) -> DataFrame:
     """Insights as documents for export, with the sentiment fields in an object of their own."""
-    nested = insights.withColumn("sentiment", F.when(F.col("source") != ERROR, F.struct(*schemas.SENTIMENT.names)))
+    nested = insights.withColumn(
+        "sentiment", F.when(F.col("source") != ERROR, F.struct(*schemas.SENTIMENT.names))
+    )
     return nested.select(*schemas.INSIGHT_DOCUMENTS.names)
 
 
@@ -102,6 +104,8 @@ def _or_else(by_rules: Mapping[str, Column]) -> list[Column]:
 
 
 def _one_row_per_mention(posts: DataFrame, detail: str) -> DataFrame:
-    listed = posts.select("post_seq", detail, F.posexplode_outer("brands").alias("place", "mention"))
+    listed = posts.select(
+        "post_seq", detail, F.posexplode_outer("brands").alias("place", "mention")
+    )
     number = (F.col("place") + 1).cast("long").alias("mention_number")
     return listed.where(F.col("place").isNotNull()).select("post_seq", number, detail, "mention.*")

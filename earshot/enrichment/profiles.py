@@ -13,13 +13,20 @@ from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import top_per_group
 from earshot.plans.scratch import materialize
 
-INTENTS = {"high_intent": "high", "medium_intent": "medium", "low_intent": "low", "no_intent": "none"}
+INTENTS = {
+    "high_intent": "high",
+    "medium_intent": "medium",
+    "low_intent": "low",
+    "no_intent": "none",
+}
 
 
 def brand_emotions(answered: DataFrame) -> DataFrame:
     """The share of each brand's posts that show each emotion, and the emotion's rank."""
     counts = materialize(
-        _brand_terms(answered, "emotions").groupBy("brand_name", "term").agg(F.count("*").alias("posts"))
+        _brand_terms(answered, "emotions")
+        .groupBy("brand_name", "term")
+        .agg(F.count("*").alias("posts"))
     )
     # Ranks are worked out on a brand's distinct counts, which are far fewer than its emotions.
     brand = Window.partitionBy("brand_name")
@@ -120,4 +127,5 @@ def _brand_terms(insights: DataFrame, terms: str) -> DataFrame:
     """Each insight once per brand and ``term``, and with a null term to count the brand's posts."""
     with_total = F.array_append(distinct_keys(F.col(terms), term_key), F.lit(None).cast("string"))
     brands = distinct_keys(F.col("brands.brand_name"), brand_key)
-    return insights.withColumn("brand_name", F.explode(brands)).withColumn("term", F.explode(with_total))
+    per_brand = insights.withColumn("brand_name", F.explode(brands))
+    return per_brand.withColumn("term", F.explode(with_total))

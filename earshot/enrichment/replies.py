@@ -78,7 +78,9 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
     entries = F.coalesce(_document(BRANDS), member(_document(INSIGHTS), "brands"))
     core["brand_names"] = _typed(member(entries, "brand_name"), schemas.TEXTS)
     if_valid = {name: F.when(F.col("status") == VALID, value) for name, value in core.items()}
-    return decode_replies(replies).select("reply_id", "post_seq", "kind", "status", *named(if_valid))
+    return decode_replies(replies).select(
+        "reply_id", "post_seq", "kind", "status", *named(if_valid)
+    )
 
 
 def valid_answers(replies: DataFrame, kind: str) -> DataFrame:

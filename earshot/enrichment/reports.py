@@ -64,7 +64,9 @@ def mentioned_brands(insights: DataFrame, master: DataFrame) -> DataFrame:
     """Each spelling of a brand that the insights mention, and whether the master knows it."""
     known = brands_by_key(master).select("brand_key")
     return (
-        insights.select("run_date", F.explode(F.array_distinct("brands.brand_name")).alias("brand_name"))
+        insights.select(
+            "run_date", F.explode(F.array_distinct("brands.brand_name")).alias("brand_name")
+        )
         .groupBy("brand_name")
         .agg(F.count("*").alias("posts"), F.min("run_date").alias("first_run_date"))
         .join(known, brand_key(F.col("brand_name")) == F.col("brand_key"), "left")

@@ -165,7 +165,9 @@ def _take_apart(value: Column, shape: T.DataType) -> Column:
         return value
 
     def opened(members: Column) -> Column:
-        parts = (_take_apart(members[field.name], field.dataType).alias(field.name) for field in shape)
+        parts = (
+            _take_apart(members[field.name], field.dataType).alias(field.name) for field in shape
+        )
         return F.struct(*parts)
 
     return F.when(value.startswith("{"), _with(F.from_json(value, _flat(shape.names)), opened))

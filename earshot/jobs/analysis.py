@@ -60,7 +60,8 @@ def load_insights(
     run_dates: Collection[date] = (),
 ) -> set[date]:
     """Store one insight per post, replacing their runs and ``run_dates``. Returns all these."""
-    return warehouse.insights.replace(batch_analyze(posts, replies, brands), run_dates) | set(run_dates)
+    written = warehouse.insights.replace(batch_analyze(posts, replies, brands), run_dates)
+    return written | set(run_dates)
 
 
 def export_insights(
@@ -103,7 +104,8 @@ def _publish_insights(warehouse: Warehouse, dates: set[date], model: Model | Non
         warehouse.priority_outbox.replace(alerts, dates)
 
     def summarize() -> None:
-        export_executive_reports(warehouse, export_digests(warehouse, insights, dates), model, dates)
+        digest = export_digests(warehouse, insights, dates)
+        export_executive_reports(warehouse, digest, model, dates)
 
     in_parallel(warehouse.spark, [export_and_alert, summarize])
     warehouse.keyword_exports.clear(dates)

@@ -55,7 +55,11 @@ def refresh_daily_metrics(warehouse: Warehouse) -> set[date]:
     differing = (
         staged.groupBy(F.col("processing_date").alias("date_key"))
         .count()
-        .join(stored.groupBy(day).agg(F.sum("total_mentions").alias("count")), ["date_key", "count"], "anti")
+        .join(
+            stored.groupBy(day).agg(F.sum("total_mentions").alias("count")),
+            ["date_key", "count"],
+            "anti",
+        )
     )
     stale = [row.date_key for row in differing.collect()]
 

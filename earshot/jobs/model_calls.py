@@ -1,4 +1,4 @@
-"""Collecting model replies. Calls cost money, so every outcome is stored and none is bought twice."""
+"""Collecting model replies. Calls cost money, so every outcome is stored for reuse."""
 
 from __future__ import annotations
 

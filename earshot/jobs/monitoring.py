@@ -67,7 +67,7 @@ class RunLog:
         return {row.job_name for row in succeeded.select("job_name").collect()}
 
     def run(self, jobs: Sequence[str], load: Callable[[], Mapping[str, int]]) -> None:
-        """Run ``load``, which returns the records of each of ``jobs``, logging start and outcome."""
+        """Log the start and outcome of ``load``, which returns the records of each of ``jobs``."""
         started, nothing = utc_now(), dict.fromkeys(jobs, 0)
         self._append(nothing, RUNNING, started)
         try:

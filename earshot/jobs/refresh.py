@@ -94,9 +94,13 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     """
     daily = warehouse.daily_sentiment.read()
     published = {
-        "vw_brand_sentiment_summary": views.brand_sentiment_summary(daily, warehouse.brands.read(), as_of),
+        "vw_brand_sentiment_summary": views.brand_sentiment_summary(
+            daily, warehouse.brands.read(), as_of
+        ),
         "vw_top_viral_content": views.top_viral_content(warehouse.viral_content.read(), as_of),
-        "vw_sentiment_dashboard": views.sentiment_dashboard(daily, warehouse.rankings.read(), as_of),
+        "vw_sentiment_dashboard": views.sentiment_dashboard(
+            daily, warehouse.rankings.read(), as_of
+        ),
         "vw_brand_sentiment_trends": views.brand_sentiment_trends(daily, as_of),
         "vw_engagement_sentiment_correlation": views.engagement_quadrants(daily, as_of),
         "vw_platform_analysis": views.platform_analysis(warehouse.staged_posts.read(), as_of),

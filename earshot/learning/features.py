@@ -8,7 +8,8 @@ from pyspark.ml.feature import CountVectorizer, FeatureHasher, SQLTransformer, V
 VOCABULARY_SIZE = 2**17
 MIN_TEXTS = 3
 # A word, an emoji, ! or ?, or one character of a script that is written without spaces.
-TOKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+|[\p{So}!?]"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+TOKEN = rf"[a-z[\p{{L}}&&[^{UNSPACED}]]]+|[!?\p{{So}}\p{{L}}]"
 CATEGORY_SLOTS = 1024
 # What is known of a staged post at the moment it is posted.
 POST_MEASURES = {
@@ -34,13 +35,19 @@ def text_features(training_texts: int) -> list[Transformer | Estimator]:
     terms = SQLTransformer(
         statement=f"""
         SELECT * EXCEPT (words), concat(
-            array(''), words, zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))
+            array(''),
+            words,
+            zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))
         ) AS terms
         FROM (SELECT *, regexp_extract_all(lower(text), r'{TOKEN}', 0) AS words FROM __THIS__)
         """
     )
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, minDF=min(MIN_TEXTS, training_texts), vocabSize=VOCABULARY_SIZE
+        inputCol="terms",
+        outputCol="features",
+        binary=True,
+        minDF=min(MIN_TEXTS, training_texts),
+        vocabSize=VOCABULARY_SIZE,
     )
     return [terms, vectorizer]
 
@@ -48,10 +55,9 @@ def text_features(training_texts: int) -> list[Transformer | Estimator]:
 def post_features() -> list[Transformer]:
     """Stages that describe a staged post without looking at the reactions to it."""
     measures = ", ".join(f"double({value}) AS {name}" for name, value in POST_MEASURES.items())
+    hour = "string(hour(post_timestamp)) AS hour_of_day"
     return [
-        SQLTransformer(
-            statement=f"SELECT *, {measures}, string(hour(post_timestamp)) AS hour_of_day FROM __THIS__"
-        ),
-        FeatureHasher(inputCols=POST_CATEGORIES, outputCol="categories", numFeatures=CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*POST_MEASURES, "categories"], outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {measures}, {hour} FROM __THIS__"),
+        FeatureHasher(inputCols=POST_CATEGORIES, outputCol="hashed", numFeatures=CATEGORY_SLOTS),
+        VectorAssembler(inputCols=[*POST_MEASURES, "hashed"], outputCol="features"),
     ]

@@ -70,7 +70,9 @@ def classify_sentiment(
     """Learn the language model's labels from text, and label the posts of the later runs."""
     label, labels = F.col("sentiment_label"), F.lit(list(LABELS))
     earlier, later = _split_runs(posts, replies, F.when(label.isin(*LABELS), label), holdout_from)
-    examples = earlier.select("text", (F.array_position(labels, F.col("known")) - 1.0).alias("label"))
+    examples = earlier.select(
+        "text", (F.array_position(labels, F.col("known")) - 1.0).alias("label")
+    )
     version = _fit_on_text(examples, LogisticRegression, range(len(LABELS)), folder)
     scored = materialize(
         version.model.transform(later).select(
@@ -81,7 +83,9 @@ def classify_sentiment(
         )
     )
     agrees = (F.col("model_label") == F.col("predicted_label")).cast("int")
-    version.record_quality(scored.agg(F.count(agrees).alias("rows"), F.avg(agrees).alias("accuracy")))
+    version.record_quality(
+        scored.agg(F.count(agrees).alias("rows"), F.avg(agrees).alias("accuracy"))
+    )
     return scored
 
 
@@ -109,14 +113,17 @@ def forecast_engagement(staged: DataFrame, folder: str, holdout_from: date) -> D
     target = F.log1p(F.greatest("total_engagement", F.lit(0)))
     trains = F.col("processing_date") < holdout_from
     posts, counts = materialize_with(
-        deduplicate_posts(staged).withColumn("label", target).drop("total_engagement", "engagement_rate"),
+        deduplicate_posts(staged)
+        .withColumn("label", target)
+        .drop("total_engagement", "engagement_rate"),
         examples=F.count_if(trains),
     )
     if not counts["examples"]:
         raise ValueError(f"There are no posts before {holdout_from} to learn from.")
     # With this few features the regression is solved from one pass over the posts.
     regression = LinearRegression(solver="normal", regParam=0.003, elasticNetParam=1.0)
-    version = save_version(Pipeline(stages=[*post_features(), regression]).fit(posts.where(trains)), folder)
+    fitted = Pipeline(stages=[*post_features(), regression]).fit(posts.where(trains))
+    version = save_version(fitted, folder)
     scored = materialize(
         version.model.transform(posts.where(~trains)).select(
             "post_id",
@@ -140,9 +147,9 @@ def area_under_roc(scored: DataFrame, truth: Column, probability: Column) -> Dat
     )
     yes, no = F.col("yes"), F.col("no")
     outranked = F.sum(no).over(Window.orderBy("level")) - no / 2
+    area = F.try_divide(F.sum(yes * F.col("outranked")), F.sum(yes) * F.sum(no))
     return levels.withColumn("outranked", outranked).agg(
-        F.sum(yes + no).cast("long").alias("rows"),
-        F.try_divide(F.sum(yes * F.col("outranked")), F.sum(yes) * F.sum(no)).alias("area_under_roc"),
+        F.sum(yes + no).cast("long").alias("rows"), area.alias("area_under_roc")
     )
 
 
@@ -171,9 +178,8 @@ def _fit_on_text(
     Each of ``outcomes`` also gets an empty text, so that a model exists, and knows every class,
     however little history there is.
     """
-    prior = examples.sparkSession.range(0, 1, 1, 1).select(
-        F.lit("").alias("text"), F.explode(F.lit([float(value) for value in outcomes])).alias("label")
-    )
+    labels = F.explode(F.lit([float(value) for value in outcomes])).alias("label")
+    prior = examples.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("text"), labels)
     distinct = measure(examples.unionByName(prior).distinct())
     lasso = LASSO_PENALTY / math.sqrt(distinct.count)
     estimator = learner(
@@ -185,7 +191,9 @@ def _fit_on_text(
     return save_version(Pipeline(stages=stages).fit(distinct.rows), folder)
 
 
-def _errors(holdout: DataFrame, actual: Column, predicted: Column, examples: DataFrame) -> DataFrame:
+def _errors(
+    holdout: DataFrame, actual: Column, predicted: Column, examples: DataFrame
+) -> DataFrame:
     """The model's root mean squared error, beside that of always predicting the training mean."""
 
     def error_of(guess: Column) -> Column:

@@ -114,7 +114,9 @@ def _texts_with_topics(posts: DataFrame, settings: TopicSettings) -> tuple[DataF
     phrases = _distinct_matches(F.lower("text"), WORD_START + PHRASE_AHEAD)
     candidates = texts.rows.select("digest", F.posexplode(phrases).alias("place", "phrase"))
     named = materialize(
-        lookup_join(candidates.withColumn("word", _first_word()), _things(texts.rows, settings), ["word"])
+        lookup_join(
+            candidates.withColumn("word", _first_word()), _things(texts.rows, settings), ["word"]
+        )
         .where(F.col("term").isin(F.col("word"), F.col("phrase")))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
@@ -148,7 +150,11 @@ def _things(texts: DataFrame, settings: TopicSettings) -> DataFrame:
         texts.withColumn("phrase", F.explode(_distinct_matches(F.col("text"), after_determiner)))
         .withColumn("score", F.try_divide("score", "scored"))
         .groupBy(phrase)
-        .agg(F.count("*").alias("texts"), F.count("score").alias("scored"), F.sum("score").alias("score"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.count("score").alias("scored"),
+            F.sum("score").alias("score"),
+        )
         .groupBy(_first_word().alias("word"))
         .agg(
             F.sum("texts").alias("as_noun"),
@@ -191,7 +197,9 @@ def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
         .where((met > expected) & (evidence >= settings.min_evidence))
         .withColumn("term", F.explode(F.array(a, b)))
     )
-    chosen = top_per_group(associated, ["term"], [evidence.desc(), a, b], settings.neighbours, "rank")
+    chosen = top_per_group(
+        associated, ["term"], [evidence.desc(), a, b], settings.neighbours, "rank"
+    )
     return chosen.groupBy(a, b).count().where(F.col("count") == 2)
 
 
@@ -203,7 +211,9 @@ def _themes(named: DataFrame, all_texts: int, settings: TopicSettings) -> DataFr
         .groupBy("term")
         .agg(F.count("*").alias("uses"))
         .join(components, "term", "left")
-        .where(F.col("component").isNotNull() | (F.col("uses") >= all_texts * settings.min_lone_share))
+        .where(
+            F.col("component").isNotNull() | (F.col("uses") >= all_texts * settings.min_lone_share)
+        )
         .withColumn("component", F.coalesce("component", "term"))
     )
     name = F.min_by("term", F.struct(-F.col("uses"), "term")).alias("topic")

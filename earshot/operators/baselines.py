@@ -73,7 +73,9 @@ def _clip(scores: DataFrame, z: float) -> DataFrame:
     summaries, progress_schema = list(aggregates), to_arrow_schema(PROGRESS)
 
     def clip_brand(cells: pa.Table) -> pa.Table:
-        brand, posts, rounds = (cells[name][0].as_py() for name in ("brand_name", "posts", "rounds"))
+        brand, posts, rounds = (
+            cells[name][0].as_py() for name in ("brand_name", "posts", "rounds")
+        )
         kept = np.column_stack([cells[name].to_numpy() for name in summaries])
         posts = posts or int(kept[:, 0].sum())
         while True:

@@ -72,6 +72,11 @@ def geo_sentiment_rollup(staged: DataFrame) -> DataFrame:
         )
         .fillna("", list(places))
         .select(
-            "brand_name", "geo_level", *places, "mentions_count", "avg_sentiment", "total_engagement"
+            "brand_name",
+            "geo_level",
+            *places,
+            "mentions_count",
+            "avg_sentiment",
+            "total_engagement",
         )
     )

@@ -80,7 +80,9 @@ def unlisted_brands(staged: DataFrame, master: DataFrame, max_distance: int = 2)
 def _pieces(name: Column, count: int, slack: int) -> Column:
     """One row per hashed piece that ``name`` can share with a name up to ``slack`` edits away."""
     leeway = range(-slack, slack + 1)
-    cuts = [[place, growth, shift] for place in range(count) for growth in leeway for shift in leeway]
+    cuts = [
+        [place, growth, shift] for place in range(count) for growth in leeway for shift in leeway
+    ]
 
     def piece(cut: Column) -> Column:
         place, length, shift = cut[0], F.length(name) + cut[1], cut[2]
@@ -124,7 +126,9 @@ def competitor_groups(
     groups = members.groupBy("component").agg(
         F.min("brand_name").alias("group_name"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("brand_name", "group_name", "group_size", "links")
+    return members.join(groups, "component").select(
+        "brand_name", "group_name", "group_size", "links"
+    )
 
 
 def _brand_sets(raw: DataFrame, master: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def _posts_per_brand(sets: DataFrame) -> DataFrame:
 
 
 def _overlaps(sets: DataFrame) -> DataFrame:
-    # Pairs are formed per distinct set of brands, not per post, and each one is a row of the result.
+    # Pairs are formed per distinct set of brands, not per post, and each is a row of the result.
     later_brands = F.slice("brands", F.col("place") + 2, F.size("brands"))
     pairs = (
         sets.select("brands", "posts", F.posexplode("brands").alias("place", "brand_a"))
@@ -157,8 +161,11 @@ def _overlaps(sets: DataFrame) -> DataFrame:
     )
     totals = measure(_posts_per_brand(sets))
     for side in ("a", "b"):
-        named = pairs.withColumn("brand_name", F.col(f"brand_{side}"))
-        pairs = lookup_join(named, totals, ["brand_name"]).withColumnRenamed("posts", f"posts_{side}")
+        pairs = pairs.withColumn("brand_name", F.col(f"brand_{side}"))
+        pairs = lookup_join(pairs, totals, ["brand_name"])
+        pairs = pairs.withColumnRenamed("posts", f"posts_{side}")
     shared = F.col("shared_posts")
     jaccard = shared / (F.col("posts_a") + F.col("posts_b") - shared)
-    return pairs.select("brand_a", "brand_b", shared, "posts_a", "posts_b", jaccard.alias("jaccard"))
+    return pairs.select(
+        "brand_a", "brand_b", shared, "posts_a", "posts_b", jaccard.alias("jaccard")
+    )

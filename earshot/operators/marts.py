@@ -20,7 +20,10 @@ DAILY_KEY = ("date_key", "brand_name")
 
 def brand_day() -> list[Column]:
     """The grouping of staged posts into brand-days. A post counts on the day it arrived."""
-    return [F.col("processing_date").alias("date_key"), F.col("brand_mentioned").alias("brand_name")]
+    return [
+        F.col("processing_date").alias("date_key"),
+        F.col("brand_mentioned").alias("brand_name"),
+    ]
 
 
 def daily_brand_metrics(staged: DataFrame) -> DataFrame:
@@ -56,8 +59,11 @@ def sentiment_trend(daily: DataFrame) -> DataFrame:
     """Set ``sentiment_trend`` by comparing each brand-day with the brand's previous one."""
     mean = F.col("avg_sentiment_score")
     previous = F.lag(mean).over(Window.partitionBy("brand_name").orderBy("date_key"))
-    trend = trend_label(mean, F.col("_previous"))
-    return daily.withColumn("_previous", previous).withColumn("sentiment_trend", trend).drop("_previous")
+    return (
+        daily.withColumn("_previous", previous)
+        .withColumn("sentiment_trend", trend_label(mean, F.col("_previous")))
+        .drop("_previous")
+    )
 
 
 def daily_brand_sentiment(staged: DataFrame) -> DataFrame:

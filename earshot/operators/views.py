@@ -134,7 +134,10 @@ def platform_metrics(staged: DataFrame, as_of: date, days: int = WEEK) -> DataFr
 def platform_analysis(staged: DataFrame, as_of: date, days: int = WEEK) -> DataFrame:
     """``platform_metrics`` ranked by sentiment within each platform and within each brand."""
     order = comparable(F.col("avg_sentiment")).desc_nulls_first()
-    scopes = {"sentiment_rank_on_platform": "platform", "platform_rank_for_brand": "brand_mentioned"}
+    scopes = {
+        "sentiment_rank_on_platform": "platform",
+        "platform_rank_for_brand": "brand_mentioned",
+    }
     return platform_metrics(staged, as_of, days).withColumns(
         {
             name: F.rank().over(Window.partitionBy(scope).orderBy(order)).cast("long")

@@ -104,7 +104,9 @@ def _block_roots(edges: DataFrame, sweep: int) -> DataFrame:
             for ends in zip(zip(batch.hash_a, batch.a), zip(batch.hash_b, batch.b)):
                 low, high = sorted(map(find, ends))
                 parent[high] = low
-        yield pd.DataFrame([(node[1], find(node)[1]) for node in parent], columns=["member", "root"])
+        yield pd.DataFrame(
+            [(node[1], find(node)[1]) for node in parent], columns=["member", "root"]
+        )
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(sweep), node)

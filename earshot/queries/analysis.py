@@ -59,7 +59,9 @@ def model_brand_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def batch_analyze_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The insights table: one full insight per post, from the model or else from the rules."""
     warehouse = fresh_warehouse(spark)
-    analysis.load_insights(warehouse, *posts_and_replies(spark, folder), brand_master(spark, folder))
+    analysis.load_insights(
+        warehouse, *posts_and_replies(spark, folder), brand_master(spark, folder)
+    )
     stored = warehouse.insights.read().select(
         *schemas.ANALYZED_POST.names, "source", *schemas.SENTIMENT.names, *schemas.FINDINGS.names
     )
@@ -90,7 +92,9 @@ def action_items(spark: SparkSession, folder: str) -> DataFrame:
 def priority_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of each run's action items, with a preview of the first three."""
     items = triage.action_items(_answered(spark, folder))
-    return triage.priority_alerts(materialize(items.select("run_date", "post_seq", "post_id", "text")))
+    return triage.priority_alerts(
+        materialize(items.select("run_date", "post_seq", "post_id", "text"))
+    )
 
 
 def response_queue(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,9 @@ def message_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_posts(spark: SparkSession, folder: str) -> DataFrame:
     """All raw posts cleaned and measured but not validated, to preview what staging would store."""
-    return staging.normalize_posts(staging.flag_rejects(raw_posts(spark, folder)), ["reject_reason"])
+    return staging.normalize_posts(
+        staging.flag_rejects(raw_posts(spark, folder)), ["reject_reason"]
+    )
 
 
 def stage_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.learning import models, topics
-from earshot.queries.snapshot import TODAY, fresh_warehouse, posts_and_replies, raw_posts, staged_posts
+from earshot.queries.snapshot import (
+    TODAY,
+    fresh_warehouse,
+    posts_and_replies,
+    raw_posts,
+    staged_posts,
+)
 
 # How many of the last days of posts, and of the last analysis runs, are held out.
 POST_HOLDOUT_DAYS = 14

@@ -23,7 +23,9 @@ def recent_brand_metrics(spark: SparkSession, folder: str, as_of: date = TODAY)
 
 def sentiment_dashboard(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """Each brand's past week beside yesterday's overall rank and its direction."""
-    daily = materialize(_daily(spark, folder).drop("unique_posts", "unique_locations", "sentiment_trend"))
+    daily = materialize(
+        _daily(spark, folder).drop("unique_posts", "unique_locations", "sentiment_trend")
+    )
     return views.sentiment_dashboard(daily, marts.brand_rankings(daily), as_of)
 
 

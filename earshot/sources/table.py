@@ -94,7 +94,9 @@ class Table:
         self.recover()
         if folders.exists(self.spark, begun):
             given = [name for name in self.schema.names if name in rows.columns]
-            stored = self._load(self.path, schemas.record(self._stored_schema, load_id=schemas.TEXT))
+            stored = self._load(
+                self.path, schemas.record(self._stored_schema, load_id=schemas.TEXT)
+            )
             written = stored.where(F.col("load_id") == load_id)
             rows = rows.select(*given).exceptAll(written.select(*given))
         folders.create(self.spark, begun)

@@ -27,7 +27,10 @@ QUEUED_POSTS = record(schemas.RAW_POSTS, message_id=LONG)
 
 
 def _table(
-    folder: str, schema: T.StructType, partition_by: str = WHOLE_COLUMN, *cluster_by: str,
+    folder: str,
+    schema: T.StructType,
+    partition_by: str = WHOLE_COLUMN,
+    *cluster_by: str,
     file_format: str = "parquet",
 ) -> property:
     def locate(warehouse: Warehouse) -> Table:
@@ -78,7 +81,9 @@ class Warehouse:
         "ingestion_date",
     )
     brands = _table("staging/staging_brands", schemas.BRAND_MASTER)
-    brand_rejects = _table("staging/rejected_brands", record(schemas.BRAND_FEED, reject_reason=TEXT))
+    brand_rejects = _table(
+        "staging/rejected_brands", record(schemas.BRAND_FEED, reject_reason=TEXT)
+    )
     platforms = _table("staging/staging_platforms", schemas.PLATFORM_MASTER)
 
     daily_sentiment = _mart("daily_brand_sentiment", schemas.DAILY_BRAND_SENTIMENT, "date_key")
@@ -93,7 +98,9 @@ class Warehouse:
         "monitoring/data_quality_metrics", record(schemas.QUALITY_METRICS, created_at=TIME)
     )
     execution_log = _table("monitoring/execution_log", schemas.EXECUTION_LOG, "created_month")
-    executions = _table("monitoring/current_executions", schemas.CURRENT_EXECUTIONS, "created_month")
+    executions = _table(
+        "monitoring/current_executions", schemas.CURRENT_EXECUTIONS, "created_month"
+    )
     quality_outbox = _table("monitoring/quality_alerts", schemas.QUALITY_ALERTS)
     failure_outbox = _table("monitoring/failure_alerts", schemas.FAILURE_ALERTS)
 

@@ -22,7 +22,7 @@ from earshot.operators.marts import brand_day, hourly_sentiment_trends
 from earshot.operators.messages import accepted_posts, decode_post_messages
 from earshot.operators.staging import stage_posts
 from earshot.operators.views import TOP_POSTS, WEEK, recent_brand_metrics
-from earshot.plans.scratch import measure
+from earshot.plans.scratch import materialize, measure
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.runner import EVERY_FIVE_MINUTES, start
 
@@ -61,8 +61,12 @@ def first_posts(
         .where("is_new")
         .select("id", "first.*")
     )
-    checkpoint = warehouse.checkpoint("first_posts")
-    return start(new_posts, checkpoint, warehouse.first_posts.append_once, cadence, "update")
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        # Evaluating the batch is what commits its state, even when its rows are stored already.
+        warehouse.first_posts.append_once(materialize(batch), load_id)
+
+    return start(new_posts, warehouse.checkpoint("first_posts"), write, cadence, "update")
 
 
 def brand_dashboard(
@@ -123,7 +127,10 @@ def viral_leaders(
 
 
 def sentiment_anomalies(
-    warehouse: Warehouse, messages: DataFrame, baselines: DataFrame, cadence: str = EVERY_FIVE_MINUTES
+    warehouse: Warehouse,
+    messages: DataFrame,
+    baselines: DataFrame,
+    cadence: str = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
     """Flag queued posts that are spikes against ``baselines``, which are read once at the start."""
     norms = measure(baselines)

@@ -30,7 +30,9 @@ def june(day: int) -> date:
     return date(2024, 6, day)
 
 
-def post(id: str = "p1", *, brand: str | None = "Acme", score: float | None = 0.0, **fields) -> dict:
+def post(
+    id: str = "p1", *, brand: str | None = "Acme", score: float | None = 0.0, **fields
+) -> dict:
     """A raw post that passes staging, unless ``fields`` say otherwise."""
     return {
         "id": id,
@@ -45,6 +47,11 @@ def post(id: str = "p1", *, brand: str | None = "Acme", score: float | None = 0.
     }
 
 
+def payload(id: str = "p1", **fields) -> dict:
+    """A post as the queue carries it, without the columns that its arrival fills."""
+    return {name: value for name, value in post(id, **fields).items() if name in schemas.POST.names}
+
+
 def message(message_id: int, payload: Mapping | str | None, enqueued_at: datetime = NOON) -> dict:
     """A queue message. A mapping is sent as JSON, and text as it is."""
     if isinstance(payload, Mapping):
@@ -68,6 +75,12 @@ def reply(reply_id: int, post_seq: int, body: object, kind: str = "insights", **
     return {**ids, "kind": kind, "reply": text, "received_at": NOON, **fields}
 
 
+def entry(execution_id: str, status: str | None, **fields) -> dict:
+    """An entry of the run log, for an attempt that began at noon."""
+    run = {"execution_id": execution_id, "job_name": "job", "execution_date": TODAY}
+    return {**run, "start_time": NOON, "status": status, **fields}
+
+
 def arrow_table(schema: T.StructType, records: Iterable[Mapping]) -> pa.Table:
     records = list(records)
     assert not {key for record in records for key in record} - set(schema.names)
@@ -90,7 +103,11 @@ def staged_frame(spark: SparkSession, posts: Iterable[Mapping]) -> DataFrame:
 def master_frame(spark: SparkSession, *names: str, **columns: list) -> DataFrame:
     """A brand master with ids from 1."""
     records = [
-        {"brand_id": at + 1, "brand_name": name, **{key: values[at] for key, values in columns.items()}}
+        {
+            "brand_id": at + 1,
+            "brand_name": name,
+            **{key: values[at] for key, values in columns.items()},
+        }
         for at, name in enumerate(names)
     ]
     return frame(spark, schemas.BRAND_MASTER, records)

@@ -17,7 +17,21 @@ from earshot.operators.messages import accepted_posts, dead_letters, decode_post
 from tests.support import frame, insight, message, reply, rows
 
 NOT_JSON = object()
-STRINGS = ["", " ", "a", "5", "true", "end", '"', "\\", '\\"', '", "', "é😀\n\t", "[]", '{"id": "x"}']
+STRINGS = [
+    "",
+    " ",
+    "a",
+    "5",
+    "true",
+    "end",
+    '"',
+    "\\",
+    '\\"',
+    '", "',
+    "é😀\n\t",
+    "[]",
+    '{"id": "x"}',
+]
 SCALARS = [None, True, False, 0, -7, 2**63 - 1, 2**63, 1.0, -0.1234567890123, 1e22, *STRINGS]
 TIMES = ["2024-02-29T23:59:59", "2023-02-29T00:00:00", "2024-06-01 10:00:00", "2024-06-01T24:00:00"]
 ODD_TEXTS = [
@@ -67,7 +81,9 @@ def strict_loads(text):
 
 def anything(rng):
     scalar = rng.choice(SCALARS)
-    return rng.choice([scalar, scalar, [scalar, rng.choice(SCALARS)], {"k": scalar}, [[scalar]], []])
+    return rng.choice(
+        [scalar, scalar, [scalar, rng.choice(SCALARS)], {"k": scalar}, [[scalar]], []]
+    )
 
 
 def made_up(rng, kind, noise):
@@ -91,9 +107,17 @@ def made_up(rng, kind, noise):
 
 def written(rng, value):
     """``value`` as JSON text, at times with one character dropped or added."""
-    text = json.dumps(value, ensure_ascii=rng.random() < 0.5 and "😀" not in str(value), indent=rng.choice([None, 1]))
+    text = json.dumps(
+        value,
+        ensure_ascii=rng.random() < 0.5 and "😀" not in str(value),
+        indent=rng.choice([None, 1]),
+    )
     at = rng.randrange(len(text))
-    damaged = [text[:at] + text[at + 1 :], text[:at] + rng.choice('"\\,]}[{ ') + text[at:], text[:at]]
+    damaged = [
+        text[:at] + text[at + 1 :],
+        text[:at] + rng.choice('"\\,]}[{ ') + text[at:],
+        text[:at],
+    ]
     return rng.choice([text] * 9 + damaged)
 
 
@@ -125,7 +149,9 @@ def decode_message(payload):
         return "not_json" if document is NOT_JSON else "not_object"
     if document.get("id") is None:
         return "missing_id"
-    post = {field.name: as_column(document.get(field.name), field.dataType) for field in schemas.POST}
+    post = {
+        field.name: as_column(document.get(field.name), field.dataType) for field in schemas.POST
+    }
     mistyped = any(post[name] is None and document.get(name) is not None for name in post)
     return "bad_field" if mistyped else post
 
@@ -137,7 +163,9 @@ def lenient(value, kind):
     if kind.typeName() != "array":
         return as_column(value, kind)
     items = [lenient(item, kind.elementType) for item in (value if type(value) is list else [])]
-    return [item for item in items if (item["brand_name"] if type(item) is dict else item) is not None]
+    return [
+        item for item in items if (item["brand_name"] if type(item) is dict else item) is not None
+    ]
 
 
 def decode_reply(kind, text):
@@ -200,7 +228,12 @@ def test_replies_get_the_status_and_core_that_python_gives(spark, stored_replies
         expected = (answer, None, None, None)
         if type(answer) is dict:
             names = [mention["brand_name"] for mention in answer.get("brands", [])]
-            expected = ("valid", answer.get("sentiment_score"), answer.get("sentiment_label"), names)
+            expected = (
+                "valid",
+                answer.get("sentiment_score"),
+                answer.get("sentiment_label"),
+                names,
+            )
         assert tuple(row)[3:] == expected, text
 
 
@@ -208,13 +241,17 @@ def test_replies_get_the_status_and_core_that_python_gives(spark, stored_replies
 def test_valid_replies_supply_the_fields_that_python_reads(spark, stored_replies, kind):
     answers = valid_answers(frame(spark, schemas.MODEL_REPLIES, stored_replies), kind)
     found = {row.pop("reply_id"): row for row in answers.drop("post_seq").toArrow().to_pylist()}
-    read = {r["reply_id"]: decode_reply(kind, r["reply"]) for r in stored_replies if r["kind"] == kind}
+    read = {
+        r["reply_id"]: decode_reply(kind, r["reply"]) for r in stored_replies if r["kind"] == kind
+    }
     assert found == {at: answer for at, answer in read.items() if type(answer) is dict}
     assert len(found) > 150
 
 
 def test_schema_violations_name_each_field_and_its_problem(spark):
-    answer = insight("Positive", 1.5, brands={}, topics=["a", None], user_intent="praise", urgency=3)
+    answer = insight(
+        "Positive", 1.5, brands={}, topics=["a", None], user_intent="praise", urgency=3
+    )
     answer["sentiment"].update(confidence="0.5", emotions=[], key_phrases="none", reasoning=None)
     answer.update(requires_response=False, response_priority="urgent", extra=1)
     replies = frame(spark, schemas.MODEL_REPLIES, [reply(1, 1, answer), reply(2, 1, {"topics": 5})])

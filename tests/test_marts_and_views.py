@@ -114,7 +114,10 @@ def test_viral_content_judges_each_post_by_its_latest_version(spark):
         post("ignored", brand="Other"),
     ]
     viral = audience.viral_content(staged_frame(spark, posts), TODAY, k=1)
-    assert rows(viral, "content_id", "virality_score") == [("arrived early", 1.5), ("ignored", None)]
+    assert rows(viral, "content_id", "virality_score") == [
+        ("arrived early", 1.5),
+        ("ignored", None),
+    ]
 
 
 def test_anomalies_need_varied_finite_scores(spark):
@@ -143,12 +146,18 @@ def test_the_rolling_series_has_a_row_for_every_silent_day(spark):
     posts = [post(score=-0.5, ingestion_date=june(1)), post(score=None, ingestion_date=june(9))]
     series = rows(marts.rolling_brand_sentiment(staged_frame(spark, posts)))
     assert [row[1] for row in series] == [june(day) for day in range(1, 10)]
-    assert [row[2:] for row in series[6:]] == [(0, 1, -0.5, 1.0), (0, 0, None, None), (1, 1, None, 0)]
+    assert [row[2:] for row in series[6:]] == [
+        (0, 1, -0.5, 1.0),
+        (0, 0, None, None),
+        (1, 1, None, 0),
+    ]
 
 
 def test_location_keys_keep_brand_and_place_apart(spark):
     posts = [post(brand="A|B", location="C"), post(brand="A", location="B|C")]
-    assert len(set(values(geography.location_sentiment(staged_frame(spark, posts)), "location_key"))) == 2
+    assert len(
+        set(values(geography.location_sentiment(staged_frame(spark, posts)), "location_key"))
+    ) == 2
 
 
 def test_a_post_carries_a_hashtag_once_per_week(spark):
@@ -170,7 +179,9 @@ def test_correlations_equal_those_of_the_statistics_module(spark, any_size):
     scores = [round(rng.uniform(-1, 1), 1) for _ in range(120)]
     likes = [int(abs(score) * 9) + rng.randrange(4) for score in scores]
     posts = [post(f"p{at}", score=score, likes=likes[at]) for at, score in enumerate(scores)]
-    posts += [post(f"e{score}", brand="Even", score=score, likes=int(score > 0)) for score in (0.5, -0.5)]
+    posts += [
+        post(f"e{score}", brand="Even", score=score, likes=int(score > 0)) for score in (0.5, -0.5)
+    ]
     spearman = statistics.correlation([abs(score) for score in scores], likes, method="ranked")
     assert_same_rows(
         rows(engagement_sentiment_correlation(staged_frame(spark, [*posts, post("x", score=3.0)]))),

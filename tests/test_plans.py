@@ -15,7 +15,10 @@ from earshot.session import temporary_settings
 from tests.support import frame, plan_of, rows
 
 NUMBERS = record(key=TEXT, id=LONG, value=REAL)
-NO_REPLANNING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_REPLANNING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def table(spark, schema, tuples):
@@ -50,7 +53,9 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_its_hot_key_is_spread(spar
 
 
 def test_measuring_counts_rows_and_the_bytes_of_their_text(spark):
-    wide = spark.range(10).select(F.repeat(F.lit("é"), 500).alias("a"), F.array(F.lit("x" * 1000)).alias("b"))
+    wide = spark.range(10).select(
+        F.repeat(F.lit("é"), 500).alias("a"), F.array(F.lit("x" * 1000)).alias("b")
+    )
     measured = scratch.measure(wide)
     assert measured.count == 10 and 20_000 < measured.size_in_bytes < 21_000
     assert scratch.measure(wide.where("false")).size_in_bytes == 0
@@ -60,7 +65,9 @@ def test_measuring_counts_rows_and_the_bytes_of_their_text(spark):
 def test_top_per_group(spark, numbers, threshold):
     with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
         order = [F.desc("value"), F.asc("id")]
-        found = rows(ranking.top_per_group(table(spark, NUMBERS, numbers), ["key"], order, 3, "rank"))
+        found = rows(
+            ranking.top_per_group(table(spark, NUMBERS, numbers), ["key"], order, 3, "rank")
+        )
     best_first = sorted(numbers, key=lambda row: (-row[2], row[1]))
     groups = ([row for row in best_first if row[0] == key] for key in {row[0] for row in numbers})
     assert set(found) == {(*row, at + 1) for group in groups for at, row in enumerate(group[:3])}
@@ -91,8 +98,17 @@ def test_exact_percentiles(spark, numbers, any_size):
 
 @pytest.mark.parametrize("edges_per_task", ["1000", "25"])
 def test_connected_components(spark, edges_per_task):
-    groups = [[f"chain{n:02}" for n in range(50)], ["hub", *(f"spoke{n}" for n in range(20))], ["x", "y"]]
-    edges = [*itertools.pairwise(groups[0]), *(("hub", node) for node in groups[1]), ("y", "x"), ("x", "y")]
+    groups = [
+        [f"chain{n:02}" for n in range(50)],
+        ["hub", *(f"spoke{n}" for n in range(20))],
+        ["x", "y"],
+    ]
+    edges = [
+        *itertools.pairwise(groups[0]),
+        *(("hub", node) for node in groups[1]),
+        ("y", "x"),
+        ("x", "y"),
+    ]
     with temporary_settings(spark, {ranking.TASK_ROWS_SETTING: edges_per_task}):
         labels = rows(graphs.connected_components(table(spark, record(a=TEXT, b=TEXT), edges)))
     found = {label: [node for node, other in labels if other == label] for _, label in labels}
@@ -102,7 +118,15 @@ def test_connected_components(spark, edges_per_task):
 @pytest.mark.parametrize(("edges_per_task", "damping"), [("1000", 0.85), ("4", 0.1)])
 def test_page_rank_solves_its_equations(spark, edges_per_task, damping):
     nodes = "abcdefg"
-    edges = [("a", "b", 3), ("b", "a", 1), ("a", "c", 1), ("c", "d", 2), ("e", "d", 1), ("f", "g", 1), ("g", "f", 5)]
+    edges = [
+        ("a", "b", 3),
+        ("b", "a", 1),
+        ("a", "c", 1),
+        ("c", "d", 2),
+        ("e", "d", 1),
+        ("f", "g", 1),
+        ("g", "f", 5),
+    ]
     moves = np.zeros((len(nodes), len(nodes)))
     for source, target, weight in edges:
         moves[nodes.index(target), nodes.index(source)] = weight

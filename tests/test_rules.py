@@ -35,11 +35,17 @@ def test_both_scorers_match_substrings_and_settle_conflicts_their_own_way(spark)
     both = rules.keyword_sentiment(posts).join(rules.rule_insights(posts), "post_seq", "left")
     found = rows(both, "text", "sentiment_score", "sentiment_label", "sentiment")
     assert {row[0]: row[1:] for row in found} == {**VERDICTS, None: (None, None, "neutral")}
-    assert dict(rows(both, "sentiment", "score")) == {"positive": 0.8, "negative": -0.8, "neutral": 0}
+    assert dict(rows(both, "sentiment", "score")) == {
+        "positive": 0.8,
+        "negative": -0.8,
+        "neutral": 0,
+    }
 
 
 def test_word_lists_can_be_replaced(spark):
-    scored = score_raw_posts(raw_frame(spark, [post(text="Toll, but bad")]), WordLists(("toll",), ()))
+    scored = score_raw_posts(
+        raw_frame(spark, [post(text="Toll, but bad")]), WordLists(("toll",), ())
+    )
     assert values(scored, "calculated_sentiment") == [1.0]
 
 
@@ -59,7 +65,9 @@ def test_every_way_of_matching_finds_what_a_plain_search_does(spark, way):
     names = ["ab", "AB", "aba", "b", "a.b", "%_", " ab", "É😀", "İ", "", "abababab", "(a+"]
     rng = random.Random(3)
     pieces = [*names, "a", "e", "é", "axb", "\n", " "]
-    texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(200)] + [None, "b", "b"]
+    texts = [
+        "".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(200)
+    ] + [None, "b", "b"]
     brands = names if way == "from a list" else master_frame(spark, *names)
     limit = 3 if way == "by join" else 100
     found = with_known_brands(posts_of(spark, texts), F.col("text"), brands, limit).collect()

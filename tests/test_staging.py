@@ -17,7 +17,11 @@ def test_cleaning_trims_only_spaces_and_maps_case_fully(spark):
     assert staged.brand_mentioned == "STRASSE\N{NO-BREAK SPACE}"
     assert staged.platform == " İG".lower()
     assert staged.location_clean == "X"
-    assert (staged.user_followers, staged.language_code, staged.is_verified_user) == (0, "en", False)
+    assert (
+        staged.user_followers,
+        staged.language_code,
+        staged.is_verified_user,
+    ) == (0, "en", False)
 
 
 def test_forum_reactions_count_as_engagement_but_not_towards_its_rate(spark):
@@ -42,9 +46,19 @@ def test_categories_leave_their_thresholds_neutral(spark):
 
 
 def test_the_gravest_gap_sets_the_quality_score(spark):
-    posts = [post("a", text=" ", brand=""), post("b", brand=" "), post("c", timestamp=None), post("d")]
+    posts = [
+        post("a", text=" ", brand=""),
+        post("b", brand=" "),
+        post("c", timestamp=None),
+        post("d"),
+    ]
     scored = staging.normalize_posts(raw_frame(spark, posts))
-    assert dict(rows(scored, "post_id", "data_quality_score")) == {"a": 0.5, "b": 0.6, "c": 0.7, "d": 1}
+    assert dict(rows(scored, "post_id", "data_quality_score")) == {
+        "a": 0.5,
+        "b": 0.6,
+        "c": 0.7,
+        "d": 1,
+    }
 
 
 def test_each_raw_row_is_staged_or_rejected_for_its_first_fault(spark):

@@ -79,12 +79,19 @@ def test_a_missing_column_is_an_error_rather_than_null(table, given):
 
 
 def test_upsert_moves_deletes_and_adds_keys(table, given):
-    table.append(given((1, "moved", 1), (1, "moved", 1), (2, "gone", 2), (2, "beside", 3), (3, "far", 4)))
+    table.append(
+        given((1, "moved", 1), (1, "moved", 1), (2, "gone", 2), (2, "beside", 3), (3, "far", 4))
+    )
     far = {file for file in data_files(table.path) if "06-03" in file.parent.name}
     changes = given((None, "moved", 5), (9, "gone", None), (9, "unknown", None), (4, "new", 6))
     for _ in range(2):
         table.upsert(changes, ["name"], delete=F.col("value").isNull())
-        assert rows(table.read(), "name", "value") == [("beside", 3), ("far", 4), ("moved", 5), ("new", 6)]
+        assert rows(table.read(), "name", "value") == [
+            ("beside", 3),
+            ("far", 4),
+            ("moved", 5),
+            ("new", 6),
+        ]
     assert far <= data_files(table.path)
     assert not list(Path(table.path, "_journal").iterdir())
 
