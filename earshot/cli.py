@@ -45,6 +45,7 @@ OPTIONS = {
         "default": EVERY_FIVE_MINUTES,
         "help": f"time between batches (default: %(default)s), or '{DRAIN}' to catch up and stop",
     },
+    "--layers": {"nargs": "+", "choices": refresh.LAYERS, "default": refresh.LAYERS},
     "--again": {"action": "store_true", "help": "also redo the loads that have succeeded today"},
     "--run-date": {"type": date.fromisoformat, "action": "append", "help": "default: all dates"},
     "--model": {"type": resolve_name, "help": "a model of your own, as package.module:name"},
@@ -190,11 +191,11 @@ def _load_platforms(args: Namespace) -> None:
     masters.load_platform_master(args.warehouse, args.warehouse.raw_posts.read(), _now(args))
 
 
-@_job("refresh", "--as-of", "--again")
+@_job("refresh", "--as-of", "--layers", "--again")
 def _refresh(args: Namespace) -> None:
     """Load staging and all marts from the raw table, resuming a stopped run."""
     today = _today(args)
-    refresh.refresh_warehouse(args.warehouse, today, resume=not args.again)
+    refresh.refresh_warehouse(args.warehouse, today, layers=args.layers, resume=not args.again)
     loads = monitoring.RunLog(args.warehouse, today).executions()
     loads.select("job_name", "status", "records_processed", "attempts").show(truncate=False)
 

@@ -17,6 +17,7 @@ from earshot.functions.sentiment import LABELS
 from earshot.functions.strict_json import as_boolean, as_number, as_string, member
 from earshot.functions.text import no_strings
 from earshot.plans.execution import built_once, evaluate_once
+from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import top_per_group
 
 SENTIMENT, BRANDS, INSIGHTS = KINDS = ("sentiment", "brands", "insights")
@@ -83,6 +84,11 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def replies_to(posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The replies to ``posts``, so that a run does not parse those of all earlier runs."""
+    return lookup_join(replies, posts.select("post_seq"), ["post_seq"], "semi")
+
+
 def valid_answers(replies: DataFrame, kind: str) -> DataFrame:
     """The ``post_seq``, ``reply_id`` and typed fields of every valid reply of one kind."""
     valid = decode_replies(replies, kind).where(F.col("status") == VALID)

@@ -15,6 +15,7 @@ from earshot.enrichment import reports, triage
 from earshot.enrichment.brands import Brands
 from earshot.enrichment.calls import Model, executive_reports
 from earshot.enrichment.insights import batch_analyze, flatten_insights, nest_insights
+from earshot.enrichment.replies import replies_to
 from earshot.enrichment.rules import keyword_sentiment
 from earshot.jobs.model_calls import collect_replies
 from earshot.plans.execution import in_parallel
@@ -47,6 +48,7 @@ def run_daily_analysis(
     if replies is None:
         dates = _analyze_by_keywords(warehouse, posts, set(run_dates or ()))
     else:
+        replies = replies if run_dates is None else replies_to(posts, replies)
         dates = load_insights(warehouse, posts, replies, brands, run_dates or ())
         _publish_insights(warehouse, dates, model)
     return warehouse.run_reports.read(dates)

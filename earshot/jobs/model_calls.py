@@ -11,8 +11,8 @@ from earshot.enrichment.audits import pending_model_requests
 from earshot.enrichment.brands import Brands
 from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS, Model, ask_model
 from earshot.enrichment.prompts import instructions_for
-from earshot.enrichment.replies import INSIGHTS
-from earshot.plans.scratch import materialize, measure
+from earshot.enrichment.replies import INSIGHTS, replies_to
+from earshot.plans.scratch import materialize, materialize_with, measure
 from earshot.sources.table import Table
 
 POSTS_PER_COMMIT = 100_000
@@ -37,7 +37,7 @@ def collect_replies(
     outcomes. Outcomes are committed about every ``posts_per_commit`` posts, which is the most
     that a stop can lose.
     """
-    stored = replies.read()
+    stored = replies.read() if replies.is_new() else replies_to(posts, replies.read())
     pending = pending_model_requests(posts, stored, kind).where(F.col("attempts") < max_attempts)
     due = measure(pending.select("post_seq", "text"))
     commits = math.ceil(due.count / posts_per_commit)
@@ -49,15 +49,15 @@ def collect_replies(
         requests = materialize(requests.repartition("commit").sortWithinPartitions("commit"))
 
     instructions = instructions_for(kind, _brand_hints(brands))
+    highest_id = replies.read().agg(F.max("reply_id")).first()[0] or 0
     for commit in range(commits):
-        highest_id = replies.read().agg(F.max("reply_id")).first()[0] or 0
         portion = requests.where(F.col("commit") == commit)
         outcomes = ask_model(portion, "post_seq", model, instructions, max_concurrent_calls)
-        # Written down at once: a lost executor must not cause the calls to be made again.
-        saved = materialize(outcomes.withColumn("number", F.monotonically_increasing_id()))
-        replies.append(
-            saved.withColumns({"reply_id": F.col("number") + highest_id + 1, "kind": F.lit(kind)})
-        )
+        numbered = outcomes.withColumn("reply_id", F.monotonically_increasing_id() + highest_id + 1)
+        # Written before any shuffle: a lost executor must not cause finished calls to be redone.
+        saved, ids = materialize_with(numbered, highest=F.max("reply_id"))
+        replies.append(saved.withColumn("kind", F.lit(kind)))
+        highest_id = ids["highest"] or highest_id
     return due.count
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,6 +15,8 @@ from earshot.plans.execution import in_parallel
 from earshot.sources.table import Table
 from earshot.sources.warehouse import Warehouse
 
+STAGING, MARTS = LAYERS = ("staging", "marts")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -45,13 +47,14 @@ def refresh_warehouse(
     as_of: date,
     raw: DataFrame | None = None,
     *,
-    staging_only: bool = False,
+    layers: Collection[str] = LAYERS,
     resume: bool = True,
 ) -> None:
     """Load staging and all marts for ``as_of``, publish the views and check the day's quality.
 
     ``raw`` defaults to the warehouse's own raw table. Every load is logged, and unless ``resume``
-    is false, loads that have already succeeded for ``as_of`` are skipped.
+    is false, loads that have already succeeded for ``as_of`` are skipped. Where a stream keeps
+    staging current, refresh only the ``marts`` layer.
     """
     raw = warehouse.raw_posts.read() if raw is None else raw
     log, tables = monitoring.RunLog(warehouse, as_of), refreshed_tables(warehouse)
@@ -66,11 +69,12 @@ def refresh_warehouse(
         logged = [partial(log.run, load.names, partial(write_and_count, load)) for load in due]
         in_parallel(warehouse.spark, logged)
 
-    run(
-        Load(("stage_posts", "staging_rejects"), partial(posts.load_staging, warehouse, raw)),
-        Load(("score_raw_posts",), partial(posts.load_scored_posts, warehouse, raw)),
-    )
-    if staging_only:
+    if STAGING in layers:
+        run(
+            Load(("stage_posts", "staging_rejects"), partial(posts.load_staging, warehouse, raw)),
+            Load(("score_raw_posts",), partial(posts.load_scored_posts, warehouse, raw)),
+        )
+    if MARTS not in layers:
         return
     source = (warehouse, warehouse.staged_posts.read())
     run(

@@ -25,7 +25,7 @@ POST_MEASURES = {
 POST_CATEGORIES = ("brand_mentioned", "platform", "language_code", "hour_of_day")
 
 
-def text_features(training_texts: int) -> list[Transformer | Estimator]:
+def text_features(training_texts: int) -> tuple[Transformer, Estimator]:
     """Stages that mark which words and adjacent pairs of words a whole ``text`` holds.
 
     Pairs let a linear model tell "not good" from "good". Terms in fewer than ``MIN_TEXTS``
@@ -49,7 +49,7 @@ def text_features(training_texts: int) -> list[Transformer | Estimator]:
         minDF=min(MIN_TEXTS, training_texts),
         vocabSize=VOCABULARY_SIZE,
     )
-    return [terms, vectorizer]
+    return terms, vectorizer
 
 
 def post_features() -> list[Transformer]:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -25,6 +25,7 @@ from earshot.functions.sentiment import LABELS, is_usable_score
 from earshot.learning.features import post_features, text_features
 from earshot.learning.store import ModelVersion, save_version
 from earshot.operators.staging import deduplicate_posts
+from earshot.plans.execution import cached, spread
 from earshot.plans.scratch import materialize, materialize_with, measure
 
 MAX_ITERATIONS = 20
@@ -187,8 +188,13 @@ def _fit_on_text(
         regParam=(lasso + RIDGE_PENALTY) * label_unit,
         elasticNetParam=lasso / (lasso + RIDGE_PENALTY),
     )
-    stages = [*text_features(distinct.count), estimator]
-    return save_version(Pipeline(stages=stages).fit(distinct.rows), folder)
+    # Each estimator makes several passes, so the stages are fitted one by one on cached input.
+    tokenizer, vectorizer = text_features(distinct.count)
+    with cached(tokenizer.transform(spread(distinct.rows)).select("terms", "label")) as terms:
+        vocabulary = vectorizer.fit(terms)
+        with cached(vocabulary.transform(terms).select("features", "label")) as vectors:
+            fitted = estimator.fit(vectors)
+    return save_version(PipelineModel([tokenizer, vocabulary, fitted]), folder)
 
 
 def _errors(

@@ -86,7 +86,7 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: date = TODAY) ->
     """The rows and load status of each table after a refresh that is resumed after staging."""
     warehouse, raw = fresh_warehouse(spark), raw_posts(spark, folder)
     warehouse.brands.append(brand_master(spark, folder))
-    refresh.refresh_warehouse(warehouse, as_of, raw, staging_only=True)
+    refresh.refresh_warehouse(warehouse, as_of, raw, layers=[refresh.STAGING])
     refresh.refresh_warehouse(warehouse, as_of, raw)
     counts = (
         table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -18,6 +18,12 @@ def join(parent: str, *names: str) -> str:
     return "/".join([str(parent).rstrip("/"), *names])
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """The one URI that all spellings of ``path`` stand for."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, target = _locate(spark, path)

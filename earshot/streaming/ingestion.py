@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from earshot.operators.landing import flag_misfits, with_arrival_defaults
 from earshot.operators.messages import accepted_posts, dead_letters, decode_post_messages
 from earshot.operators.staging import inserted_posts, stage_posts, staging_rejects
 from earshot.plans.execution import cached, in_parallel
+from earshot.sources import folders
 from earshot.sources.readers import read_raw_posts
 from earshot.sources.table import Table
 from earshot.sources.warehouse import Warehouse
@@ -44,7 +46,8 @@ def land_raw_posts(
         _append(load_id, (warehouse.raw_posts, posts), (warehouse.raw_rejects, batch.where(~fits)))
 
     files = read_raw_posts(warehouse.spark, folder, file_format, streaming=True)
-    checkpoint = warehouse.checkpoint(f"land_raw_posts_{file_format}")
+    source = uuid5(NAMESPACE_URL, folders.full_name(warehouse.spark, folder))
+    checkpoint = warehouse.checkpoint(f"land_raw_posts-{source.hex}")
     return start(flag_misfits(files), checkpoint, write, cadence)
 
 

@@ -11,11 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.logic import is_true
 from earshot.plans.scratch import scratch_path
+from earshot.session import temporary_settings
 from earshot.sources.readers import stream_files
 
 # Cadences: a stream wakes up at an interval, or works off what is there and then stops.
 EVERY_FIVE_MINUTES = "5 minutes"
 DRAIN = "drain"
+# The streams keep their state for good, so unless the session says otherwise it goes on disk.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -36,13 +44,16 @@ def start(
         write(batch, f"{query_id}-{number}")
 
     trigger = {"availableNow": True} if cadence == DRAIN else {"processingTime": cadence}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(write_batch)
-        .start()
-    )
+    spark = stream.sparkSession
+    state = {key: spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
+    with temporary_settings(spark, state):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(write_batch)
+            .start()
+        )
 
 
 def replay(

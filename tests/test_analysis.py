@@ -169,9 +169,8 @@ def test_a_stopped_collection_sends_only_posts_without_an_outcome(
     posts = frame(
         spark, schemas.ANALYSIS_POSTS, [analysis_post(*pair) for pair in enumerate([*texts, None])]
     )
-    model, table, append = recording_model(
-        tmp_path / "calls"
-    ), warehouse.model_replies, Table.append
+    model = recording_model(tmp_path / "calls")
+    table, append = warehouse.model_replies, Table.append
 
     def append_then_stop(self, outcomes):
         append(self, outcomes)

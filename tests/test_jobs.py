@@ -139,9 +139,8 @@ def test_the_brand_merge_keeps_ids_and_stamps_only_what_changes(spark, warehouse
     feed = frame(spark, schemas.BRAND_FEED, records)
 
     masters.load_brand_master(warehouse, feed, NOON)
-    assert set(
-        values(masters.load_brand_master(warehouse, feed, LATER), "merge_action")
-    ) == {"unchanged"}
+    again = masters.load_brand_master(warehouse, feed, LATER)
+    assert set(values(again, "merge_action")) == {"unchanged"}
     assert rows(warehouse.brands.read().drop("company_size", "headquarters_country")) == [
         (1, "Acme", "Toys", None, None, NOON),
         (2, " ACME", "Toys", None, None, None),

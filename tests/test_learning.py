@@ -115,13 +115,9 @@ def test_planted_themes_are_recovered_despite_a_flood_of_copies(spark):
     ]
     rng = random.Random(9)
     planted = {f"p{n}": rng.choice(themes) for n in range(300)}
+    wording = "I tried the Acme today and the {} is fine. As for my {}, who knows. {}"
     posts = [
-        post(
-            name,
-            text="I tried the Acme today and the {} is fine. As for my {}, who knows.".format(
-                *rng.sample(sorted(theme), 2)
-            ) + name,
-        )
+        post(name, text=wording.format(*rng.sample(sorted(theme), 2), name))
         for name, theme in planted.items()
     ]
     spam = [post(f"spam{n}", text="The battery and the invoice!") for n in range(300)]

@@ -155,9 +155,8 @@ def test_the_rolling_series_has_a_row_for_every_silent_day(spark):
 
 def test_location_keys_keep_brand_and_place_apart(spark):
     posts = [post(brand="A|B", location="C"), post(brand="A", location="B|C")]
-    assert len(
-        set(values(geography.location_sentiment(staged_frame(spark, posts)), "location_key"))
-    ) == 2
+    located = geography.location_sentiment(staged_frame(spark, posts))
+    assert len(set(values(located, "location_key"))) == 2
 
 
 def test_a_post_carries_a_hashtag_once_per_week(spark):

@@ -65,9 +65,8 @@ def test_every_way_of_matching_finds_what_a_plain_search_does(spark, way):
     names = ["ab", "AB", "aba", "b", "a.b", "%_", " ab", "É😀", "İ", "", "abababab", "(a+"]
     rng = random.Random(3)
     pieces = [*names, "a", "e", "é", "axb", "\n", " "]
-    texts = [
-        "".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(200)
-    ] + [None, "b", "b"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(200)]
+    texts += [None, "b", "b"]
     brands = names if way == "from a list" else master_frame(spark, *names)
     limit = 3 if way == "by join" else 100
     found = with_known_brands(posts_of(spark, texts), F.col("text"), brands, limit).collect()

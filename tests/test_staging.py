@@ -17,11 +17,8 @@ def test_cleaning_trims_only_spaces_and_maps_case_fully(spark):
     assert staged.brand_mentioned == "STRASSE\N{NO-BREAK SPACE}"
     assert staged.platform == " İG".lower()
     assert staged.location_clean == "X"
-    assert (
-        staged.user_followers,
-        staged.language_code,
-        staged.is_verified_user,
-    ) == (0, "en", False)
+    assert (staged.user_followers, staged.language_code) == (0, "en")
+    assert staged.is_verified_user is False
 
 
 def test_forum_reactions_count_as_engagement_but_not_towards_its_rate(spark):
