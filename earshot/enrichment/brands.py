@@ -20,6 +20,11 @@ MAX_NAMES_PER_TASK = 200_000
 ANCHOR_LENGTH = 6
 
 
+def active_brands(master: DataFrame) -> DataFrame:
+    """The brands of a master that are not marked inactive."""
+    return master.where(~F.col("is_active").eqNullSafe(False))
+
+
 def brands_in(text: Column, names: Sequence[str] | None = None) -> Column:
     """Those of a short list of ``names`` that occur in ``text``. A name's id is its position."""
     lowered = F.lower(text)
@@ -40,7 +45,7 @@ def with_known_brands(
     """
     if not isinstance(brands, DataFrame):
         return rows.withColumn("known_brands", brands_in(text, brands))
-    active = brands.where(~F.col("is_active").eqNullSafe(False)).select(
+    active = active_brands(brands).select(
         "brand_id", "brand_name", F.lower("brand_name").alias("needle")
     )
     names = active.limit(max_names + 1).collect()

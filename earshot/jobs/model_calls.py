@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.enrichment.audits import pending_model_requests
-from earshot.enrichment.brands import Brands
+from earshot.enrichment.brands import Brands, active_brands
 from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS, Model, ask_model
 from earshot.enrichment.prompts import instructions_for
 from earshot.enrichment.replies import INSIGHTS, replies_to
@@ -64,6 +64,5 @@ def collect_replies(
 def _brand_hints(brands: Brands) -> list[str]:
     if not isinstance(brands, DataFrame):
         return list(brands or ())
-    active = brands.where(~F.col("is_active").eqNullSafe(False))
-    names = active.select("brand_name").limit(MAX_BRAND_HINTS + 1).collect()
+    names = active_brands(brands).select("brand_name").limit(MAX_BRAND_HINTS + 1).collect()
     return sorted(row.brand_name for row in names) if len(names) <= MAX_BRAND_HINTS else []

@@ -15,16 +15,17 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.enrichment.replies import INSIGHTS, latest_answers
 from earshot.enrichment.triage import needs_action
 from earshot.functions.logic import is_true
 from earshot.functions.sentiment import LABELS, is_usable_score
 from earshot.learning.features import post_features, text_features
 from earshot.learning.store import ModelVersion, save_version
-from earshot.operators.staging import deduplicate_posts
+from earshot.operators.staging import deduplicate_posts, normalize_posts
 from earshot.plans.execution import cached, spread
 from earshot.plans.scratch import materialize, materialize_with, measure
 
@@ -119,11 +120,10 @@ def forecast_engagement(staged: DataFrame, folder: str, holdout_from: date) -> D
         .drop("total_engagement", "engagement_rate"),
         examples=F.count_if(trains),
     )
-    if not counts["examples"]:
-        raise ValueError(f"There are no posts before {holdout_from} to learn from.")
+    examples = posts.where(trains) if counts["examples"] else _blank_post(staged.sparkSession)
     # With this few features the regression is solved from one pass over the posts.
     regression = LinearRegression(solver="normal", regParam=0.003, elasticNetParam=1.0)
-    fitted = Pipeline(stages=[*post_features(), regression]).fit(posts.where(trains))
+    fitted = Pipeline(stages=[*post_features(), regression]).fit(examples)
     version = save_version(fitted, folder)
     scored = materialize(
         version.model.transform(posts.where(~trains)).select(
@@ -134,7 +134,7 @@ def forecast_engagement(staged: DataFrame, folder: str, holdout_from: date) -> D
         )
     )
     actual, predicted = F.col("log_engagement"), F.col("predicted_log_engagement")
-    version.record_quality(_errors(scored, actual, predicted, posts.where(trains)))
+    version.record_quality(_errors(scored, actual, predicted, examples))
     return scored
 
 
@@ -154,6 +154,12 @@ def area_under_roc(scored: DataFrame, truth: Column, probability: Column) -> Dat
     )
 
 
+def _blank_post(spark: SparkSession) -> DataFrame:
+    """The one example to train on when there is no history: an empty post that drew nothing."""
+    nulls = spark.range(0, 1, 1, 1).select(F.lit(None).cast(schemas.RAW_POSTS).alias("post"))
+    return normalize_posts(nulls.select("post.*").fillna("")).withColumn("label", F.lit(0.0))
+
+
 def _split_runs(
     posts: DataFrame, replies: DataFrame, known: Column, holdout_from: date
 ) -> tuple[DataFrame, DataFrame]:

@@ -155,7 +155,11 @@ def _overlaps(sets: DataFrame) -> DataFrame:
     later_brands = F.slice("brands", F.col("place") + 2, F.size("brands"))
     pairs = (
         sets.select("brands", "posts", F.posexplode("brands").alias("place", "brand_a"))
-        .withColumn("brand_b", F.explode(later_brands))
+        .select("brand_a", later_brands.alias("partners"), "posts")
+        .where(F.size("partners") > 0)
+        # A post that names very many brands is worked off by many tasks.
+        .hint("rebalance", "partners")
+        .withColumn("brand_b", F.explode("partners"))
         .groupBy("brand_a", "brand_b")
         .agg(F.sum("posts").alias("shared_posts"))
     )

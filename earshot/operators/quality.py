@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.clock import midnight, seconds_between
+from earshot.functions.clock import SECONDS_PER_HOUR, midnight, seconds_between
 from earshot.functions.logic import first_label
 from earshot.functions.sentiment import is_usable_score
 from earshot.operators.staging import FILTER_REASONS, flag_rejects, stage_posts
 from earshot.plans.ranking import exact_percentiles
 from earshot.plans.scratch import materialize
 
-SECONDS_PER_HOUR = 3600
-
 
 def data_quality_metrics(
     staged: DataFrame,

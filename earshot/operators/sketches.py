@@ -89,6 +89,8 @@ def approx_frequent_hashtags(raw: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(hashtag, {tracked})").alias("sketch"),
             F.count("*").alias("uses"),
         )
+        # Grouped, so that without any hashtag there is no row; Spark cannot merge zero sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("uses").alias("total_uses"),

@@ -15,6 +15,7 @@ from earshot.operators import (
     geography,
     market,
     marts,
+    signals,
     sketches,
 )
 from earshot.queries.snapshot import TODAY, brand_master, fresh_warehouse, raw_posts, staged_posts
@@ -75,6 +76,26 @@ def unlisted_brands(spark: SparkSession, folder: str) -> DataFrame:
     return market.unlisted_brands(staged_posts(spark, folder), brand_master(spark, folder))
 
 
+def sentiment_shift(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """Each platform's part in the change of a brand's sentiment since the week before."""
+    return signals.sentiment_shift(staged_posts(spark, folder), as_of)
+
+
+def copied_post_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that several authors posted about a brand word for word."""
+    return signals.copied_post_campaigns(staged_posts(spark, folder))
+
+
+def fastest_rising_posts(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """Each brand's five posts that gained engagement the fastest during the past week."""
+    return signals.fastest_rising_posts(raw_posts(spark, folder), as_of)
+
+
+def brand_tag_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the posts tagged with a brand really name it."""
+    return signals.brand_tag_agreement(staged_posts(spark, folder), brand_master(spark, folder))
+
+
 def approx_daily_uniques(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each brand-day's distinct posts, authors and locations."""
     return sketches.approx_daily_uniques(staged_posts(spark, folder))
