@@ -147,9 +147,10 @@ class Table:
         listed = F.array(*map(F.lit, partitions)).cast(T.ArrayType(self._partition_type))
         scope = self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias(self.partition_by))
         scope.write.save(folders.join(journal.path, "scope"), self.file_format)
-        folders.create(self.spark, folders.join(journal.path, "saved"))
+        marker = folders.OwnFolder(self.spark, journal.path, "saved")
         self._replace(self._saved_rows(journal.path), partitions)
-        folders.create(self.spark, folders.join(journal.path, "published"))
+        # The marker goes first, so that a half-removed copy is never taken for a whole one.
+        marker.discard()
         journal.discard()
 
     def recover(self) -> None:
@@ -157,7 +158,8 @@ class Table:
         root = folders.join(self.path, "_journal")
         for name in folders.children(self.spark, root):
             journal = folders.join(root, name)
-            if folders.children(self.spark, journal) == ["rows", "saved", "scope"]:
+            entries = folders.children(self.spark, journal)
+            if any(entry.startswith("saved") for entry in entries) and "published" not in entries:
                 scope = self._load(folders.join(journal, "scope"), self._stored_schema)
                 self._replace(self._saved_rows(journal), self._partitions_of(scope))
                 folders.create(self.spark, folders.join(journal, "published"))
@@ -205,6 +207,12 @@ class Table:
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 
+    def _partition_in(self, folder_name: str) -> Partition:
+        value = folder_name.removeprefix(f"{self.partition_by}=")
+        if value == NULL_PARTITION:
+            return None
+        return value if self.partition_by == WHOLE_COLUMN else date.fromisoformat(value)
+
     def _folders(self) -> set[str]:
         names = folders.children(self.spark, self.path)
         return {name for name in names if name.startswith(f"{self.partition_by}=")}
@@ -250,12 +258,17 @@ class Table:
         )
 
     def _replace(self, rows: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
-        written = self._write(rows, "overwrite")
+        if self.is_new():
+            # The first load is the largest, and its folders tell what it wrote at no cost per row.
+            self._write(rows, "overwrite")
+            return {self._partition_in(name) for name in self._folders()}
+        seen = Observation()
+        self._write(rows, "overwrite", seen)
+        written = {partition for (partition,) in seen.get["partitions"]}
         self.clear(set(partitions) - written)
         return written
 
-    def _write(self, rows: DataFrame, mode: str) -> set[Partition]:
-        seen = Observation()
+    def _write(self, rows: DataFrame, mode: str, seen: Observation | None = None) -> None:
         spread_by = [] if self.partition_by == WHOLE_COLUMN else [self.partition_by]
         options = {
             "partitionOverwriteMode": "dynamic",
@@ -264,10 +277,9 @@ class Table:
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }
         with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
-            arranged = (
-                rows.hint("rebalance", *spread_by)
-                .observe(seen, F.collect_set(F.struct(self.partition_by)).alias("partitions"))
-                .sortWithinPartitions(self.partition_by, *self.cluster_by)
-            )
+            rows = rows.hint("rebalance", *spread_by)
+            if seen is not None:
+                partitions = F.collect_set(F.struct(self.partition_by)).alias("partitions")
+                rows = rows.observe(seen, partitions)
+            arranged = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
             arranged.write.save(self.path, self.file_format, mode, self.partition_by, **options)
-        return {partition[0] for partition in seen.get["partitions"]}

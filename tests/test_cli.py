@@ -7,6 +7,14 @@ from earshot.cli import COMMANDS, main
 from tests.support import analysis_post, deliver, message, payload, post, rows, values
 
 
+@pytest.fixture(autouse=True)
+def keep_the_time_zone(spark):
+    """The command line applies its settings to the session that the tests share."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as ended:
