@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from earshot import schemas
 from earshot.enrichment.hosted import hosted_model
 from earshot.functions.clock import utc_now
 from earshot.jobs import analysis, marts, masters, monitoring, posts, refresh, retention
+from earshot.learning import models
 from earshot.operators.anomalies import recent_scored_posts, sentiment_baselines
 from earshot.operators.retention import RAW_DAYS
+from earshot.operators.sketches import rolling_reach
 from earshot.queries.catalog import all_queries
 from earshot.session import build_session
 from earshot.sources.readers import POST_FILE_OPTIONS, stream_files
@@ -28,6 +31,7 @@ Handler = Callable[[Namespace], None]
 
 OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list command"},
+    "target": {"choices": ["scores", "engagement", "labels", "triage"], "help": "what to learn"},
     "statement": {"help": "a SQL statement"},
     "--data": {"required": True, "help": "folder with one <table>.parquet for each input table"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -40,6 +44,8 @@ OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "the date to take as today"},
     "--now": {"type": datetime.fromisoformat, "help": "the UTC time to take as now"},
     "--since": {"type": datetime.fromisoformat, "help": "only runs logged from this UTC time on"},
+    "--from-date": {"type": date.fromisoformat, "help": "skip posts ingested before this date"},
+    "--holdout-from": {"type": date.fromisoformat, "required": True, "help": "train before this"},
     "--days": {"type": int, "default": RAW_DAYS, "help": "days to keep (default: %(default)s)"},
     "--cadence": {
         "default": EVERY_FIVE_MINUTES,
@@ -50,6 +56,7 @@ OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "action": "append", "help": "default: all dates"},
     "--model": {"type": resolve_name, "help": "a model of your own, as package.module:name"},
     "--hosted-model": {"type": hosted_model, "help": "the name of a hosted model"},
+    "--posts": {"help": "folder with the analyzed posts; needed to learn labels or triage"},
     "--replies": {"help": "folder with stored model replies"},
 }
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -191,11 +198,13 @@ def _load_platforms(args: Namespace) -> None:
     masters.load_platform_master(args.warehouse, args.warehouse.raw_posts.read(), _now(args))
 
 
-@_job("refresh", "--as-of", "--layers", "--again")
+@_job("refresh", "--as-of", "--from-date", "--layers", "--again")
 def _refresh(args: Namespace) -> None:
     """Load staging and all marts from the raw table, resuming a stopped run."""
     today = _today(args)
-    refresh.refresh_warehouse(args.warehouse, today, layers=args.layers, resume=not args.again)
+    refresh.refresh_warehouse(
+        args.warehouse, today, since=args.from_date, layers=args.layers, resume=not args.again
+    )
     loads = monitoring.RunLog(args.warehouse, today).executions()
     loads.select("job_name", "status", "records_processed", "attempts").show(truncate=False)
 
@@ -237,6 +246,33 @@ def _analyze(args: Namespace) -> None:
     reports.orderBy("run_date").show(truncate=False)
 
 
+@_job("train", "target", "--holdout-from", "--posts", "--replies", "--out")
+def _train(args: Namespace) -> None:
+    """Train and save a model, and score the rows that it was not trained on."""
+    warehouse = args.warehouse
+    if args.target == "scores":
+        learn = partial(models.impute_scores, warehouse.raw_posts.read())
+    elif args.target == "engagement":
+        learn = partial(models.forecast_engagement, warehouse.staged_posts.read())
+    elif args.posts:
+        learner = models.classify_sentiment if args.target == "labels" else models.triage_responses
+        replies = _read(args, schemas.MODEL_REPLIES, args.replies or warehouse.model_replies.path)
+        learn = partial(learner, _read(args, schemas.ANALYSIS_POSTS, args.posts), replies)
+    else:
+        raise SystemExit(f"Learning {args.target} needs --posts.")
+    _deliver(learn(warehouse.model_folder(args.target), args.holdout_from), args)
+
+
+@_job("reach", "--from-date", "--out")
+def _reach(args: Namespace) -> None:
+    """Store daily author summaries from staging, and estimate each brand's reach from them."""
+    staged = args.warehouse.staged_posts.read()
+    if args.from_date:
+        staged = staged.where(staged["processing_date"] >= args.from_date)
+    marts.load_author_sketches(args.warehouse, staged)
+    _deliver(rolling_reach(args.warehouse.author_sketches.read()), args)
+
+
 @_job("alerts", "--now")
 def _alerts(args: Namespace) -> None:
     """Poll for failed quality checks and failed jobs, and fill the outboxes."""

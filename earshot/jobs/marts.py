@@ -16,9 +16,28 @@ from earshot.plans.scratch import materialize_with
 from earshot.sources.warehouse import Warehouse
 
 
-def load_daily_sentiment(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Build the daily brand mart for all dates of ``staged``."""
-    warehouse.daily_sentiment.replace(marts.daily_brand_sentiment(staged))
+def load_daily_sentiment(warehouse: Warehouse, staged: DataFrame) -> set[date]:
+    """Load the dates of ``staged`` into the daily brand mart, and return the dates replaced.
+
+    Trends are worked out over the whole mart, so a later date is rewritten if its trend changes.
+    """
+    mart, day = warehouse.daily_sentiment, F.col("date_key")
+    mart.recover()
+    if mart.is_new():
+        return mart.replace(marts.daily_brand_sentiment(staged))
+    loaded, new = materialize_with(marts.daily_brand_metrics(staged), dates=F.collect_set(day))
+    whole = marts.sentiment_trend(
+        mart.read()
+        .where(~day.isin(new["dates"]))
+        .withColumnRenamed("sentiment_trend", "stored_trend")
+        .drop("created_at")
+        .unionByName(loaded, allowMissingColumns=True)
+    )
+    outdated = whole.where(~F.col("sentiment_trend").eqNullSafe(F.col("stored_trend")))
+    dates = {row.date_key for row in outdated.select(day).distinct().collect()}
+    if dates:
+        mart.rewrite(whole.where(day.isin(list(dates))), dates)
+    return dates
 
 
 def load_daily_brand_metrics(warehouse: Warehouse, staged: DataFrame, day: date) -> str:
@@ -46,32 +65,15 @@ def refresh_daily_metrics(warehouse: Warehouse) -> set[date]:
     """Catch the daily mart up with posts appended to staging, and return the dates replaced.
 
     A date is stale if staging holds another number of rows than the mart has counted, which
-    Parquet tells without reading any post. Only stale dates are aggregated again; a later date
-    is rewritten just if its trend changes. Dates that staging no longer holds stay as they are.
+    Parquet tells without reading any post. Only stale dates are aggregated again. Dates that
+    staging no longer holds stay as they are.
     """
-    mart, day = warehouse.daily_sentiment, F.col("date_key")
+    mart, staged = warehouse.daily_sentiment, warehouse.staged_posts.read()
     mart.recover()
-    stored, staged = mart.read(), warehouse.staged_posts.read()
-    differing = (
-        staged.groupBy(F.col("processing_date").alias("date_key"))
-        .count()
-        .join(
-            stored.groupBy(day).agg(F.sum("total_mentions").alias("count")),
-            ["date_key", "count"],
-            "anti",
-        )
-    )
-    stale = [row.date_key for row in differing.collect()]
-
-    recomputed = marts.daily_brand_metrics(staged.where(F.col("processing_date").isin(stale)))
-    kept = stored.where(~day.isin(stale)).withColumnRenamed("sentiment_trend", "stored_trend")
-    whole = kept.drop("created_at").unionByName(recomputed, allowMissingColumns=True)
-    outdated = ~F.col("sentiment_trend").eqNullSafe(F.col("stored_trend"))
-    refreshed, found = materialize_with(
-        marts.sentiment_trend(whole), dates=F.collect_set(F.when(outdated, day))
-    )
-    # A date lost to a stop in the middle of this write is found stale by the next run.
-    return mart.replace(refreshed.where(day.isin(found["dates"]))) if found["dates"] else set()
+    counted = mart.read().groupBy("date_key").agg(F.sum("total_mentions").alias("count"))
+    present = staged.groupBy(F.col("processing_date").alias("date_key")).count()
+    stale = [row.date_key for row in present.exceptAll(counted).collect()]
+    return load_daily_sentiment(warehouse, staged.where(F.col("processing_date").isin(stale)))
 
 
 def load_hourly_sentiment(warehouse: Warehouse, staged: DataFrame) -> None:

@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.jobs import marts, monitoring, posts
 from earshot.operators import views
@@ -47,6 +48,7 @@ def refresh_warehouse(
     as_of: date,
     raw: DataFrame | None = None,
     *,
+    since: date | None = None,
     layers: Collection[str] = LAYERS,
     resume: bool = True,
 ) -> None:
@@ -54,9 +56,12 @@ def refresh_warehouse(
 
     ``raw`` defaults to the warehouse's own raw table. Every load is logged, and unless ``resume``
     is false, loads that have already succeeded for ``as_of`` are skipped. Where a stream keeps
-    staging current, refresh only the ``marts`` layer.
+    staging current, refresh only the ``marts`` layer. With ``since``, the tables that go by
+    ingestion date are only loaded from that date on, which is all that a nightly run needs.
     """
     raw = warehouse.raw_posts.read() if raw is None else raw
+    if since is not None:
+        raw = raw.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") >= since))
     log, tables = monitoring.RunLog(warehouse, as_of), refreshed_tables(warehouse)
     finished = log.finished() if resume else set()
 
@@ -76,17 +81,21 @@ def refresh_warehouse(
         )
     if MARTS not in layers:
         return
-    source = (warehouse, warehouse.staged_posts.read())
+    staged = warehouse.staged_posts.read()
+    changed = staged if since is None else staged.where(F.col("processing_date") >= since)
+
+    def mart(name: str, load: Callable[..., object], *arguments: object) -> Load:
+        return Load((name,), partial(load, warehouse, *arguments))
+
     run(
-        Load(("daily_brand_sentiment",), partial(marts.load_daily_sentiment, *source)),
-        Load(("hourly_sentiment_trends",), partial(marts.load_hourly_sentiment, *source)),
-        Load(("viral_content",), partial(marts.load_viral_content, *source, as_of)),
-        Load(("sentiment_anomalies",), partial(marts.load_anomalies, *source, as_of)),
-        Load(("location_sentiment",), partial(marts.load_location_sentiment, *source)),
-        Load(("data_quality_metrics",), partial(monitoring.load_quality_metrics, *source)),
+        mart("daily_brand_sentiment", marts.load_daily_sentiment, changed),
+        mart("location_sentiment", marts.load_location_sentiment, changed),
+        mart("data_quality_metrics", monitoring.load_quality_metrics, changed),
+        mart("hourly_sentiment_trends", marts.load_hourly_sentiment, staged),
+        mart("viral_content", marts.load_viral_content, staged, as_of),
+        mart("sentiment_anomalies", marts.load_anomalies, staged, as_of),
     )
-    daily = warehouse.daily_sentiment.read()
-    run(Load(("brand_rankings",), partial(marts.load_brand_rankings, warehouse, daily)))
+    run(mart("brand_rankings", marts.load_brand_rankings, warehouse.daily_sentiment.read()))
     publish_views(warehouse, as_of)
     monitoring.raise_quality_alerts(warehouse, as_of)
 

@@ -45,28 +45,31 @@ def first_posts(
 ) -> StreamingQuery:
     """Pass each post on once: from the first batch that has it, and there from the first message.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch.
+    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch. Here the state,
+    three numbers per id, names the messages to keep, and the messages travel beside it.
     """
-    posts = accepted_posts(decode_post_messages(messages))
-    others = [name for name in posts.columns if name not in ("id", "message_id")]
-    # In a stream this is the time of the batch, and a repeated batch gets the same one again.
-    batch_time = F.current_timestamp()
-    new_posts = (
-        posts.withColumn("batch", batch_time)
+    batch_time = F.col("batch_time")
+    openers = (
+        accepted_posts(decode_post_messages(messages))
+        # In a stream this is the time of the batch, and a repeated batch gets the same one again.
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("id")
         .agg(
-            F.min(F.struct("message_id", *others)).alias("first"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
+            F.min("message_id").alias("opener"),
+            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
         )
         .where("is_new")
-        .select("id", "first.*")
+        .select("opener")
     )
 
     def write(batch: DataFrame, load_id: str) -> None:
         # Evaluating the batch is what commits its state, even when its rows are stored already.
-        warehouse.first_posts.append_once(materialize(batch), load_id)
+        both = materialize(batch)
+        kept = both.join(both.select(F.col("opener").alias("message_id")), "message_id", "semi")
+        warehouse.first_posts.append_once(accepted_posts(decode_post_messages(kept)), load_id)
 
-    return start(new_posts, warehouse.checkpoint("first_posts"), write, cadence, "update")
+    both = messages.unionByName(openers, allowMissingColumns=True)
+    return start(both, warehouse.checkpoint("first_posts"), write, cadence, "update")
 
 
 def brand_dashboard(

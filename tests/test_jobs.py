@@ -229,3 +229,16 @@ def test_a_failed_refresh_is_logged_and_resumes_with_what_is_left(spark, warehou
         ("Very Positive",)
     ]
     assert all(spark.table(view).count() for view in refresh.publish_views(warehouse, TODAY))
+
+
+def test_a_refresh_from_a_date_leaves_earlier_ones_alone_but_looks_back_at_them(spark, warehouse):
+    history = raw_frame(spark, [post(score=0.9, ingestion_date=june(1))])
+    posts.load_staging(warehouse, history)
+    marts.load_daily_sentiment(warehouse, warehouse.staged_posts.read())
+    earlier = data_files(warehouse.staged_posts.path) | data_files(warehouse.daily_sentiment.path)
+
+    raw = history.unionByName(raw_frame(spark, [post("new", score=0.1)]))
+    refresh.refresh_warehouse(warehouse, TODAY, raw, since=TODAY)
+    assert all(file.exists() for file in earlier)
+    trends = rows(warehouse.daily_sentiment.read(), "date_key", "sentiment_trend")
+    assert trends == [(june(1), "stable"), (TODAY, "declining")]
