@@ -153,7 +153,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path) -> int:
     expected = run_sql(statement, folder)
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    assert duckdb.from_arrow(actual).types == duckdb.from_arrow(expected).types
+    with duckdb.connect() as database:
+        assert database.from_arrow(actual).types == database.from_arrow(expected).types
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
 
