@@ -17,10 +17,10 @@ from earshot.enrichment.replies import (
 )
 
 QUESTIONS = {
-    SENTIMENT: "Judge how its author feels. Irony and understatement count for what they mean.",
+    SENTIMENT: "Say how its author feels. Irony and understatement count for what they mean.",
     BRANDS: "List the brands it talks about, what is said of each, and which it is set against.",
     INSIGHTS: (
-        "A customer care team decides from your answer whether to reply, and how soon. Judge how "
+        "A customer care team decides from your answer whether to reply, and how soon. Say how "
         "the author feels, which brands and topics come up, and what the author wants."
     ),
 }

@@ -1,8 +1,8 @@
 """A folder of partitioned files with a declared schema, and the writes that jobs need on it.
 
 The files are plain Parquet, JSON or text in Hive-style partitions, readable by any engine. Rows
-are only ever replaced through Spark's overwrite of single partitions, never of the table's folder.
-A table takes one writer at a time.
+are only ever replaced through Spark's overwrite of single partitions, never of the table's folder,
+and only in a table that this library began. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ Partition = date | str | None
 # A table that is not split by date keeps all its rows in this one partition.
 WHOLE_COLUMN, WHOLE_VALUE = "part", "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+OWNER_MARK = "_earshot"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 READ_OPTIONS = {"mode": "FAILFAST", "wholetext": "true"}
 WRITE_SETTINGS = {
@@ -94,10 +95,8 @@ class Table:
         self.recover()
         if folders.exists(self.spark, begun):
             given = [name for name in self.schema.names if name in rows.columns]
-            stored = self._load(
-                self.path, schemas.record(self._stored_schema, load_id=schemas.TEXT)
-            )
-            written = stored.where(F.col("load_id") == load_id)
+            with_load_id = schemas.record(self._stored_schema, load_id=schemas.TEXT)
+            written = self._load(self.path, with_load_id).where(F.col("load_id") == load_id)
             rows = rows.select(*given).exceptAll(written.select(*given))
         folders.create(self.spark, begun)
         self._write(self._conform(rows).withColumn("load_id", F.lit(load_id)), "append")
@@ -126,14 +125,16 @@ class Table:
     def clear(self, partitions: Collection[Partition]) -> None:
         """Leave the given partitions without rows."""
         names = {self._folder_name(partition) for partition in partitions}
-        if not names:
+        present = names and names & self._folders()
+        if not present:
             return
+        self._require_own()
         nothing = self._no_rows().drop(self.partition_by)
 
         def overwrite(name: str) -> None:
             nothing.write.save(folders.join(self.path, name), self.file_format, "overwrite")
 
-        in_parallel(self.spark, [partial(overwrite, name) for name in names & self._folders()])
+        in_parallel(self.spark, [partial(overwrite, name) for name in present])
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = (WHOLE_VALUE,)) -> None:
         """``replace`` for rows derived from the table itself, which a rerun could not rebuild.
@@ -142,6 +143,7 @@ class Table:
         therefore saved first, and ``recover`` completes the swap from that copy. Call ``recover``
         before reading the rows to derive from.
         """
+        self._require_own()
         journal = folders.OwnFolder(self.spark, folders.join(self.path, "_journal"), "rewrite")
         self._conform(rows).write.save(folders.join(journal.path, "rows"), self.file_format)
         listed = F.array(*map(F.lit, partitions)).cast(T.ArrayType(self._partition_type))
@@ -217,6 +219,10 @@ class Table:
         names = folders.children(self.spark, self.path)
         return {name for name in names if name.startswith(f"{self.partition_by}=")}
 
+    def _require_own(self) -> None:
+        if not folders.exists(self.spark, folders.join(self.path, OWNER_MARK)) and self._folders():
+            raise PermissionError(f"{self.path} holds data from elsewhere; it is never replaced.")
+
     def _load(self, path: str, schema: T.StructType) -> DataFrame:
         # By default Spark starts one task for each folder that it lists.
         cores = str(self.spark.sparkContext.defaultParallelism)
@@ -262,6 +268,7 @@ class Table:
             # The first load is the largest, and its folders tell what it wrote at no cost per row.
             self._write(rows, "overwrite")
             return {self._partition_in(name) for name in self._folders()}
+        self._require_own()
         seen = Observation()
         self._write(rows, "overwrite", seen)
         written = {partition for (partition,) in seen.get["partitions"]}
@@ -269,6 +276,8 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, mode: str, seen: Observation | None = None) -> None:
+        if self.is_new():
+            folders.create(self.spark, folders.join(self.path, OWNER_MARK))
         spread_by = [] if self.partition_by == WHOLE_COLUMN else [self.partition_by]
         options = {
             "partitionOverwriteMode": "dynamic",

@@ -66,6 +66,19 @@ def test_files_that_are_not_the_tables_are_left_alone(table, given):
     assert table.read().isEmpty() and note.read_text() == "not ours"
 
 
+def test_a_folder_that_another_tool_filled_is_never_overwritten(table, given):
+    given((1, "theirs", 1)).write.partitionBy("day").parquet(table.path)
+    table.append(given((2, "ours", 2)))
+    for change in (
+        lambda: table.replace(given((1, "ours", 3))),
+        lambda: table.clear([june(1)]),
+        lambda: table.delete_where(F.lit(True)),
+    ):
+        with pytest.raises(PermissionError):
+            change()
+    assert values(table.read(), "name") == ["ours", "theirs"]
+
+
 def test_rows_are_clustered_within_each_file(table, given):
     table.append(given(*((1 + n % 2, f"name{n * 7 % 50:02}", n) for n in range(50))))
     for file in data_files(table.path):
