@@ -73,10 +73,11 @@ def _match_in_tasks(lowered: Column, brands: Sequence[Row]) -> Column:
         )
         for texts in batches:
             offsets, found = [0], []
-            for text in texts.to_pylist():
+            for text in texts.to_numpy(zero_copy_only=False):
                 if text is not None:
-                    hits = automaton.iter(text) if places else ()
-                    found += sorted({*in_every_text, *(at for _, owners in hits for at in owners)})
+                    matches = automaton.iter(text) if places else ()
+                    hits = in_every_text + [place for _, owners in matches for place in owners]
+                    found += sorted(set(hits)) if len(hits) > 1 else hits
                 offsets.append(len(found))
             yield pa.ListArray.from_arrays(offsets, table.take(pa.array(found, pa.int32())))
 

@@ -46,6 +46,11 @@ def comparable(value: Column) -> Column:
     return F.round(value, COMPARISON_DECIMALS)
 
 
+def rounds_up_to(threshold: float) -> float:
+    """The least value that ``comparable`` lifts to ``threshold``, to test without rounding."""
+    return threshold - 0.5 * 10**-COMPARISON_DECIMALS
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
     return (value > float("-inf")) & (value < float("inf"))

@@ -61,10 +61,10 @@ class RunLog:
         entries = self._table.read().where(F.col("execution_date") == self._as_of)
         return current_executions(entries.where(F.col("execution_id").endswith(f"@{self._as_of}")))
 
-    def finished(self) -> set[str]:
-        """The loads whose latest attempt succeeded."""
+    def finished(self) -> dict[str, datetime]:
+        """The loads whose latest attempt succeeded, each with the time at which it ended."""
         succeeded = self.executions().where(F.col("status") == SUCCESS)
-        return {row.job_name for row in succeeded.select("job_name").collect()}
+        return dict(succeeded.select("job_name", "end_time").collect())
 
     def run(self, jobs: Sequence[str], load: Callable[[], Mapping[str, int]]) -> None:
         """Log the start and outcome of ``load``, which returns the records of each of ``jobs``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,7 +55,7 @@ def refresh_warehouse(
     """Load staging and all marts for ``as_of``, publish the views and check the day's quality.
 
     ``raw`` defaults to the warehouse's own raw table. Every load is logged, and unless ``resume``
-    is false, loads that have already succeeded for ``as_of`` are skipped. Where a stream keeps
+    is false, loads that are already up to date for ``as_of`` are skipped. Where a stream keeps
     staging current, refresh only the ``marts`` layer. With ``since``, the tables that go by
     ingestion date are only loaded from that date on, which is all that a nightly run needs.
     """
@@ -63,14 +63,19 @@ def refresh_warehouse(
     if since is not None:
         raw = raw.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") >= since))
     log, tables = monitoring.RunLog(warehouse, as_of), refreshed_tables(warehouse)
-    finished = log.finished() if resume else set()
+    finished = log.finished() if resume else {}
+    inputs_ready = datetime.min
 
     def write_and_count(load: Load) -> Mapping[str, int]:
         load.write()
         return {name: tables[name].read().count() for name in load.names}
 
     def run(*loads: Load) -> None:
-        due = [load for load in loads if not finished.issuperset(load.names)]
+        """Run the loads that have not succeeded since the tables before them were last written."""
+        nonlocal inputs_ready
+        ended = {load: finished.get(load.names[0], datetime.min) for load in loads}
+        due = [load for load in loads if ended[load] <= inputs_ready]
+        inputs_ready = datetime.max if due else max(ended.values())
         logged = [partial(log.run, load.names, partial(write_and_count, load)) for load in due]
         in_parallel(warehouse.spark, logged)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.functions.clock import hour_number, hour_start, within_days
-from earshot.functions.logic import comparable, first_label, is_finite
+from earshot.functions.logic import first_label, is_finite, rounds_up_to
 from earshot.operators.staging import deduplicate_posts
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import Measured, materialize
@@ -45,14 +45,12 @@ def flag_spikes(
     posts: DataFrame, baselines: DataFrame | Measured, z: float = SPIKE_DEVIATIONS
 ) -> DataFrame:
     """The posts whose score lies ``z`` or more deviations from their brand's baseline."""
-    score, distance = F.col("sentiment_score"), comparable(F.col("z_score"))
-    spikes = {"positive_spike": distance >= z, "negative_spike": distance <= -z}
+    score, distance = F.col("sentiment_score"), F.col("z_score")
     return (
         lookup_join(posts.where(is_finite(score)), baselines, ["brand_mentioned"])
         .withColumn("z_score", F.try_divide(score - F.col("mean"), "deviation"))
-        .withColumn("anomaly_type", first_label(spikes))
-        # Rounding is slow, so it is only reached by posts that come near the threshold.
-        .where((F.abs("z_score") > z - 1e-6) & F.col("anomaly_type").isin(*spikes))
+        .where(F.abs(distance) >= rounds_up_to(z))
+        .withColumn("anomaly_type", first_label({"positive_spike": distance > 0}, "negative_spike"))
         .withColumnRenamed("brand_mentioned", "brand_name")
         .drop("mean", "deviation")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from earshot.functions.logic import COMPARISON_DECIMALS, comparable, is_finite, named
+from earshot.functions.logic import is_finite, named, rounds_up_to
 from earshot.operators.anomalies import SPIKE_DEVIATIONS
 from earshot.operators.staging import deduplicate_posts
 from earshot.plans.joins import lookup_join
@@ -46,21 +46,22 @@ def clipped_sentiment_baselines(staged: DataFrame, z: float = SPIKE_DEVIATIONS)
         .select(F.col("brand_mentioned").alias("brand_name"), score)
     )
     remaining = scores.withColumns({"posts": F.lit(0), "rounds": F.lit(0)})
-    finished = []
+    cut, finished = rounds_up_to(z), []
     while True:
-        progress, counts = materialize_with(_clip(remaining, z), open=F.count_if(~F.col("settled")))
+        clipped = _clip(remaining, cut)
+        progress, counts = materialize_with(clipped, open=F.count_if(~F.col("settled")))
         finished.append(progress.where("settled").select(*BASELINE.names))
         if not counts["open"]:
             return reduce(DataFrame.unionByName, finished)
         distance = F.try_divide(score - F.col("baseline_mean"), "baseline_deviation")
         remaining = (
             lookup_join(scores, progress.where(~F.col("settled")), ["brand_name"])
-            .where(score.between(F.col("low"), F.col("high")) & (F.abs(comparable(distance)) < z))
+            .where(score.between(F.col("low"), F.col("high")) & (F.abs(distance) < cut))
             .withColumn("rounds", F.col("rounds") + 1)
         )
 
 
-def _clip(scores: DataFrame, z: float) -> DataFrame:
+def _clip(scores: DataFrame, cut: float) -> DataFrame:
     """Clip each brand by whole cells, until nothing is left to remove or a cell has to be split."""
     score = F.col("sentiment_score")
     aggregates = {
@@ -86,9 +87,9 @@ def _clip(scores: DataFrame, z: float) -> DataFrame:
                 break
             mean = counts @ means / size
             deviation = np.sqrt(counts @ (variances + (means - mean) ** 2) / (size - 1))
-            ends = np.round((kept[:, 3:] - mean) / (deviation or np.inf), COMPARISON_DECIMALS)
-            touched = (np.abs(ends) >= z).any(axis=1)
-            removed = (ends >= z).all(axis=1) | (ends <= -z).all(axis=1)
+            ends = (np.column_stack([lows, highs]) - mean) / (deviation or np.inf)
+            touched = (np.abs(ends) >= cut).any(axis=1)
+            removed = (ends >= cut).all(axis=1) | (ends <= -cut).all(axis=1)
             settled = not touched.any()
             if settled or (touched != removed).any():
                 break

@@ -220,7 +220,7 @@ def test_a_failed_refresh_is_logged_and_resumes_with_what_is_left(spark, warehou
     staged_files = data_files(warehouse.staged_posts.path)
     refresh.refresh_warehouse(warehouse, TODAY)
     assert data_files(warehouse.staged_posts.path) == staged_files
-    assert log.finished() == set(refresh.refreshed_tables(warehouse))
+    assert set(log.finished()) == set(refresh.refreshed_tables(warehouse))
     assert rows(log.executions().where("attempts > 1"), "job_name", "records_processed") == [
         ("viral_content", 2)
     ]
@@ -242,3 +242,9 @@ def test_a_refresh_from_a_date_leaves_earlier_ones_alone_but_looks_back_at_them(
     assert all(file.exists() for file in earlier)
     trends = rows(warehouse.daily_sentiment.read(), "date_key", "sentiment_trend")
     assert trends == [(june(1), "stable"), (TODAY, "declining")]
+
+    # Once staging has been redone, the marts no longer count as finished.
+    more = raw.unionByName(raw_frame(spark, [post("newer")]))
+    refresh.refresh_warehouse(warehouse, TODAY, more, layers=[refresh.STAGING], resume=False)
+    refresh.refresh_warehouse(warehouse, TODAY, more)
+    assert values(warehouse.daily_sentiment.read([TODAY]), "total_mentions") == [2]
