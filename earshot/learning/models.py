@@ -30,6 +30,8 @@ from earshot.plans.execution import cached, spread
 from earshot.plans.scratch import materialize, materialize_with, measure
 
 MAX_ITERATIONS = 20
+# Up to this many texts, more tasks would cost more in each iteration than they save.
+FEW_TEXTS = 20_000
 RIDGE_PENALTY = 0.08
 # Divided by the root of the number of texts, so that more data admits weaker terms.
 LASSO_PENALTY = 0.6
@@ -196,7 +198,8 @@ def _fit_on_text(
     )
     # Each estimator makes several passes, so the stages are fitted one by one on cached input.
     tokenizer, vectorizer = text_features(distinct.count)
-    with cached(tokenizer.transform(spread(distinct.rows)).select("terms", "label")) as terms:
+    texts = spread(distinct.rows) if distinct.count > FEW_TEXTS else distinct.rows
+    with cached(tokenizer.transform(texts).select("terms", "label")) as terms:
         vocabulary = vectorizer.fit(terms)
         with cached(vocabulary.transform(terms).select("features", "label")) as vectors:
             fitted = estimator.fit(vectors)

@@ -39,6 +39,8 @@ class TopicSettings:
 
     language: str = "english"
     determiners: Sequence[str] = ("the", "a", "an", "this", "my", "our", "your", "their")
+    # Words that usually follow a determiner without being a noun.
+    modifiers: Sequence[str] = ("first", "second", "last", "next", "new", "old", "whole", "best")
     # A thing follows a determiner in this many texts, and in this share of those that use it.
     # Names of brands and products follow determiners too, but hardly ever in lower case.
     min_texts: int = 3
@@ -142,7 +144,7 @@ def _first_word() -> Column:
 
 def _things(texts: DataFrame, settings: TopicSettings) -> DataFrame:
     """Each thing as its ``term``, which is one or two words, and the first ``word`` of that."""
-    stop_words = StopWordsRemover.loadDefaultStopWords(settings.language)
+    stop_words = [*StopWordsRemover.loadDefaultStopWords(settings.language), *settings.modifiers]
     after_determiner = rf"{WORD_START}(?i:{'|'.join(settings.determiners)}) {PHRASE_AHEAD}"
     phrase, as_noun = F.col("phrase"), F.col("as_noun")
     continues = phrase.contains(" ") & ~F.substring_index(phrase, " ", -1).isin(stop_words)

@@ -7,6 +7,7 @@ and only in a table that this library began. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ from earshot.session import temporary_settings
 from earshot.sources import folders
 from earshot.sources.readers import stream_files
 
+logger = logging.getLogger(__name__)
+
 Partition = date | str | None
 
 # A table that is not split by date keeps all its rows in this one partition.
@@ -94,6 +97,7 @@ class Table:
             return
         self.recover()
         if folders.exists(self.spark, begun):
+            logger.warning("Completing the stopped load %s of %s.", load_id, self.path)
             given = [name for name in self.schema.names if name in rows.columns]
             with_load_id = schemas.record(self._stored_schema, load_id=schemas.TEXT)
             written = self._load(self.path, with_load_id).where(F.col("load_id") == load_id)
@@ -162,6 +166,7 @@ class Table:
             journal = folders.join(root, name)
             entries = folders.children(self.spark, journal)
             if any(entry.startswith("saved") for entry in entries) and "published" not in entries:
+                logger.warning("Completing a stopped rewrite; %s can be removed after it.", journal)
                 scope = self._load(folders.join(journal, "scope"), self._stored_schema)
                 self._replace(self._saved_rows(journal), self._partitions_of(scope))
                 folders.create(self.spark, folders.join(journal, "published"))
@@ -276,6 +281,7 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, mode: str, seen: Observation | None = None) -> None:
+        logger.info("Writing %s (%s)", self.path, mode)
         if self.is_new():
             folders.create(self.spark, folders.join(self.path, OWNER_MARK))
         spread_by = [] if self.partition_by == WHOLE_COLUMN else [self.partition_by]

@@ -20,6 +20,8 @@ COLUMN_DEFAULTS = {
     "generated_at": UTC_NOW,
     "received_at": UTC_NOW,
     "created_month": "trunc(CAST(created_at AS DATE), 'MONTH')",
+    "enqueued_date": "CAST(enqueued_at AS DATE)",
+    "received_date": "CAST(received_at AS DATE)",
     "message_id": "NULL",
     "change_id": "NULL",
 }
@@ -62,7 +64,9 @@ class Warehouse:
         "raw/rejected_posts",
         record(schemas.RAW_POSTS, unreadable_record=TEXT, reject_reason=TEXT, created_at=TIME),
     )
-    dead_letters = _table("raw/dead_letters", record(schemas.POST_MESSAGES, reason=TEXT))
+    dead_letters = _table(
+        "raw/dead_letters", record(schemas.POST_MESSAGES, reason=TEXT), "enqueued_date"
+    )
     current_posts = _table("raw/current_posts", QUEUED_POSTS, "ingestion_date")
     replica_posts = _table("raw/replica_posts", schemas.RAW_POSTS, "ingestion_date")
     scored_posts = _table("raw/raw_sentiment_processed", schemas.SCORED_POSTS, "ingestion_date")
@@ -104,7 +108,9 @@ class Warehouse:
     quality_outbox = _table("monitoring/quality_alerts", schemas.QUALITY_ALERTS)
     failure_outbox = _table("monitoring/failure_alerts", schemas.FAILURE_ALERTS)
 
-    model_replies = _table("analysis/model_replies", schemas.MODEL_REPLIES)
+    model_replies = _table(
+        "analysis/model_replies", schemas.MODEL_REPLIES, "received_date", "post_seq"
+    )
     insights = _table("analysis/insights", schemas.INSIGHTS, "run_date")
     priority_outbox = _table("analysis/priority_alerts", schemas.PRIORITY_ALERTS, "run_date")
 
