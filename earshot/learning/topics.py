@@ -2,8 +2,8 @@
 
 Posts are too short and too formulaic for a topic model over all their words, which finds turns of
 phrase rather than subjects. So the things that people talk about are picked out first: common
-nouns, recognized by the article or possessive before them. Things that keep coming up one after
-the other are then linked, and each connected group is a theme.
+nouns, recognized by the article or possessive before them. Things that keep coming up close
+together are then linked, and each connected group is a theme.
 
 Everything is learned from distinct texts, in which a word counts once, so that neither a flood
 of copies nor one long rant can make a theme.
@@ -49,6 +49,8 @@ class TopicSettings:
     min_phrase_share: float = 0.4
     # A noun whose texts have a mean score this far from zero is a verdict, like "a disaster".
     max_tone: float = 0.3
+    # Two things meet if they are at most this far apart in the list of a text's things.
+    span: int = 2
     # Linked things meet more often than by chance, by this G statistic (p = 0.001), and each is
     # among the other's closest few.
     min_evidence: float = 10.83
@@ -178,11 +180,14 @@ def _things(texts: DataFrame, settings: TopicSettings) -> DataFrame:
 
 
 def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The pairs ``a`` and ``b`` of things that follow each other far more often than by chance."""
+    """The pairs ``a`` and ``b`` of things that meet far more often than by chance."""
     terms, a, b, met, expected = map(F.col, ("terms", "a", "b", "meetings", "expected"))
-    successive = F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda x, y: F.array(x, y))
+    nearby = (
+        F.zip_with(terms, F.slice(terms, step + 1, F.size(terms)), lambda x, y: F.array(x, y))
+        for step in range(1, settings.span + 1)
+    )
     meetings, totals = materialize_with(
-        named.select(F.explode(successive).alias("pair"))
+        named.select(F.explode(F.concat(*nearby)).alias("pair"))
         .select(F.array_min("pair").alias("a"), F.array_max("pair").alias("b"))
         .where(a != b)
         .groupBy(a, b)
