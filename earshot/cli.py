@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from earshot import schemas
+from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS
 from earshot.enrichment.hosted import hosted_model
 from earshot.functions.clock import utc_now
 from earshot.jobs import analysis, marts, masters, monitoring, posts, refresh, retention
@@ -56,6 +57,8 @@ OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "action": "append", "help": "default: all dates"},
     "--model": {"type": resolve_name, "help": "a model of your own, as package.module:name"},
     "--hosted-model": {"type": hosted_model, "help": "the name of a hosted model"},
+    "--attempts": {"type": int, "default": 1, "help": "calls allowed per post, over all runs"},
+    "--concurrent-calls": {"type": int, "default": DEFAULT_CONCURRENT_CALLS},
     "--posts": {"help": "folder with the analyzed posts; needed to learn labels or triage"},
     "--replies": {"help": "folder with stored model replies"},
 }
@@ -229,7 +232,16 @@ def _sql(args: Namespace) -> None:
     _deliver(args.warehouse.spark.sql(args.statement), args)
 
 
-@_job("analyze", "--input", "--run-date", "--model", "--hosted-model", "--replies")
+@_job(
+    "analyze",
+    "--input",
+    "--run-date",
+    "--model",
+    "--hosted-model",
+    "--replies",
+    "--attempts",
+    "--concurrent-calls",
+)
 def _analyze(args: Namespace) -> None:
     """Run the daily text analysis, by keywords unless a model or its replies are given."""
     if sum(map(bool, (args.model, args.hosted_model, args.replies))) > 1:
@@ -242,6 +254,8 @@ def _analyze(args: Namespace) -> None:
         brands=None if master.is_new() else master.read(),
         model=args.model or args.hosted_model,
         replies=_read(args, schemas.MODEL_REPLIES, args.replies) if args.replies else None,
+        max_attempts=args.attempts,
+        max_concurrent_calls=args.concurrent_calls,
     )
     reports.orderBy("run_date").show(truncate=False)
 

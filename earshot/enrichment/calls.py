@@ -75,9 +75,9 @@ def executive_reports(digest: DataFrame, model: Model | None = None) -> DataFram
         answered = digest.withColumns({"reply": nothing, "call_error": nothing})
     else:
         requests = digest.select("run_date", digest_text().alias("text"))
-        answered = digest.join(
-            ask_model(requests, "run_date", model, REPORT_INSTRUCTIONS), "run_date"
-        )
+        # There is one request per run, so one call at a time keeps within any limit.
+        written = ask_model(requests, "run_date", model, REPORT_INSTRUCTIONS, 1)
+        answered = digest.join(written, "run_date")
     usable = F.col("reply").rlike(r"\S")
     return answered.withColumns(
         {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.enrichment import reports, triage
 from earshot.enrichment.brands import Brands
-from earshot.enrichment.calls import Model, executive_reports
+from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS, Model, executive_reports
 from earshot.enrichment.insights import batch_analyze, flatten_insights, nest_insights
 from earshot.enrichment.replies import replies_to
 from earshot.enrichment.rules import keyword_sentiment
@@ -32,18 +32,28 @@ def run_daily_analysis(
     brands: Brands = None,
     model: Model | None = None,
     replies: DataFrame | None = None,
+    max_attempts: int = 1,
+    max_concurrent_calls: int = DEFAULT_CONCURRENT_CALLS,
 ) -> DataFrame:
     """Analyze the posts of ``run_dates``, or of all their dates, and return the run reports.
 
     With a ``model`` to call, or ``replies`` that one has already given, posts get full insights,
-    action items and alerts. With neither, they are only labelled by keywords.
+    action items and alerts. With neither, they are only labelled by keywords. A post whose calls
+    have failed is sent again only while it has had fewer than ``max_attempts``.
     """
     if model is not None and replies is not None:
         raise ValueError("Give a model or its stored replies, not both.")
     if run_dates is not None:
         posts = posts.where(F.col("run_date").isin(list(run_dates)))
     if model is not None:
-        collect_replies(warehouse.model_replies, posts, model, brands=brands)
+        collect_replies(
+            warehouse.model_replies,
+            posts,
+            model,
+            brands=brands,
+            max_attempts=max_attempts,
+            max_concurrent_calls=max_concurrent_calls,
+        )
         replies = warehouse.model_replies.read()
     if replies is None:
         dates = _analyze_by_keywords(warehouse, posts, set(run_dates or ()))
