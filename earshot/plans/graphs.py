@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import rows_per_task
-from earshot.plans.scratch import Measured, materialize_with, measure
+from earshot.plans.scratch import Measured, materialize, materialize_with, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``node`` and ``component`` of both ends of all edges, given as strings ``a`` and ``b``.
+    """The ``node`` and ``component`` of both ends of all edges, given as ``a`` and ``b``.
 
     A component is named after one of its nodes. Each sweep merges the nodes that a block of edges
     connects into the one with the lowest hash. The hash changes with every sweep, so that even a
@@ -33,10 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     sweep = 0
     while remaining.count:
         blocks = _blocks(remaining)
-        roots = measure(_block_roots(remaining.rows.repartition(blocks, "a", "b"), sweep))
-        labels = _relabel(labels, "component", roots)
         if blocks == 1:
-            break
+            roots = measure(_block_roots(remaining.rows.coalesce(1), sweep))
+            if sweep == 0:
+                return roots.rows.toDF("node", "component")
+            return _relabel(labels, "component", roots)
+        proposed = _block_roots(remaining.rows.repartition(blocks, "a", "b"), sweep)
+        lowest = F.min_by("root", F.struct(_priority("root", sweep), "root"))
+        roots = measure(proposed.groupBy("member").agg(lowest.alias("root")))
+        labels = _relabel(labels, "component", roots)
         merged = _relabel(_relabel(remaining.rows, "a", roots), "b", roots)
         remaining = measure(merged.where(F.col("a") != F.col("b")).distinct())
         sweep += 1
@@ -61,9 +66,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     shares = lookup_join(graph.rows, totals, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
+    nodes = graph.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    if blocks > 1:
+        shares, nodes = materialize(shares), materialize(nodes)
     inside = shares.where(block("source") == block("target")).withColumn("block", block("source"))
     across = shares.where(block("source") != block("target"))
-    nodes = graph.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     inflow = base = nodes.withColumn("inflow", F.lit(1.0))
 
     # Scores only ever rise, so the growth of their sum is the whole change of a sweep.
@@ -88,35 +95,33 @@ def _relabel(rows: DataFrame, column: str, roots: Measured) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", "member")).select(*rows.columns)
 
 
+def _priority(node: str, sweep: int) -> Column:
+    return F.xxhash64(F.lit(sweep), node)
+
+
 def _block_roots(edges: DataFrame, sweep: int) -> DataFrame:
-    """For each node, the lowest-hashed node that any one partition of ``edges`` links it to."""
+    """For each partition of ``edges`` and each of its nodes, the lowest-hashed node linked to it."""
 
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[tuple[int, str], tuple[int, str]] = {}
-
-        def find(node: tuple[int, str]) -> tuple[int, str]:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(zip(batch.hash_a, batch.a), zip(batch.hash_b, batch.b)):
-                low, high = sorted(map(find, ends))
-                parent[high] = low
-        yield pd.DataFrame(
-            [(node[1], find(node)[1]) for node in parent], columns=["member", "root"]
+        frames = list(batches)
+        if not frames:
+            return
+        block = pd.concat(frames)
+        ends = pd.concat(
+            block[[f"hash_{end}", end]].set_axis(["hash", "node"], axis=1) for end in "ab"
         )
-
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(sweep), node)
-
-    return (
-        edges.withColumns({"hash_a": priority("a"), "hash_b": priority("b")})
-        .mapInPandas(union_find, "member string, root string")
-        .groupBy("member")
-        .agg(F.min_by("root", F.struct(priority("root"), "root")).alias("root"))
-    )
+        nodes = pd.Index(ends.drop_duplicates("node").sort_values(["hash", "node"])["node"])
+        a, b = nodes.get_indexer(block["a"]), nodes.get_indexer(block["b"])
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"member": nodes, "root": nodes[root]})
+
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"hash_{end}": _priority(end, sweep) for end in "ab"})
+    return hashed.mapInPandas(union_find, f"member {kind}, root {kind}")
 
 
 def _solve_blocks(inflow: DataFrame, inside: DataFrame) -> DataFrame:
