@@ -5,23 +5,26 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from earshot.llm.texts import buffers, list_array
 
 # These bound a worker's memory of encoded pieces to about 150 MB.
 MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 32
-PIECES_PER_CALL = 1_000
+PIECES_PER_CALL = 128
 
 LETTER = bytes(bytes([code]).isalpha() for code in range(256))
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 NEVER_SPACE = bytes(code > 0x20 and code not in SPACE_LEADS for code in range(256))
+LEADS_WORD = r"^ [^\x00-\x20\xC2\xE1-\xE3]"
 
 
 class Encoder:
@@ -35,21 +38,17 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        self._cuts_are_safe = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and not settings["model"].get("dropout")
-        )
+        self._cuts_are_safe = _is_plain_byte_level(settings)
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
+        self._token_bytes = np.zeros(0, int)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """For each text, its 32-bit ids followed by ``end_id``."""
+        if self._tokenizer is None:
+            self._load()
         offsets, data = buffers(texts)
         cuts = self._cuts(texts, offsets, data.to_pybytes())
         pieces = pa.Array.from_buffers(
@@ -79,24 +78,56 @@ class Encoder:
     def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
         if len(self._remembered) > MAX_REMEMBERED:
             self._remembered.clear()
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, pieces))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), PIECES_PER_CALL):
-            positions = new[start : start + PIECES_PER_CALL]
-            asked = [pieces[position].decode() for position in positions]
-            answers = self._loaded().encode_batch_fast(asked, add_special_tokens=False)
-            for position, answer in zip(positions, answers):
-                packed[position] = array("i", answer.ids).tobytes()
-                if len(pieces[position]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[pieces[position]] = packed[position]
-        return packed
-
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark already runs one worker on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        packed = np.array(list(map(self._remembered.get, pieces)), object)
+        new = np.equal(packed, None)
+        short = pc.binary_length(distinct).to_numpy() <= MAX_REMEMBERED_BYTES
+        is_word = pc.match_substring_regex(distinct, LEADS_WORD).to_numpy(zero_copy_only=False)
+        joinable = short & is_word & self._cuts_are_safe
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
+            positions = np.flatnonzero(new & chosen)
+            for start in range(0, len(positions), PIECES_PER_CALL):
+                asked = positions[start : start + PIECES_PER_CALL]
+                packed[asked] = np.array(encode(pieces[asked].tolist()), object)
+        self._remembered.update(zip(pieces[new & short], packed[new & short]))
+        return packed.tolist()
+
+    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
+        texts = [piece.decode() for piece in pieces]
+        answers = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", answer.ids).tobytes() for answer in answers]
+
+    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text, which halves the cost, and part the ids by their lengths."""
+        joined = b"".join(words)
+        if any(token.encode() in joined for token in self._added_tokens):
+            return self._encode_each(words)
+        [packed] = self._encode_each([joined])
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, np.int32)])
+        counts = np.searchsorted(token_ends, np.cumsum(list(map(len, words))), side="right")
+        return [packed[start:end] for start, end in pairwise([0, *(4 * counts).tolist()])]
+
+    def _load(self) -> None:
+        # Spark already runs one worker on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, int)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer splits by the usual pattern and spells each byte as one symbol."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not settings.get("normalizer")
+        and "merges" in model
+        and not any(map(model.get, extras))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+    )
