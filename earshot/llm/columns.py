@@ -19,6 +19,16 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def text_key(text: Column | str) -> Column:
+    """A 128-bit fingerprint, by which findings about a text reach all rows that hold it."""
+    return F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16)
+
+
+def null_safe_key(value: Column | str) -> Column:
+    """A join key under which null is a value like any other."""
+    return F.to_json(F.array(value))
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """``rows`` as the one struct ``row``, beside working columns whose names then cannot clash."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

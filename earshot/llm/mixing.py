@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import packed, unpacked, word_count
+from earshot.llm.columns import null_safe_key, packed, unpacked, word_count
 from earshot.llm.offsets import lay_end_to_end
 from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import number_rows
@@ -123,8 +123,7 @@ def plan_mix(
 
     sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     sources = _with_targets(materialize(weighting(sizes)), budget, max_epochs)
-    # As JSON, the null source is a join key like any other.
-    queue = F.to_json(F.array("source"))
+    queue = null_safe_key("source")
     by_queue = measure(sources.withColumn("queue", queue).drop("source"))
     entries = lookup_join(sized.withColumn("queue", queue), by_queue, ["queue"])
 

@@ -8,11 +8,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.decontamination import flag_contamination
 from earshot.llm.discriminant import score_quality
 from earshot.llm.licenses import scan_licenses
 from earshot.llm.mixing import Mix, cycling_weights, plan_mix
 from earshot.llm.near_duplicates import Similarity, near_duplicate_groups
 from earshot.llm.quality_rules import judge_quality
+from earshot.llm.surrogates import replace_personal_data
 from earshot.llm.token_store import ids_checksum, read_token_store, write_token_store
 from earshot.plans.scratch import scratch_path
 from earshot.sources import folders
@@ -23,6 +25,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 COPY_THRESHOLD = 0.85
 FOLDS = 5
 GOOD_FROM_SCORE = 0.3
+SURROGATE_KEY_SETTING = "spark.earshot.surrogateSecret"
+# Anyone can test guesses against surrogates made with this key. Set your own before you publish.
+PUBLIC_SURROGATE_KEY = "earshot"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,6 +66,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(COPY_THRESHOLD))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, as they are or with other parameters."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return flag_contamination(documents, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates in place of its personal data."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    return replace_personal_data(documents, key)
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names a license, and all licenses whose wording it holds."""
     scanned = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
