@@ -94,7 +94,11 @@ def _lines(text: Column) -> Column:
 
 
 def _levels(lines: Column) -> Column:
-    """For each quote level, 0 included, the hashes and lengths of its lines and its sentences."""
+    """For each quote level, 0 included, the hashes and lengths of its passages.
+
+    These are its sentences, which survive rewrapping, and their parts on each line, which survive
+    a quote that stops in mid-sentence.
+    """
 
     def level_text(level: Column) -> Column:
         own = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))
@@ -104,7 +108,8 @@ def _levels(lines: Column) -> Column:
         return F.struct(F.xxhash64(passage).alias("passage"), F.length(passage).alias("length"))
 
     def passages(level: Column) -> Column:
-        cut = F.array_union(F.split(level["text"], "\n"), F.split(level["text"], SENTENCE_END))
+        ends = SENTENCE_END, f"{SENTENCE_END}|\n"
+        cut = F.array_union(*(F.split(level["text"], end) for end in ends))
         normal = F.transform(cut, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
         distinct = F.array_distinct(F.array_remove(normal, ""))
         found = F.transform(distinct, hashed)
