@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.plans.joins import lookup_join
+from earshot.plans.scratch import materialize
 
 # A brand master, a short list of names, or nothing for the default names.
 Brands = DataFrame | Sequence[str] | None
@@ -17,7 +20,6 @@ Brands = DataFrame | Sequence[str] | None
 DEFAULT_BRANDS = ("Apple", "Google", "Microsoft", "Amazon", "Tesla")
 KNOWN_BRANDS = "array<struct<brand_id: bigint, brand_name: string>>"
 MAX_NAMES_PER_TASK = 200_000
-ANCHOR_LENGTH = 6
 
 
 def active_brands(master: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def with_known_brands(
     """Add ``known_brands``: the id and name of each brand that ``text`` names, ordered by id.
 
     Inactive brands of a master are not looked for. Up to ``max_names`` names are sent to the
-    tasks, which read each text once and shuffle nothing. A larger master is joined instead.
+    tasks, which read each text once and shuffle nothing. A larger master is searched in shards.
     """
     if not isinstance(brands, DataFrame):
         return rows.withColumn("known_brands", brands_in(text, brands))
@@ -50,7 +52,7 @@ def with_known_brands(
     )
     names = active.limit(max_names + 1).collect()
     if len(names) > max_names:
-        return _match_by_join(rows, F.lower(text), active)
+        return _match_by_shards(rows, F.lower(text), active, max_names)
     return rows.withColumn("known_brands", _match_in_tasks(F.lower(text), sorted(names)))
 
 
@@ -84,26 +86,20 @@ def _match_in_tasks(lowered: Column, brands: Sequence[Row]) -> Column:
     return F.arrow_udf(match, KNOWN_BRANDS)(lowered)
 
 
-def _match_by_join(rows: DataFrame, lowered: Column, brands: DataFrame) -> DataFrame:
-    """Join every position of every distinct text to the names that begin like it, then verify."""
-    anchored = brands.withColumn("anchor", F.substring("needle", 1, ANCHOR_LENGTH))
-    longest, lengths = anchored.agg(
-        F.max(F.length("needle")), F.collect_set(F.length("anchor"))
-    ).first()
+def _match_by_shards(rows: DataFrame, lowered: Column, brands: DataFrame, names: int) -> DataFrame:
+    """Search the texts once for each shard of about so many ``names``, storing only the hits."""
     keyed = rows.withColumn("_digest", F.sha2(lowered, 256))
-    positions = (
-        keyed.select("_digest", lowered.alias("text"))
-        .distinct()
-        .select("_digest", F.regexp_extract_all("text", F.lit("(?s)."), 0).alias("letters"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.array_size("letters") + 1)))
-        .select("_digest", F.array_join(F.slice("letters", F.col("at"), longest), "").alias("rest"))
-        .withColumn("anchor", F.explode(F.array(*(F.substring("rest", 1, n) for n in lengths))))
-    )
+    shards = math.ceil(brands.count() / max(names, 1))
+
+    def hits(shard: int) -> DataFrame:
+        own = brands.where(F.pmod(F.xxhash64("brand_id"), F.lit(shards)) == shard).collect()
+        brand = F.explode(_match_in_tasks(lowered, sorted(own))).alias("brand")
+        return materialize(keyed.select("_digest", brand))
+
     matches = (
-        lookup_join(positions, anchored, ["anchor"])
-        .where(F.col("rest").startswith(F.col("needle")))
+        reduce(DataFrame.union, map(hits, range(shards)))
         .groupBy("_digest")
-        .agg(F.sort_array(F.collect_set(F.struct("brand_id", "brand_name"))).alias("known_brands"))
+        .agg(F.sort_array(F.collect_set("brand")).alias("known_brands"))
     )
     found = F.coalesce("known_brands", F.array().cast(KNOWN_BRANDS)).alias("known_brands")
     return lookup_join(keyed, matches, ["_digest"], "left").select(*rows.columns, found)

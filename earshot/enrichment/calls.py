@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
@@ -27,7 +27,7 @@ def ask_model(
     requests: DataFrame,
     key: str,
     model: Model,
-    instructions: str,
+    instructions: str | Column,
     max_concurrent_calls: int = DEFAULT_CONCURRENT_CALLS,
 ) -> DataFrame:
     """Send the ``text`` of each request, and return its ``key``, ``reply`` and ``call_error``.
@@ -44,16 +44,17 @@ def ask_model(
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ask = model()
 
-        def outcome(text: str) -> tuple[str | None, str | None]:
+        def outcome(told: str, text: str) -> tuple[str | None, str | None]:
             try:
                 # Encoding fails here, for this row alone, on anything that is not valid text.
-                return ask(instructions, text).encode().decode(), None
+                return ask(told, text).encode().decode(), None
             except Exception as error:
                 return None, ascii(error)
 
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                outcomes = list(pool.map(outcome, batch["text"].to_pylist()))
+                told, texts = batch["instructions"].to_pylist(), batch["text"].to_pylist()
+                outcomes = list(pool.map(outcome, told, texts))
                 yield pa.record_batch(
                     {
                         key: batch[key],
@@ -65,7 +66,8 @@ def ask_model(
     schema = schemas.record(
         requests.select(key).schema, reply=schemas.TEXT, call_error=schemas.TEXT
     )
-    return requests.select(key, "text").repartition(tasks, key).mapInArrow(call, schema)
+    prompts = requests.select(key, "text", F.lit(instructions).alias("instructions"))
+    return prompts.repartition(tasks, key).mapInArrow(call, schema)
 
 
 def executive_reports(digest: DataFrame, model: Model | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot.enrichment.replies import (
@@ -24,6 +26,7 @@ QUESTIONS = {
         "the author feels, which brands and topics come up, and what the author wants."
     ),
 }
+BRAND_HINT = "Other brands count too, but spell these as given: "
 REPORT_INSTRUCTIONS = (
     "The message holds one day's figures on posts about brands. Write a briefing of at most 250 "
     "words for executives: where the mood stands, what stands out, what cannot wait, and what "
@@ -39,11 +42,16 @@ def instructions_for(kind: str, brand_hints: Sequence[str] = ()) -> str:
         f"Answer with nothing but JSON of this form:\n{json.dumps(_outline('', schema), indent=1)}",
     ]
     if brand_hints and kind != SENTIMENT:
-        hints = json.dumps(list(brand_hints), ensure_ascii=False)
-        paragraphs.append(f"Other brands count too, but spell these as given: {hints}")
+        paragraphs.append(BRAND_HINT + json.dumps(list(brand_hints), ensure_ascii=False))
     return "\n\n".join(paragraphs)
 
 
+def instructions_with_own_hints(kind: str, names: Column) -> Column:
+    """``instructions_for`` each row, hinting at the row's own array of brand ``names``."""
+    hint = F.when(F.size(names) > 0, F.concat(F.lit(BRAND_HINT), F.to_json(names)))
+    return F.concat_ws("\n\n", F.lit(instructions_for(kind)), hint)
+
+
 def _outline(name: str, kind: T.DataType) -> object:
     if isinstance(kind, T.StructType):
         return {field.name: _outline(field.name, field.dataType) for field in kind}

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.enrichment.audits import pending_model_requests
-from earshot.enrichment.brands import Brands, active_brands
+from earshot.enrichment.brands import Brands, with_known_brands
 from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS, Model, ask_model
-from earshot.enrichment.prompts import instructions_for
-from earshot.enrichment.replies import INSIGHTS, replies_to
+from earshot.enrichment.prompts import instructions_for, instructions_with_own_hints
+from earshot.enrichment.replies import INSIGHTS, SENTIMENT, replies_to
 from earshot.plans.scratch import materialize, materialize_with, measure
 from earshot.sources.table import Table
 
 POSTS_PER_COMMIT = 100_000
-# A longer list of brands would cost more in every request than the hint is worth.
-MAX_BRAND_HINTS = 500
 
 
 def collect_replies(
@@ -35,7 +33,8 @@ def collect_replies(
 
     A post is due if it has a text, no valid reply and fewer than ``max_attempts`` stored
     outcomes. Outcomes are committed about every ``posts_per_commit`` posts, which is the most
-    that a stop can lose.
+    that a stop can lose. Of a brand master, however large, each request hints at the names that
+    occur in its own text; a list of ``brands`` is sent whole.
     """
     stored = replies.read() if replies.is_new() else replies_to(posts, replies.read())
     pending = pending_model_requests(posts, stored, kind).where(F.col("attempts") < max_attempts)
@@ -48,7 +47,13 @@ def collect_replies(
         # Stored in commit order, so that each commit reads only its own row groups.
         requests = materialize(requests.repartition("commit").sortWithinPartitions("commit"))
 
-    instructions = instructions_for(kind, _brand_hints(brands))
+    if not isinstance(brands, DataFrame):
+        instructions = instructions_for(kind, brands or ())
+    elif kind == SENTIMENT:
+        instructions = instructions_for(kind)
+    else:
+        requests = with_known_brands(requests, F.col("text"), brands)
+        instructions = instructions_with_own_hints(kind, F.col("known_brands.brand_name"))
     highest_id = replies.read().agg(F.max("reply_id")).first()[0] or 0
     for commit in range(commits):
         portion = requests.where(F.col("commit") == commit)
@@ -59,10 +64,3 @@ def collect_replies(
         replies.append(saved.withColumn("kind", F.lit(kind)))
         highest_id = ids["highest"] or highest_id
     return due.count
-
-
-def _brand_hints(brands: Brands) -> list[str]:
-    if not isinstance(brands, DataFrame):
-        return list(brands or ())
-    names = active_brands(brands).select("brand_name").limit(MAX_BRAND_HINTS + 1).collect()
-    return sorted(row.brand_name for row in names) if len(names) <= MAX_BRAND_HINTS else []
