@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml import Transformer
+from pyspark.ml.feature import FeatureHasher, HashingTF, SQLTransformer, VectorAssembler
 
-VOCABULARY_SIZE = 2**17
-MIN_TEXTS = 3
+# Every slot costs time in each iteration of training, so few texts get few slots.
+SLOTS_PER_TEXT, FEWEST_SLOTS, MOST_SLOTS = 8, 2**12, 2**18
 # A word, an emoji, ! or ?, or one character of a script that is written without spaces.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 TOKEN = rf"[a-z[\p{{L}}&&[^{UNSPACED}]]]+|[!?\p{{So}}\p{{L}}]"
@@ -25,31 +25,24 @@ POST_MEASURES = {
 POST_CATEGORIES = ("brand_mentioned", "platform", "language_code", "hour_of_day")
 
 
-def text_features(training_texts: int) -> tuple[Transformer, Estimator]:
+def text_features(training_texts: int) -> list[Transformer]:
     """Stages that mark which words and adjacent pairs of words a whole ``text`` holds.
 
-    Pairs let a linear model tell "not good" from "good". Terms in fewer than ``MIN_TEXTS``
-    training texts are mostly names, and are left out. Every text holds the empty term, so the
-    vocabulary is never empty.
+    Pairs let a linear model tell "not good" from "good". Every term is hashed into a slot,
+    so none is left out and no vocabulary has to be gathered.
     """
     terms = SQLTransformer(
         statement=f"""
         SELECT * EXCEPT (words), concat(
-            array(''),
             words,
             zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))
         ) AS terms
         FROM (SELECT *, regexp_extract_all(lower(text), r'{TOKEN}', 0) AS words FROM __THIS__)
         """
     )
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        minDF=min(MIN_TEXTS, training_texts),
-        vocabSize=VOCABULARY_SIZE,
-    )
-    return terms, vectorizer
+    slots = min(max(SLOTS_PER_TEXT * training_texts, FEWEST_SLOTS), MOST_SLOTS)
+    hasher = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=slots)
+    return [terms, hasher]
 
 
 def post_features() -> list[Transformer]:

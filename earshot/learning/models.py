@@ -27,13 +27,13 @@ from earshot.learning.features import post_features, text_features
 from earshot.learning.store import ModelVersion, save_version
 from earshot.operators.staging import deduplicate_posts, normalize_posts
 from earshot.plans.execution import cached, spread
-from earshot.plans.scratch import materialize, materialize_with, measure
+from earshot.plans.scratch import materialize, materialize_with
 
 MAX_ITERATIONS = 20
 # Up to this many texts, more tasks would cost more in each iteration than they save.
 FEW_TEXTS = 20_000
 RIDGE_PENALTY = 0.08
-# Divided by the root of the number of texts, so that more data admits weaker terms.
+# Divided by the root of the number of examples, so that more data admits weaker terms.
 LASSO_PENALTY = 0.6
 # The usual deviation of sentiment scores. The penalties of a regression are in its label's units.
 SCORE_SPREAD = 0.45
@@ -182,28 +182,31 @@ def _fit_on_text(
     folder: str,
     label_unit: float = 1.0,
 ) -> ModelVersion:
-    """Train on the distinct examples, so that a flood of copies counts as one.
+    """Train on all examples. Equal ones are merged into one that weighs as much as they do.
 
     Each of ``outcomes`` also gets an empty text, so that a model exists, and knows every class,
     however little history there is.
     """
     labels = F.explode(F.lit([float(value) for value in outcomes])).alias("label")
     prior = examples.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("text"), labels)
-    distinct = measure(examples.unionByName(prior).distinct())
-    lasso = LASSO_PENALTY / math.sqrt(distinct.count)
+    weighted, counts = materialize_with(
+        examples.unionByName(prior).groupBy("text", "label").count(),
+        texts=F.count("*"),
+        examples=F.sum("count"),
+    )
+    lasso = LASSO_PENALTY / math.sqrt(counts["examples"])
     estimator = learner(
+        weightCol="count",
         maxIter=MAX_ITERATIONS,
         regParam=(lasso + RIDGE_PENALTY) * label_unit,
         elasticNetParam=lasso / (lasso + RIDGE_PENALTY),
     )
-    # Each estimator makes several passes, so the stages are fitted one by one on cached input.
-    tokenizer, vectorizer = text_features(distinct.count)
-    texts = spread(distinct.rows) if distinct.count > FEW_TEXTS else distinct.rows
-    with cached(tokenizer.transform(texts).select("terms", "label")) as terms:
-        vocabulary = vectorizer.fit(terms)
-        with cached(vocabulary.transform(terms).select("features", "label")) as vectors:
-            fitted = estimator.fit(vectors)
-    return save_version(PipelineModel([tokenizer, vocabulary, fitted]), folder)
+    features = text_features()
+    texts = spread(weighted) if counts["texts"] > FEW_TEXTS else weighted
+    vectors = PipelineModel(features).transform(texts).select("features", "label", "count")
+    with cached(vectors):
+        fitted = estimator.fit(vectors)
+    return save_version(PipelineModel([*features, fitted]), folder)
 
 
 def _errors(

@@ -1,9 +1,10 @@
 """Discussion themes found without a language model and without labels.
 
 Posts are too short and too formulaic for a topic model over all their words, which finds turns of
-phrase rather than subjects. So the things that people talk about are picked out first: common
-nouns, recognized by the article or possessive before them. Things that keep coming up close
-together are then linked, and each connected group is a theme.
+phrase rather than subjects. The two differ in order: the words of a phrase always stand the same way
+round, whereas related subjects come up together in either order. So terms that meet both ways, far
+more often than by chance, are linked, and each connected group is a theme. This needs no grammar
+and works in any script.
 
 Everything is learned from distinct texts, in which a word counts once, so that neither a flood
 of copies nor one long rant can make a theme.
@@ -11,7 +12,6 @@ of copies nor one long rant can make a theme.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
@@ -20,43 +20,46 @@ from pyspark.sql import functions as F
 
 from earshot.functions.logic import is_true
 from earshot.functions.sentiment import is_usable_score
-from earshot.functions.text import no_strings
+from earshot.functions.text import brand_key, no_strings
+from earshot.learning.features import UNSPACED
+from earshot.plans.execution import built_once, evaluate_once
 from earshot.plans.graphs import connected_components
 from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import greatest_per_key, top_per_group
-from earshot.plans.scratch import materialize, materialize_with, measure
-
-WORD = r"\p{Ll}[\p{Ll}'-]+"
-WORD_START = r"(?<![\p{L}'-])"
-# Looks ahead at a word and the one after it, if any, so that successive matches can overlap.
-PHRASE_AHEAD = rf"(?=({WORD}(?: {WORD})?))"
+from earshot.plans.scratch import materialize, measure
+
+# A run of katakana, one other unspaced character, a word or number, or a run of other marks.
+SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
+TOKEN = rf"[\p{{IsKatakana}}ー]+|{SPACED}+(?:['-]{SPACED}+)*+|\p{{L}}|[^\s\p{{L}}\p{{N}}]+"
+WORD = r"^\p{L}\P{N}*$"
+# Spark's lists of function words that are used. Other languages do without.
+STOP_WORD_LANGUAGES = ("english", "spanish", "german", "french", "italian", "portuguese", "russian")
 LISTED_TERMS = 10
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """What counts as a thing, and as a link between two things."""
-
-    language: str = "english"
-    determiners: Sequence[str] = ("the", "a", "an", "this", "my", "our", "your", "their")
-    # Words that usually follow a determiner without being a noun.
-    modifiers: Sequence[str] = ("first", "second", "last", "next", "new", "old", "whole", "best")
-    # A thing follows a determiner in this many texts, and in this share of those that use it.
-    # Names of brands and products follow determiners too, but hardly ever in lower case.
+    """What counts as a subject, and as a link between two subjects."""
+
     min_texts: int = 3
-    min_noun_share: float = 0.2
-    # Two words are one thing if the second follows the first this often.
+    # Adjacent words are one term if they stand together in this share of the texts of each.
     min_phrase_share: float = 0.4
-    # A noun whose texts have a mean score this far from zero is a verdict, like "a disaster".
-    max_tone: float = 0.3
-    # Two things meet if they are at most this far apart in the list of a text's things.
-    span: int = 2
-    # Linked things meet more often than by chance, by this G statistic (p = 0.001), and each is
-    # among the other's closest few.
+    # A term whose texts have a mean score this far from zero is a verdict, like "disaster".
+    max_tone: float = 0.28
+    # A term is the name of a brand or product if this share of its texts has it in the brand tag,
+    # or if that share is about one brand, and twice what the largest brand has of all texts.
+    max_tag_share: float = 0.25
+    max_brand_share: float = 0.6
+    # Two subjects meet if they are at most this far apart in the list of a text's subjects.
+    span: int = 8
+    # Linked subjects meet so often, with this share in the rarer order, and so many times as often
+    # as by chance in their language, by this G statistic (p = 0.001). Each is among the other's
+    # closest few.
+    min_meetings: int = 5
+    min_order_share: float = 0.2
+    min_lift: float = 2.0
     min_evidence: float = 10.83
     neighbours: int = 3
-    # A thing without links is a theme of its own if this share of all texts names it.
-    min_lone_share: float = 0.005
 
 
 DEFAULT_SETTINGS = TopicSettings()
@@ -102,126 +105,149 @@ def _digest() -> Column:
 def _latest_texts(raw: DataFrame) -> DataFrame:
     score = F.col("original_sentiment_score")
     versions = raw.dropna(subset="text").withColumn("score", F.when(is_usable_score(score), score))
-    return greatest_per_key(versions, ["id"], ["processing_timestamp", "text", "score"])
+    columns = ["processing_timestamp", "text", "score", "brand_mentioned", "language"]
+    return greatest_per_key(versions, ["id"], columns)
 
 
 def _texts_with_topics(posts: DataFrame, settings: TopicSettings) -> tuple[DataFrame, DataFrame]:
     """The distinct texts with their posts, scores and ``topics``, and the terms of each topic."""
-    texts = measure(
-        posts.groupBy("text").agg(
+    texts = materialize(
+        posts.groupBy("text")
+        .agg(
             F.count("*").alias("posts"),
             F.count("score").alias("scored"),
             F.sum("score").alias("score"),
+            F.min(brand_key(F.col("brand_mentioned"))).alias("brand"),
+            F.coalesce(F.min(F.lower(F.left("language", F.lit(2)))), F.lit("")).alias("language"),
+            F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0).alias("tokens"),
             _digest(),
         )
+        .drop("text")
     )
-    phrases = _distinct_matches(F.lower("text"), WORD_START + PHRASE_AHEAD)
-    candidates = texts.rows.select("digest", F.posexplode(phrases).alias("place", "phrase"))
+    segmented = materialize(_with_terms(texts, settings))
+    placed = segmented.select("digest", "language", F.posexplode("terms").alias("place", "term"))
     named = materialize(
-        lookup_join(
-            candidates.withColumn("word", _first_word()), _things(texts.rows, settings), ["word"]
-        )
-        .where(F.col("term").isin(F.col("word"), F.col("phrase")))
-        .groupBy("digest")
+        lookup_join(placed, _subjects(segmented, settings), ["term"], "semi")
+        .groupBy("digest", "language")
         .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-        .withColumn("terms", F.array_distinct("terms"))
     )
-    themes = measure(_themes(named, texts.count, settings))
+    themes = measure(_themes(named, settings))
     topics = (
         lookup_join(named.withColumn("term", F.explode("terms")), themes, ["term"])
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set("topic")).alias("topics"))
     )
-    labelled = texts.rows.join(topics, "digest", "left")
+    labelled = texts.join(topics, "digest", "left")
     return labelled.withColumn("topics", F.coalesce("topics", no_strings())), themes.rows
 
 
-def _distinct_matches(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+@built_once
+def _is_content(name: str) -> Column:
+    """Whether the named column holds letters, and no function word."""
+    lists = map(StopWordsRemover.loadDefaultStopWords, STOP_WORD_LANGUAGES)
+    listed = "', '".join(word.replace("'", r"\'") for word in sorted(set().union(*lists)))
+    return F.col(name).rlike(WORD) & F.expr(f"{name} NOT IN ('{listed}')")
 
 
-def _first_word() -> Column:
-    return F.substring_index("phrase", " ", 1)
+def _pairs(items: str, distance: int) -> Column:
+    """Each of ``items`` as ``a``, with the one so far after it, or null, as ``b``."""
+    later = F.slice(items, distance + 1, F.size(items))
+    return F.zip_with(items, later, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
-def _things(texts: DataFrame, settings: TopicSettings) -> DataFrame:
-    """Each thing as its ``term``, which is one or two words, and the first ``word`` of that."""
-    stop_words = [*StopWordsRemover.loadDefaultStopWords(settings.language), *settings.modifiers]
-    after_determiner = rf"{WORD_START}(?i:{'|'.join(settings.determiners)}) {PHRASE_AHEAD}"
-    phrase, as_noun = F.col("phrase"), F.col("as_noun")
-    continues = phrase.contains(" ") & ~F.substring_index(phrase, " ", -1).isin(stop_words)
-    nouns = (
-        texts.withColumn("phrase", F.explode(_distinct_matches(F.col("text"), after_determiner)))
-        .withColumn("score", F.try_divide("score", "scored"))
-        .groupBy(phrase)
-        .agg(
-            F.count("*").alias("texts"),
-            F.count("score").alias("scored"),
-            F.sum("score").alias("score"),
-        )
-        .groupBy(_first_word().alias("word"))
-        .agg(
-            F.sum("texts").alias("as_noun"),
-            F.try_divide(F.sum("score"), F.sum("scored")).alias("tone"),
-            F.max(F.when(continues, F.struct("texts", phrase))).alias("usual"),
-        )
-        .where(~F.col("word").isin(stop_words) & (as_noun >= settings.min_texts))
-        .where(~is_true(F.abs("tone") > settings.max_tone))
+def _with_terms(texts: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Replace ``tokens`` by distinct ``terms``, in which tokens that belong together are joined."""
+
+    def in_how_many_texts(found: Column, *names: str) -> DataFrame:
+        counted = texts.select(found.alias(*names)).groupBy(*names).count()
+        return counted.where(F.col("count") >= settings.min_texts)
+
+    words = in_how_many_texts(F.explode(F.array_distinct("tokens")), "word")
+    words = materialize(words.where(_is_content("word")))
+    phrases = in_how_many_texts(F.inline(F.array_distinct(_pairs("tokens", 1))), "a", "b")
+    for side in "ab":
+        phrases = lookup_join(phrases, words.toDF(side, f"with_{side}"), [side])
+    bound = F.col("count") >= F.greatest("with_a", "with_b") * settings.min_phrase_share
+    neighbours = texts.select("digest", F.posexplode(_pairs("tokens", 1))).select("*", "col.*")
+    joints = (
+        lookup_join(neighbours, phrases.where(bound).select("a", "b"), ["a", "b"], "semi")
+        .groupBy("digest")
+        .agg(F.collect_list("pos").alias("joints"))
     )
-    words = _distinct_matches(F.lower("text"), f"{WORD_START}({WORD})")
-    usage = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    needed = F.greatest(as_noun * settings.min_phrase_share, F.lit(settings.min_texts))
-    term = F.when(F.col("usual.texts") >= needed, F.col("usual.phrase")).otherwise(F.col("word"))
+
+    def closed(token: Column, place: Column) -> Column:
+        return F.concat(token, F.when(F.array_contains("joints", place), " ").otherwise("\n"))
+
+    lines = F.array_join(F.transform("tokens", closed), "")
+    written = F.regexp_replace(lines, f" (?=[{UNSPACED}])", "")
+    terms = {"terms": F.array_distinct(F.split(written, "\n"))}
+    return evaluate_once(texts.join(joints, "digest", "left"), terms).drop("tokens", "joints")
+
+
+def _subjects(texts: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Each ``term`` that is neither rare, nor a function word, a verdict or a name."""
+    uses, most = F.col("uses"), F.col("most_of_one_brand")
+    brands = texts.groupBy("brand").count()
+    largest_share = brands.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    sums = {
+        "uses": F.count("*"),
+        "in_tag": F.count_if(F.lower("brand").contains(F.col("term"))),
+        "scored": F.count("tone"),
+        "score": F.sum("tone"),
+    }
     return (
-        nouns.join(usage, "word")
-        .where(as_noun >= F.col("count") * settings.min_noun_share)
-        .select("word", term.alias("term"))
+        texts.withColumns({"tone": F.try_divide("score", "scored"), "term": F.explode("terms")})
+        .groupBy("term", "brand")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.max(uses).alias("most_of_one_brand"))
+        .where(_is_content("term") & (uses >= settings.min_texts))
+        .where(~is_true(F.abs(F.try_divide("score", "scored")) > settings.max_tone))
+        .where(F.col("in_tag") < uses * settings.max_tag_share)
+        .where(most < uses * max(settings.max_brand_share, 2 * largest_share))
+        .select("term")
     )
 
 
 def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The pairs ``a`` and ``b`` of things that meet far more often than by chance."""
-    terms, a, b, met, expected = map(F.col, ("terms", "a", "b", "meetings", "expected"))
-    nearby = (
-        F.zip_with(terms, F.slice(terms, step + 1, F.size(terms)), lambda x, y: F.array(x, y))
-        for step in range(1, settings.span + 1)
-    )
-    meetings, totals = materialize_with(
-        named.select(F.explode(F.concat(*nearby)).alias("pair"))
-        .select(F.array_min("pair").alias("a"), F.array_max("pair").alias("b"))
-        .where(a != b)
-        .groupBy(a, b)
-        .agg(F.count("*").alias("meetings"))
-        .withColumn("term", F.explode(F.array(a, b))),
-        ends=F.sum(met),
-    )
-    degrees = meetings.groupBy("term").agg(F.sum(met).alias("degree"))
+    """The pairs ``a`` and ``b`` of subjects that meet in both orders, more often than by chance."""
+    a, b, met, expected = map(F.col, ("a", "b", "meetings", "expected"))
+    nearby = F.concat(*(_pairs("terms", step) for step in range(1, settings.span + 1)))
+    meetings = materialize(
+        named.select("language", F.inline(nearby))
+        .where(b.isNotNull())
+        .select("language", F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), a < b)
+        .toDF("language", "a", "b", "in_order")
+        .groupBy("language", a, b)
+        .agg(F.count("*").alias("meetings"), F.count_if("in_order").alias("in_order"))
+    ).withColumn("term", F.explode(F.array(a, b)))
+    degrees = measure(meetings.groupBy("language", "term").agg(F.sum(met).alias("degree")))
+    totals = degrees.rows.groupBy("language").agg(F.sum("degree").alias("ends"))
+    both_ways = F.least("in_order", met - F.col("in_order")) >= met * settings.min_order_share
+    frequent = meetings.where(both_ways & (met >= settings.min_meetings))
     evidence = 2 * (met * F.log(met / expected) - (met - expected))
     associated = (
-        lookup_join(meetings.where(met >= settings.min_texts), degrees, ["term"])
-        .groupBy(a, b, met)
-        .agg((F.product("degree") / totals["ends"]).alias("expected"))
-        .where((met > expected) & (evidence >= settings.min_evidence))
+        lookup_join(lookup_join(frequent, degrees, ["language", "term"]), totals, ["language"])
+        .groupBy("language", a, b, met)
+        .agg((F.product("degree") / F.first("ends")).alias("expected"))
+        .where((met >= expected * settings.min_lift) & (evidence >= settings.min_evidence))
+        .groupBy(a, b)
+        .agg(F.max(evidence).alias("evidence"))
         .withColumn("term", F.explode(F.array(a, b)))
     )
-    chosen = top_per_group(
-        associated, ["term"], [evidence.desc(), a, b], settings.neighbours, "rank"
-    )
+    closest = [F.desc("evidence"), a, b]
+    chosen = top_per_group(associated, ["term"], closest, settings.neighbours, "rank")
     return chosen.groupBy(a, b).count().where(F.col("count") == 2)
 
 
-def _themes(named: DataFrame, all_texts: int, settings: TopicSettings) -> DataFrame:
+def _themes(named: DataFrame, settings: TopicSettings) -> DataFrame:
     """The ``topic`` and the ``uses`` of each ``term`` that belongs to a theme."""
     components = connected_components(_links(named, settings)).withColumnRenamed("node", "term")
     members = (
         named.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("uses"))
-        .join(components, "term", "left")
-        .where(
-            F.col("component").isNotNull() | (F.col("uses") >= all_texts * settings.min_lone_share)
-        )
-        .withColumn("component", F.coalesce("component", "term"))
+        .join(components, "term")
     )
     name = F.min_by("term", F.struct(-F.col("uses"), "term")).alias("topic")
     return members.join(members.groupBy("component").agg(name), "component")

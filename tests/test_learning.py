@@ -12,7 +12,7 @@ from earshot import schemas
 from earshot.learning import models, topics
 from earshot.learning.store import latest_version
 from earshot.queries.snapshot import posts_and_replies, raw_posts, staged_posts
-from tests.support import analysis_post, frame, june, post, raw_frame, rows
+from tests.support import analysis_post, frame, insight, june, post, raw_frame, reply, rows
 
 
 @pytest.fixture
@@ -100,6 +100,21 @@ def test_predictions_depend_on_the_whole_text_and_not_on_held_out_rows(spark, tm
     assert reloaded.first().prediction == pytest.approx(first["bad"])
 
 
+def test_repeated_texts_weigh_as_often_as_each_label_occurs(spark, tmp_path):
+    history = [("urgent", n > 0) for n in range(20)] + [("calm", n == 0) for n in range(20)]
+    posts = [analysis_post(at, text, run_date=june(1)) for at, (text, _) in enumerate(history)]
+    replies = [reply(n, n, insight(requires_response=yes)) for n, (_, yes) in enumerate(history)]
+    later = [analysis_post(98, "urgent"), analysis_post(99, "calm")]
+    scored = models.triage_responses(
+        frame(spark, schemas.ANALYSIS_POSTS, posts + later),
+        frame(spark, schemas.MODEL_REPLIES, replies),
+        str(tmp_path),
+        june(27),
+    )
+    (_, urgent), (_, calm) = rows(scored, "post_seq", "probability")
+    assert calm < 0.3 and urgent > 0.7
+
+
 def test_without_any_history_the_classifier_is_undecided(spark, tmp_path):
     posts = frame(spark, schemas.ANALYSIS_POSTS, [analysis_post(1), analysis_post(2, None)])
     replies = frame(spark, schemas.MODEL_REPLIES, [])
@@ -134,3 +149,25 @@ def test_planted_themes_are_recovered_despite_a_flood_of_copies(spark):
     assert {name: [named[topic] for topic in touched] for name, touched in assigned} == {
         name: [theme] for name, theme in planted.items()
     }
+
+
+def test_themes_are_found_in_any_language_and_script(spark):
+    wordings = {
+        "es": "Hoy probé todo y la {} va bien. Sobre mi {}, quién sabe. {}",
+        "de": "Heute getestet: die {} ist in Ordnung. Zur {} später mehr. {}",
+        "ja": "今日試したら{}は普通だった。それから{}はまだ分からない。{}",
+    }
+    themes = {
+        "es": ["batería carga pila", "factura cuota tarifa", "entrega caja ruta"],
+        "de": ["Batterie Ladung Buchse", "Rechnung Gebühr Mahnung", "Lieferung Kiste Sendung"],
+        "ja": ["バッテリー 充電器 ケーブル", "請求書 料金 明細", "配達 荷物 倉庫"],
+    }
+    rng = random.Random(10)
+    posts = [
+        post(f"{code}{n}", text=wording.format(*rng.sample(theme.split(), 2), n), language=code)
+        for code, wording in wordings.items()
+        for n, theme in enumerate(themes[code] * 100)
+    ]
+    found = [sorted(row.terms) for row in topics.discover_topics(raw_frame(spark, posts)).collect()]
+    planted = [sorted(theme.lower().split()) for listed in themes.values() for theme in listed]
+    assert sorted(found) == sorted(planted)
