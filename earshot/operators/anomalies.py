@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions.clock import hour_number, hour_start, within_days
 from earshot.functions.logic import first_label, is_finite, rounds_up_to
-from earshot.operators.staging import deduplicate_posts
+from earshot.operators.staging import deduplicate_posts, latest_versions
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import Measured, materialize
 
@@ -20,10 +20,9 @@ HOURS_PER_WEEK = 168
 
 
 def recent_scored_posts(staged: DataFrame, as_of: date, days: int = BASELINE_DAYS) -> DataFrame:
-    """The latest versions of the posts that arrived in the last ``days``, if finitely scored."""
-    # A post's latest version has its latest date, so older dates need not be read at all.
-    recent = staged.where(within_days(F.col("processing_date"), as_of, days))
-    return deduplicate_posts(recent).where(is_finite(F.col("sentiment_score")))
+    """The latest brand, score and engagement of the finitely scored posts of the last ``days``."""
+    latest = latest_versions(_recent(staged, as_of, days), "brand_mentioned", "sentiment_score")
+    return latest.where(is_finite(F.col("sentiment_score")))
 
 
 def sentiment_baselines(scored: DataFrame) -> DataFrame:
@@ -60,13 +59,13 @@ def sentiment_anomalies(
     staged: DataFrame, as_of: date, days: int = BASELINE_DAYS, z: float = SPIKE_DEVIATIONS
 ) -> DataFrame:
     """Recent posts that are spikes against the baseline of their brand's recent posts."""
-    scored = materialize(
-        recent_scored_posts(staged, as_of, days).select(
-            "brand_mentioned", "post_id", "post_text", "sentiment_score", "total_engagement"
-        )
+    scored = recent_scored_posts(staged, as_of, days)
+    spikes = materialize(flag_spikes(scored, sentiment_baselines(scored), z))
+    versions = lookup_join(
+        _recent(staged, as_of, days), spikes.select("post_id"), ["post_id"], "semi"
     )
     return (
-        flag_spikes(scored, sentiment_baselines(scored), z)
+        spikes.join(deduplicate_posts(versions).select("post_id", "post_text"), "post_id")
         .withColumn("anomaly_id", F.concat("post_id", F.lit(f"@{as_of}")))
         .withColumn("detection_date", F.lit(as_of))
         .select(*schemas.SENTIMENT_ANOMALIES.names)
@@ -84,7 +83,7 @@ def negative_surges(
     # The smallest of these is the most engaging post, and of several the lowest id.
     loudness = F.struct((-F.col("total_engagement")).alias("quietness"), "post_id")
     hours = (
-        deduplicate_posts(staged)
+        latest_versions(staged, "brand_mentioned", "post_timestamp", "sentiment_category")
         .where(F.col("sentiment_category") == "negative")
         .groupBy(
             F.col("brand_mentioned").alias("brand_name"),
@@ -111,3 +110,8 @@ def negative_surges(
         )
         .drop("episode")
     )
+
+
+def _recent(staged: DataFrame, as_of: date, days: int) -> DataFrame:
+    # A post's latest version has its latest date, so older dates need not be read at all.
+    return staged.where(within_days(F.col("processing_date"), as_of, days))

@@ -12,7 +12,7 @@ from earshot.functions.clock import within_days
 from earshot.functions.logic import comparable, first_label
 from earshot.functions.sentiment import NEUTRAL_MARGIN
 from earshot.functions.text import hashtag_key
-from earshot.operators.staging import deduplicate_posts, stage_posts
+from earshot.operators.staging import deduplicate_posts, latest_versions, stage_posts
 from earshot.plans.ranking import top_per_group
 
 
@@ -49,7 +49,7 @@ def viral_content(staged: DataFrame, as_of: date, days: int = 7, k: int = 100) -
 def top_brand_authors(staged: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` authors who draw the most engagement about each brand, and their stance on it."""
     authors = (
-        deduplicate_posts(staged)
+        latest_versions(staged, "brand_mentioned", "user_id", "user_followers", "sentiment_score")
         .where(F.col("user_id").isNotNull())
         .groupBy(F.col("brand_mentioned").alias("brand_name"), "user_id")
         .agg(

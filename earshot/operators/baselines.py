@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from earshot.functions.logic import is_finite, named, rounds_up_to
 from earshot.operators.anomalies import SPIKE_DEVIATIONS
-from earshot.operators.staging import deduplicate_posts
+from earshot.operators.staging import latest_versions
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import materialize, materialize_with
 from earshot.schemas import FLAG, LONG, REAL, TEXT, record
@@ -41,7 +41,7 @@ def clipped_sentiment_baselines(staged: DataFrame, z: float = SPIKE_DEVIATIONS)
         raise ValueError("A cut at one deviation or less could remove all scores.")
     score = F.col("sentiment_score")
     scores = materialize(
-        deduplicate_posts(staged)
+        latest_versions(staged, "brand_mentioned", "sentiment_score")
         .where(is_finite(score))
         .select(F.col("brand_mentioned").alias("brand_name"), score)
     )

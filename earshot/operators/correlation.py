@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.logic import comparable
 from earshot.functions.sentiment import is_usable_score
-from earshot.operators.staging import deduplicate_posts
+from earshot.operators.staging import latest_versions
 from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import running_total
 from earshot.plans.scratch import materialize
@@ -21,7 +21,7 @@ def engagement_sentiment_correlation(staged: DataFrame) -> DataFrame:
     """
     score = F.col("sentiment_score")
     posts = materialize(
-        deduplicate_posts(staged)
+        latest_versions(staged, "brand_mentioned", "sentiment_score")
         .where(is_usable_score(score))
         .select(
             F.col("brand_mentioned").alias("brand_name"),

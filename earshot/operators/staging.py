@@ -13,7 +13,9 @@ from earshot.functions.logic import any_of, first_label, named
 from earshot.functions.sentiment import sentiment_category
 from earshot.functions.text import brand_key, longer_than
 from earshot.plans.execution import built_once
+from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import greatest_per_key
+from earshot.plans.scratch import materialize_with
 
 # The raw columns that a staged post needs, with the reason given when one is missing.
 REQUIRED = {
@@ -121,3 +123,34 @@ def deduplicate_posts(staged: DataFrame) -> DataFrame:
     names = schemas.STAGED_POSTS.names
     tie_breaks = [name for name in names if name not in ("post_id", *VERSION_ORDER)]
     return greatest_per_key(staged, ["post_id"], [*VERSION_ORDER, *tie_breaks]).select(*names)
+
+
+def latest_versions(staged: DataFrame, *columns: str) -> DataFrame:
+    """``deduplicate_posts`` for those who need only the id, ``VERSION_ORDER`` and ``columns``.
+
+    Only these are shuffled. Whole rows are compared just for the rare posts whose newest versions
+    tie and differ in one of ``columns``.
+    """
+    names = ["post_id", *VERSION_ORDER, *columns]
+    newest, counts = materialize_with(newest_values(staged, columns), ties=F.count_if("tied"))
+    settled = newest.where(~F.col("tied")).select(*names)
+    if not counts["ties"]:
+        return settled
+    contested = lookup_join(staged, newest.where("tied").select("post_id"), ["post_id"], "semi")
+    return settled.union(deduplicate_posts(contested).select(*names))
+
+
+def newest_values(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of one newest version of each post; ``tied`` if another as new disagrees."""
+    values = F.struct(*columns).alias("values")
+    day, engagement = VERSION_ORDER
+    newest_first = [F.bitwise_not(F.unix_date(day)), F.bitwise_not(engagement)]
+    return (
+        staged.groupBy("post_id")
+        .agg(
+            F.max(F.struct(day, engagement, values)).alias("high"),
+            F.min(F.struct(*newest_first, values)).alias("low"),
+        )
+        .select("post_id", "high.*", (F.col("high.values") != F.col("low.values")).alias("tied"))
+        .select("post_id", *VERSION_ORDER, "values.*", "tied")
+    )

@@ -7,7 +7,7 @@ import pytest
 
 from earshot.operators import staging
 from earshot.operators.geography import parse_location
-from tests.support import june, post, raw_frame, rows, staged_frame, values
+from tests.support import assert_same_rows, june, post, raw_frame, rows, staged_frame, values
 
 
 def test_cleaning_trims_only_spaces_and_maps_case_fully(spark):
@@ -110,3 +110,21 @@ def test_locations_are_read_from_both_ends(spark):
     parsed = parse_location(staged_frame(spark, [post(location=text) for text in places]))
     found = rows(parsed, "location_clean", "country", "region", "city")
     assert {row[0]: row[1:] for row in found} == places
+
+
+def test_the_narrow_choice_of_versions_agrees_with_the_wide_one_on_ties(spark, any_size):
+    rng = random.Random(11)
+    versions = [
+        post(
+            f"p{rng.randrange(60)}",
+            text=rng.choice("abc"),
+            brand=rng.choice("XY"),
+            score=rng.choice([None, math.nan, 0.5, -0.5]),
+            likes=rng.randrange(2),
+            ingestion_date=june(rng.randint(1, 2)),
+        )
+        for _ in range(300)
+    ]
+    staged = staged_frame(spark, versions)
+    narrow = staging.latest_versions(staged, "brand_mentioned", "sentiment_score")
+    assert_same_rows(rows(narrow), rows(staging.deduplicate_posts(staged), *narrow.columns))
