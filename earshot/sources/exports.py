@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.sources import folders
+from earshot.sources.table import OWNER_MARK
+
+# How Spark names the files of a partitioned write.
+OWN_FILE = re.compile(r"/part-\d+-[0-9a-f-]{36}\.c\d+\.json$")
 
 
 def read_insights(
@@ -22,20 +27,33 @@ def read_insights(
     A file holds one document per line, or else a single JSON array of documents, as other tools
     write them. A damaged file fails the read rather than yielding empty insights.
     """
+    if folders.is_file(spark, path):
+        roots, base = [path], {}
+    else:
+        roots, base = _run_folders(spark, path, run_dates), {"basePath": path}
 
     def read(paths: list[str], **options: object) -> DataFrame:
-        return spark.read.load(paths, "json", schemas.INSIGHT_DOCUMENTS, mode="FAILFAST", **options)
+        schema = schemas.INSIGHT_DOCUMENTS
+        return spark.read.load(paths, "json", schema, mode="FAILFAST", **base, **options)
 
-    documents = read([path])
+    documents = read(roots)
     files = [unquote(file) for file in documents.inputFiles()]
-    # Spark's own part files hold lines, so only files from elsewhere have to be looked into.
-    foreign = (file for file in files if not file.rpartition("/")[2].startswith("part-"))
+    # This library's own exports hold lines, so only other files have to be looked into.
+    is_export = base and folders.exists(spark, folders.join(path, OWNER_MARK))
+    foreign = (file for file in files if not (is_export and OWN_FILE.search(file)))
     arrays = {file for file in foreign if folders.first_character(spark, file) == "["}
     if arrays:
-        base = {} if folders.is_file(spark, path) else {"basePath": path}
         groups = {True: sorted(arrays), False: sorted(set(files) - arrays)}
-        parts = (read(group, multiLine=whole, **base) for whole, group in groups.items() if group)
+        parts = (read(group, multiLine=whole) for whole, group in groups.items() if group)
         documents = reduce(DataFrame.unionByName, parts)
     if run_dates is not None:
         documents = documents.where(F.col("run_date").isin(list(run_dates)))
     return documents.select(*schemas.INSIGHT_DOCUMENTS.names)
+
+
+def _run_folders(spark: SparkSession, path: str, run_dates: Collection[date] | None) -> list[str]:
+    """The folders to list: those of ``run_dates`` if ``path`` is split by run, else all of it."""
+    runs = {name for name in folders.children(spark, path) if name.startswith("run_date=")}
+    if run_dates is None or not runs:
+        return [path]
+    return [folders.join(path, name) for name in runs & {f"run_date={day}" for day in run_dates}]

@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     insight,
     june,
+    master_frame,
     post,
     raw_frame,
     reply,
@@ -152,7 +153,7 @@ def test_exports_survive_the_trip_as_lines_and_as_one_array(spark, warehouse):
     assert rows(read_insights(spark, path)) == expected
 
     lines = [line for file in data_files(path) for line in file.read_bytes().splitlines()]
-    array_file = Path(path, "run_date=2024-06-01", "from elsewhere.json")
+    array_file = Path(path, "run_date=2024-06-01", "part-00000.json")
     array_file.parent.mkdir()
     array_file.write_text("\n" + json.dumps([json.loads(line) for line in lines], indent=2))
     assert rows(read_insights(spark, path, [TODAY])) == expected
@@ -190,6 +191,23 @@ def test_a_stopped_collection_sends_only_posts_without_an_outcome(
     assert outcomes[-1][1:] == (20, "ConnectionError('refused')")
 
 
+def test_each_request_hints_at_its_own_brands_however_large_the_master(spark, warehouse):
+    master = master_frame(spark, *(f"Brand{number}x" for number in range(5000)))
+    posts = [analysis_post(1, "brand4999x beats BRAND7X"), analysis_post(2, "no brand")]
+    requests = frame(spark, schemas.ANALYSIS_POSTS, posts)
+    collect_replies(warehouse.model_replies, requests, lambda: lambda told, _: told, brands=master)
+    (_, hinted), (_, plain) = rows(warehouse.model_replies.read(), "post_seq", "reply")
+    assert hinted.endswith('["Brand7x","Brand4999x"]') and plain == instructions_for("insights")
+
+
+def test_reading_one_run_opens_no_file_of_another(spark, warehouse):
+    posts = [analysis_post(1, run_date=june(1)), analysis_post(2)]
+    analysis.export_insights(warehouse, analyze(spark, posts, []))
+    path = warehouse.insight_exports.path
+    (file,) = read_insights(spark, path, [TODAY]).inputFiles()
+    assert str(TODAY) in file and read_insights(spark, path, [june(2)]).isEmpty()
+
+
 def test_no_more_calls_run_at_once_than_allowed(spark, warehouse, tmp_path):
     posts = frame(spark, schemas.ANALYSIS_POSTS, [analysis_post(n) for n in range(40)])
     model = recording_model(tmp_path / "calls", pause=0.1)
