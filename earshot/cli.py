@@ -1,12 +1,15 @@
-"""The command line: one command for each job, to be called by hand or by any scheduler."""
+"""The command line: one command for each job, to be called by hand or by any scheduler.
+
+Every command that writes to a warehouse records its run in that warehouse's run log.
+"""
 
 from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, update_wrapper
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
@@ -17,18 +20,23 @@ from earshot.enrichment.calls import DEFAULT_CONCURRENT_CALLS
 from earshot.enrichment.hosted import hosted_model
 from earshot.functions.clock import utc_now
 from earshot.jobs import analysis, marts, masters, monitoring, posts, refresh, retention
+from earshot.jobs.runs import RETRY_DELAY, RunLog
+from earshot.jobs.sql_access import run_sql
 from earshot.learning import models
+from earshot.operators import quality
 from earshot.operators.anomalies import recent_scored_posts, sentiment_baselines
+from earshot.operators.masters import after_standard_platforms
 from earshot.operators.retention import RAW_DAYS
 from earshot.operators.sketches import rolling_reach
 from earshot.queries.catalog import all_queries
 from earshot.session import build_session
-from earshot.sources.readers import POST_FILE_OPTIONS, stream_files
+from earshot.sources.readers import POST_FILE_OPTIONS, stream_files, stream_messages
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import ingestion, live
 from earshot.streaming.runner import DRAIN, EVERY_FIVE_MINUTES
 
-Handler = Callable[[Namespace], None]
+# A job may return its number of records. Otherwise the rows that it wrote are logged.
+Handler = Callable[[Namespace], int | None]
 
 OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list command"},
@@ -60,8 +68,24 @@ OPTIONS = {
     "--attempts": {"type": int, "default": 1, "help": "calls allowed per post, over all runs"},
     "--concurrent-calls": {"type": int, "default": DEFAULT_CONCURRENT_CALLS},
     "--posts": {"help": "folder with the analyzed posts; needed to learn labels or triage"},
+    "--platforms": {"help": "folder with a list of platforms, read after the standard ones"},
+    "--tables": {
+        "nargs": "+",
+        "choices": list(quality.GRADED_COLUMNS),
+        "default": list(quality.GRADED_COLUMNS),
+    },
+    "--source": {"default": "parquet", "help": "Spark's name of the queue's format, such as kafka"},
+    "--option": {
+        "action": "append",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "an option of the source; --input stands for path=",
+    },
+    "--retries": {"type": int, "default": 0, "help": "further attempts after a failure"},
+    "--retry-delay": {"type": float, "default": RETRY_DELAY.total_seconds(), "help": "in seconds"},
     "--replies": {"help": "folder with stored model replies"},
 }
+QUEUE = ("--input", "--source", "--option", "--cadence")
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -73,7 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for option in options:
-            command.add_argument(option, **OPTIONS[option])
+            argument = command.add_argument(option, **OPTIONS[option])
+            if option == "--input" and "--source" in options:
+                argument.required = False
     args = parser.parse_args(arguments)
     if "warehouse" in args:
         args.warehouse = Warehouse(build_session(), args.warehouse)
@@ -89,7 +115,25 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 
 def _job(name: str, *options: str) -> Callable[[Handler], Handler]:
-    return _command(name, "--warehouse", *options)
+    def register(handler: Handler) -> Handler:
+        logged = update_wrapper(partial(_run_logged, name, handler), handler)
+        return _command(name, "--warehouse", *options, "--retries", "--retry-delay")(logged)
+
+    return register
+
+
+def _run_logged(name: str, handler: Handler, args: Namespace) -> None:
+    log, tally = RunLog(args.warehouse), args.warehouse.tally
+
+    def job() -> int:
+        before = tally.total()
+        records = handler(args)
+        return tally.total() - before if records is None else records
+
+    endless = getattr(args, "cadence", DRAIN) != DRAIN
+    delay = timedelta(seconds=args.retry_delay)
+    for error in log.run_independently({name: job}, args.retries, delay, endless).values():
+        raise error
 
 
 def _today(args: Namespace) -> date:
@@ -108,6 +152,15 @@ def _stream(args: Namespace, schema: T.StructType, path: str | None = None) -> D
     return stream_files(args.warehouse.spark, path or args.input, schema)
 
 
+def _queue(args: Namespace) -> DataFrame:
+    options = dict(option.split("=", 1) for option in args.option)
+    if args.input:
+        options["path"] = args.input
+    if args.source in POST_FILE_OPTIONS and "path" not in options:
+        raise ValueError(f"A source of {args.source} files needs --input.")
+    return stream_messages(args.warehouse.spark, args.source, options)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
@@ -133,16 +186,29 @@ def _query(args: Namespace) -> None:
 
 
 @_job("land", "--input", "--format", "--now")
-def _land(args: Namespace) -> None:
+def _land(args: Namespace) -> int:
     """Load new post files into the raw table."""
+    before = args.warehouse.raw_posts.rows_written
     ingestion.land_raw_posts(args.warehouse, args.input, args.format, args.now).awaitTermination()
+    return args.warehouse.raw_posts.rows_written - before
 
 
-@_job("ingest", "--input", "--cadence")
+@_job("ingest", *QUEUE)
 def _ingest(args: Namespace) -> None:
     """Consume queue messages into the raw table."""
-    messages = _stream(args, schemas.POST_MESSAGES)
-    ingestion.ingest_post_messages(args.warehouse, messages, args.cadence).awaitTermination()
+    ingestion.ingest_post_messages(args.warehouse, _queue(args), args.cadence).awaitTermination()
+
+
+@_job("live-warehouse", *QUEUE)
+def _live_warehouse(args: Namespace) -> None:
+    """Carry queue messages through raw and staging to the daily mart, rankings and checks."""
+    ingestion.queue_to_warehouse(args.warehouse, _queue(args), args.cadence).awaitTermination()
+
+
+@_job("replay", "--input")
+def _replay(args: Namespace) -> int:
+    """Close dead letters by the submitted repairs, and load the replayed posts."""
+    return posts.replay_dead_letters(args.warehouse, _read(args, schemas.MESSAGE_REPAIRS))
 
 
 @_job("stage", "--cadence")
@@ -165,15 +231,15 @@ def _score(args: Namespace) -> None:
 
 
 @_job("merge-posts", "--input")
-def _merge_posts(args: Namespace) -> None:
+def _merge_posts(args: Namespace) -> int:
     """Merge raw posts into the table that keeps each post's freshest version."""
-    posts.merge_posts(args.warehouse.current_posts, _read(args, schemas.RAW_POSTS))
+    return posts.merge_posts(args.warehouse.current_posts, _read(args, schemas.RAW_POSTS))
 
 
 @_job("merge-messages", "--input")
-def _merge_messages(args: Namespace) -> None:
+def _merge_messages(args: Namespace) -> int:
     """Merge queue messages into that same table."""
-    posts.merge_post_messages(args.warehouse, _read(args, schemas.POST_MESSAGES))
+    return posts.merge_post_messages(args.warehouse, _read(args, schemas.POST_MESSAGES))
 
 
 @_job("copy-posts", "--input")
@@ -195,9 +261,12 @@ def _load_brands(args: Namespace) -> None:
     merged.groupBy("merge_action").count().show()
 
 
-@_job("load-platforms", "--now")
+@_job("load-platforms", "--platforms", "--now")
 def _load_platforms(args: Namespace) -> None:
-    """Add the platforms of the raw table to the platform master."""
+    """Load the platform master: listed platforms with their types, then those of the raw table."""
+    own = _read(args, schemas.PLATFORM_LIST, args.platforms) if args.platforms else None
+    listed = after_standard_platforms(args.warehouse.spark, own)
+    masters.load_platform_types(args.warehouse, listed, _now(args))
     masters.load_platform_master(args.warehouse, args.warehouse.raw_posts.read(), _now(args))
 
 
@@ -208,10 +277,28 @@ def _refresh(args: Namespace) -> None:
     refresh.refresh_warehouse(
         args.warehouse, today, since=args.from_date, layers=args.layers, resume=not args.again
     )
-    loads = monitoring.RunLog(args.warehouse, today).executions()
+    loads = RunLog(args.warehouse, today).executions()
     loads.select("job_name", "status", "records_processed", "attempts").show(truncate=False)
 
 
+@_job("restate", "--input", "--as-of")
+def _restate(args: Namespace) -> None:
+    """Apply change records to the raw table and redo the affected dates of all marts."""
+    refresh.restate_warehouse(args.warehouse, _read(args, schemas.POST_CHANGES), _today(args))
+
+
+@_job("check-layers", "--tables", "--as-of")
+def _check_layers(args: Namespace) -> None:
+    """Grade each day of the raw, processed and staging tables."""
+    stored = {
+        quality.RAW_TABLE: args.warehouse.raw_posts,
+        quality.PROCESSED_TABLE: args.warehouse.scored_posts,
+        quality.STAGING_TABLE: args.warehouse.staged_posts,
+    }
+    layers = {name: stored[name].read() for name in args.tables}
+    monitoring.check_layers(args.warehouse, layers, _today(args))
+
+
 @_job("load-day", "--as-of")
 def _load_day(args: Namespace) -> None:
     """Add or reload one date of the daily brand mart."""
@@ -225,11 +312,10 @@ def _catch_up(args: Namespace) -> None:
     print(f"Replaced {len(marts.refresh_daily_metrics(args.warehouse))} dates.")
 
 
-@_job("sql", "statement", "--as-of", "--out")
+@_command("sql", "--warehouse", "statement", "--as-of", "--out")
 def _sql(args: Namespace) -> None:
-    """Run SQL over the reporting views."""
-    refresh.publish_views(args.warehouse, _today(args))
-    _deliver(args.warehouse.spark.sql(args.statement), args)
+    """Run SQL over the stored tables and the reporting views."""
+    _deliver(run_sql(args.warehouse, _today(args), args.statement), args)
 
 
 @_job(
@@ -245,7 +331,7 @@ def _sql(args: Namespace) -> None:
 def _analyze(args: Namespace) -> None:
     """Run the daily text analysis, by keywords unless a model or its replies are given."""
     if sum(map(bool, (args.model, args.hosted_model, args.replies))) > 1:
-        raise SystemExit("Give only one of --model, --hosted-model and --replies.")
+        raise ValueError("Give only one of --model, --hosted-model and --replies.")
     master = args.warehouse.brands
     reports = analysis.run_daily_analysis(
         args.warehouse,
@@ -273,7 +359,7 @@ def _train(args: Namespace) -> None:
         replies = _read(args, schemas.MODEL_REPLIES, args.replies or warehouse.model_replies.path)
         learn = partial(learner, _read(args, schemas.ANALYSIS_POSTS, args.posts), replies)
     else:
-        raise SystemExit(f"Learning {args.target} needs --posts.")
+        raise ValueError(f"Learning {args.target} needs --posts.")
     _deliver(learn(warehouse.model_folder(args.target), args.holdout_from), args)
 
 
@@ -303,46 +389,42 @@ def _executions(args: Namespace) -> None:
 
 
 @_job("purge-raw", "--as-of", "--days")
-def _purge_raw(args: Namespace) -> None:
+def _purge_raw(args: Namespace) -> int:
     """Delete expired raw posts."""
-    retention.purge_raw_posts(args.warehouse, _today(args), args.days)
+    return retention.purge_raw_posts(args.warehouse, _today(args), args.days)
 
 
 @_job("purge-log", "--now")
-def _purge_log(args: Namespace) -> None:
+def _purge_log(args: Namespace) -> int:
     """Delete run-log entries older than a year."""
-    retention.purge_execution_log(args.warehouse, _now(args))
+    return retention.purge_execution_log(args.warehouse, _now(args))
 
 
-@_job("live-hours", "--input", "--cadence")
+@_job("live-hours", *QUEUE)
 def _live_hours(args: Namespace) -> None:
     """Keep hourly brand figures current from queue messages."""
-    messages = _stream(args, schemas.POST_MESSAGES)
-    live.hourly_sentiment(args.warehouse, messages, args.cadence).awaitTermination()
+    live.hourly_sentiment(args.warehouse, _queue(args), args.cadence).awaitTermination()
 
 
-@_job("live-first-posts", "--input", "--cadence")
+@_job("live-first-posts", *QUEUE)
 def _live_first_posts(args: Namespace) -> None:
     """Pass each post of the queue messages on once."""
-    messages = _stream(args, schemas.POST_MESSAGES)
-    live.first_posts(args.warehouse, messages, args.cadence).awaitTermination()
+    live.first_posts(args.warehouse, _queue(args), args.cadence).awaitTermination()
 
 
-@_job("live-leaders", "--input", "--cadence")
+@_job("live-leaders", *QUEUE)
 def _live_leaders(args: Namespace) -> None:
     """Keep each brand's most engaging posts current from queue messages."""
-    messages = _stream(args, schemas.POST_MESSAGES)
-    live.viral_leaders(args.warehouse, messages, cadence=args.cadence).awaitTermination()
+    live.viral_leaders(args.warehouse, _queue(args), cadence=args.cadence).awaitTermination()
 
 
-@_job("live-anomalies", "--input", "--as-of", "--cadence")
+@_job("live-anomalies", *QUEUE, "--as-of")
 def _live_anomalies(args: Namespace) -> None:
     """Flag queue messages whose score is far from the brand's norm in staging."""
     norms = sentiment_baselines(
         recent_scored_posts(args.warehouse.staged_posts.read(), _today(args))
     )
-    messages = _stream(args, schemas.POST_MESSAGES)
-    live.sentiment_anomalies(args.warehouse, messages, norms, args.cadence).awaitTermination()
+    live.sentiment_anomalies(args.warehouse, _queue(args), norms, args.cadence).awaitTermination()
 
 
 @_job("live-dashboard", "--as-of", "--cadence")
@@ -367,4 +449,3 @@ def _live_stalls(args: Namespace) -> None:
     """Watch the run log for attempts that do not end within an hour."""
     log = args.warehouse.execution_log.stream()
     live.stalled_runs(args.warehouse, log, args.now, cadence=args.cadence).awaitTermination()
-    live.report_stalled_attempts(args.warehouse, _now(args))

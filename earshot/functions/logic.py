@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -27,6 +27,14 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_among(value: Column, wanted: Collection | None) -> Column:
+    """Whether ``value`` is one of ``wanted``, which may hold None. Without ``wanted``, any is."""
+    if wanted is None:
+        return F.lit(True)
+    listed = value.isin([one for one in wanted if one is not None])
+    return listed | value.isNull() if None in wanted else listed
+
+
 def first_label(rules: Mapping[str, Column], default: str | None = None) -> Column:
     """The label of the first rule that holds, or ``default`` if none does."""
     (label, condition), *others = rules.items()

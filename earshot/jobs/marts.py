@@ -1,43 +1,37 @@
-"""Loads of the analytics marts. Each replaces the dates that it computes and no others."""
+"""Loads of the analytics marts.
+
+A load replaces the dates that its input has. Given ``dates``, it loads just those ingestion dates
+of the input, and one that has no posts any more ends up empty.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.logic import is_among
 from earshot.operators import marts
 from earshot.operators.anomalies import sentiment_anomalies
 from earshot.operators.audience import viral_content
 from earshot.operators.geography import location_sentiment
 from earshot.operators.sketches import daily_author_sketches
 from earshot.plans.scratch import materialize_with
+from earshot.sources.table import Table
 from earshot.sources.warehouse import Warehouse
 
+Dates = Collection[date] | None
+
 
-def load_daily_sentiment(warehouse: Warehouse, staged: DataFrame) -> set[date]:
-    """Load the dates of ``staged`` into the daily brand mart, and return the dates replaced.
+def load_daily_sentiment(warehouse: Warehouse, staged: DataFrame, dates: Dates = None) -> set[date]:
+    """Load the daily brand mart, and return the dates replaced.
 
     Trends are worked out over the whole mart, so a later date is rewritten if its trend changes.
     """
-    mart, day = warehouse.daily_sentiment, F.col("date_key")
-    mart.recover()
-    if mart.is_new():
-        return mart.replace(marts.daily_brand_sentiment(staged))
-    loaded, new = materialize_with(marts.daily_brand_metrics(staged), dates=F.collect_set(day))
-    whole = marts.sentiment_trend(
-        mart.read()
-        .where(~day.isin(new["dates"]))
-        .withColumnRenamed("sentiment_trend", "stored_trend")
-        .drop("created_at")
-        .unionByName(loaded, allowMissingColumns=True)
-    )
-    outdated = whole.where(~F.col("sentiment_trend").eqNullSafe(F.col("stored_trend")))
-    dates = {row.date_key for row in outdated.select(day).distinct().collect()}
-    if dates:
-        mart.rewrite(whole.where(day.isin(list(dates))), dates)
-    return dates
+    metrics = marts.daily_brand_metrics(_arrived_on(staged, dates))
+    return _load_series(warehouse.daily_sentiment, metrics, dates, marts.sentiment_trend)
 
 
 def load_daily_brand_metrics(warehouse: Warehouse, staged: DataFrame, day: date) -> str:
@@ -73,22 +67,50 @@ def refresh_daily_metrics(warehouse: Warehouse) -> set[date]:
     counted = mart.read().groupBy("date_key").agg(F.sum("total_mentions").alias("count"))
     present = staged.groupBy(F.col("processing_date").alias("date_key")).count()
     stale = [row.date_key for row in present.exceptAll(counted).collect()]
-    return load_daily_sentiment(warehouse, staged.where(F.col("processing_date").isin(stale)))
+    return load_daily_sentiment(warehouse, staged, stale)
 
 
-def load_hourly_sentiment(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Build the hourly mart. ``staged`` must span all dates: a late post joins an old hour."""
-    warehouse.hourly_sentiment.replace(marts.hourly_sentiment_trends(staged))
+def load_hourly_sentiment(warehouse: Warehouse, staged: DataFrame, dates: Dates = None) -> None:
+    """Load the hourly mart. ``staged`` must span all dates: a late post joins an old hour.
+
+    Each row records when its first and its last post arrived. That tells which days of posting the
+    ingestion ``dates`` have fed, and which other ingestion dates those days need.
+    """
+    mart, arrival = warehouse.hourly_sentiment, F.col("processing_date")
+    arrivals = F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")
+    mart.recover()
+    if dates is None or mart.is_new():
+        mart.replace(marts.hourly_sentiment_trends(staged, *arrivals), mart.known_partitions())
+        return
+
+    posted = F.col("post_timestamp").cast("date")
+    reloaded = F.lit(sorted(dates)).cast("array<date>")
+    was_fed = F.exists(reloaded, lambda d: d.between(F.col("first_arrival"), F.col("last_arrival")))
+    spans = (
+        mart.read()
+        .select("date_key", "first_arrival", "last_arrival", was_fed.alias("affected"))
+        .union(_arrived_on(staged, dates).select(posted, arrival, arrival, F.lit(True)))
+        .groupBy("date_key")
+        .agg(F.min("first_arrival"), F.max("last_arrival"), F.max("affected").alias("affected"))
+        .where("affected")
+        .collect()
+    )
+    if spans:
+        days, firsts, lasts, _ = zip(*spans)
+        needed = staged.where(arrival.between(min(firsts), max(lasts)) & posted.isin(*days))
+        mart.rewrite(marts.hourly_sentiment_trends(needed, *arrivals), days)
 
 
-def load_location_sentiment(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Build the location mart for all dates of ``staged``."""
-    warehouse.location_sentiment.replace(location_sentiment(staged))
+def load_location_sentiment(warehouse: Warehouse, staged: DataFrame, dates: Dates = None) -> None:
+    """Load the location mart."""
+    places = location_sentiment(_arrived_on(staged, dates))
+    warehouse.location_sentiment.replace(places, dates or ())
 
 
-def load_brand_rankings(warehouse: Warehouse, daily: DataFrame) -> None:
-    """Rank the brands on all dates of the daily mart."""
-    warehouse.rankings.replace(marts.brand_rankings(daily))
+def load_brand_rankings(warehouse: Warehouse, daily: DataFrame, dates: Dates = None) -> None:
+    """Rank the brands of the daily mart. A later date is rewritten if its rank changes do."""
+    ranks = marts.daily_ranks(daily.where(is_among(F.col("date_key"), dates)))
+    _load_series(warehouse.rankings, ranks, dates, marts.with_rank_change)
 
 
 def load_viral_content(warehouse: Warehouse, staged: DataFrame, as_of: date) -> None:
@@ -104,3 +126,27 @@ def load_anomalies(warehouse: Warehouse, staged: DataFrame, as_of: date) -> None
 def load_author_sketches(warehouse: Warehouse, staged: DataFrame) -> None:
     """Store the author summaries of the dates of ``staged``. They outlive the posts."""
     warehouse.author_sketches.replace(daily_author_sketches(staged))
+
+
+def _arrived_on(staged: DataFrame, dates: Dates) -> DataFrame:
+    return staged.where(is_among(F.col("processing_date"), dates))
+
+
+def _load_series(
+    mart: Table, fresh: DataFrame, dates: Dates, look_back: Callable[[DataFrame], DataFrame]
+) -> set[date]:
+    """Load a mart whose remaining columns ``look_back`` derives from each brand's earlier rows."""
+    mart.recover()
+    if mart.is_new():
+        return mart.replace(look_back(fresh))
+    day, stored = F.col(mart.partition_by), mart.read().drop("created_at")
+    derived = F.struct(*(name for name in stored.columns if name not in fresh.columns))
+    fresh, seen = materialize_with(fresh, dates=F.collect_set(day))
+    reloaded = {*seen["dates"], *(dates or ())}
+    others = stored.where(~is_among(day, reloaded)).withColumn("as_stored", derived)
+    whole = look_back(others.unionByName(fresh, allowMissingColumns=True))
+    outdated = whole.where(derived != F.col("as_stored")).select(day).distinct()
+    replaced = reloaded | {later for (later,) in outdated.collect()}
+    if replaced:
+        mart.rewrite(whole.where(is_among(day, replaced)), replaced)
+    return replaced

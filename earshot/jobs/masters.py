@@ -7,8 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.masters import brand_dimension, flag_brand_rejects, platform_dimension
+from earshot.operators.masters import (
+    brand_dimension,
+    flag_brand_rejects,
+    merge_platform_list,
+    platform_dimension,
+)
 from earshot.plans.scratch import materialize, materialize_with
+from earshot.sources.table import Table
 from earshot.sources.warehouse import Warehouse
 
 
@@ -16,19 +22,28 @@ def load_brand_master(warehouse: Warehouse, feed: DataFrame, now: datetime) -> D
     """Merge submitted brands into the master. Returns it with the action taken on each row."""
     rejected = flag_brand_rejects(feed).where(F.col("reject_reason").isNotNull())
     warehouse.brand_rejects.insert_missing(rejected, ["feed_id"])
-    master = warehouse.brands
-    master.recover()
-    merged, counts = materialize_with(
-        brand_dimension(master.read(), feed, now),
-        changes=F.count_if(F.col("merge_action") != "unchanged"),
-    )
-    if counts["changes"]:
-        master.rewrite(merged)
-    return merged
+    warehouse.brands.recover()
+    return _store_merged(warehouse.brands, brand_dimension(warehouse.brands.read(), feed, now))
 
 
 def load_platform_master(warehouse: Warehouse, raw: DataFrame, now: datetime) -> DataFrame:
     """Add the platforms of ``raw`` to the master. Returns it with the new rows marked."""
+    warehouse.platforms.recover()
     extended = materialize(platform_dimension(warehouse.platforms.read(), raw, now))
     warehouse.platforms.append(extended.where("is_new"))
     return extended
+
+
+def load_platform_types(warehouse: Warehouse, listed: DataFrame, now: datetime) -> DataFrame:
+    """Merge a list of platforms into the master. Returns it with the action taken on each row."""
+    master = warehouse.platforms
+    master.recover()
+    return _store_merged(master, merge_platform_list(master.read(), listed, now))
+
+
+def _store_merged(master: Table, merged: DataFrame) -> DataFrame:
+    changes = F.count_if(F.col("merge_action") != "unchanged")
+    merged, counts = materialize_with(merged, changes=changes)
+    if counts["changes"]:
+        master.rewrite(merged)
+    return merged

@@ -1,27 +1,39 @@
-"""The quality table, the run log and the outboxes that alerts are delivered from."""
+"""The quality table, the current executions and the outboxes that alerts are delivered from."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
-from threading import Lock
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.clock import time_literal, utc_now
+from earshot.functions.clock import time_literal
+from earshot.functions.logic import is_among
 from earshot.operators import alerts
-from earshot.operators.executions import FAILED, RUNNING, SUCCESS, current_executions
-from earshot.operators.quality import data_quality_metrics
+from earshot.operators.executions import current_executions
+from earshot.operators.quality import STAGING_TABLE, data_quality_metrics, layer_quality
 from earshot.plans.joins import lookup_join
-from earshot.sources.warehouse import Warehouse
+from earshot.plans.scratch import materialize
+from earshot.sources.warehouse import UTC_NOW, Warehouse
 
-ERROR_MESSAGE_LENGTH = 5000
+
+def load_quality_metrics(
+    warehouse: Warehouse, staged: DataFrame, dates: Collection[date] | None = None
+) -> None:
+    """Grade the dates of ``staged``, or just ``dates``, replacing their earlier grades."""
+    graded = data_quality_metrics(staged.where(is_among(F.col("processing_date"), dates)))
+    regraded = (F.col("table_name") == STAGING_TABLE) & is_among(F.col("check_date"), dates or ())
+    _replace_checks(warehouse, graded, regraded)
 
 
-def load_quality_metrics(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Grade the dates of ``staged``, replacing their earlier grades."""
-    warehouse.quality_metrics.upsert(data_quality_metrics(staged), ["check_date", "table_name"])
+def check_layers(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: date) -> None:
+    """Grade every day of the named tables anew, and alert if a check of ``as_of`` fails."""
+    graded = (layer_quality(rows, name, as_of) for name, rows in tables.items())
+    regraded = F.col("table_name").isin(*tables)
+    _replace_checks(warehouse, reduce(DataFrame.unionByName, graded), regraded)
+    raise_quality_alerts(warehouse, as_of)
 
 
 def raise_quality_alerts(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -32,8 +44,11 @@ def raise_quality_alerts(warehouse: Warehouse, as_of: date | None = None) -> Non
 
 
 def raise_failure_alerts(warehouse: Warehouse, log: DataFrame, now: datetime | None = None) -> None:
-    """Poll ``log`` for failures at ``now``, or replay every poll. No poll alerts twice."""
-    due = alerts.failure_alerts(log) if now is None else alerts.failure_alert(log, now)
+    """Run the poll for failures that is due at ``now``, or replay all. No poll alerts twice."""
+    if now is None:
+        due = alerts.failure_alerts(log)
+    else:
+        due = alerts.failure_alert(log, alerts.latest_poll(now))
     warehouse.failure_outbox.insert_missing(due, ["poll_time"])
 
 
@@ -48,50 +63,13 @@ def update_current_executions(
     warehouse.executions.upsert(current_executions(log), ["execution_id"])
 
 
-class RunLog:
-    """Records the loads of one date in the execution log, and knows which are done."""
-
-    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
-        self._table = warehouse.execution_log
-        self._as_of = as_of
-        self._one_writer = Lock()
-
-    def executions(self) -> DataFrame:
-        """The current state of each load that was started for this date."""
-        entries = self._table.read().where(F.col("execution_date") == self._as_of)
-        return current_executions(entries.where(F.col("execution_id").endswith(f"@{self._as_of}")))
-
-    def finished(self) -> dict[str, datetime]:
-        """The loads whose latest attempt succeeded, each with the time at which it ended."""
-        succeeded = self.executions().where(F.col("status") == SUCCESS)
-        return dict(succeeded.select("job_name", "end_time").collect())
-
-    def run(self, jobs: Sequence[str], load: Callable[[], Mapping[str, int]]) -> None:
-        """Log the start and outcome of ``load``, which returns the records of each of ``jobs``."""
-        started, nothing = utc_now(), dict.fromkeys(jobs, 0)
-        self._append(nothing, RUNNING, started)
-        try:
-            records = load()
-        except Exception as error:
-            self._append(nothing, FAILED, started, f"{type(error).__name__}: {error}")
-            raise
-        self._append(records, SUCCESS, started)
-
-    def _append(
-        self, records: Mapping[str, int], status: str, started: datetime, error: str | None = None
-    ) -> None:
-        now, has_ended = utc_now(), F.lit(status != RUNNING)
-        counts = F.create_map(*(F.lit(item) for pair in records.items() for item in pair))
-        entries = self._table.spark.range(0, 1, 1, 1).select(
-            F.explode(counts).alias("job_name", "records_processed"),
-            F.lit(self._as_of).alias("execution_date"),
-            time_literal(started).alias("start_time"),
-            F.when(has_ended, time_literal(now)).alias("end_time"),
-            F.when(has_ended, int((now - started).total_seconds())).alias("duration_seconds"),
-            F.lit(status).alias("status"),
-            F.lit(error and error[:ERROR_MESSAGE_LENGTH]).alias("error_message"),
-            time_literal(now).alias("created_at"),
-        )
-        execution_id = F.concat("job_name", F.lit(f"@{self._as_of}"))
-        with self._one_writer:
-            self._table.append(entries.withColumn("execution_id", execution_id))
+def _replace_checks(warehouse: Warehouse, checks: DataFrame, void: Column) -> None:
+    """Store ``checks`` in place of those of their table and date, and of all that are ``void``."""
+    table = warehouse.quality_metrics
+    table.recover()
+    if table.is_new():
+        table.replace(checks)
+        return
+    checks = materialize(checks)
+    others = table.read().where(~void).join(checks, ["check_date", "table_name"], "anti")
+    table.rewrite(others.unionByName(checks.withColumn("created_at", F.expr(UTC_NOW))))

@@ -2,64 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.operators.geography import parse_location
 from earshot.operators.landing import score_raw_posts
-from earshot.operators.messages import accepted_posts, dead_letters, decode_post_messages
-from earshot.operators.staging import stage_posts, staging_rejects
+from earshot.operators.messages import (
+    accepted_posts,
+    dead_letters,
+    decode_post_messages,
+    judge_repairs,
+    letter_outcomes,
+)
+from earshot.operators.staging import inserted_posts, stage_posts, staging_rejects
 from earshot.operators.versions import deciding_changes, fresher_than, freshest_versions
 from earshot.plans.execution import in_parallel
-from earshot.plans.scratch import materialize
-from earshot.sources.table import Table
+from earshot.plans.joins import lookup_join
+from earshot.plans.scratch import materialize, materialize_with
+from earshot.sources.table import Partition, Table
 from earshot.sources.warehouse import Warehouse
 
 
-def load_staging(warehouse: Warehouse, raw: DataFrame) -> None:
+def load_staging(
+    warehouse: Warehouse, raw: DataFrame, dates: Collection[Partition] = (), aligned: bool = False
+) -> None:
     """Stage the ingestion dates of ``raw``, and quarantine the rows that break a rule.
 
-    Both tables are replaced on those dates, so each raw row ends up in exactly one of them.
+    Both tables are replaced on those dates, so each raw row ends up in exactly one of them. Any
+    of ``dates`` that ``raw`` lacks ends up empty. If ``raw`` is ``aligned``, stored by ingestion
+    date, the staged posts are not shuffled.
     """
     staging, quarantine = warehouse.staged_posts, warehouse.staging_rejects
     staged_dates, rejected_dates = in_parallel(
         warehouse.spark,
         [
-            lambda: staging.replace(parse_location(stage_posts(raw))),
-            lambda: quarantine.replace(staging_rejects(raw)),
+            lambda: staging.replace(parse_location(stage_posts(raw)), dates, aligned),
+            lambda: quarantine.replace(staging_rejects(raw), dates),
         ],
     )
     staging.clear(rejected_dates - staged_dates)
     quarantine.clear(staged_dates - rejected_dates)
 
 
-def load_scored_posts(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Score ``raw`` with the word lists, replacing its dates in the processed table."""
-    warehouse.scored_posts.replace(score_raw_posts(raw))
+def load_scored_posts(
+    warehouse: Warehouse, raw: DataFrame, dates: Collection[Partition] = (), aligned: bool = False
+) -> None:
+    """Score ``raw`` with the word lists, replacing its dates and ``dates`` in the processed table."""
+    warehouse.scored_posts.replace(score_raw_posts(raw), dates, aligned)
 
 
-def merge_posts(table: Table, versions: DataFrame) -> None:
-    """Merge versions of posts into a table that keeps the freshest one of each id.
+def merge_posts(table: Table, versions: DataFrame) -> int:
+    """Merge versions of posts into a table that keeps the freshest of each id; count the winners.
 
     Only versions that win are written, so merging the same ones again touches no file.
     """
     table.recover()
     incoming = freshest_versions(versions)
-    if not table.is_new():
-        incoming = fresher_than(materialize(incoming), table.read())
-    table.upsert(incoming, ["id"])
-
-
-def merge_post_messages(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Merge queued posts into the current posts, and keep broken messages as dead letters."""
+    if table.is_new():
+        before = table.rows_written
+        table.replace(incoming)
+        return table.rows_written - before
+    fresher = fresher_than(materialize(incoming), table.read())
+    winners, counts = materialize_with(fresher, posts=F.count("*"))
+    table.upsert(winners, ["id"], compact=False)
+    return counts["posts"]
+
+
+def merge_post_messages(warehouse: Warehouse, messages: DataFrame) -> int:
+    """``merge_posts`` from the queue into the current posts. Broken messages are set aside."""
     decoded = materialize(decode_post_messages(messages))
-    in_parallel(
+    _, winners = in_parallel(
         warehouse.spark,
         [
             lambda: warehouse.dead_letters.insert_missing(dead_letters(decoded), ["message_id"]),
             lambda: merge_posts(warehouse.current_posts, accepted_posts(decoded)),
         ],
     )
+    return winners
+
+
+def replay_dead_letters(warehouse: Warehouse, repairs: DataFrame) -> int:
+    """Close the open dead letters that ``repairs``, all submitted so far, decide; count them.
+
+    A replayed letter's post is appended to the raw table. That happens first, and only if the
+    table has no post of that message yet, so a stopped run can simply be repeated.
+    """
+    letters, key = warehouse.dead_letters, ["message_id"]
+    letters.recover()
+    waiting = letters.read().where("letter_status = 'open'").drop(*schemas.LETTER_OUTCOME.names)
+    judged = materialize(judge_repairs(lookup_join(repairs, waiting.select(*key), key, "semi")))
+    outcomes, counts = materialize_with(letter_outcomes(judged), closed=F.count("repair_id"))
+    replayed = judged.join(outcomes.where("letter_status = 'replayed'"), "repair_id", "semi")
+    warehouse.raw_posts.insert_missing(accepted_posts(replayed), key)
+    letters.upsert(waiting.join(outcomes, key), key)
+    return counts["closed"]
+
+
+def dates_changed_by(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each ``ingestion_date`` on which ``apply_post_changes`` would alter the ``stored`` posts."""
+    deciding, columns = materialize(deciding_changes(changes)), schemas.RAW_POSTS.names
+    outgoing = lookup_join(stored, deciding.select("id"), ["id"], "semi")
+    moves = inserted_posts(deciding).select(*columns, F.lit(1).alias("gain"))
+    return (
+        moves.union(outgoing.select(*columns, F.lit(-1)))
+        .groupBy(*columns)
+        .agg(F.sum("gain").alias("gain"))
+        .where("gain != 0")
+        .select("ingestion_date")
+        .distinct()
+    )
 
 
 def apply_post_changes(replica: Table, changes: DataFrame) -> None:
@@ -67,4 +121,5 @@ def apply_post_changes(replica: Table, changes: DataFrame) -> None:
 
     Each call must bring, for the ids it names, changes no older than those already applied.
     """
-    replica.upsert(deciding_changes(changes), ["id"], delete=F.col("change_action") == "DELETE")
+    is_delete = F.col("change_action") == "DELETE"
+    replica.upsert(deciding_changes(changes), ["id"], is_delete, compact=False)

@@ -6,17 +6,22 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.jobs import marts, monitoring, posts
+from earshot.jobs.retention import first_retained_date
+from earshot.jobs.runs import RunLog
 from earshot.operators import views
 from earshot.plans.execution import in_parallel
-from earshot.sources.table import Table
+from earshot.sources.table import Partition, Table
 from earshot.sources.warehouse import Warehouse
 
 STAGING, MARTS = LAYERS = ("staging", "marts")
+# A session has one set of view names. This is held while they stand for one warehouse.
+VIEW_NAMES = RLock()
 
 
 @dataclass(frozen=True)
@@ -56,53 +61,94 @@ def refresh_warehouse(
 
     ``raw`` defaults to the warehouse's own raw table. Every load is logged, and unless ``resume``
     is false, loads that are already up to date for ``as_of`` are skipped. Where a stream keeps
-    staging current, refresh only the ``marts`` layer. With ``since``, the tables that go by
-    ingestion date are only loaded from that date on, which is all that a nightly run needs.
+    staging current, refresh only the ``marts`` layer. With ``since``, only the posts ingested from
+    that date on are reloaded, which is all that a nightly run needs. A reloaded date that has lost
+    all its posts ends up empty in every table, unless it lost them to a purge.
     """
-    raw = warehouse.raw_posts.read() if raw is None else raw
+    source = warehouse.raw_posts.read() if raw is None else raw
     if since is not None:
-        raw = raw.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") >= since))
-    log, tables = monitoring.RunLog(warehouse, as_of), refreshed_tables(warehouse)
-    finished = log.finished() if resume else {}
-    inputs_ready = datetime.min
+        source = source.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") >= since))
 
-    def write_and_count(load: Load) -> Mapping[str, int]:
-        load.write()
-        return {name: tables[name].read().count() for name in load.names}
-
-    def run(*loads: Load) -> None:
-        """Run the loads that have not succeeded since the tables before them were last written."""
-        nonlocal inputs_ready
-        ended = {load: finished.get(load.names[0], datetime.min) for load in loads}
-        due = [load for load in loads if ended[load] <= inputs_ready]
-        inputs_ready = datetime.max if due else max(ended.values())
-        logged = [partial(log.run, load.names, partial(write_and_count, load)) for load in due]
-        in_parallel(warehouse.spark, logged)
+    def dates_from(first: date, *tables: Table) -> set[Partition]:
+        known = set().union(*(table.known_partitions() for table in tables))
+        return {day for day in known if day is None or day >= first}
 
+    loader = _Loader(warehouse, RunLog(warehouse, as_of), resume)
     if STAGING in layers:
-        run(
-            Load(("stage_posts", "staging_rejects"), partial(posts.load_staging, warehouse, raw)),
-            Load(("score_raw_posts",), partial(posts.load_scored_posts, warehouse, raw)),
-        )
-    if MARTS not in layers:
+        first = max(since or date.min, first_retained_date(warehouse))
+        layer = warehouse.staged_posts, warehouse.staging_rejects, warehouse.scored_posts
+        loader.load_staging(source, dates_from(first, *layer), aligned=raw is None)
+    if MARTS in layers:
+        loader.load_marts(dates_from(since or date.min, warehouse.staged_posts), as_of)
+
+
+def restate_warehouse(warehouse: Warehouse, changes: DataFrame, as_of: date) -> None:
+    """Apply change records to the raw table, and bring all refreshed tables in line with it.
+
+    Only the ingestion dates that the changes alter are reloaded. They are noted before the raw
+    table is touched and struck off at the end, so a stopped run can simply be repeated.
+    """
+    raw, pending = warehouse.raw_posts, warehouse.restated_dates
+    raw.recover()
+    pending.append(posts.dates_changed_by(raw.read(), changes))
+    dates = {day for (day,) in pending.read().collect()}
+    if not dates:
         return
-    staged = warehouse.staged_posts.read()
-    changed = staged if since is None else staged.where(F.col("processing_date") >= since)
+    posts.apply_post_changes(raw, changes)
+    loader = _Loader(warehouse, RunLog(warehouse), resume=False)
+    loader.load_staging(raw.read(dates), dates, aligned=True)
+    loader.load_marts(dates - {None}, as_of)
+    pending.clear(pending.known_partitions())
+
+
+class _Loader:
+    """Runs the loads of some ingestion dates in the order of their dependencies, and logs them."""
+
+    def __init__(self, warehouse: Warehouse, log: RunLog, resume: bool) -> None:
+        self._warehouse, self._log = warehouse, log
+        self._finished = log.finished() if resume else {}
+        self._inputs_ready = datetime.min
+
+    def load_staging(self, raw: DataFrame, dates: Collection[Partition], aligned: bool) -> None:
+        arguments = self._warehouse, raw, dates, aligned
+        self._run(
+            Load(("stage_posts", "staging_rejects"), partial(posts.load_staging, *arguments)),
+            Load(("score_raw_posts",), partial(posts.load_scored_posts, *arguments)),
+        )
 
-    def mart(name: str, load: Callable[..., object], *arguments: object) -> Load:
-        return Load((name,), partial(load, warehouse, *arguments))
+    def load_marts(self, dates: Collection[date], as_of: date) -> None:
+        warehouse = self._warehouse
+        staged = warehouse.staged_posts.read()
 
-    run(
-        mart("daily_brand_sentiment", marts.load_daily_sentiment, changed),
-        mart("location_sentiment", marts.load_location_sentiment, changed),
-        mart("data_quality_metrics", monitoring.load_quality_metrics, changed),
-        mart("hourly_sentiment_trends", marts.load_hourly_sentiment, staged),
-        mart("viral_content", marts.load_viral_content, staged, as_of),
-        mart("sentiment_anomalies", marts.load_anomalies, staged, as_of),
-    )
-    run(mart("brand_rankings", marts.load_brand_rankings, warehouse.daily_sentiment.read()))
-    publish_views(warehouse, as_of)
-    monitoring.raise_quality_alerts(warehouse, as_of)
+        def mart(name: str, load: Callable[..., object], *arguments: object) -> Load:
+            return Load((name,), partial(load, warehouse, *arguments))
+
+        self._run(
+            mart("daily_brand_sentiment", marts.load_daily_sentiment, staged, dates),
+            mart("location_sentiment", marts.load_location_sentiment, staged, dates),
+            mart("data_quality_metrics", monitoring.load_quality_metrics, staged, dates),
+            mart("hourly_sentiment_trends", marts.load_hourly_sentiment, staged, dates),
+            mart("viral_content", marts.load_viral_content, staged, as_of),
+            mart("sentiment_anomalies", marts.load_anomalies, staged, as_of),
+        )
+        daily = warehouse.daily_sentiment.read()
+        self._run(mart("brand_rankings", marts.load_brand_rankings, daily, dates))
+        publish_views(warehouse, as_of)
+        monitoring.raise_quality_alerts(warehouse, as_of)
+
+    def _run(self, *loads: Load) -> None:
+        """Run the loads that have not succeeded since the tables before them were last written."""
+        ended = {load: self._finished.get(load.names[0], datetime.min) for load in loads}
+        due = [load for load in loads if ended[load] <= self._inputs_ready]
+        self._inputs_ready = datetime.max if due else max(ended.values())
+        logged = [partial(self._log.run, load.names, partial(self._counted, load)) for load in due]
+        in_parallel(self._warehouse.spark, logged)
+
+    def _counted(self, load: Load) -> Mapping[str, int]:
+        tables = refreshed_tables(self._warehouse)
+        before = {name: tables[name].rows_written for name in load.names}
+        load.write()
+        return {name: tables[name].rows_written - before[name] for name in load.names}
 
 
 def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
@@ -123,6 +169,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
         "vw_engagement_sentiment_correlation": views.engagement_quadrants(daily, as_of),
         "vw_platform_analysis": views.platform_analysis(warehouse.staged_posts.read(), as_of),
     }
-    for name, view in published.items():
-        view.createOrReplaceTempView(name)
+    with VIEW_NAMES:
+        for name, view in published.items():
+            view.createOrReplaceTempView(name)
     return list(published)

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from earshot.operators.retention import LOG_YEARS, RAW_DAYS, log_entry_expired, post_expired
 from earshot.sources.warehouse import Warehouse
 
 
-def purge_raw_posts(warehouse: Warehouse, as_of: date, days: int = RAW_DAYS) -> None:
-    """Delete the raw posts ingested more than ``days`` before ``as_of``.
+def purge_raw_posts(warehouse: Warehouse, as_of: date, days: int = RAW_DAYS) -> int:
+    """Delete and count the raw posts ingested more than ``days`` before ``as_of``.
 
-    Whole dates expire, so no retained row is read or rewritten. Let staging catch up first.
+    Whole dates expire, so no retained row is read or rewritten. Let staging catch up first. The
+    cut-off is recorded, so that a refresh does not take the expired dates for emptied ones.
     """
-    warehouse.raw_posts.delete_where(post_expired(as_of, days))
+    expired = post_expired(as_of, days)
+    kept_from = F.lit(as_of - timedelta(days=days)).alias("kept_from")
+    warehouse.raw_purges.append(warehouse.spark.range(0, 1, 1, 1).select(kept_from))
+    return warehouse.raw_posts.delete_where(expired)
+
+
+def first_retained_date(warehouse: Warehouse) -> date:
+    """The earliest ingestion date that no purge has reached."""
+    purges = warehouse.raw_purges
+    return date.min if purges.is_new() else purges.read().agg(F.max("kept_from")).first()[0]
 
 
-def purge_execution_log(warehouse: Warehouse, now: datetime, years: int = LOG_YEARS) -> None:
-    """Delete the log entries older than ``years``. Only the month of the cut-off is rewritten."""
-    warehouse.execution_log.delete_where(log_entry_expired(now, years))
+def purge_execution_log(warehouse: Warehouse, now: datetime, years: int = LOG_YEARS) -> int:
+    """Delete and count the log entries older than ``years``. Later months are not rewritten."""
+    return warehouse.execution_log.delete_where(log_entry_expired(now, years))

@@ -50,6 +50,11 @@ def failure_alert(log: DataFrame, now: datetime, look_back: timedelta = LOOK_BAC
     return _polls_that_fire(log, time_literal(now), look_back)
 
 
+def latest_poll(now: datetime, every: timedelta = POLL_EVERY) -> datetime:
+    """The last whole multiple of ``every`` on the clock, at or before ``now``."""
+    return now - (now - now.replace(hour=0, minute=0, second=0, microsecond=0)) % every
+
+
 def _polls_that_fire(log: DataFrame, polls: Column, look_back: timedelta) -> DataFrame:
     poll = F.col("poll_time")
     return (

@@ -71,8 +71,8 @@ def daily_brand_sentiment(staged: DataFrame) -> DataFrame:
     return sentiment_trend(daily_brand_metrics(staged))
 
 
-def hourly_sentiment_trends(staged: DataFrame) -> DataFrame:
-    """Mentions, sentiment and engagement of each brand in the hour in which they were posted."""
+def hourly_sentiment_trends(staged: DataFrame, *more: Column) -> DataFrame:
+    """Mentions, sentiment, engagement and ``more`` aggregates by brand and hour of posting."""
     return staged.groupBy(
         F.col("post_timestamp").cast("date").alias("date_key"),
         F.hour("post_timestamp").cast("long").alias("hour_of_day"),
@@ -81,6 +81,7 @@ def hourly_sentiment_trends(staged: DataFrame) -> DataFrame:
         F.count("*").alias("mentions_count"),
         F.avg("sentiment_score").alias("avg_sentiment"),
         F.sum("total_engagement").alias("hourly_engagement"),
+        *more,
     )
 
 
@@ -90,6 +91,18 @@ def brand_rankings(daily: DataFrame) -> DataFrame:
     The composite score is 1 for a brand that leads all three. ``rank_change`` is measured
     against the brand's previous date and is positive for a climb.
     """
+    return with_rank_change(daily_ranks(daily)).select(*schemas.BRAND_RANKINGS.names)
+
+
+def with_rank_change(ranks: DataFrame) -> DataFrame:
+    """Set ``previous_rank`` and ``rank_change`` from each brand's previous date."""
+    history = Window.partitionBy("brand_name").orderBy("ranking_date")
+    looked_back = ranks.withColumn("previous_rank", F.lag("overall_rank").over(history))
+    return looked_back.withColumn("rank_change", F.col("previous_rank") - F.col("overall_rank"))
+
+
+def daily_ranks(daily: DataFrame) -> DataFrame:
+    """The part of ``brand_rankings`` that each date's own rows decide."""
     same_day = Window.partitionBy("ranking_date")
     criteria = {
         "sentiment_rank": comparable(F.col("avg_sentiment_score")),
@@ -102,7 +115,6 @@ def brand_rankings(daily: DataFrame) -> DataFrame:
     }
     places = sum(F.col(name) for name in criteria)
     brands = F.count("*").over(same_day)
-    history = Window.partitionBy("brand_name").orderBy("ranking_date")
     return (
         daily.withColumnRenamed("date_key", "ranking_date")
         .withColumns(ranks)
@@ -112,9 +124,7 @@ def brand_rankings(daily: DataFrame) -> DataFrame:
                 "composite_score": (len(ranks) * (brands + 1) - places) / (len(ranks) * brands),
             }
         )
-        .withColumn("previous_rank", F.lag("overall_rank").over(history))
-        .withColumn("rank_change", F.col("previous_rank") - F.col("overall_rank"))
-        .select(*schemas.BRAND_RANKINGS.names)
+        .select("ranking_date", "brand_name", "overall_rank", *ranks, "composite_score")
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
@@ -16,6 +17,17 @@ from earshot.plans.ranking import greatest_per_key, number_rows
 BRAND_NAME_LENGTH = 100
 PLATFORM_NAME_LENGTH = 50
 BRAND_ATTRIBUTES = ("industry", "company_size", "headquarters_country", "is_active")
+PLATFORM_ATTRIBUTES = ("platform_type", "is_active")
+# The well-known platforms and their types.
+STANDARD_PLATFORMS = {
+    "twitter": "social_media",
+    "reddit": "forum",
+    "instagram": "social_media",
+    "facebook": "social_media",
+    "linkedin": "professional_network",
+    "youtube": "video_platform",
+    "tiktok": "social_media",
+}
 
 
 def brands_by_key(master: DataFrame) -> DataFrame:
@@ -47,16 +59,9 @@ def brand_dimension(master: DataFrame, feed: DataFrame, now: datetime) -> DataFr
         usable.withColumn("key", key), ["key"], ["feed_id", "brand_name", *BRAND_ATTRIBUTES]
     )
     known = master.withColumn("key", key)
-
-    merged = {name: F.coalesce(F.col("given")[name], name) for name in BRAND_ATTRIBUTES}
-    changed = any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items())
-    given = submitted.select("key", F.struct(*BRAND_ATTRIBUTES).alias("given"))
-    old = known.join(given, "key", "left").withColumns(
-        {
-            **merged,
-            "updated_at": F.when(changed, time_literal(now)).otherwise(F.col("updated_at")),
-            "merge_action": F.when(changed, "updated").otherwise("unchanged"),
-        }
+    stamp = F.when(F.col("merge_action") == "updated", time_literal(now))
+    old = _with_given_values(known, submitted, BRAND_ATTRIBUTES).withColumn(
+        "updated_at", F.coalesce(stamp, "updated_at")
     )
     unknown = submitted.join(known, "key", "anti")
     new = _with_new_ids(unknown, "feed_id", master, "brand_id").withColumns(
@@ -87,6 +92,54 @@ def platform_dimension(master: DataFrame, raw: DataFrame, now: datetime) -> Data
     return master.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
 
+def after_standard_platforms(spark: SparkSession, listed: DataFrame | None = None) -> DataFrame:
+    """A list of platforms: the standard ones, and then those ``listed``."""
+    entries = (
+        F.struct(*map(F.lit, (position, name, kind, None))).cast(schemas.PLATFORM_LIST)
+        for position, (name, kind) in enumerate(STANDARD_PLATFORMS.items())
+    )
+    standard = spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries)))
+    if listed is None:
+        return standard
+    first, second = (
+        part.select(F.array(F.lit(number), "position").alias("position"), *standard.columns[1:])
+        for number, part in enumerate([standard, listed])
+    )
+    return first.union(second)
+
+
+def merge_platform_list(master: DataFrame, listed: DataFrame, now: datetime) -> DataFrame:
+    """The platform master after merging ``listed``, with the ``merge_action`` taken on each row.
+
+    Only a name's entry with the highest ``position`` counts, and a null in it means "not given".
+    """
+    name = term_key(F.col("platform_name"))
+    usable = listed.withColumn("key", name).where(F.length("key").between(1, PLATFORM_NAME_LENGTH))
+    submitted = greatest_per_key(usable, ["key"], ["position", *PLATFORM_ATTRIBUTES])
+    known = master.withColumn("key", name)
+    unknown = submitted.join(known, "key", "anti")
+    new = _with_new_ids(unknown, "position", master, "platform_id").withColumns(
+        {
+            "platform_name": F.col("key"),
+            "is_active": F.coalesce("is_active", F.lit(True)),
+            "created_at": time_literal(now),
+            "merge_action": F.lit("inserted"),
+        }
+    )
+    old = _with_given_values(known, submitted, PLATFORM_ATTRIBUTES)
+    columns = [*schemas.PLATFORM_MASTER.names, "merge_action"]
+    return old.select(*columns).unionByName(new.select(*columns))
+
+
+def _with_given_values(known: DataFrame, submitted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``known`` with the non-null values submitted for its ``key``, and its ``merge_action``."""
+    merged = {name: F.coalesce(F.col("given")[name], name) for name in names}
+    changed = any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items())
+    given = submitted.select("key", F.struct(*names).alias("given"))
+    action = F.when(changed, "updated").otherwise("unchanged")
+    return known.join(given, "key", "left").withColumns({**merged, "merge_action": action})
+
+
 def _with_new_ids(rows: DataFrame, order: str, master: DataFrame, id_column: str) -> DataFrame:
     highest = master.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     numbered = number_rows(rows, [], [F.col(order)], "_number")

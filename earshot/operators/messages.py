@@ -9,6 +9,7 @@ from earshot import schemas
 from earshot.functions import strict_json
 from earshot.functions.logic import any_of, first_label, named
 from earshot.plans.execution import built_once, evaluate_once
+from earshot.plans.joins import lookup_join
 
 DECODERS = {
     schemas.TEXT: strict_json.as_string,
@@ -45,6 +46,35 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return refused.select(*schemas.POST_MESSAGES.names, "reason")
 
 
+def judge_repairs(repairs: DataFrame) -> DataFrame:
+    """Repairs as decoded messages, with the ``letter_status`` of those that close a letter."""
+    action = F.col("action")
+    closings = {
+        "discarded": action == "discard",
+        "replayed": (action == "replay") & F.col("reason").isNull(),
+    }
+    decoded = decode_post_messages(repairs.withColumnRenamed("repaired_at", "enqueued_at"))
+    return decoded.withColumn("letter_status", first_label(closings)).drop("payload")
+
+
+def letter_outcomes(judged: DataFrame) -> DataFrame:
+    """What ``judged`` repairs make of each letter. The first that closes it decides.
+
+    ``repairs`` counts those up to the deciding one, or all if the letter stays open.
+    """
+    decision = F.struct("repair_id", "letter_status", F.col("enqueued_at").alias("closed_at"))
+    closing = judged.where(F.col("letter_status").isNotNull())
+    decisions = closing.groupBy("message_id").agg(F.min(decision).alias("decision"))
+    return (
+        lookup_join(judged.select("message_id", "repair_id"), decisions, ["message_id"], "left")
+        .where(F.col("decision").isNull() | (F.col("repair_id") <= F.col("decision.repair_id")))
+        .groupBy("message_id", "decision")
+        .agg(F.count("*").alias("repairs"))
+        .select("message_id", "repairs", "decision.*")
+        .fillna({"letter_status": "open"})
+    )
+
+
 @built_once
 def _decoding_steps() -> dict[str, Column]:
     payload, members, post = map(F.col, ("payload", "_members", "post"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,22 @@ from earshot.operators.staging import FILTER_REASONS, flag_rejects, stage_posts
 from earshot.plans.ranking import exact_percentiles
 from earshot.plans.scratch import materialize
 
+RAW_TABLE, PROCESSED_TABLE, STAGING_TABLE = (
+    "raw_social_posts",
+    "raw_sentiment_processed",
+    "staging_social_posts",
+)
+# Each table's columns for a post's id, its score, when it was posted and the day it arrived.
+GRADED_COLUMNS = {
+    RAW_TABLE: ("id", "original_sentiment_score", "timestamp", "ingestion_date"),
+    PROCESSED_TABLE: ("id", "calculated_sentiment", "timestamp", "ingestion_date"),
+    STAGING_TABLE: ("post_id", "sentiment_score", "post_timestamp", "processing_date"),
+}
+
 
 def data_quality_metrics(
     staged: DataFrame,
-    table_name: str = "staging_social_posts",
+    table_name: str = STAGING_TABLE,
     pass_percent: int = 2,
     warn_percent: int = 5,
 ) -> DataFrame:
@@ -57,6 +71,13 @@ def data_quality_metrics(
     )
 
 
+def layer_quality(rows: DataFrame, table_name: str, as_of: date) -> DataFrame:
+    """``data_quality_metrics`` for any of ``GRADED_COLUMNS``. Undated rows count on ``as_of``."""
+    like_staging = rows.select(*GRADED_COLUMNS[table_name]).toDF(*GRADED_COLUMNS[STAGING_TABLE])
+    day = F.coalesce("processing_date", F.lit(as_of))
+    return data_quality_metrics(like_staging.withColumn("processing_date", day), table_name)
+
+
 def layer_reconciliation(raw: DataFrame) -> DataFrame:
     """What became of each ingestion day's rows: filtered, rejected or staged, current or not.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from uuid import uuid4
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from earshot.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCOPE_PROPERTY = "earshot.scratchScope"
 BYTES_PER_FIELD = 16
 
 _run_folders: dict[tuple[str, str], folders.OwnFolder] = {}
@@ -31,14 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in this application's part of the shared folder, which goes when it ends."""
+    """A new path in the shared folder. It goes when the ``scratch_scope`` or application ends."""
+    parent = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY) or _run_folder(spark)
+    return folders.join(parent, f"{label}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of the block at its end, also those of threads that it starts."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    folder = folders.OwnFolder(spark, _run_folder(spark), "scope")
+    context.setLocalProperty(SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE_PROPERTY, outer)
+        folder.discard()
+
+
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     run = (spark.sparkContext.applicationId, parent)
     if run not in _run_folders:
         folder = folders.OwnFolder(spark, parent, "earshot")
         folder.discard_at_exit()
         _run_folders[run] = folder
-    return folders.join(_run_folders[run].path, f"{label}-{uuid4().hex}")
+    return _run_folders[run].path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

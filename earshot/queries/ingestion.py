@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.jobs import masters, posts, retention
 from earshot.operators import geography, messages, staging, versions
+from earshot.operators.masters import after_standard_platforms
 from earshot.plans.execution import spread
 from earshot.queries.snapshot import TODAY, fresh_warehouse, last_second, raw_posts, staged_posts
 from earshot.sources.readers import Inputs
@@ -37,7 +38,18 @@ def message_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     table = fresh_warehouse(spark).dead_letters
     decoded = messages.decode_post_messages(_messages(spark, folder))
     table.insert_missing(messages.dead_letters(decoded), ["message_id"])
-    return table.read()
+    return table.read().drop(*schemas.LETTER_OUTCOME.names)
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dead letter after the submitted repairs, with the raw post that its replay added."""
+    warehouse, inputs = fresh_warehouse(spark), Inputs(spark, folder)
+    queue = inputs.stream("post_messages")
+    ingestion.ingest_post_messages(warehouse, queue, DRAIN).awaitTermination()
+    posts.replay_dead_letters(warehouse, inputs.read("message_repairs"))
+    outcome = ["letter_status AS status", "repairs AS attempts", "repair_id", "closed_at"]
+    letters = warehouse.dead_letters.read().selectExpr("message_id", "reason", *outcome)
+    return letters.join(warehouse.raw_posts.read(), "message_id", "left")
 
 
 def normalize_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,5 +146,15 @@ def load_platform_master(spark: SparkSession, folder: str, as_of: date = TODAY)
     return loaded.drop("created_at")
 
 
+def load_platform_types(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """The platforms known from posts, completed from the standard list and the snapshot's."""
+    warehouse, now = fresh_warehouse(spark), last_second(as_of)
+    masters.load_platform_master(warehouse, raw_posts(spark, folder), now)
+    own = Inputs(spark, folder).read("platform_master").withColumnRenamed("platform_id", "position")
+    merged = masters.load_platform_types(warehouse, after_standard_platforms(spark, own), now)
+    actions = merged.select("platform_id", "merge_action")
+    return warehouse.platforms.read().drop("created_at").join(actions, "platform_id")
+
+
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(Inputs(spark, folder).read("post_messages"))

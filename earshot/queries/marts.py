@@ -9,16 +9,63 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.jobs import marts, posts, refresh
-from earshot.jobs.monitoring import RunLog
-from earshot.operators.marts import daily_brand_metrics
-from earshot.queries.snapshot import TODAY, brand_master, fresh_warehouse, raw_posts, staged_posts
+from earshot.jobs.runs import RunLog
+from earshot.jobs.sql_access import run_sql
+from earshot.operators.marts import DAILY_KEY, daily_brand_metrics
+from earshot.plans.scratch import materialize
+from earshot.queries.snapshot import (
+    TODAY,
+    brand_master,
+    fresh_warehouse,
+    loaded_warehouse,
+    raw_posts,
+    staged_posts,
+)
 from earshot.sources.readers import Inputs
+from earshot.sources.table import Table
 from earshot.streaming.ingestion import stage_change_feed
 from earshot.streaming.runner import DRAIN
 
 logger = logging.getLogger(__name__)
 
+BRAND_BRIEFING = """
+WITH peaks AS (
+    SELECT date_key, brand_name,
+        min_by(hour_of_day, (-mentions_count, hour_of_day)) AS peak_hour
+    FROM hourly_sentiment_trends GROUP BY ALL
+), places AS (
+    SELECT date_key, brand_name, min_by(location, (-mentions_count, location)) AS top_location
+    FROM location_sentiment GROUP BY ALL
+), viral AS (
+    SELECT post_date AS date_key, brand_name, count(*) AS viral_posts
+    FROM viral_content GROUP BY ALL
+), spikes AS (
+    SELECT date_key, brand_name, count(*) AS anomalies
+    FROM (
+        SELECT anomaly_id, brand_name, max(processing_date) AS date_key
+        FROM stage_posts JOIN sentiment_anomalies USING (post_id) GROUP BY ALL
+    )
+    GROUP BY ALL
+), ranks AS (
+    SELECT ranking_date AS date_key, brand_name, overall_rank FROM brand_rankings
+), grades AS (
+    SELECT check_date AS date_key, quality_status
+    FROM data_quality_metrics WHERE table_name = 'staging_social_posts'
+)
+SELECT date_key, brand_name, total_mentions, avg_sentiment_score, overall_rank, quality_status,
+    peak_hour, top_location,
+    coalesce(viral_posts, 0) AS viral_posts, coalesce(anomalies, 0) AS anomalies
+FROM daily_brand_sentiment
+LEFT JOIN ranks USING (date_key, brand_name)
+LEFT JOIN peaks USING (date_key, brand_name)
+LEFT JOIN places USING (date_key, brand_name)
+LEFT JOIN viral USING (date_key, brand_name)
+LEFT JOIN spikes USING (date_key, brand_name)
+LEFT JOIN grades USING (date_key)
+"""
+
 
 def daily_brand_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's volume, sentiment, engagement, platform mix and trend on each day."""
@@ -51,7 +98,7 @@ def hourly_sentiment_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's mentions, sentiment and engagement by the hour of posting."""
     warehouse = fresh_warehouse(spark)
     marts.load_hourly_sentiment(warehouse, staged_posts(spark, folder))
-    return warehouse.hourly_sentiment.read().drop("created_at")
+    return warehouse.hourly_sentiment.read().select(*schemas.HOURLY_SENTIMENT.names)
 
 
 def location_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +142,32 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: date = TODAY) ->
     loads = RunLog(warehouse, as_of).executions()
     statuses = loads.select(F.col("job_name").alias("table_name"), "status")
     return reduce(DataFrame.unionByName, counts).join(statuses, "table_name", "left")
+
+
+def restate_warehouse(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """Each brand-day before and after the change records are carried through all marts."""
+    warehouse, key = loaded_warehouse(spark, folder, as_of), list(DAILY_KEY)
+
+    def ranked_days() -> DataFrame:
+        ranks = warehouse.rankings.read().withColumnRenamed("ranking_date", "date_key")
+        return warehouse.daily_sentiment.read().join(ranks, key, "left")
+
+    def mentions(mart: Table, name: str) -> DataFrame:
+        return mart.read().groupBy(*key).agg(F.sum("mentions_count").alias(name))
+
+    old = ["total_mentions AS mentions_before", "overall_rank AS rank_before"]
+    before = materialize(ranked_days().selectExpr(*key, *old))
+    hours_before = materialize(warehouse.hourly_sentiment.read().select(*key).distinct())
+    refresh.restate_warehouse(warehouse, Inputs(spark, folder).read("post_changes"), as_of)
+    figures = ["total_mentions", "avg_sentiment_score", "total_engagement", "sentiment_trend"]
+    return (
+        before.join(hours_before, key, "full")
+        .join(ranked_days().select(*key, *figures, "overall_rank", "rank_change"), key, "full")
+        .join(mentions(warehouse.hourly_sentiment, "hourly_mentions"), key, "full")
+        .join(mentions(warehouse.location_sentiment, "located_mentions"), key, "left")
+    )
+
+
+def sql_brand_briefing(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """Each brand-day's rank, peak hour, top place, viral posts and anomalies, asked in SQL."""
+    return run_sql(loaded_warehouse(spark, folder, as_of), as_of, BRAND_BRIEFING)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs import monitoring, retention
 from earshot.operators import executions, quality
+from earshot.operators.landing import score_raw_posts
 from earshot.queries.snapshot import TODAY, fresh_warehouse, night_after, raw_posts, staged_posts
 from earshot.sources.readers import Inputs
 
@@ -22,6 +23,18 @@ def data_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.quality_metrics.read().drop("created_at")
 
 
+def layer_quality_checks(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
+    """Each day of the raw, processed and staging tables graded, to show where defects arise."""
+    warehouse, raw = fresh_warehouse(spark), raw_posts(spark, folder)
+    layers = {
+        quality.RAW_TABLE: raw,
+        quality.PROCESSED_TABLE: score_raw_posts(raw),
+        quality.STAGING_TABLE: staged_posts(spark, folder),
+    }
+    monitoring.check_layers(warehouse, layers, as_of)
+    return warehouse.quality_metrics.read().drop("created_at")
+
+
 def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox after alerting on every day whose quality check failed."""
     warehouse = fresh_warehouse(spark)

@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.jobs.refresh import refresh_warehouse
 from earshot.operators.staging import stage_posts
 from earshot.plans.execution import spread
 from earshot.plans.scratch import scratch_path
@@ -31,6 +32,15 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def loaded_warehouse(spark: SparkSession, folder: str, as_of: date) -> Warehouse:
+    """A fresh warehouse with the snapshot's raw posts and brands, refreshed for ``as_of``."""
+    warehouse = fresh_warehouse(spark)
+    warehouse.raw_posts.append(raw_posts(spark, folder))
+    warehouse.brands.append(brand_master(spark, folder))
+    refresh_warehouse(warehouse, as_of, resume=False)
+    return warehouse
+
+
 def raw_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's raw posts."""
     return Inputs(spark, folder).read("raw_social_posts")

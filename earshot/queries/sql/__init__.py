@@ -1,8 +1,9 @@
 """The queries restated in plain DuckDB SQL, as an independent check of their results.
 
 Each file holds one SELECT over views named like the input tables. It may build on other files by
-naming them in a ``-- uses:`` line. DuckDB maps case one character at a time and tolerates
-trailing commas and NaN in JSON, so such input is covered by unit tests instead.
+naming them in a ``-- uses:`` line. ``-- rerun: NAME = FILE with OTHER as TABLE`` names the result
+of a file when the rows of another take the place of an input table. DuckDB maps case one character
+at a time and tolerates trailing commas and NaN in JSON, so unit tests cover such input instead.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from importlib.resources import files
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+RERUN = re.compile(r"^-- rerun: (\w+) = (\w+) with (\w+) as (\w+)$", re.MULTILINE)
 
 
 def names() -> list[str]:
@@ -32,4 +34,6 @@ def _with_prerequisites(name: str) -> dict[str, str]:
     for line in USES.findall(text):
         for used in line.split(", "):
             parts.update(_with_prerequisites(used))
+    for result, file, other, table in RERUN.findall(text):
+        parts[result] = f"WITH {table} AS ({statement(other)}) SELECT * FROM ({statement(file)})"
     return {**parts, name: text}

@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.anomalies import recent_scored_posts, sentiment_baselines
-from earshot.queries.snapshot import TODAY, fresh_warehouse, night_after, staged_posts
+from earshot.queries.snapshot import (
+    TODAY,
+    fresh_warehouse,
+    loaded_warehouse,
+    night_after,
+    staged_posts,
+)
 from earshot.sources.readers import Inputs
 from earshot.streaming import live
+from earshot.streaming.ingestion import queue_to_warehouse
 from earshot.streaming.runner import DRAIN, replay
 
 
@@ -77,5 +84,36 @@ def stream_stalled_runs(spark: SparkSession, folder: str, as_of: date = TODAY) -
     return warehouse.stalled_attempts.read()
 
 
+def stream_queue_to_warehouse(
+    spark: SparkSession, folder: str, as_of: date = TODAY, deliveries: int = 2
+) -> DataFrame:
+    """The daily mart, ranks and grades after the queue has streamed into a loaded warehouse."""
+    warehouse = loaded_warehouse(spark, folder, as_of)
+    job = partial(queue_to_warehouse, warehouse, cadence=DRAIN)
+    replay(Inputs(spark, folder).read("post_messages"), F.col("message_id"), job, deliveries)
+    ranks = warehouse.rankings.read().withColumnRenamed("ranking_date", "date_key")
+    grades = warehouse.quality_metrics.read().withColumnRenamed("check_date", "date_key")
+    return (
+        warehouse.daily_sentiment.read()
+        .join(ranks, ["date_key", "brand_name"], "left")
+        .join(grades, "date_key", "left")
+        .select(
+            "date_key",
+            "brand_name",
+            "total_mentions",
+            "unique_posts",
+            "avg_sentiment_score",
+            "positive_count",
+            "negative_count",
+            "total_engagement",
+            "unique_locations",
+            "sentiment_trend",
+            "overall_rank",
+            "rank_change",
+            "quality_status",
+        )
+    )
+
+
 def _queue(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).stream("post_messages")

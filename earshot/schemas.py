@@ -47,6 +47,9 @@ POST = record(
 )
 RAW_POSTS = record(POST, processing_timestamp=TIME, ingestion_date=DATE)
 POST_MESSAGES = record(message_id=LONG, message_key=TEXT, payload=TEXT, enqueued_at=TIME)
+MESSAGE_REPAIRS = record(
+    repair_id=LONG, message_id=LONG, action=TEXT, payload=TEXT, repaired_at=TIME
+)
 POST_CHANGES = record(record(change_id=LONG, change_action=TEXT, is_update=FLAG), RAW_POSTS)
 ANALYSIS_POSTS = record(post_seq=LONG, run_date=DATE, id=TEXT, text=TEXT, brand=TEXT, platform=TEXT)
 MODEL_REPLIES = record(
@@ -69,12 +72,14 @@ BRAND = record(
 )
 BRAND_MASTER = record(record(brand_id=LONG), BRAND, created_at=TIME, updated_at=TIME)
 BRAND_FEED = record(record(feed_id=LONG), BRAND, submitted_at=TIME)
+PLATFORM_LIST = record(position=LONG, platform_name=TEXT, platform_type=TEXT, is_active=FLAG)
 PLATFORM_MASTER = record(
     platform_id=LONG, platform_name=TEXT, platform_type=TEXT, is_active=FLAG, created_at=TIME
 )
 
 # Raw and staging layers
 
+LETTER_OUTCOME = record(letter_status=TEXT, repairs=LONG, repair_id=LONG, closed_at=TIME)
 SCORED_POSTS = record(
     id=TEXT,
     text=TEXT,
@@ -271,6 +276,14 @@ TEXT_REPORTS = record(value=TEXT, run_date=DATE)
 
 # Tables kept by streams
 
+LIVE_BRAND_DAYS = record(
+    date_key=DATE,
+    brand_name=TEXT,
+    total_mentions=LONG,
+    avg_sentiment_score=REAL,
+    positive_ratio=REAL,
+    engagement_rate=REAL,
+)
 LIVE_DASHBOARD = record(
     brand_name=TEXT,
     avg_sentiment=REAL,

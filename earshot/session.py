@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and key in use: the value found there, then that of each open block.
+_layers: dict[tuple[SparkSession, str], list[tuple[object, str | None]]] = {}
+_layers_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,16 +33,26 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key in settings if before[key] != settings[key]]
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings to the actions inside the block, then put back what was there.
+
+    Blocks in several threads may overlap: a setting stays until the last block that needs it ends.
+    """
+    block = object()
+    with _layers_lock:
+        for key, value in settings.items():
+            if (spark, key) not in _layers:
+                _layers[spark, key] = [(None, spark.conf.get(key, None))]
+            _layers[spark, key].append((block, value))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+        with _layers_lock:
+            for key in settings:
+                remaining = [layer for layer in _layers.pop((spark, key)) if layer[0] is not block]
+                if len(remaining) > 1:
+                    _layers[spark, key] = remaining
+                if (value := remaining[-1][1]) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

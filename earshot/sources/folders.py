@@ -65,9 +65,18 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = join(parent, f"{label}-{uuid4().hex}")
+        self._spark = spark
         self._system, self._target = _locate(spark, self.path)
         self._system.mkdirs(self._target)
 
+    def hand_over(self, name: str, folder: str) -> None:
+        """Publish the file ``name`` of this folder in another folder of the same file system."""
+        source = self._target.suffix(f"/{name}")
+        target = _locate(self._spark, join(folder, source.getName()))[1]
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(source, target):
+            raise OSError(f"Could not move {name} to {folder}.")
+
     def discard(self) -> None:
         """Remove the folder and its content now."""
         self._system.delete(self._target, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from earshot.sources import folders
 INPUT_SCHEMAS = {
     "raw_social_posts": schemas.RAW_POSTS,
     "post_messages": schemas.POST_MESSAGES,
+    "message_repairs": schemas.MESSAGE_REPAIRS,
     "post_changes": schemas.POST_CHANGES,
     "analysis_posts": schemas.ANALYSIS_POSTS,
     "model_replies": schemas.MODEL_REPLIES,
@@ -105,6 +107,24 @@ def read_raw_posts(
     return posts.select(*schema.names)
 
 
+def stream_messages(
+    spark: SparkSession, source_format: str, options: Mapping[str, str]
+) -> DataFrame:
+    """Queue messages from any streaming source, given by its Spark format and options.
+
+    A file format needs the option ``path``. Another source must yield the columns of a message,
+    or records shaped like those of ``kafka``.
+    """
+    if source_format in POST_FILE_OPTIONS:
+        return stream_files(
+            spark, schema=schemas.POST_MESSAGES, file_format=source_format, **options
+        )
+    records = spark.readStream.format(source_format).options(**options).load()
+    if "payload" in records.columns:
+        return records.select(*schemas.POST_MESSAGES.names)
+    return messages_from_kafka(records)
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source as queue messages.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import secrets
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot import schemas
-from earshot.functions.logic import is_true
+from earshot.functions.logic import is_among, is_true
 from earshot.plans.execution import in_parallel
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import materialize, measure
@@ -52,6 +53,9 @@ class Table:
     ``partition_by`` is a date column. If the schema lacks it, it only shapes the folders.
     ``defaults`` are SQL expressions for columns that written rows may leave out, and
     ``cluster_by`` orders the rows inside each file so that readers can skip row groups.
+
+    A write first gathers each partition's rows, and splits a large partition over many tasks.
+    Rows that are ``aligned``, read from files that are split by the same dates, skip that shuffle.
     """
 
     spark: SparkSession
@@ -61,6 +65,12 @@ class Table:
     cluster_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    tally: Counter[str] = field(default_factory=Counter, compare=False)
+
+    @property
+    def rows_written(self) -> int:
+        """How many rows have been written through this table, or others that share its tally."""
+        return self.tally[self.path]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. A table never written has none."""
@@ -80,11 +90,30 @@ class Table:
         """The partitions that hold rows."""
         return set() if self.is_new() else self._partitions_of(self._scan())
 
+    def known_partitions(self) -> set[Partition]:
+        """The partitions that hold rows or once did. Only the folder names are read."""
+        return {self._partition_in(name) for name in self._folders()}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self.recover()
         self._write(self._conform(rows), "append")
 
+    def append_beside_others(self, rows: DataFrame) -> None:
+        """Add a few rows, while other threads or applications may be doing the same.
+
+        Spark's writers share one work folder in their target, so the files are made elsewhere.
+        """
+        self._claim_if_new()
+        draft = folders.OwnFolder(self.spark, folders.join(self.path, "_drafts"), "append")
+        try:
+            self._save(self._conform(rows).coalesce(1), draft.path, "append")
+            for partition in self._folders(draft.path):
+                for file in folders.children(self.spark, folders.join(draft.path, partition)):
+                    draft.hand_over(f"{partition}/{file}", folders.join(self.path, partition))
+        finally:
+            draft.discard()
+
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of a load exactly once, however often the load is tried.
 
@@ -111,14 +140,16 @@ class Table:
         self.recover()
         self.append(rows.join(self.read(), list(key), "anti"))
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> set[Partition]:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), aligned: bool = False
+    ) -> set[Partition]:
         """Replace the partitions that ``rows`` fall into, and return them.
 
         Any of ``partitions`` that gets no rows ends up empty. For rows computed from this same
         table use ``rewrite``.
         """
         self.recover()
-        return self._replace(self._conform(rows), partitions)
+        return self._replace(self._conform(rows), partitions, aligned)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -140,21 +171,28 @@ class Table:
 
         in_parallel(self.spark, [partial(overwrite, name) for name in present])
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = (WHOLE_VALUE,)) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (WHOLE_VALUE,),
+        aligned: bool = False,
+    ) -> None:
         """``replace`` for rows derived from the table itself, which a rerun could not rebuild.
 
         Spark swaps partitions one by one, so a stop can leave one missing. The new rows are
-        therefore saved first, and ``recover`` completes the swap from that copy. Call ``recover``
-        before reading the rows to derive from.
+        therefore saved first, in their final order, and ``recover`` completes the swap from that
+        copy. Call ``recover`` before reading the rows to derive from.
         """
         self._require_own()
         journal = folders.OwnFolder(self.spark, folders.join(self.path, "_journal"), "rewrite")
-        self._conform(rows).write.save(folders.join(journal.path, "rows"), self.file_format)
+        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+            arranged = self._sorted(self._gathered(self._conform(rows), aligned))
+            arranged.write.save(folders.join(journal.path, "rows"), self.file_format)
         listed = F.array(*map(F.lit, partitions)).cast(T.ArrayType(self._partition_type))
         scope = self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias(self.partition_by))
         scope.write.save(folders.join(journal.path, "scope"), self.file_format)
         marker = folders.OwnFolder(self.spark, journal.path, "saved")
-        self._replace(self._saved_rows(journal.path), partitions)
+        self._replace(self._saved_rows(journal.path), partitions, aligned=True)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
         marker.discard()
         journal.discard()
@@ -168,22 +206,30 @@ class Table:
             if any(entry.startswith("saved") for entry in entries) and "published" not in entries:
                 logger.warning("Completing a stopped rewrite; %s can be removed after it.", journal)
                 scope = self._load(folders.join(journal, "scope"), self._stored_schema)
-                self._replace(self._saved_rows(journal), self._partitions_of(scope))
+                self._replace(self._saved_rows(journal), self._partitions_of(scope), aligned=True)
                 folders.create(self.spark, folders.join(journal, "published"))
 
-    def delete_where(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true. Other partitions are not touched."""
+    def delete_where(self, condition: Column) -> int:
+        """Remove and count the rows for which ``condition`` is true. Other partitions stay put."""
         self.recover()
-        affected = self._partitions_of(self._scan().where(condition))
-        if affected:
-            self.rewrite(self._scan(affected).where(~is_true(condition)), affected)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
+        doomed = dict(self._scan().where(condition).groupBy(self.partition_by).count().collect())
+        if doomed:
+            self.rewrite(self._scan(doomed).where(~is_true(condition)), doomed, aligned=True)
+        return sum(doomed.values())
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        delete: Column | None = None,
+        compact: bool = True,
+    ) -> None:
         """Put each of ``rows`` in place of the stored rows with its key.
 
         ``rows`` have one row per key. Where ``delete`` is true, the key is removed instead. Only
         partitions that gain or lose a row are rewritten, and if the key includes the partition
-        column no others are read.
+        column no others are read. Unless the partitions' files are to be made ``compact``, the
+        rows without a change are copied without a shuffle.
         """
         self.recover()
         kept = F.lit(True) if delete is None else ~is_true(delete)
@@ -200,7 +246,8 @@ class Table:
             affected = self._partitions_of(incoming.unionByName(outgoing))
         if affected:
             untouched = lookup_join(self._scan(affected), keys, key, "anti")
-            self.rewrite(untouched.unionByName(incoming), affected)
+            merged = untouched.unionByName(self._gathered(incoming, aligned=compact))
+            self.rewrite(merged, affected, aligned=not compact)
 
     @property
     def _partition_type(self) -> T.DataType:
@@ -220,10 +267,14 @@ class Table:
             return None
         return value if self.partition_by == WHOLE_COLUMN else date.fromisoformat(value)
 
-    def _folders(self) -> set[str]:
-        names = folders.children(self.spark, self.path)
+    def _folders(self, below: str | None = None) -> set[str]:
+        names = folders.children(self.spark, below or self.path)
         return {name for name in names if name.startswith(f"{self.partition_by}=")}
 
+    def _claim_if_new(self) -> None:
+        if self.is_new():
+            folders.create(self.spark, folders.join(self.path, OWNER_MARK))
+
     def _require_own(self) -> None:
         if not folders.exists(self.spark, folders.join(self.path, OWNER_MARK)) and self._folders():
             raise PermissionError(f"{self.path} holds data from elsewhere; it is never replaced.")
@@ -245,11 +296,7 @@ class Table:
         if not folders.exists(self.spark, self.path):
             return self._no_rows()
         rows = self._load(self.path, self._stored_schema)
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_by)
-        wanted = column.isin([partition for partition in partitions if partition is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        return rows.where(is_among(F.col(self.partition_by), partitions))
 
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
@@ -268,33 +315,44 @@ class Table:
             )
         )
 
-    def _replace(self, rows: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
+    def _replace(
+        self, rows: DataFrame, partitions: Collection[Partition], aligned: bool
+    ) -> set[Partition]:
         if self.is_new():
             # The first load is the largest, and its folders tell what it wrote at no cost per row.
-            self._write(rows, "overwrite")
-            return {self._partition_in(name) for name in self._folders()}
+            self._write(rows, "overwrite", aligned)
+            return self.known_partitions()
         self._require_own()
-        seen = Observation()
-        self._write(rows, "overwrite", seen)
-        written = {partition for (partition,) in seen.get["partitions"]}
+        listed = F.collect_set(F.struct(self.partition_by)).alias("partitions")
+        seen = self._write(rows, "overwrite", aligned, listed)
+        written = {partition for (partition,) in seen["partitions"]}
         self.clear(set(partitions) - written)
         return written
 
-    def _write(self, rows: DataFrame, mode: str, seen: Observation | None = None) -> None:
-        logger.info("Writing %s (%s)", self.path, mode)
-        if self.is_new():
-            folders.create(self.spark, folders.join(self.path, OWNER_MARK))
+    def _gathered(self, rows: DataFrame, aligned: bool) -> DataFrame:
         spread_by = [] if self.partition_by == WHOLE_COLUMN else [self.partition_by]
+        return rows if aligned else rows.hint("rebalance", *spread_by)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+
+    def _write(self, rows: DataFrame, mode: str, aligned: bool = False, *figures: Column) -> dict:
+        """Write and count ``rows``, and return the values of the aggregates in ``figures``."""
+        logger.info("Writing %s (%s)", self.path, mode)
+        self._claim_if_new()
+        seen = Observation()
+        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows = self._gathered(rows, aligned).observe(seen, F.count("*").alias("rows"), *figures)
+            self._save(self._sorted(rows), self.path, mode)
+        observed = seen.get
+        self.tally[self.path] += observed["rows"]
+        return observed
+
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
         options = {
             "partitionOverwriteMode": "dynamic",
             "ignoreNullFields": "false",
             # With the default attempt id, a write would also commit what a killed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }
-        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows = rows.hint("rebalance", *spread_by)
-            if seen is not None:
-                partitions = F.collect_set(F.struct(self.partition_by)).alias("partitions")
-                rows = rows.observe(seen, partitions)
-            arranged = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-            arranged.write.save(self.path, self.file_format, mode, self.partition_by, **options)
+        rows.write.save(path, self.file_format, mode, self.partition_by, **options)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from earshot import schemas
-from earshot.schemas import LONG, TEXT, TIME, record
+from earshot.schemas import DATE, LONG, TEXT, TIME, record
 from earshot.sources import folders
 from earshot.sources.table import WHOLE_COLUMN, Table
 
@@ -24,6 +25,10 @@ COLUMN_DEFAULTS = {
     "received_date": "CAST(received_at AS DATE)",
     "message_id": "NULL",
     "change_id": "NULL",
+    "letter_status": "'open'",
+    "repairs": "0",
+    "repair_id": "NULL",
+    "closed_at": "NULL",
 }
 QUEUED_POSTS = record(schemas.RAW_POSTS, message_id=LONG)
 
@@ -37,9 +42,8 @@ def _table(
 ) -> property:
     def locate(warehouse: Warehouse) -> Table:
         path = folders.join(warehouse.root, folder)
-        return Table(
-            warehouse.spark, path, schema, partition_by, cluster_by, COLUMN_DEFAULTS, file_format
-        )
+        layout = (partition_by, cluster_by, COLUMN_DEFAULTS, file_format)
+        return Table(warehouse.spark, path, schema, *layout, warehouse.tally)
 
     return property(locate)
 
@@ -54,10 +58,14 @@ def _export(name: str, schema: T.StructType, file_format: str = "json") -> prope
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All stored tables, stream checkpoints and trained models below one root folder."""
+    """All stored tables, stream checkpoints and trained models below one root folder.
+
+    ``tally`` counts the rows written through this object, by the path of their table.
+    """
 
     spark: SparkSession
     root: str
+    tally: Counter[str] = field(default_factory=Counter, compare=False)
 
     raw_posts = _table("raw/raw_social_posts", QUEUED_POSTS, "ingestion_date")
     raw_rejects = _table(
@@ -65,8 +73,12 @@ class Warehouse:
         record(schemas.RAW_POSTS, unreadable_record=TEXT, reject_reason=TEXT, created_at=TIME),
     )
     dead_letters = _table(
-        "raw/dead_letters", record(schemas.POST_MESSAGES, reason=TEXT), "enqueued_date"
+        "raw/dead_letters",
+        record(record(schemas.POST_MESSAGES, reason=TEXT), schemas.LETTER_OUTCOME),
+        "enqueued_date",
     )
+    raw_purges = _table("raw/purges", record(kept_from=DATE))
+    restated_dates = _table("raw/dates_to_restate", record(ingestion_date=DATE))
     current_posts = _table("raw/current_posts", QUEUED_POSTS, "ingestion_date")
     replica_posts = _table("raw/replica_posts", schemas.RAW_POSTS, "ingestion_date")
     scored_posts = _table("raw/raw_sentiment_processed", schemas.SCORED_POSTS, "ingestion_date")
@@ -91,7 +103,11 @@ class Warehouse:
     platforms = _table("staging/staging_platforms", schemas.PLATFORM_MASTER)
 
     daily_sentiment = _mart("daily_brand_sentiment", schemas.DAILY_BRAND_SENTIMENT, "date_key")
-    hourly_sentiment = _mart("hourly_sentiment_trends", schemas.HOURLY_SENTIMENT, "date_key")
+    hourly_sentiment = _mart(
+        "hourly_sentiment_trends",
+        record(schemas.HOURLY_SENTIMENT, first_arrival=DATE, last_arrival=DATE),
+        "date_key",
+    )
     viral_content = _mart("viral_content", schemas.VIRAL_CONTENT, "post_date")
     anomalies = _mart("sentiment_anomalies", schemas.SENTIMENT_ANOMALIES, "detection_date")
     location_sentiment = _mart("location_sentiment", schemas.LOCATION_SENTIMENT, "date_key")
@@ -123,9 +139,11 @@ class Warehouse:
 
     live_hourly_sentiment = _table("live/hourly_sentiment", schemas.HOURLY_SENTIMENT, "date_key")
     first_posts = _table("live/first_posts", QUEUED_POSTS, "ingestion_date")
+    live_brand_days = _table("live/brand_days", schemas.LIVE_BRAND_DAYS, "date_key")
     live_dashboard = _table("live/dashboard", schemas.LIVE_DASHBOARD)
     viral_leaders = _table("live/viral_leaders", schemas.VIRAL_LEADERS)
     live_anomalies = _table("live/anomalies", schemas.LIVE_ANOMALIES, "processing_date")
+    live_posts = _table("live/analyzed_posts", schemas.ANALYSIS_POSTS, "run_date", "post_seq")
     live_action_items = _table("live/action_items", schemas.LIVE_ACTION_ITEMS, "run_date")
     open_attempts = _table("live/open_attempts", schemas.ATTEMPTS)
     stalled_attempts = _table("live/stalled_attempts", schemas.ATTEMPTS)

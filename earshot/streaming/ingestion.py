@@ -6,7 +6,7 @@ None of them holds state or a watermark: a late post is loaded under its own ing
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from uuid import NAMESPACE_URL, uuid5
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.clock import utc_now
+from earshot.jobs import marts, monitoring
 from earshot.operators.geography import parse_location
-from earshot.operators.landing import flag_misfits, with_arrival_defaults
+from earshot.operators.landing import flag_misfits, score_raw_posts, with_arrival_defaults
 from earshot.operators.messages import accepted_posts, dead_letters, decode_post_messages
 from earshot.operators.staging import inserted_posts, stage_posts, staging_rejects
 from earshot.plans.execution import cached, in_parallel
@@ -67,6 +68,32 @@ def ingest_post_messages(
     return start(messages, warehouse.checkpoint("ingest_post_messages"), write, cadence)
 
 
+def queue_to_warehouse(
+    warehouse: Warehouse, messages: DataFrame, cadence: str = EVERY_FIVE_MINUTES
+) -> StreamingQuery:
+    """The whole real-time path for a stream of queue messages, such as ``stream_messages`` opens.
+
+    Each batch is appended to the raw, processed and staging tables and their quarantines. Then the
+    daily mart, the rankings and the quality checks are redone for the dates that it staged.
+    """
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        with cached(decode_post_messages(batch)) as decoded:
+            raw = accepted_posts(decoded)
+            dates = stage_posts(raw).agg(F.collect_set("processing_date")).first()[0]
+            _append(
+                load_id,
+                (warehouse.dead_letters, dead_letters(decoded)),
+                (warehouse.raw_posts, raw),
+                (warehouse.scored_posts, score_raw_posts(raw)),
+                *_staging_loads(warehouse, (), raw),
+            )
+        if dates:
+            _update_days(warehouse, dates)
+
+    return start(messages, warehouse.checkpoint("queue_to_warehouse"), write, cadence)
+
+
 def stage_new_posts(
     warehouse: Warehouse, raw: DataFrame | None = None, cadence: str = EVERY_FIVE_MINUTES
 ) -> StreamingQuery:
@@ -85,11 +112,27 @@ def stage_change_feed(
 
 
 def _stage_batch(warehouse: Warehouse, keep: Sequence[str], raw: DataFrame, load_id: str) -> None:
-    _append(
-        load_id,
+    _append(load_id, *_staging_loads(warehouse, keep, raw))
+
+
+def _staging_loads(
+    warehouse: Warehouse, keep: Sequence[str], raw: DataFrame
+) -> list[tuple[Table, DataFrame]]:
+    return [
         (warehouse.staged_posts, parse_location(stage_posts(raw, keep))),
         (warehouse.staging_rejects, staging_rejects(raw)),
-    )
+    ]
+
+
+def _update_days(warehouse: Warehouse, dates: Sequence[date]) -> None:
+    staged = warehouse.staged_posts.read()
+
+    def rank() -> None:
+        marts.load_daily_sentiment(warehouse, staged, dates)
+        marts.load_brand_rankings(warehouse, warehouse.daily_sentiment.read(), dates)
+
+    grade = partial(monitoring.load_quality_metrics, warehouse, staged, dates)
+    in_parallel(warehouse.spark, [rank, grade])
 
 
 def _append(load_id: str, *loads: tuple[Table, DataFrame]) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.enrichment.replies import INSIGHTS, valid_answers
 from earshot.enrichment.triage import needs_action
-from earshot.functions.clock import time_literal, utc_now, within_days
+from earshot.functions.clock import time_literal, utc_now
 from earshot.operators.anomalies import flag_spikes
 from earshot.operators.audience import most_engaging
 from earshot.operators.executions import ATTEMPT_KEY, TIME_ALLOWED, attempt_progress
@@ -22,9 +22,10 @@ from earshot.operators.marts import brand_day, hourly_sentiment_trends
 from earshot.operators.messages import accepted_posts, decode_post_messages
 from earshot.operators.staging import stage_posts
 from earshot.operators.views import TOP_POSTS, WEEK, recent_brand_metrics
-from earshot.plans.scratch import materialize, measure
-from earshot.sources.warehouse import Warehouse
-from earshot.streaming.runner import EVERY_FIVE_MINUTES, start
+from earshot.plans.joins import lookup_join
+from earshot.plans.scratch import materialize, materialize_with, measure
+from earshot.sources.warehouse import UTC_NOW, Warehouse
+from earshot.streaming.runner import EVERY_FIVE_MINUTES, start, with_heartbeat
 
 
 def hourly_sentiment(
@@ -80,19 +81,21 @@ def brand_dashboard(
 ) -> StreamingQuery:
     """Keep each brand's past week current as raw posts land.
 
-    The state is one row per brand and day. Without ``as_of`` the week moves with the clock.
+    The state is one row per brand and day, and a batch emits only the rows that it changed.
+    Without ``as_of`` the week moves with the clock, and days that have left it are ignored.
     """
     raw = warehouse.raw_posts.stream() if raw is None else raw
+    first_day = F.date_sub(F.lit(as_of) if as_of else F.expr(UTC_NOW).cast("date"), WEEK)
 
-    def today() -> date:
-        return as_of or utc_now().date()
-
-    def write(days: DataFrame, _: str) -> None:
-        warehouse.live_dashboard.replace_all(recent_brand_metrics(days, today()))
+    def write(changed_days: DataFrame, _: str) -> None:
+        stored = warehouse.live_brand_days
+        stored.upsert(changed_days, ["date_key", "brand_name"])
+        week = recent_brand_metrics(stored.read(), as_of or utc_now().date())
+        warehouse.live_dashboard.replace_all(week)
 
     days = (
         stage_posts(raw)
-        .where(within_days(F.col("processing_date"), today(), WEEK))
+        .where(F.col("processing_date") >= first_day)
         .groupBy(*brand_day())
         .agg(
             F.count("*").alias("total_mentions"),
@@ -101,7 +104,7 @@ def brand_dashboard(
             F.avg("engagement_rate").alias("engagement_rate"),
         )
     )
-    return start(days, warehouse.checkpoint("brand_dashboard"), write, cadence, "complete")
+    return start(days, warehouse.checkpoint("brand_dashboard"), write, cadence, "update")
 
 
 def viral_leaders(
@@ -153,11 +156,9 @@ def action_items(
     """Open an item once a post and a reply that calls for action have arrived, in either order.
 
     The two streams are folded into one state row per post rather than joined, which would keep
-    every reply of a post instead of only the first that qualifies.
+    every reply of a post instead of only the first that qualifies. The state holds a date and a
+    verdict. The posts travel beside it into a stored table, from which an item takes its text.
     """
-    arrivals = posts.select(
-        "post_seq", F.struct(F.col("id").alias("post_id"), "text", "run_date").alias("post")
-    )
     verdict = F.struct(
         "reply_id",
         F.col("response_priority").alias("priority"),
@@ -167,17 +168,24 @@ def action_items(
     calls_for_action = valid_answers(replies, INSIGHTS).where(needs_action())
     verdicts = calls_for_action.select("post_seq", verdict.alias("verdict"))
     items = (
-        arrivals.unionByName(verdicts, allowMissingColumns=True)
+        posts.select("post_seq", "run_date")
+        .unionByName(verdicts, allowMissingColumns=True)
         .groupBy("post_seq")
-        .agg(F.min("post").alias("post"), F.min("verdict").alias("verdict"))
+        .agg(F.min("run_date").alias("run_date"), F.min("verdict").alias("verdict"))
         .dropna()
-        .select("post_seq", "post.*", "verdict.*")
     )
 
-    def write(changed_items: DataFrame, _: str) -> None:
-        warehouse.live_action_items.upsert(changed_items, ["run_date", "post_seq"])
+    def write(batch: DataFrame, load_id: str) -> None:
+        key, is_item = ["run_date", "post_seq"], F.col("verdict").isNotNull()
+        both, seen = materialize_with(batch, runs=F.collect_set(F.when(is_item, F.col("run_date"))))
+        warehouse.live_posts.append_once(both.where(~is_item), load_id)
+        changed = both.where(is_item).select(*key, "verdict.*")
+        with_text = lookup_join(warehouse.live_posts.read(seen["runs"]), changed, key)
+        opened = with_text.withColumnRenamed("id", "post_id").dropDuplicates(key)
+        warehouse.live_action_items.upsert(opened, key)
 
-    return start(items, warehouse.checkpoint("action_items"), write, cadence, "update")
+    both = posts.unionByName(items, allowMissingColumns=True)
+    return start(both, warehouse.checkpoint("action_items"), write, cadence, "update")
 
 
 def stalled_runs(
@@ -187,22 +195,21 @@ def stalled_runs(
     time_allowed: timedelta = TIME_ALLOWED,
     cadence: str = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
-    """Track the attempts in a stream of log entries that have not ended in the time allowed."""
+    """Track the attempts in a stream of log entries that have not ended in the time allowed.
+
+    A hung job logs nothing, so the deadlines are checked at every trigger, with or without entries.
+    """
 
     def write(changed_attempts: DataFrame, _: str) -> None:
         warehouse.open_attempts.upsert(changed_attempts, ATTEMPT_KEY, delete=~F.col("is_open"))
         report_stalled_attempts(warehouse, now or utc_now())
 
-    attempts = attempt_progress(log, time_allowed)
+    attempts = attempt_progress(with_heartbeat(log), time_allowed)
     return start(attempts, warehouse.checkpoint("stalled_runs"), write, cadence, "update")
 
 
 def report_stalled_attempts(warehouse: Warehouse, now: datetime) -> None:
-    """Store the open attempts whose deadline has passed.
-
-    Every batch of ``stalled_runs`` ends with this. Deadlines also pass while the log is silent,
-    so call it after a drain as well.
-    """
+    """Store the open attempts whose deadline has passed."""
     overdue = warehouse.open_attempts.read().where(F.col("deadline") <= time_literal(now))
     warehouse.stalled_attempts.replace_all(overdue)
 

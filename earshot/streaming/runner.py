@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.logic import is_true
-from earshot.plans.scratch import scratch_path
+from earshot.plans.scratch import scratch_path, scratch_scope
 from earshot.session import temporary_settings
 from earshot.sources.readers import stream_files
 
@@ -35,13 +35,15 @@ def start(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write``, with an id that is the same when the batch is retried.
 
-    After a stop Spark repeats the last unfinished batch, so ``write`` must be safe to repeat.
+    After a stop Spark repeats the last unfinished batch, so ``write`` must be safe to repeat. Its
+    scratch tables last for one batch.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # The query id belongs to the checkpoint, so a new checkpoint never reuses a load id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{number}")
+        with scratch_scope(batch.sparkSession):
+            write(batch, f"{query_id}-{number}")
 
     trigger = {"availableNow": True} if cadence == DRAIN else {"processingTime": cadence}
     spark = stream.sparkSession
@@ -56,6 +58,12 @@ def start(
         )
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """``stream`` with one row of nulls at every trigger, so batches run while it is silent."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return stream.unionByName(beats.select(), allowMissingColumns=True)
+
+
 def replay(
     rows: DataFrame,
     position: Column,

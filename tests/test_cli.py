@@ -1,9 +1,12 @@
 """The command line, from landing files to querying the views."""
 
+import json
+
 import pytest
 
 from earshot import schemas
 from earshot.cli import COMMANDS, main
+from earshot.operators.alerts import failure_alerts
 from tests.support import analysis_post, deliver, message, payload, post, rows, values
 
 
@@ -59,3 +62,23 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert rows(spark.read.parquet(out), "brand_name", "total_mentions") == [("Acme", 2)]
     assert warehouse.raw_posts.read().isEmpty()
     assert values(warehouse.run_reports.read(), "positive") == [1]
+    done = warehouse.execution_log.read().where("status = 'SUCCESS'")
+    records = dict(rows(done, "job_name", "records_processed"))
+    assert len(records) == 7 and (records["land"], records["purge-raw"]) == (1, 2)
+
+
+def test_a_command_that_fails_is_logged_and_raises_the_alert(warehouse, tmp_path):
+    with pytest.raises(Exception, match="absent"):
+        main(["analyze", "--input", str(tmp_path / "absent"), "--warehouse", warehouse.root])
+    log = warehouse.execution_log.read()
+    assert rows(log, "job_name", "status") == [("analyze", "FAILED"), ("analyze", "RUNNING")]
+    assert rows(warehouse.failure_outbox.read()) == rows(failure_alerts(log))
+
+
+def test_the_queue_can_come_in_another_format(warehouse, tmp_path):
+    queue = tmp_path / "queue"
+    queue.mkdir()
+    (queue / "messages.json").write_text(json.dumps(message(1, payload()), default=str))
+    source = ["--source", "json", "--option", f"path={queue}"]
+    main(["live-warehouse", *source, "--cadence", "drain", "--warehouse", warehouse.root])
+    assert rows(warehouse.rankings.read(), "brand_name", "overall_rank") == [("ACME", 1)]

@@ -1,13 +1,20 @@
 """The batch jobs change what they should and can be run again."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from earshot import schemas
 from earshot.jobs import marts, masters, monitoring, posts, refresh, retention
+from earshot.jobs.runs import Clock, RunLog
+from earshot.jobs.sql_access import publish_tables, run_sql
+from earshot.operators import quality
 from earshot.operators.marts import daily_brand_sentiment
+from earshot.operators.masters import after_standard_platforms
 from earshot.operators.retention import retain_execution_log, retain_raw_posts
+from earshot.sources.table import Table
+from earshot.sources.warehouse import Warehouse
 from tests.support import (
     NOON,
     TODAY,
@@ -209,7 +216,7 @@ def test_a_failed_refresh_is_logged_and_resumes_with_what_is_left(spark, warehou
         raw_frame(spark, [post("a", score=0.5), post("b", score=None), post(text=None)])
     )
     warehouse.brands.append(master_frame(spark, "Acme"))
-    log = monitoring.RunLog(warehouse, TODAY)
+    log = RunLog(warehouse, TODAY)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(marts, "load_viral_content", fail)
         refresh.refresh_warehouse(warehouse, TODAY)
@@ -248,3 +255,187 @@ def test_a_refresh_from_a_date_leaves_earlier_ones_alone_but_looks_back_at_them(
     refresh.refresh_warehouse(warehouse, TODAY, more, layers=[refresh.STAGING], resume=False)
     refresh.refresh_warehouse(warehouse, TODAY, more)
     assert values(warehouse.daily_sentiment.read([TODAY]), "total_mentions") == [2]
+
+
+def day_post(name, day, **fields):
+    return post(name, ingestion_date=june(day), **{"timestamp": datetime(2024, 6, day), **fields})
+
+
+LOADED = [
+    day_post("far", 2),
+    day_post("deleted", 5, brand="Gone"),
+    day_post("misdated", 10, timestamp=datetime(1970, 1, 1), score=0.1),
+    day_post("spoiled", 11, score=0.9, location="Town"),
+    day_post("rival", 11, brand="Rival", score=1.0, likes=9),
+    day_post("after", 12, score=0.5),
+    day_post("late", 13, timestamp=datetime(2024, 6, 10)),
+]
+CORRECTIONS = {
+    "deleted": None,
+    "rival": None,
+    "misdated": day_post("misdated", 10, score=0.1),
+    "spoiled": day_post("spoiled", 11, text=None),
+}
+CORRECTED = [kept for old in LOADED if (kept := CORRECTIONS.get(old["id"], old))]
+
+
+def contents(warehouse):
+    tables = refresh.refreshed_tables(warehouse)
+    return {name: rows(t.read().drop("created_at", "updated_at")) for name, t in tables.items()}
+
+
+@pytest.fixture(scope="module")
+def freshly_loaded(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("fresh")))
+    refresh.refresh_warehouse(warehouse, TODAY, raw_frame(spark, CORRECTED))
+    return contents(warehouse)
+
+
+@pytest.fixture(scope="module")
+def loaded_once(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    warehouse.raw_posts.append(raw_frame(spark, LOADED))
+    refresh.refresh_warehouse(warehouse, TODAY)
+    return warehouse.root
+
+
+@pytest.fixture
+def loaded(loaded_once, warehouse):
+    shutil.copytree(loaded_once, warehouse.root)
+    return warehouse
+
+
+def files_of(warehouse, day):
+    tables = refresh.refreshed_tables(warehouse).values()
+    return {file for t in tables for file in data_files(t.path) if str(day) in file.parent.name}
+
+
+@pytest.mark.parametrize("since", [None, june(5)])
+def test_a_reload_equals_a_fresh_load(spark, loaded, freshly_loaded, since):
+    early = files_of(loaded, june(2))
+    loaded.raw_posts.replace_all(raw_frame(spark, CORRECTED))
+    refresh.refresh_warehouse(loaded, TODAY, since=since, resume=False)
+    assert contents(loaded) == freshly_loaded
+    written = dict(rows(RunLog(loaded, TODAY).executions(), "job_name", "records_processed"))
+    assert written["score_raw_posts"] == len(CORRECTED) - (since is not None)
+    assert since is None or files_of(loaded, june(2)) == early
+
+
+def test_a_stopped_restatement_is_completed_and_then_changes_nothing(
+    spark, loaded, freshly_loaded, monkeypatch
+):
+    def fail(*_):
+        raise OSError("disk full")
+
+    records = [
+        {"change_id": at, "change_action": "INSERT" if new else "DELETE", **(new or {"id": name})}
+        for at, (name, new) in enumerate(CORRECTIONS.items())
+    ]
+    changes, early = frame(spark, schemas.POST_CHANGES, records), files_of(loaded, june(2))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(posts, "load_staging", fail)
+        refresh.restate_warehouse(loaded, changes, TODAY)
+    refresh.restate_warehouse(loaded, changes, TODAY)
+    assert contents(loaded) == freshly_loaded and files_of(loaded, june(2)) == early
+
+    restated = files_of(loaded, june(10))
+    refresh.restate_warehouse(loaded, changes, TODAY)
+    assert files_of(loaded, june(10)) == restated
+
+
+def test_a_refresh_keeps_the_history_of_purged_dates(loaded):
+    assert retention.purge_raw_posts(loaded, TODAY, days=26) == 1
+    refresh.refresh_warehouse(loaded, TODAY, layers=[refresh.STAGING], resume=False)
+    assert loaded.staged_posts.read().count() == len(LOADED)
+
+
+def test_sql_reads_every_stored_table_beside_the_views(spark, loaded):
+    joined = "SELECT count(*) FROM brand_rankings JOIN vw_brand_sentiment_trends USING (brand_name)"
+    assert run_sql(loaded, TODAY, joined).first()[0] > 0
+    names = publish_tables(loaded)
+    assert {*refresh.refreshed_tables(loaded), "staging_platforms", "execution_log"} <= set(names)
+    assert spark.table("staging_social_posts").count() == len(LOADED)
+
+
+def test_rechecking_a_layer_keeps_the_checks_of_the_others(spark, warehouse):
+    sound, unscored = raw_frame(spark, [post()]), raw_frame(spark, [day_post("a", 1, score=None)])
+    layers = {quality.RAW_TABLE: unscored, quality.STAGING_TABLE: staged_frame(spark, [post()])}
+    monitoring.check_layers(warehouse, layers, TODAY)
+    assert warehouse.quality_outbox.read().isEmpty()
+    undated = raw_frame(spark, [post(ingestion_date=None)])
+    monitoring.check_layers(warehouse, {quality.RAW_TABLE: sound.union(undated)}, TODAY)
+    assert rows(warehouse.quality_metrics.read(), "check_date", "table_name", "quality_status") == [
+        (TODAY, quality.RAW_TABLE, "FAIL"),
+        (TODAY, quality.STAGING_TABLE, "PASS"),
+    ]
+    assert values(warehouse.quality_outbox.read(), "alert_date") == [TODAY]
+
+
+def test_listed_platforms_complete_those_known_from_posts(spark, warehouse):
+    masters.load_platform_master(warehouse, raw_frame(spark, [post(platform="Reddit")]), NOON)
+    entries = [(" Zed", "blog"), ("zed", "chat"), (" ", "none"), ("TIKTOK", None)]
+    records = [
+        {"position": -at, "platform_name": name, "platform_type": kind}
+        for at, (name, kind) in enumerate(reversed(entries))
+    ]
+    listed = after_standard_platforms(spark, frame(spark, schemas.PLATFORM_LIST, records))
+    masters.load_platform_types(warehouse, listed, LATER)
+    again = masters.load_platform_types(warehouse, listed, LATER + timedelta(days=1))
+    assert set(values(again, "merge_action")) == {"unchanged"}
+    stored = rows(warehouse.platforms.read())
+    assert stored[0] == (1, "reddit", "forum", True, NOON)
+    assert stored[-2:] == [(7, "zed", "chat", True, LATER), (8, "tiktok", None, True, LATER)]
+
+
+def test_a_stopped_replay_loads_each_repaired_post_once(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    # Made-up messages, damaged on purpose.
+    broken = frame(spark, schemas.POST_MESSAGES, [message(at, "{") for at in (1, 2, 3)])
+    posts.merge_post_messages(warehouse, broken)
+    submitted = [(1, "replay", "{"), (1, "replay", '{"id": "a"}'), (1, "discard", None)]
+    submitted += [(2, "REPLAY", '{"id": "b"}'), (9, "replay", '{"id": "c"}'), (2, "discard", None)]
+    names = schemas.MESSAGE_REPAIRS.names
+    records = [dict(zip(names, (at, *repair, LATER))) for at, repair in enumerate(submitted)]
+    early, every = (frame(spark, schemas.MESSAGE_REPAIRS, some) for some in (records[:-1], records))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", stop)
+        posts.replay_dead_letters(warehouse, early)
+    assert [posts.replay_dead_letters(warehouse, r) for r in (early, every, every)] == [1, 1, 0]
+    assert rows(warehouse.raw_posts.read(), "id", "processing_timestamp") == [("a", LATER)]
+    letters = warehouse.dead_letters.read()
+    assert rows(letters, "message_id", "payload", "letter_status", "repairs") == [
+        (1, "{", "replayed", 2),
+        (2, "{", "discarded", 2),
+        (3, "{", "open", 0),
+    ]
+
+
+class SteppedClock(Clock):
+    moment = NOON + timedelta(minutes=1)
+
+    def now(self):
+        return self.moment
+
+    def wait(self, delay):
+        self.moment += delay
+
+
+def test_a_failed_job_is_retried_logged_whole_and_stops_no_other(warehouse):
+    cause, tries = "x" * 9000 + "root cause", iter([False, True])
+
+    def broken():
+        raise OSError(cause)
+
+    log = RunLog(warehouse, clock=SteppedClock())
+    jobs = {"sound": lambda: 7, "flaky": lambda: 3 if next(tries) else broken(), "broken": broken}
+    assert list(log.run_independently(jobs)) == ["broken"]
+    assert rows(log.executions(), "job_name", "attempts", "records_processed", "error_message") == [
+        ("broken", 2, 0, f"OSError: {cause}"),
+        ("flaky", 2, 3, None),
+        ("sound", 1, 7, None),
+    ]
+    polls = rows(warehouse.failure_outbox.read().selectExpr("minute(poll_time)", "failed_runs"))
+    assert polls == [(5, 2), (10, 2), (15, 1)]

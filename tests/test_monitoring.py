@@ -75,8 +75,10 @@ def test_a_failure_fires_the_polls_of_its_day_within_ten_minutes(spark, warehous
     )
 
     assert alerts.failure_alert(log, minutes(11)).isEmpty()
+    for seconds_late in (0, 2, 20):
+        monitoring.raise_failure_alerts(warehouse, log, minutes(5) + timedelta(0, seconds_late))
     monitoring.raise_failure_alerts(warehouse, log, minutes(10))
-    assert warehouse.failure_outbox.read().count() == 1
+    assert rows(warehouse.failure_outbox.read(), "poll_time") == [(minutes(5),), (minutes(10),)]
     monitoring.raise_failure_alerts(warehouse, log)
     fired = rows(warehouse.failure_outbox.read(), "poll_time", "failed_runs")
     assert fired == [(minutes(count), 1) for count in (0, 5, 10, 65, 70)]

@@ -7,6 +7,7 @@ import pytest
 from earshot.jobs.posts import load_staging
 from earshot.operators.landing import score_raw_posts
 from earshot.operators.messages import accepted_posts, decode_post_messages
+from earshot.operators.staging import newest_values
 from earshot.operators.views import platform_analysis
 from earshot.queries import analysis, brands, ingestion, views
 from earshot.queries.snapshot import raw_posts, staged_posts
@@ -42,6 +43,25 @@ def test_copies_of_a_post_are_combined_before_the_only_shuffle(snapshot):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")
 
 
+def test_choosing_versions_for_a_few_columns_shuffles_no_text(snapshot):
+    plan = plan_of(newest_values(staged_posts(*snapshot), ["brand_mentioned", "sentiment_score"]))
+    assert plan.count("Exchange") == 1 and "post_text" not in plan
+
+
+def test_posts_stored_by_date_are_staged_without_a_shuffle(spark, warehouse, monkeypatch):
+    plans, save = {}, Table._save
+
+    def save_and_note(table, rows, *arguments):
+        plans[table.path] = plan_of(rows)
+        save(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_save", save_and_note)
+    warehouse.raw_posts.append(raw_frame(spark, [post()]))
+    load_staging(warehouse, warehouse.raw_posts.read(), aligned=True)
+    assert "Exchange" in plans[warehouse.raw_posts.path]
+    assert "Exchange" not in plans[warehouse.staged_posts.path]
+
+
 @pytest.mark.parametrize(
     "query", [views.top_viral_content, brands.top_brand_authors, analysis.model_sentiment]
 )

@@ -148,3 +148,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_setting_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.earshot.overlapping"
+    first, second = (temporary_settings(spark, {key: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None

@@ -2,13 +2,16 @@
 
 import csv
 import json
+import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from earshot import schemas
+from earshot.functions.clock import utc_now
 from earshot.operators.anomalies import sentiment_baselines
+from earshot.plans.scratch import scratch_path
 from earshot.sources.readers import messages_from_kafka, stream_files
 from earshot.streaming import ingestion, live
 from earshot.streaming.runner import DRAIN
@@ -193,6 +196,7 @@ def test_the_live_dashboard_averages_whole_days(warehouse, arrive):
     for delivery in deliveries:
         drain(live.brand_dashboard(warehouse, arrive(schemas.RAW_POSTS, *delivery), TODAY, DRAIN))
     assert rows(warehouse.live_dashboard.read()) == [("ACME", 0.5, 3, 0.75, 0.0)]
+    assert warehouse.live_brand_days.partitions() == {june(23), TODAY}
 
 
 def test_a_displaced_leader_returns_only_with_a_higher_value(warehouse, arrive):
@@ -224,7 +228,7 @@ def test_queued_posts_are_flagged_against_the_stored_norm(spark, warehouse, arri
     assert flagged == [(1, "positive_spike"), (3, "negative_spike")]
 
 
-def test_an_item_opens_whichever_side_comes_first(warehouse, arrive):
+def test_an_item_opens_whichever_side_comes_first(spark, warehouse, arrive):
     urgent, calm = insight(response_priority="high"), insight(requires_response="true")
     deliveries = [
         ([analysis_post(1), analysis_post(3)], [reply(20, 2, urgent), reply(31, 3, urgent)]),
@@ -241,6 +245,9 @@ def test_an_item_opens_whichever_side_comes_first(warehouse, arrive):
         (2, 20),
         (3, 30),
     ]
+    assert set(values(warehouse.live_action_items.read(), "text")) == {"a post"}
+    state = spark.read.format("statestore").load(warehouse.checkpoint("action_items"))
+    assert "text" not in state.schema.simpleString()
 
 
 def test_attempts_stall_as_time_passes_and_clear_when_a_timely_end_turns_up(warehouse, arrive):
@@ -272,6 +279,51 @@ def test_attempts_stall_as_time_passes_and_clear_when_a_timely_end_turns_up(ware
     assert stalled() == ["slow", "young"]
 
 
+def test_a_running_stream_reports_a_stall_while_the_log_is_silent(warehouse, arrive, monkeypatch):
+    log = arrive(schemas.EXECUTION_LOG, entry("hung", "RUNNING", start_time=utc_now()))
+    query = live.stalled_runs(warehouse, log, cadence="200 milliseconds")
+
+    def await_batch(number):
+        give_up = time.monotonic() + 120
+        while not query.lastProgress or query.lastProgress["batchId"] < number:
+            assert query.isActive and time.monotonic() < give_up
+            time.sleep(0.1)
+
+    try:
+        await_batch(0)
+        assert warehouse.stalled_attempts.rows_written == 0
+        monkeypatch.setattr(live, "utc_now", lambda: utc_now() + timedelta(hours=2))
+        await_batch(query.lastProgress["batchId"] + 2)
+    finally:
+        query.stop()
+    assert warehouse.stalled_attempts.rows_written > 0
+
+
+def test_a_stream_frees_its_scratch_tables_after_each_batch(spark, warehouse, arrive):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    for number in range(2):
+        queue = arrive(schemas.POST_MESSAGES, message(number, payload()))
+        live.hourly_sentiment(warehouse, queue, DRAIN).awaitTermination()
+    assert set(scratch.iterdir()) == before
+
+
+def test_the_queue_reaches_the_marts_once_and_a_late_post_corrects_a_trend(warehouse, arrive):
+    deliveries = [
+        [message(1, payload("a", score=0.5)), message(2, "cut {")],
+        [message(3, payload("b", score=0.9), datetime(2024, 6, 1)), message(4, payload(text=None))],
+    ]
+    for delivery in deliveries:
+        queue = arrive(schemas.POST_MESSAGES, *delivery)
+        drain(ingestion.queue_to_warehouse(warehouse, queue, DRAIN))
+    daily = rows(warehouse.daily_sentiment.read(), "date_key", "total_mentions", "sentiment_trend")
+    assert daily == [(june(1), 1, "stable"), (TODAY, 1, "declining")]
+    assert values(warehouse.rankings.read([TODAY]), "rank_change") == [0]
+    assert values(warehouse.quality_metrics.read(), "total_records") == [1, 1]
+    appended = "raw_posts", "scored_posts", "dead_letters", "staging_rejects"
+    assert [getattr(warehouse, name).read().count() for name in appended] == [3, 3, 1, 1]
+
+
 def test_kafka_records_become_messages_with_distinct_ordered_ids(spark):
     sent = NOON.replace(tzinfo=UTC)
     records = spark.createDataFrame(
