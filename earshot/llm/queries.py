@@ -21,6 +21,7 @@ from earshot.sources import folders
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
+TOKEN_STORE_SETTING = "spark.earshot.tokenStore"
 SOURCE_WEIGHTS = (5, 2, 1)
 COPY_THRESHOLD = 0.85
 FOLDS = 5
@@ -40,11 +41,12 @@ def store_and_check_tokens(
 ) -> DataFrame:
     """Write a token store and read back each document's offset, length and checksum.
 
-    Without ``path`` the store lasts as long as the Spark application. The tokenizer's folder
-    defaults to the environment variable ``TOKENIZER_DIR``.
+    ``path`` defaults to the session's ``TOKEN_STORE_SETTING``. Without either, the store lasts as
+    long as the Spark application. The tokenizer's folder defaults to the environment variable
+    ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
-    path = path or scratch_path(spark, "tokens")
+    path = path or spark.conf.get(TOKEN_STORE_SETTING, None) or scratch_path(spark, "tokens")
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_store(documents, path, tokenizer, END_ID)
     stored = read_token_store(spark, path)

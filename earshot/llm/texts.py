@@ -63,7 +63,7 @@ def buffers(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
     wide = values.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return bounds - bounds[0], data[bounds[0] : bounds[-1]]
+    return bounds - bounds[0], (data or pa.py_buffer(b""))[bounds[0] : bounds[-1]]
 
 
 def list_array(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
