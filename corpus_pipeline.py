@@ -6,13 +6,21 @@ so a lost executor costs only part of one stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm.decontamination import drop_contaminated
 from earshot.llm.near_duplicates import drop_near_duplicates
 from earshot.llm.quality_rules import drop_low_quality
-from earshot.llm.queries import read_table, standard_mix, store_and_check_tokens
+from earshot.llm.queries import (
+    TOKEN_STORE_SETTING,
+    read_table,
+    standard_mix,
+    store_and_check_tokens,
+)
 from earshot.plans.scratch import materialize
+from earshot.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and keep its token store."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the token store")
+    args = parser.parse_args()
+    spark = build_session(settings={TOKEN_STORE_SETTING: args.out})
+    run(spark, args.data).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
