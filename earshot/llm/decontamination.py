@@ -27,7 +27,7 @@ NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen
 """.split()
-UNIT_SYMBOLS = "% ° $ € £ ¥ mm cm m km ft mg g kg lb lbs oz ml l sec min h hr mph kph kw kwh".split()
+UNIT_SYMBOLS = "% ° $ € £ ¥ mm cm m km ft mg g kg lb lbs oz ml l sec min h hr mph kph kwh".split()
 UNIT_NAMES = """
     millimeter centimeter meter metre kilometer kilometre inch inches foot feet yard mile acre gram
     kilogram ton ounce pound milliliter liter litre gallon cup second minute hour day week month

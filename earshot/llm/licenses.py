@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot.llm.columns import with_fields
 from earshot.llm.license_templates import EVIDENCE, TEMPLATES, LicenseTemplate

@@ -16,7 +16,7 @@ from earshot.llm import sql
 from tests.support import assert_same_rows, frame, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
-FUNCTION_WORDS = {"en": "the of and to a in is that".split(), "de": "der die und den von zu".split()}
+FUNCTION_WORDS = {"en": "the of and to a in is that", "de": "der die und den von zu"}
 # Names that the operators use for their results and their working columns.
 CLASHING = "row kept SCORE size start matches host text_key entry words id node a.b".split()
 
@@ -42,7 +42,7 @@ def prose(count: int, seed: int, lang: str = "en") -> str:
     """Sentences in which about a third of the words are function words."""
     rng = random.Random(-seed - 1)
     words = [
-        rng.choice(FUNCTION_WORDS[lang]) if rng.random() < 0.35 else word
+        rng.choice(FUNCTION_WORDS[lang].split()) if rng.random() < 0.35 else word
         for word in coined_words(count, seed)
     ]
     return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, count, 12))

@@ -43,7 +43,8 @@ def benchmark(spark, *items):
 
 def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, any_size):
     texts = (f"{prose(40, 1)} {text} {prose(40, 2)}" for text, _ in CASES.values())
-    flagged = flag_contamination(documents(spark, texts), benchmark(spark, (7, ITEM), (8, SHORT_ITEM)))
+    items = benchmark(spark, (7, ITEM), (8, SHORT_ITEM))
+    flagged = flag_contamination(documents(spark, texts), items)
     changed = flagged.selectExpr("doc_id", "get(matches, 0).changed_slots").orderBy("doc_id")
     found = {name: row[1] for name, row in zip(CASES, changed.collect())}
     assert found == {name: slots for name, (_, slots) in CASES.items()}

@@ -30,7 +30,8 @@ def test_sources_are_interleaved_up_to_their_capped_targets(spark, any_size):
     targets = {row.source: row.target for row in report}
     budget = sum(len(text) // 2 for _, text, *_ in records)
     share = (budget - 3 * sizes["B"]) / 8
-    assert targets == pytest.approx({"B": 3 * sizes["B"], "a": 2 * share, "é": share, None: 5 * share})
+    expected = {"B": 3 * sizes["B"], "a": 2 * share, "é": share, None: 5 * share}
+    assert targets == pytest.approx(expected)
 
     served = Counter()
     for row in stream:

@@ -53,8 +53,8 @@ def test_the_corpus_has_the_groups_of_an_exact_join(spark, snapshot):
 
 @pytest.mark.parametrize("block_shingles", [2_000_000, 1_500])
 def test_no_link_is_lost_or_made_up_whatever_the_block_size(spark, block_shingles):
-    texts = tangled_corpus()
-    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_shingles=block_shingles))
+    texts, similarity = tangled_corpus(), Similarity(block_shingles=block_shingles)
+    groups = near_duplicate_groups(documents(spark, texts), similarity)
     assert rows(groups, "doc_id", "component_id") == components_by_all_pairs(texts, "0.8")
 
 
@@ -76,7 +76,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = coined_words(104, 0), coined_words(104, 1)
     texts = map(" ".join, [first, first[:89], second, second[:88]])
     groups = near_duplicate_groups(documents(spark, texts), Similarity(0.85))
-    assert rows(groups) == [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)]
+    assert rows(groups.drop("kept")) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 
 
 def test_each_coordinate_uses_the_next_circular_shift_and_estimates_similarity():

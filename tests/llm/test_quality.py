@@ -40,7 +40,8 @@ CASES = [
 
 
 def test_counts_match_sql_on_the_corpus_and_on_awkward_texts(spark, snapshot, tmp_path):
-    rng, pieces = random.Random(6), [*"ab# \n\n\t\r\0\x1cé😀\N{NO-BREAK SPACE}", "a b ", "longerword "]
+    rng = random.Random(6)
+    pieces = [*"ab# \n\n\t\r\0\x1cé😀\N{NO-BREAK SPACE}", "a b ", "longerword "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(90))) for _ in range(500)]
     documents(spark, [*texts, None, "x " * 6]).toPandas().to_parquet(tmp_path / "documents.parquet")
     for folder in (snapshot, str(tmp_path)):
@@ -77,11 +78,11 @@ def test_without_a_reference_the_base_rules_decide(spark):
 
 
 def test_the_classifier_is_accurate_on_held_out_documents(spark, snapshot):
-    scored = queries.quality_scores(spark, snapshot)
-    labelled = scored.where("held_out").join(queries.read_table(spark, snapshot, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, snapshot).where("held_out")
+    labelled = scored.join(queries.read_table(spark, snapshot, "labels"), "doc_id")
     pairs = rows(labelled, "quality", "predicted")
     for label in (0, 1):
-        assert np.mean([predicted == label for quality, predicted in pairs if quality == label]) > 0.85
+        assert np.mean([guess == label for quality, guess in pairs if quality == label]) > 0.85
 
 
 def test_scores_are_the_posterior_of_two_shrunken_gaussians(spark):

@@ -30,7 +30,9 @@ SHAPES = {
     "Anna Quorley met Dr. Velm. Quorley and Anna left Velm.": (
         r"([A-Z]\w+) ([A-Z]\w+) met Dr\. ([A-Z]\w+)\. \2 and \1 left \3\."
     ),
-    "Иван Зурбаков и Ольга Зурбакова": r"[А-Я][а-яё]+ [А-Я][а-я]+[вн] и [А-Я][а-я]+[ая] [А-Я][а-я]+а",
+    "Иван Зурбаков и Ольга Зурбакова": (
+        r"[А-Я][а-яё]+ [А-Я][а-я]+[вн] и [А-Я][а-я]+[ая] [А-Я][а-я]+а"
+    ),
 }
 CLEAN = ["Version 1.2.3.4.5 of 2024-06-30 costs 1,250.00. The key: patience. Annapolis, @home"]
 

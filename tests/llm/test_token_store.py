@@ -1,4 +1,4 @@
-"""Token ids are those of the tokenizer, and come back from ORC files that can be skipped through."""
+"""Token ids are those of the tokenizer, and come back from indexed ORC files."""
 
 import os
 import random
@@ -55,7 +55,8 @@ def test_odd_rows_are_all_stored_with_null_ids_first(spark, tmp_path, tokenizer_
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
     ordered = [ODD_DOCUMENTS[-1], *ODD_DOCUMENTS[:-1]]
     ids = plain_ids(tokenizer_file, [text or "" for _, text, *_ in ordered])
-    assert [(row.doc_id, row.ids) for row in stored] == [(d[0], one) for d, one in zip(ordered, ids)]
+    assert [row.doc_id for row in stored] == [doc_id for doc_id, *_ in ordered]
+    assert [row.ids for row in stored] == ids
     assert [row.start for row in stored] == list(accumulate(map(len, ids[:-1]), initial=0))
     with pytest.raises(Exception, match="already exists"):
         write_token_store(odd_documents(spark), str(tmp_path), tokenizer_file, queries.END_ID)
