@@ -50,7 +50,7 @@ def load_staging(
 def load_scored_posts(
     warehouse: Warehouse, raw: DataFrame, dates: Collection[Partition] = (), aligned: bool = False
 ) -> None:
-    """Score ``raw`` with the word lists, replacing its dates and ``dates`` in the processed table."""
+    """Like ``load_staging``, for the processed table: ``raw`` scored by the word lists."""
     warehouse.scored_posts.replace(score_raw_posts(raw), dates, aligned)
 
 

@@ -1,10 +1,10 @@
 """Discussion themes found without a language model and without labels.
 
 Posts are too short and too formulaic for a topic model over all their words, which finds turns of
-phrase rather than subjects. The two differ in order: the words of a phrase always stand the same way
-round, whereas related subjects come up together in either order. So terms that meet both ways, far
-more often than by chance, are linked, and each connected group is a theme. This needs no grammar
-and works in any script.
+phrase rather than subjects. The two differ in order: the words of a phrase always stand the same
+way round, whereas related subjects come up together in either order. So terms that meet both ways,
+far more often than by chance, are linked, and each connected group is a theme. This needs no
+grammar and works in any script.
 
 Everything is learned from distinct texts, in which a word counts once, so that neither a flood
 of copies nor one long rant can make a theme.

@@ -100,7 +100,7 @@ def _priority(node: str, sweep: int) -> Column:
 
 
 def _block_roots(edges: DataFrame, sweep: int) -> DataFrame:
-    """For each partition of ``edges`` and each of its nodes, the lowest-hashed node linked to it."""
+    """For each node of each partition of ``edges``, the lowest-hashed node linked to it."""
 
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)

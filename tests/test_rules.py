@@ -60,7 +60,7 @@ def test_without_a_list_the_default_brands_are_found_in_their_order(spark, brand
     assert not found.requires_response
 
 
-@pytest.mark.parametrize("way", ["in tasks", "by join", "from a list"])
+@pytest.mark.parametrize("way", ["in tasks", "by shards", "from a list"])
 def test_every_way_of_matching_finds_what_a_plain_search_does(spark, way):
     names = ["ab", "AB", "aba", "b", "a.b", "%_", " ab", "É😀", "İ", "", "abababab", "(a+"]
     rng = random.Random(3)
@@ -68,7 +68,7 @@ def test_every_way_of_matching_finds_what_a_plain_search_does(spark, way):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(200)]
     texts += [None, "b", "b"]
     brands = names if way == "from a list" else master_frame(spark, *names)
-    limit = 3 if way == "by join" else 100
+    limit = 3 if way == "by shards" else 100
     found = with_known_brands(posts_of(spark, texts), F.col("text"), brands, limit).collect()
     assert len(found) == len(texts)
     for row in found:
