@@ -2,6 +2,9 @@
 
 Each stage's result is written as Parquet to the cluster's shared folder and read back by the next,
 so a lost executor costs only part of one stage.
+
+Every stage takes null, empty and very long texts, nulls in other columns, repeated rows and an
+empty table. All but the last return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,27 +27,27 @@ from earshot.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read like prose."""
+    """Keep the documents that read like prose. Null and empty texts go; repeated rows agree."""
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the lowest id of each group of near copies, once. Rows without words or an id stay."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the snapshot's benchmark."""
+    """Keep the documents that hold no item of the benchmark, as null and empty texts never do."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once, or repeated with its id."""
+    """Each document as often as the mix takes it, under its own id. One without words goes."""
     return standard_mix(docs).take(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the token ids, and return each stored row's offset, length and checksum."""
+    """Store each row's ids, for a null text just the end id; return offset, length and checksum."""
     return store_and_check_tokens(docs)
 
 
