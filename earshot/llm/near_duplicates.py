@@ -142,14 +142,12 @@ def _linked_roots(
 ) -> DataFrame:
     """Each linked set's ``digest`` and ``root``, the smallest id that its links reach."""
     threshold = Fraction(similarity.threshold).limit_denominator(10_000)
-
-    def sets_of(chosen: DataFrame) -> DataFrame:
-        return sketch(lookup_join(texts, chosen.drop("crowded"), ["node"]), True)
-
-    calm, crowded = candidates.where("NOT crowded"), candidates.where("crowded")
-    roots = jaccard.verify_tiles(sets_of(calm), ["component"], threshold).select("digest", "root")
-    if not crowded.isEmpty():
-        roots = roots.union(
-            jaccard.verify_crowd(sets_of(crowded), threshold, similarity.block_shingles)
-        )
+    sets = sketch(lookup_join(texts, candidates, ["node"]), True)
+    has_crowds = not candidates.where("crowded").isEmpty()
+    if has_crowds:
+        sets = materialize(sets)
+    roots = jaccard.verify_tiles(sets.where("NOT crowded"), ["component"], threshold).drop("node")
+    if has_crowds:
+        crowds = jaccard.verify_crowd(sets.where("crowded"), threshold, similarity.block_shingles)
+        roots = roots.union(crowds)
     return roots.groupBy("digest").agg(F.min("root").alias("root"))

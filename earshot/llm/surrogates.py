@@ -2,7 +2,7 @@
 
 Each different entity of the corpus gets one keyed surrogate of its own kind and format. All its
 mentions get that one, which preserves coreference. No two entities get the same, and none gets a
-value that the corpus really holds, which preserves distinctness. Only mentions are shuffled.
+value that the corpus really holds, which preserves distinctness.
 """
 
 from __future__ import annotations
