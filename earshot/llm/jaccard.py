@@ -1,11 +1,12 @@
 """Exact Jaccard verification of candidate groups, whatever their size.
 
-The input is a table of sets: ``node``, ``digest``, ``size``, ``shingles`` and ``bands``. A task
-verifies one bounded tile of them and returns a spanning forest of its links, never their pairs.
+The input is a table of sets: ``node``, ``digest``, ``size`` and ``shingles``. A task verifies
+one bounded tile of them and returns a spanning forest of its links, never their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -19,7 +20,7 @@ from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import running_total
 from earshot.plans.scratch import materialize
 
-SET_COLUMNS = ("node", "digest", "size", "shingles", "bands")
+SET_COLUMNS = ("node", "digest", "size", "shingles")
 # What a set costs a task besides its shingles, counted in shingles.
 SET_OVERHEAD = 64
 
@@ -67,7 +68,7 @@ def verify_crowd(sets: DataFrame, threshold: Fraction, block_shingles: int) -> D
     with their family's centre. What remains is cut into blocks, and two blocks meet in a tile only
     if their sizes allow a link that is not known yet.
     """
-    carried = [F.first(name).alias(name) for name in ("size", "shingles", "bands")]
+    carried = [F.first(name).alias(name) for name in ("size", "shingles")]
     distinct = sets.groupBy("digest").agg(F.min("node").alias("least"), *carried)
     sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(_compared_with_centres(_families(sets, threshold), sets, threshold))
@@ -154,20 +155,55 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return placed.join(tiles, ["family", "block"]).select("family", "left", "right", "node")
 
 
+class _Intersections:
+    """The exact sizes of the intersections among a tile's sets.
+
+    A set is stored by how it differs from the consensus, the shingles that most sets have: those of
+    them that it lacks, and the others that it shares. Near copies differ little, so the index from
+    differences to sets has short lists even where an index of shingles would list every set.
+    """
+
+    def __init__(self, sizes: np.ndarray, shingles: np.ndarray) -> None:
+        count = len(sizes)
+        owners = np.repeat(np.arange(count), sizes)
+        _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        is_shared, is_usual = holders[numbers] > 1, 2 * holders[numbers] > count
+        self.shared = np.bincount(owners[is_shared], minlength=count)
+
+        consensus = np.flatnonzero(2 * holders > count)
+        lacks = np.ones((count, len(consensus)), bool)
+        lacks[owners[is_usual], np.searchsorted(consensus, numbers[is_usual])] = False
+        self._consensus, self._lacking = len(consensus), lacks.sum(axis=1)
+
+        lackers, lacked = np.nonzero(lacks)
+        sets = np.concatenate([lackers, owners[is_shared & ~is_usual]])
+        differences = np.concatenate([consensus[lacked], numbers[is_shared & ~is_usual]])
+        self._by_set = self._index(sets, differences, count)
+        self._by_difference = self._index(differences, sets, len(holders))
+
+    def of(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles the set ``one`` has in common with each of ``others``."""
+        agreeing = self._by_difference(self._by_set(np.array([one])))
+        agreements = np.bincount(agreeing, minlength=len(self.shared))[others]
+        return self._consensus - self._lacking[one] - self._lacking[others] + agreements
+
+    @staticmethod
+    def _index(keys: np.ndarray, values: np.ndarray, count: int) -> Callable:
+        """A lookup from some of the keys to all their values."""
+        lengths = np.bincount(keys, minlength=count)
+        firsts, ordered = np.cumsum(lengths) - lengths, values[np.argsort(keys)]
+        return lambda wanted: ordered[ranges(firsts[wanted], lengths[wanted])]
+
+
 def _link(members: pa.Table, threshold: Fraction) -> np.ndarray:
     """Label the sets of a tile so that those joined by a chain of verified links agree.
 
-    Two sets are intersected only if they share a band, are not yet connected, and each has enough
-    shingles that occur elsewhere in the tile.
+    Two sets are intersected only if they are not yet connected, and each has enough shingles that
+    occur elsewhere in the tile.
     """
     sizes = members["size"].to_numpy()
-    bands = members["bands"].combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
-    shingles = members["shingles"].combine_chunks().flatten().to_numpy()
-    _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_shared = holders[numbers] > 1
-    numbers = numbers[is_shared]
-    shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-    firsts = np.cumsum(shared) - shared
+    common = _Intersections(sizes, members["shingles"].combine_chunks().flatten().to_numpy())
+    shared = common.shared
 
     def enough(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
@@ -176,20 +212,13 @@ def _link(members: pa.Table, threshold: Fraction) -> np.ndarray:
     # Sets with the least of their own come first: they link the most, and spare later comparisons.
     hopeful = hopeful[np.argsort((sizes - shared)[hopeful])]
     labels = np.arange(len(sizes))
-    held = np.zeros(len(holders), bool)
     for position, one in enumerate(hopeful[:-1]):
         others = hopeful[position + 1 :]
         others = others[labels[others] != labels[one]]
         others = others[enough(np.minimum(shared[others], shared[one]), sizes[others] + sizes[one])]
-        others = others[(bands[others] == bands[one]).any(axis=1)]
-        if not len(others):
-            continue
-        own, lengths = numbers[firsts[one] : firsts[one] + shared[one]], shared[others]
-        held[own] = True
-        hits = held[numbers[ranges(firsts[others], lengths)]]
-        held[own] = False
-        overlaps = np.add.reduceat(hits, np.cumsum(lengths) - lengths, dtype=np.int64)
-        merged = np.zeros(len(sizes), bool)
-        merged[labels[others[enough(overlaps, sizes[others] + sizes[one])]]] = True
-        labels[merged[labels]] = labels[one]
+        if len(others):
+            linked = others[enough(common.of(one, others), sizes[others] + sizes[one])]
+            merged = np.zeros(len(sizes), bool)
+            merged[labels[linked]] = True
+            labels[merged[labels]] = labels[one]
     return labels

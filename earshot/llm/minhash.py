@@ -17,6 +17,7 @@ UNIVERSE = 1 << 20
 SHINGLES_PER_STEP = 512
 
 SKETCH = "size long, digest binary, bands array<long>"
+FULL_SET = "size long, digest binary, shingles array<long>"
 
 
 def bands_needed(threshold: float, rows_per_band: int, miss_probability: float) -> int:
@@ -44,6 +45,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
+def full_sets(texts: pa.Array, width: int) -> pa.Array:
+    """``FULL_SET`` for each text: its set's size, a 128-bit digest of it, and the set itself."""
+    sets = list(shingle_sets(texts, width))
+    bounds = np.cumsum([0, *map(len, sets)])
+    return _described(sets, shingles=list_array(bounds, np.concatenate(sets)))
+
+
 class CirculantMinHash:
     """Two permutations stand in for one per coordinate.
 
@@ -70,19 +78,18 @@ class CirculantMinHash:
                 np.minimum(signature, values.min(axis=0), out=signature)
         return least
 
-    def sketches(self, texts: pa.Array, with_shingles: bool) -> pa.Array:
+    def sketches(self, texts: pa.Array) -> pa.Array:
         """``SKETCH`` for each text: its set's size, a 128-bit digest of it and a key per band."""
         sets = list(shingle_sets(texts, self.width))
-        sizes = np.array([len(shingles) for shingles in sets], np.int64)
         banded = self.signatures(sets).reshape(len(sets), self.bands, self.rows_per_band)
         keys = np.tile(np.arange(1, self.bands + 1, dtype=np.uint64) * GOLDEN, (len(sets), 1))
         for row in range(self.rows_per_band):
             keys = mix(keys + banded[:, :, row].astype(np.uint64))
-        columns = {
-            "size": sizes,
-            "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            "bands": list_array(np.arange(len(sets) + 1) * self.bands, keys.view(np.int64).ravel()),
-        }
-        if with_shingles:
-            columns["shingles"] = list_array(np.append(0, np.cumsum(sizes)), np.concatenate(sets))
-        return pa.record_batch(columns).to_struct_array()
+        bounds = np.arange(len(sets) + 1) * self.bands
+        return _described(sets, bands=list_array(bounds, keys.view(np.int64).ravel()))
+
+
+def _described(sets: list[np.ndarray], **more: pa.Array) -> pa.Array:
+    sizes = pa.array(map(len, sets), pa.int64())
+    digests = pa.array([xxhash.xxh3_128_digest(one.tobytes()) for one in sets], pa.binary())
+    return pa.record_batch({"size": sizes, "digest": digests, **more}).to_struct_array()

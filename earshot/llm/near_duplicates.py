@@ -7,16 +7,16 @@ each full set travels once, to the task that verifies its group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import jaccard
 from earshot.llm.columns import packed, unpacked
-from earshot.llm.minhash import SKETCH, CirculantMinHash, bands_needed
+from earshot.llm.minhash import FULL_SET, SKETCH, CirculantMinHash, bands_needed, full_sets
 from earshot.llm.texts import once_per_worker, per_text
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import materialize, materialize_with
@@ -54,16 +54,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     id, which is kept and has no component. Long texts are compared whole. Rows that repeat an id
     each get a result, by their own text. Other columns are ignored, and no rows give none.
     """
-    sketch = _sketcher(documents, similarity)
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sketches = materialize(sketch(texts, False))
+    sketches = _sketches(texts, similarity)
     comparable = sketches.where(F.col("node").isNotNull() & (F.col("size") > 0))
     classes = materialize(
         comparable.groupBy("digest").agg(
             F.min("node").alias("node"), F.count("*").alias("rows"), F.first("bands").alias("bands")
         )
     )
-    roots = _linked_roots(texts, _candidates(classes, comparable, similarity), sketch, similarity)
+    roots = _linked_roots(texts, _candidates(classes, comparable, similarity), similarity)
 
     components = (
         classes.join(roots, "digest", "left")
@@ -103,25 +102,19 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(survivors)
 
 
-# Replaces the column ``text`` by its sketch, with or without the full set of shingles.
-Sketcher = Callable[[DataFrame, bool], DataFrame]
-
-
-def _sketcher(documents: DataFrame, similarity: Similarity) -> Sketcher:
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     rows_per_band = similarity.rows_per_band
     bands = bands_needed(similarity.threshold, rows_per_band, similarity.miss_probability)
     # The two permutations take 8 MB, whatever the corpus.
     hasher = once_per_worker(
-        documents.sparkSession,
+        texts.sparkSession,
         CirculantMinHash(similarity.shingle_words, bands, rows_per_band, similarity.seed),
     )
-
-    def sketch(rows: DataFrame, with_shingles: bool) -> DataFrame:
-        fields = f"{SKETCH}, shingles array<long>" if with_shingles else SKETCH
-        made = per_text(lambda texts: hasher.value.sketches(texts, with_shingles), fields, "text")
-        return rows.withColumn("text", made).select("*", "text.*").drop("text")
-
-    return sketch
+    sketch = per_text(lambda part: hasher.value.sketches(part), SKETCH, "text")
+    try:
+        return materialize(texts.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
+    finally:
+        hasher.destroy()
 
 
 def _candidates(classes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,12 +130,12 @@ def _candidates(classes: DataFrame, sketches: DataFrame, similarity: Similarity)
     return lookup_join(members.drop("load"), crowds, ["component"], "left").fillna(False)
 
 
-def _linked_roots(
-    texts: DataFrame, candidates: DataFrame, sketch: Sketcher, similarity: Similarity
-) -> DataFrame:
+def _linked_roots(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked set's ``digest`` and ``root``, the smallest id that its links reach."""
     threshold = Fraction(similarity.threshold).limit_denominator(10_000)
-    sets = sketch(lookup_join(texts, candidates, ["node"]), True)
+    full_set = per_text(partial(full_sets, width=similarity.shingle_words), FULL_SET, "text")
+    fetched = lookup_join(texts, candidates, ["node"]).withColumn("set", full_set)
+    sets = fetched.select(*candidates.columns, "set.*")
     has_crowds = not candidates.where("crowded").isEmpty()
     if has_crowds:
         sets = materialize(sets)
