@@ -68,6 +68,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All finish before a failure is raised."""
+    actions = list(actions)
+    if len(actions) == 1:
+        # In the caller's thread, an interrupt reaches an action that never ends by itself.
+        return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Many tiny jobs never repay the time of the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         # A zone with an odd offset and daylight saving shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
