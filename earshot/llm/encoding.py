@@ -15,9 +15,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from earshot.llm.texts import buffers, list_array
 
-# These bound a worker's memory of encoded pieces to about 150 MB.
-MAX_REMEMBERED = 1_000_000
-MAX_REMEMBERED_BYTES = 32
+# A worker remembers encoded pieces up to this size: about half a million words.
+REMEMBERED_BYTES = 24 << 20
+LONGEST_JOINED_WORD = 64
 PIECES_PER_CALL = 128
 
 LETTER = bytes(bytes([code]).isalpha() for code in range(256))
@@ -43,7 +43,7 @@ class Encoder:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self._token_bytes = np.zeros(0, int)
-        self._remembered: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """For each text, its 32-bit ids followed by ``end_id``."""
@@ -54,8 +54,7 @@ class Encoder:
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]
         ).dictionary_encode()
-        encoded = pa.array(self._packed_ids(pieces.dictionary), pa.large_binary())
-        piece_bounds, packed = buffers(encoded.take(pieces.indices))
+        piece_bounds, packed = buffers(self._packed_ids(pieces.dictionary).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, offsets)] // 4
         ids = np.insert(np.frombuffer(packed, np.int32), bounds[1:], end_id)
         return list_array(bounds + np.arange(len(bounds)), ids)
@@ -75,22 +74,31 @@ class Encoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED:
-            self._remembered.clear()
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._remembered.get, pieces)), object)
-        new = np.equal(packed, None)
-        short = pc.binary_length(distinct).to_numpy() <= MAX_REMEMBERED_BYTES
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        while self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            # The pieces that were met first are the frequent ones.
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        new = np.ones(len(distinct), bool)
+        new[places[known]] = False
+
+        short = pc.binary_length(distinct).to_numpy() <= LONGEST_JOINED_WORD
         is_word = pc.match_substring_regex(distinct, LEADS_WORD).to_numpy(zero_copy_only=False)
         joinable = short & is_word & self._cuts_are_safe
-        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
-            positions = np.flatnonzero(new & chosen)
-            for start in range(0, len(positions), PIECES_PER_CALL):
-                asked = positions[start : start + PIECES_PER_CALL]
-                packed[asked] = np.array(encode(pieces[asked].tolist()), object)
-        self._remembered.update(zip(pieces[new & short], packed[new & short]))
-        return packed.tolist()
+        words, others = np.flatnonzero(new & joinable), np.flatnonzero(new & ~joinable)
+        encoded = []
+        for positions, encode in ((words, self._encode_joined), (others, self._encode_each)):
+            asked = distinct.take(positions).to_numpy(zero_copy_only=False).tolist()
+            for start in range(0, len(asked), PIECES_PER_CALL):
+                encoded += encode(asked[start : start + PIECES_PER_CALL])
+
+        learned, rows = np.concatenate([words, others]), np.empty(len(distinct), int)
+        rows[places[known]], rows[learned] = known, len(self._pieces) + np.arange(len(learned))
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(learned)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        return self._ids.take(rows)
 
     def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
         texts = [piece.decode() for piece in pieces]

@@ -15,8 +15,9 @@ from earshot.llm.mixing import Mix, cycling_weights, plan_mix
 from earshot.llm.near_duplicates import Similarity, near_duplicate_groups
 from earshot.llm.quality_rules import judge_quality
 from earshot.llm.surrogates import replace_personal_data
-from earshot.llm.token_store import ids_checksum, read_token_store, write_token_store
-from earshot.plans.scratch import scratch_path
+from earshot.llm.token_store import SMALL_BATCHES, ids_checksum, read_token_store, write_token_store
+from earshot.plans.scratch import materialize, scratch_path
+from earshot.session import temporary_settings
 from earshot.sources import folders
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -50,7 +51,8 @@ def store_and_check_tokens(
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_store(documents, path, tokenizer, END_ID)
     stored = read_token_store(spark, path)
-    return stored.withColumn("ids_crc32", ids_checksum(F.col("ids"))).drop("ids")
+    with temporary_settings(spark, SMALL_BATCHES):
+        return materialize(stored.withColumn("ids_crc32", ids_checksum(F.col("ids"))).drop("ids"))
 
 
 def standard_mix(documents: DataFrame) -> Mix:

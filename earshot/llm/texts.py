@@ -56,6 +56,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end]
+        # Arrow's allocator would otherwise keep what the slice has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:

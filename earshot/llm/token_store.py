@@ -28,12 +28,15 @@ from earshot.llm.offsets import (
     with_start,
 )
 from earshot.llm.texts import once_per_worker, slices
+from earshot.session import temporary_settings
 from earshot.sources import folders
 
 TOKENS = f"doc_id long, n_tokens long, ids array<int>, {SHARD_COLUMNS}"
 SHARDS = "shard int, shard_size long, shard_start long"
 # The more text is encoded at once, the more of its words are repeats.
 ENCODED_BYTES = 2 << 20
+# A batch is held outside the heap, by both the executor and its worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODED_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -103,7 +106,8 @@ def write_token_store(
         lambda batches: with_shard_offsets(encoded(batches), "n_tokens"), TOKENS
     )
     try:
-        tokens.write.options(**layout.options()).orc(folders.join(path, "tokens"))
+        with temporary_settings(spark, SMALL_BATCHES):
+            tokens.write.options(**layout.options()).orc(folders.join(path, "tokens"))
     finally:
         encoder.destroy()
     shard_starts(_tokens(spark, path), "n_tokens").write.orc(folders.join(path, "shards"))

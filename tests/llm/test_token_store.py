@@ -31,7 +31,7 @@ def plain_ids(file, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_pieces_never_changes_an_id(tokenizer_file, name, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_REMEMBERED", 500)
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 20_000)
     spaces = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{EM SPACE}"]
     pieces = [*spaces, *"aé1.'語я😀€\0", "'s", "ll", "The", "<|endoftext|>"]
     rng, file = random.Random(1), tokenizer_file.with_name(name)
