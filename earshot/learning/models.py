@@ -201,7 +201,7 @@ def _fit_on_text(
         regParam=(lasso + RIDGE_PENALTY) * label_unit,
         elasticNetParam=lasso / (lasso + RIDGE_PENALTY),
     )
-    features = text_features()
+    features = text_features(counts["texts"])
     texts = spread(weighted) if counts["texts"] > FEW_TEXTS else weighted
     vectors = PipelineModel(features).transform(texts).select("features", "label", "count")
     with cached(vectors):
