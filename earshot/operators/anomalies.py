@@ -12,7 +12,7 @@ from earshot.functions.clock import hour_number, hour_start, within_days
 from earshot.functions.logic import first_label, is_finite, rounds_up_to
 from earshot.operators.staging import deduplicate_posts, latest_versions
 from earshot.plans.joins import lookup_join
-from earshot.plans.scratch import Measured, materialize
+from earshot.plans.scratch import Measured, measure
 
 BASELINE_DAYS = 30
 SPIKE_DEVIATIONS = 3.0
@@ -60,12 +60,10 @@ def sentiment_anomalies(
 ) -> DataFrame:
     """Recent posts that are spikes against the baseline of their brand's recent posts."""
     scored = recent_scored_posts(staged, as_of, days)
-    spikes = materialize(flag_spikes(scored, sentiment_baselines(scored), z))
-    versions = lookup_join(
-        _recent(staged, as_of, days), spikes.select("post_id"), ["post_id"], "semi"
-    )
+    spikes = measure(flag_spikes(scored, sentiment_baselines(scored), z))
+    versions = lookup_join(_recent(staged, as_of, days), spikes, ["post_id"], "semi")
     return (
-        spikes.join(deduplicate_posts(versions).select("post_id", "post_text"), "post_id")
+        spikes.rows.join(deduplicate_posts(versions).select("post_id", "post_text"), "post_id")
         .withColumn("anomaly_id", F.concat("post_id", F.lit(f"@{as_of}")))
         .withColumn("detection_date", F.lit(as_of))
         .select(*schemas.SENTIMENT_ANOMALIES.names)

@@ -15,7 +15,7 @@ from earshot.functions.text import brand_key, longer_than
 from earshot.plans.execution import built_once
 from earshot.plans.joins import lookup_join
 from earshot.plans.ranking import greatest_per_key
-from earshot.plans.scratch import materialize_with
+from earshot.plans.scratch import BYTES_PER_FIELD, Measured, materialize, materialize_with
 
 # The raw columns that a staged post needs, with the reason given when one is missing.
 REQUIRED = {
@@ -132,12 +132,16 @@ def latest_versions(staged: DataFrame, *columns: str) -> DataFrame:
     tie and differ in one of ``columns``.
     """
     names = ["post_id", *VERSION_ORDER, *columns]
-    newest, counts = materialize_with(newest_values(staged, columns), ties=F.count_if("tied"))
-    settled = newest.where(~F.col("tied")).select(*names)
-    if not counts["ties"]:
+    tied, id_bytes = F.col("tied"), F.octet_length("post_id") + BYTES_PER_FIELD
+    newest, ties = materialize_with(
+        newest_values(staged, columns), count=F.count_if(tied), size=F.sum(F.when(tied, id_bytes))
+    )
+    settled = newest.where(~tied).select(*names)
+    if not ties["count"]:
         return settled
-    contested = lookup_join(staged, newest.where("tied").select("post_id"), ["post_id"], "semi")
-    return settled.union(deduplicate_posts(contested).select(*names))
+    tied_ids = Measured(newest.where(tied).select("post_id"), ties["count"], ties["size"])
+    contested = lookup_join(staged, tied_ids, ["post_id"], "semi")
+    return settled.union(materialize(deduplicate_posts(contested).select(*names)))
 
 
 def newest_values(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
