@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.columns import whole_text, with_fields
@@ -92,23 +92,17 @@ def fit_references(
     """
     vocabulary = Vocabulary(common_words)
     classes = len(CHARACTER_CLASSES)
-    tallies = (
+    median = F.percentile("step", 0.5, F.col("amount")).alias("median")
+    languages = (
         documents.select(whole_text("lang").alias("lang"), whole_text("text").alias("text"))
         .mapInArrow(
             lambda batches: _tally(batches, vocabulary, rules),
             "lang string, bin long, step long, amount long",
         )
-        .groupBy("lang", "bin", "step")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    one_bin = Window.partitionBy("lang", "bin")
-    upper_half = 2 * F.sum("amount").over(one_bin.orderBy("step")) >= F.sum("amount").over(one_bin)
-    languages = (
-        tallies.withColumn("upper_step", F.when(upper_half, F.col("step")))
         .groupBy("lang", "bin")
-        .agg(F.min("upper_step").alias("median"), F.sum("amount").alias("total"))
+        .agg(median, F.sum("amount").alias("total"))
         .groupBy("lang")
-        .agg(F.collect_list(F.array("bin", "median", "total")).alias("bins"))
+        .agg(F.collect_list(F.struct("bin", "median", "total")).alias("bins"))
         .orderBy("lang")
         .take(MAX_LANGUAGES + 1)
     )
