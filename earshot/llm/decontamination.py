@@ -3,7 +3,7 @@
 Numbers, names and units become typed placeholders, so a question keeps its template when its
 parameters are changed. Windows of the template are hashed and joined with those of the benchmark.
 Where windows line up, the slots must be filled consistently: what the item calls by one name, the
-document must call by one name too. The corpus is not shuffled, only the windows that hit.
+document must call by one name too. Only windows that pass a Bloom filter leave their task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from earshot.llm.columns import packed, text_key, unpacked, whole_text
 from earshot.plans.execution import evaluate_once
 from earshot.plans.joins import lookup_join
-from earshot.plans.scratch import materialize_with
+from earshot.plans.scratch import materialize, materialize_with
 
 # Kana and Han characters, which are written without spaces and count as a word each.
 UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -37,6 +37,11 @@ UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
 # These change along with a name, but not one to one, so they are masked without being slots.
 PRONOUNS = "he she him her his hers himself herself".split()
 
+# The Bloom filter of the benchmark's windows has at most so many 64-bit cells. With 25 million keys
+# in it, about one in fifty other windows still passes.
+FILTER_CELLS = 1 << 22
+FILTER_BITS_PER_KEY = 4
+
 SLOTS = ("<number>", "<unit>", "<name>")
 MATCHES = "array<struct<item_id long, matched_words int, coverage double, changed_slots int>>"
 
@@ -174,9 +179,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         _in_window("words").alias("found"),
         _window_key("template", matching).alias("key"),
     )
-    # The bare keys of even a large benchmark fit a broadcast; its details meet only the hits.
-    hits = lookup_join(windows, index.select("key").distinct(), ["key"], "semi")
-    alignments = _consistent_alignments(lookup_join(hits, index, ["key"]), matching)
+    hits = lookup_join(materialize(_possibly_among(windows, index)), index, ["key"])
+    alignments = _consistent_alignments(hits, matching)
 
     def covered(start: Column) -> Column:
         return F.sequence(start, start + F.col("item.width") - 1)
@@ -197,6 +201,17 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
 
 
+def _possibly_among(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``windows`` whose ``key`` passes a Bloom filter of ``index``, which loses no match."""
+    cell = F.pmod("key", F.lit(FILTER_CELLS))
+    # A shift uses the lowest six bits of its distance, so each bit is chosen by six of the key's.
+    bits = (f"shiftleft(1L, int(key >> {58 - 6 * n}))" for n in range(FILTER_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(cells), passes, "semi")
+
+
 def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     """Group the hits of a text and an item by their offset, and test each group's slot values."""
 
