@@ -1,7 +1,7 @@
 """Brand figures by day and by hour.
 
 Posts are aggregated first. Windows only ever run over the aggregates, where a brand has one row
-per date and a date one row per brand, however many posts either holds.
+per date. Brand tags are free text, so the brands of a date are ranked in ranges if they are many.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions.logic import comparable, first_label
 from earshot.functions.sentiment import LABELS, label_counts
+from earshot.plans.joins import lookup_join
+from earshot.plans.ranking import rank_rows, rows_per_task
+from earshot.plans.scratch import measure
 
 # The platforms that have a column of their own in the daily mart.
 COUNTED_PLATFORMS = ("twitter", "reddit", "instagram")
@@ -103,28 +106,31 @@ def with_rank_change(ranks: DataFrame) -> DataFrame:
 
 def daily_ranks(daily: DataFrame) -> DataFrame:
     """The part of ``brand_rankings`` that each date's own rows decide."""
-    same_day = Window.partitionBy("ranking_date")
     criteria = {
         "sentiment_rank": comparable(F.col("avg_sentiment_score")),
         "engagement_rank": F.col("total_engagement"),
         "mention_volume_rank": F.col("total_mentions"),
     }
-    ranks = {
-        name: F.rank().over(same_day.orderBy(value.desc_nulls_last())).cast("long")
-        for name, value in criteria.items()
-    }
-    places = sum(F.col(name) for name in criteria)
-    brands = F.count("*").over(same_day)
-    return (
-        daily.withColumnRenamed("date_key", "ranking_date")
-        .withColumns(ranks)
-        .withColumns(
-            {
-                "overall_rank": F.rank().over(same_day.orderBy(places)).cast("long"),
-                "composite_score": (len(ranks) * (brands + 1) - places) / (len(ranks) * brands),
-            }
-        )
-        .select("ranking_date", "brand_name", "overall_rank", *ranks, "composite_score")
+    figures = ["brand_name", "avg_sentiment_score", "total_engagement", "total_mentions"]
+    stored = measure(daily.select(F.col("date_key").alias("ranking_date"), *figures))
+    places, brands = sum(F.col(name) for name in criteria), F.col("count")
+    orders = {name: value.desc_nulls_last() for name, value in criteria.items()}
+    orders["overall_rank"] = places
+
+    if stored.count <= rows_per_task(daily):
+        same_day = Window.partitionBy("ranking_date")
+        ranked = stored.rows.withColumn("count", F.count("*").over(same_day))
+        for name, order in orders.items():
+            ranked = ranked.withColumn(name, F.rank().over(same_day.orderBy(order)).cast("long"))
+    else:
+        sizes = stored.rows.groupBy("ranking_date").count()
+        ranked = lookup_join(stored.rows, sizes, ["ranking_date"])
+        for name, order in orders.items():
+            ranked = rank_rows(ranked, ["ranking_date"], [order], name, "brand_name")
+
+    composite = (len(criteria) * (brands + 1) - places) / (len(criteria) * brands)
+    return ranked.select(
+        "ranking_date", "brand_name", "overall_rank", *criteria, composite.alias("composite_score")
     )
 
 

@@ -15,6 +15,7 @@ from earshot.functions.clock import within_days
 from earshot.functions.logic import comparable, first_label
 from earshot.functions.sentiment import sentiment_band
 from earshot.functions.text import brand_key
+from earshot.plans.ranking import rank_rows
 
 WEEK, MONTH = 7, 30
 # A brand-day counts as high above this mean score and this mean engagement.
@@ -85,16 +86,14 @@ def brand_sentiment_trends(daily: DataFrame, as_of: date, days: int = MONTH) ->
     """Each brand's change from its previous day in the period, and its place among that day's."""
     mean = F.col("avg_sentiment_score")
     history = Window.partitionBy("brand_name").orderBy("date_key")
-    same_day = Window.partitionBy("date_key").orderBy(
-        comparable(mean).desc_nulls_first(), "brand_name"
-    )
-    return (
+    changes = (
         _recent(daily, "date_key", as_of, days)
         .select("brand_name", "date_key", mean, "total_mentions")
         .withColumn("prev_sentiment", F.lag(mean).over(history))
         .withColumn("sentiment_change", mean - F.col("prev_sentiment"))
-        .withColumn("daily_rank", F.row_number().over(same_day).cast("long"))
     )
+    order = [comparable(mean).desc_nulls_first(), F.col("brand_name")]
+    return rank_rows(changes, ["date_key"], order, "daily_rank", "brand_name")
 
 
 def engagement_quadrants(daily: DataFrame, as_of: date, days: int = WEEK) -> DataFrame:
@@ -134,16 +133,10 @@ def platform_metrics(staged: DataFrame, as_of: date, days: int = WEEK) -> DataFr
 def platform_analysis(staged: DataFrame, as_of: date, days: int = WEEK) -> DataFrame:
     """``platform_metrics`` ranked by sentiment within each platform and within each brand."""
     order = comparable(F.col("avg_sentiment")).desc_nulls_first()
-    scopes = {
-        "sentiment_rank_on_platform": "platform",
-        "platform_rank_for_brand": "brand_mentioned",
-    }
-    return platform_metrics(staged, as_of, days).withColumns(
-        {
-            name: F.rank().over(Window.partitionBy(scope).orderBy(order)).cast("long")
-            for name, scope in scopes.items()
-        }
-    )
+    pairs = platform_metrics(staged, as_of, days)
+    pairs = rank_rows(pairs, ["platform"], [order], "sentiment_rank_on_platform", "brand_mentioned")
+    own_platforms = Window.partitionBy("brand_mentioned").orderBy(order)
+    return pairs.withColumn("platform_rank_for_brand", F.rank().over(own_platforms).cast("long"))
 
 
 def top_viral_content(

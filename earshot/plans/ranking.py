@@ -1,4 +1,4 @@
-"""Top rows, running totals and exact percentiles per group, with no group in a single task."""
+"""Top rows, ranks, running totals and exact percentiles, with no group in a single task."""
 
 from __future__ import annotations
 
@@ -95,6 +95,45 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), name)
 
 
+def rank_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, identity: str
+) -> DataFrame:
+    """``rank`` for groups and ties of any size. Nothing is stored, so the plan can be a view.
+
+    The rows are cut into equal ranges of the sort order, which ``identity`` lets end amid a tie,
+    and each range is ranked by itself. Only two envoys of a range meet those of the others, to
+    learn how many rows precede it: one of its first tie and one of its last. ``identity`` must be
+    unique in a group, so that a task that is run again picks the same envoys.
+    """
+    rank, last, weight = F.col(name), F.col("_last"), F.col("_weight")
+    piece = Window.partitionBy(*keys, "_slice")
+    envoys = Window.partitionBy(*keys, "_home")
+
+    def rows_before(column: str) -> Column:
+        earlier = envoys.orderBy(column).rangeBetween(Window.unboundedPreceding, -1)
+        return F.sum(weight).over(earlier)
+
+    stands_for = F.when(rank == last, F.col("_size") - last + 1).when(rank == 1, last - 1)
+    # The first tie of a range may have begun in an earlier one.
+    before_tie = F.max(F.when(rank == 1, F.col("_before_tie"))).over(piece)
+    before = F.when(rank == 1, before_tie).otherwise(F.max("_before_slice").over(piece))
+    return (
+        rows.repartitionByRange(*keys, *order, identity)
+        .withColumn("_slice", F.spark_partition_id())
+        .select(
+            "*",
+            F.rank().over(piece.orderBy(*order)).alias(name),
+            F.row_number().over(piece.orderBy(*order, identity)).alias("_number"),
+        )
+        .withColumns({"_last": F.max(rank).over(piece), "_size": F.count("*").over(piece)})
+        .withColumn("_weight", F.when(rank == F.col("_number"), stands_for))
+        .withColumn("_home", F.when(weight.isNull(), F.col("_slice")))
+        .withColumn("_tie", F.rank().over(envoys.orderBy(*order)))
+        .withColumns({"_before_tie": rows_before("_tie"), "_before_slice": rows_before("_slice")})
+        .select(*rows.columns, (rank + F.coalesce(before, F.lit(0))).alias(name))
+    )
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -94,7 +94,7 @@ def test_the_dashboard_lists_unscored_brands_first(spark):
     assert [row.brand_name for row in dashboard.collect()] == ["B", "C", "A"]
 
 
-def test_ties_share_a_rank_and_a_missing_mean_leads_only_on_platforms(spark):
+def test_ties_share_a_rank_and_a_missing_mean_leads_only_on_platforms(spark, any_size):
     scores = {"A": None, "B": 0.5, "C": 0.5, "D": 0.25}
     staged = staged_frame(spark, [post(brand=name, score=score) for name, score in scores.items()])
     on_platform = views.platform_analysis(staged, TODAY)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from earshot.plans import graphs, joins, ranking, scratch
@@ -61,6 +62,24 @@ def test_measuring_counts_rows_and_the_bytes_of_their_text(spark):
     assert scratch.measure(wide.where("false")).size_in_bytes == 0
 
 
+@pytest.mark.parametrize("ranges", ["1", "5", "40"])
+def test_ranks_in_ranges_equal_those_of_one_window(spark, numbers, ranges):
+    odd = [("hot", -at, value) for at, value in enumerate([None, float("nan"), -0.0] * 9, 1)]
+    given, order = table(spark, NUMBERS, numbers + odd), F.desc_nulls_first("value")
+    plain = given.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(order)))
+    with temporary_settings(spark, {**NO_REPLANNING, "spark.sql.shuffle.partitions": ranges}):
+        found = rows(ranking.rank_rows(given, ["key"], [order], "rank", "id"), "id", "rank")
+    assert found == rows(plain, "id", "rank")
+
+
+def test_one_large_tie_is_ranked_by_several_tasks(spark):
+    tied = spark.range(8000).select("id", *((F.col("id") * 0).alias(n) for n in ("key", "value")))
+    with temporary_settings(spark, NO_REPLANNING):
+        ranked = ranking.rank_rows(tied, ["key"], [F.col("value")], "rank", "id")
+        loads = Counter(rows(ranked.select("rank", F.spark_partition_id())))
+    assert {rank for rank, _ in loads} == {1} and max(loads.values()) < 4000
+
+
 @pytest.mark.parametrize("threshold", ["1000", "1"])
 def test_top_per_group(spark, numbers, threshold):
     with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
