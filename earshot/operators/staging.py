@@ -125,23 +125,25 @@ def deduplicate_posts(staged: DataFrame) -> DataFrame:
     return greatest_per_key(staged, ["post_id"], [*VERSION_ORDER, *tie_breaks]).select(*names)
 
 
-def latest_versions(staged: DataFrame, *columns: str) -> DataFrame:
+def latest_versions(staged: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """``deduplicate_posts`` for those who need only the id, ``VERSION_ORDER`` and ``columns``.
 
-    Only these are shuffled. Whole rows are compared just for the rare posts whose newest versions
-    tie and differ in one of ``columns``.
+    Only these are shuffled, with the ``derived`` ones, such as a hash of the text. Whole rows are
+    compared just for the rare posts whose newest versions tie and differ in one of them.
     """
-    names = ["post_id", *VERSION_ORDER, *columns]
+    names = ["post_id", *VERSION_ORDER, *columns, *derived]
     tied, id_bytes = F.col("tied"), F.octet_length("post_id") + BYTES_PER_FIELD
     newest, ties = materialize_with(
-        newest_values(staged, columns), count=F.count_if(tied), size=F.sum(F.when(tied, id_bytes))
+        newest_values(staged.withColumns(derived), [*columns, *derived]),
+        count=F.count_if(tied),
+        size=F.sum(F.when(tied, id_bytes)),
     )
     settled = newest.where(~tied).select(*names)
     if not ties["count"]:
         return settled
     tied_ids = Measured(newest.where(tied).select("post_id"), ties["count"], ties["size"])
-    contested = lookup_join(staged, tied_ids, ["post_id"], "semi")
-    return settled.union(materialize(deduplicate_posts(contested).select(*names)))
+    winners = deduplicate_posts(lookup_join(staged, tied_ids, ["post_id"], "semi"))
+    return settled.union(materialize(winners.withColumns(derived).select(*names)))
 
 
 def newest_values(staged: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from earshot.operators import (
     anomalies,
     audience,
     baselines,
+    bursts,
     correlation,
     geography,
     market,
@@ -18,7 +19,14 @@ from earshot.operators import (
     signals,
     sketches,
 )
-from earshot.queries.snapshot import TODAY, brand_master, fresh_warehouse, raw_posts, staged_posts
+from earshot.queries.snapshot import (
+    TODAY,
+    brand_master,
+    fresh_warehouse,
+    posts_of_both_collectors,
+    raw_posts,
+    staged_posts,
+)
 
 
 def share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +94,16 @@ def copied_post_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return signals.copied_post_campaigns(staged_posts(spark, folder))
 
 
+def copy_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs in which five or more authors posted one wording, with no pause of over an hour."""
+    return bursts.copy_bursts(posts_of_both_collectors(spark, folder))
+
+
+def copy_adjusted_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's volume and sentiment as collected, and with each burst of copies as one post."""
+    return bursts.copy_adjusted_sentiment(posts_of_both_collectors(spark, folder))
+
+
 def fastest_rising_posts(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """Each brand's five posts that gained engagement the fastest during the past week."""
     return signals.fastest_rising_posts(raw_posts(spark, folder), as_of)

@@ -51,6 +51,12 @@ def staged_posts(spark: SparkSession, folder: str) -> DataFrame:
     return stage_posts(raw_posts(spark, folder))
 
 
+def posts_of_both_collectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw posts and those that the keyword search found, staged on the fly."""
+    searched = Inputs(spark, folder).read("searched_posts")
+    return stage_posts(raw_posts(spark, folder).unionByName(searched))
+
+
 def brand_master(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's brand master."""
     return Inputs(spark, folder).read("brand_master")

@@ -17,6 +17,7 @@ INPUT_SCHEMAS = {
     "post_messages": schemas.POST_MESSAGES,
     "message_repairs": schemas.MESSAGE_REPAIRS,
     "post_changes": schemas.POST_CHANGES,
+    "searched_posts": schemas.RAW_POSTS,
     "analysis_posts": schemas.ANALYSIS_POSTS,
     "model_replies": schemas.MODEL_REPLIES,
     "execution_log": schemas.EXECUTION_LOG,
