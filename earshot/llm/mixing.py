@@ -82,9 +82,11 @@ class Mix:
         offset in the stream, by which a consumer can sort.
         """
         keyed = packed(documents, entry=_entry())
-        if not self.entries.where(F.col("rows") > 1).isEmpty():
-            by_content = F.min_by("row", F.to_json("row"))
-            keyed = keyed.groupBy("entry").agg(by_content.alias("row"))
+        repeated = measure(self.entries.where(F.col("rows") > 1).select("entry"))
+        if repeated.count:
+            copies = lookup_join(keyed, repeated, ["entry"], "semi")
+            once = copies.groupBy("entry").agg(F.min_by("row", F.to_json("row")).alias("row"))
+            keyed = lookup_join(keyed, repeated, ["entry"], "anti").unionByName(once)
         taken = lookup_join(keyed, self.stream.select("entry", "start"), ["entry"])
         return unpacked(taken, {start: F.col("start")} if start else None)
 
