@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.llm.person_names import GIVEN_NAMES, TITLES
+from earshot.llm.person_names import ACADEMIC_TITLES, GENDERED_TITLES, GIVEN_NAMES, TITLES
 
 BEGIN, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -16,10 +16,28 @@ SECRET_LEAD = r"""(?i:token|secret|password|passwd|key)["']?[ \t]{0,3}[:=][ \t]{
 SECRET_PREFIX = r"AKIA|gh[opsu]_|sk[-_]|xox[abp]-"
 HAS_DIGIT = r"(?=[A-Za-z_+/-]{0,64}+\d)"
 
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|LU",
+    21: "CH",
+    22: "DE|GB|IE",
+    24: "CZ|ES|RO|SE",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+IBAN = "|".join(rf"(?:{of})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, of in IBAN_COUNTRIES.items())
+HEXTET = r"(?::\p{XDigit}{1,4})"
+
 # In order of precedence. Card numbers are found by their shape: a mistyped one is private too.
 SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip_address": rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)",
+    "ipv6_address": rf"[23]\p{{XDigit}}{{3}}(?:{HEXTET}{{7}}|{HEXTET}{{1,5}}:{HEXTET}{{1,5}})",
+    "bank_account": rf"(?=[A-Z]{{2}}\d)(?:{IBAN})",
     "card": r"\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": (
@@ -51,6 +69,13 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{BEGIN}(?:"), choices, F.lit(f"){END}"))
 
 
+def titled_given_names(text: Column, gender: str) -> Column:
+    """The names in ``text`` that stand between a title of ``gender`` and a further name."""
+    title, degree = (rf"(?:{'|'.join(t)})\.? " for t in (GENDERED_TITLES[gender], ACADEMIC_TITLES))
+    pattern = rf"(?=\p{{Lu}}){BEGIN}{title}(?:{degree}){{0,2}}+({CAPITALISED}) {CAPITALISED}"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
 def kind_of(mention: Column) -> Column:
     """A key of ``SHAPES``, ``secret`` or ``name``."""
     shaped = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in SHAPES.items()]
@@ -61,7 +86,8 @@ def entity_of(mention: Column, kind: Column) -> Column:
     """What mentions of one thing have in common, whatever their case and punctuation."""
     digits = F.regexp_replace(mention, r"\D", "")
     return (
-        F.when(kind.isin("email", "name"), F.lower(mention))
+        F.when(kind.isin("email", "name", "ipv6_address"), F.lower(mention))
+        .when(kind == "bank_account", F.replace(mention, F.lit(" ")))
         .when(kind.isin("card", "national_id"), digits)
         .when(kind == "phone", F.right(digits, F.lit(NATIONAL_DIGITS)))
         .otherwise(mention)

@@ -69,4 +69,9 @@ SCRIPTS = {
 }
 
 GIVEN_NAMES = [name for s in SCRIPTS.values() for name in f"{s.female} {s.male}".split()]
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Monsieur Mme Mlle Señor Señora Sra".split()
+GENDERED_TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra".split(),
+    "male": "Mr Herr Monsieur Señor".split(),
+}
+ACADEMIC_TITLES = ["Dr", "Prof"]
+TITLES = [*GENDERED_TITLES["female"], *GENDERED_TITLES["male"], *ACADEMIC_TITLES]

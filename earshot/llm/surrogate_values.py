@@ -21,6 +21,9 @@ ALPHABETS = {
     r"\p{L}": string.ascii_lowercase,
 }
 HEX_ALPHABETS = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
+# The kinds whose mentions differ in case, and those that differ in the separators between groups.
+CASELESS = ["email", "ipv6_address"]
+GROUPED = ["bank_account", "card", "national_id", "phone"]
 # After so many collisions a value leaves its narrowest format, which may have no room left.
 NARROW_ATTEMPTS = 2
 
@@ -34,13 +37,15 @@ def keyed_seed(key: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, digest), 256)
 
 
-def propose(kind: Column, entity: Column, seed: Column, attempt: Column) -> Column:
+def propose(kind: Column, entity: Column, gender: Column, seed: Column, attempt: Column) -> Column:
     """A surrogate for ``entity`` in the same normal form, drawn by ``seed``."""
     widening = F.floor(attempt / NARROW_ATTEMPTS).cast("int")
     return (
-        F.when(kind == "name", _name(entity, seed, widening))
+        F.when(kind == "name", _name(entity, gender, seed, widening))
         .when(kind == "email", _email(entity, seed, widening))
         .when(kind == "ip_address", _address(entity, seed, widening))
+        .when(kind == "ipv6_address", _long_address(entity, seed))
+        .when(kind == "bank_account", _bank_account(entity, seed))
         .when(kind == "card", _card(entity, seed))
         .when(kind == "secret", _secret(entity, seed))
         .otherwise(_scrambled(entity, seed))
@@ -54,15 +59,15 @@ def dress_like(surrogate: Column, mention: Column, kind: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(letter)).otherwise(letter)
 
     def poured(character: Column, position: Column) -> Column:
-        from_end = F.regexp_count(F.substr(mention, position + 1), F.lit(r"\d"))
-        replaced = character.rlike(r"\d") & (from_end <= F.length(surrogate))
+        from_end = F.regexp_count(F.substr(mention, position + 1), F.lit(r"[A-Z\d]"))
+        replaced = character.rlike(r"[A-Z\d]") & (from_end <= F.length(surrogate))
         return F.when(replaced, F.substr(surrogate, -from_end, F.lit(1))).otherwise(character)
 
     characters = F.split(mention, "")
     return (
         F.when(kind == "name", F.initcap(surrogate))
-        .when(kind == "email", _joined(F.zip_with(F.split(surrogate, ""), characters, cased)))
-        .when(kind.isin("card", "national_id", "phone"), _joined(F.transform(characters, poured)))
+        .when(kind.isin(CASELESS), _joined(F.zip_with(F.split(surrogate, ""), characters, cased)))
+        .when(kind.isin(GROUPED), _joined(F.transform(characters, poured)))
         .otherwise(surrogate)
     )
 
@@ -108,6 +113,23 @@ def _address(address: Column, seed: Column, widening: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _long_address(address: Column, seed: Column) -> Column:
+    """The first digit, which marks an IPv6 address as global, stays."""
+    rest = _scrambled(F.substr(address, F.lit(2)), seed, HEX_ALPHABETS)
+    return F.concat(F.left(address, F.lit(1)), rest)
+
+
+def _bank_account(number: Column, seed: Column) -> Column:
+    """The country stays, and the two digits after it are a valid modulo 97 check."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, account = F.left(number, F.lit(2)), _scrambled(F.substr(number, F.lit(5)), seed)
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _card(number: Column, seed: Column) -> Column:
     """The first digit, which names the network, stays, and the last is a valid Luhn check."""
 
@@ -130,18 +152,21 @@ def _secret(secret: Column, seed: Column) -> Column:
     return F.concat(prefix, in_hex.otherwise(_scrambled(rest, seed)))
 
 
-def _name(name: Column, seed: Column, widening: Column) -> Column:
+def _name(name: Column, gender: Column, seed: Column, widening: Column) -> Column:
     """A name of the same script, role and gender. Unlisted scripts get a Latin one."""
+    drawn = {key: _name_in(script, name, gender, seed, widening) for key, script in SCRIPTS.items()}
     latin, *others = SCRIPTS
-    in_script = [
-        F.when(name.rlike(rf"^\p{{Is{other}}}"), _name_in(SCRIPTS[other], name, seed, widening))
-        for other in others
-    ]
-    return F.coalesce(*in_script, _name_in(SCRIPTS[latin], name, seed, widening))
+    in_script = [F.when(name.rlike(rf"^\p{{Is{other}}}"), drawn[other]) for other in others]
+    return F.coalesce(*in_script, drawn[latin])
 
 
-def _name_in(script: Script, name: Column, seed: Column, widening: Column) -> Column:
+def _name_in(
+    script: Script, name: Column, gender: Column, seed: Column, widening: Column
+) -> Column:
+    """``gender`` is what a title said of a given name; it counts for names that are not listed."""
     syllables = [consonant + vowel for consonant in script.consonants for vowel in script.vowels]
+    female, male = script.female.lower().split(), script.male.lower().split()
+    known = F.when(name.isin(female), "female").when(name.isin(male), "male").otherwise(gender)
     last_turn = F.lit(-1)
 
     def coined(endings: str) -> Column:
@@ -149,12 +174,13 @@ def _name_in(script: Script, name: Column, seed: Column, widening: Column) -> Co
         stem = _joined(F.transform(turns, lambda turn: _pick(syllables, seed, turn)))
         return F.concat(stem, _pick(endings.split(), seed, last_turn))
 
-    def given(names: str, endings: str) -> Column:
-        listed = names.lower().split()
-        chosen = F.when(widening == 0, _pick(listed, seed, last_turn)).otherwise(coined(endings))
-        return F.when(name.isin(listed), chosen)
+    def given(listed: Sequence[str], endings: str) -> Column:
+        return F.when(widening == 0, _pick(listed, seed, last_turn)).otherwise(coined(endings))
 
-    roles = [given(script.female, script.female_endings), given(script.male, script.male_endings)]
+    roles = [
+        F.when(known == "female", given(female, script.female_endings)),
+        F.when(known == "male", given(male, script.male_endings)),
+    ]
     if script.female_family_ending:
         is_female = name.rlike(script.female_family_ending)
         roles.append(F.when(is_female, coined(script.female_family_endings)))

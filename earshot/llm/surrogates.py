@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.columns import packed, text_key, unpacked, whole_text
-from earshot.llm.entities import entity_of, kind_of, mention_pattern
+from earshot.llm.entities import entity_of, kind_of, mention_pattern, titled_given_names
+from earshot.llm.person_names import GENDERED_TITLES
 from earshot.llm.surrogate_values import dress_like, keyed_seed, propose
 from earshot.plans.execution import built_once, evaluate_once
 from earshot.plans.joins import lookup_join
@@ -24,16 +25,19 @@ REPLACEMENTS = "array<struct<kind string, surrogate string>>"
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_entities`` and the ``replacements`` in order.
 
-    Names, e-mail and IP addresses, phone, card and national id numbers, and secrets are replaced.
-    The same ``key`` and corpus give the same surrogates; without the key they cannot be traced
-    back. Spark's plans and event logs show values derived from the key, so guard them like it.
+    Names, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets
+    are replaced. A given name keeps its gender if it is listed or a title anywhere reveals it;
+    where titles disagree, it counts as female. The same ``key`` and corpus give the same
+    surrogates; without the key they cannot be traced back. Spark's plans and event logs show values
+    derived from the key, so guard them like it.
 
     A text without mentions, null and empty ones included, is returned unchanged. Long texts are
     searched whole. The result depends on the texts alone, so repeated rows agree, and no rows give
     none. Other columns are kept, unless one of the added columns replaces them.
     """
     mentions = find_mentions(documents)
-    vault = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
+    entities = mentions.groupBy("kind", "entity").agg(F.min("gender").alias("gender"))
+    vault = assign_surrogates(entities, key)
     written = dress_like(F.col("surrogate"), F.col("mention"), F.col("kind"))
     edit = F.struct("position", F.struct("kind", written.alias("surrogate")).alias("replacement"))
     edits = (
@@ -55,7 +59,15 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:
-    """The ``position``, ``mention``, ``kind`` and ``entity`` of all mentions by ``text_key``."""
+    """The ``position``, ``mention``, ``kind`` and ``entity`` of all mentions by ``text_key``.
+
+    ``gender`` is set for a given name that has a title in the same text.
+    """
+
+    def with_gender(mention: Column) -> Column:
+        genders = (F.when(F.array_contains(gender, mention), gender) for gender in GENDERED_TITLES)
+        return F.struct(mention.alias("mention"), F.coalesce(*genders).alias("gender"))
+
     text = F.col("text")
     searched = evaluate_once(
         documents.select("text"),
@@ -64,10 +76,12 @@ def find_mentions(documents: DataFrame) -> DataFrame:
             "mentions": F.regexp_extract_all(text, mention_pattern(text), 0),
         },
     )
+    titled = {gender: titled_given_names(text, gender) for gender in GENDERED_TITLES}
     return materialize(
-        searched.where(F.size("mentions") > 0)
-        .select(text_key(text).alias("text_key"), "mentions")
-        .select("text_key", F.posexplode("mentions").alias("position", "mention"))
+        evaluate_once(searched.where(F.size("mentions") > 0), titled)
+        .select(text_key(text).alias("text_key"), F.transform("mentions", with_gender).alias("all"))
+        .select("text_key", F.posexplode("all").alias("position", "found"))
+        .select("text_key", "position", "found.*")
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
@@ -78,9 +92,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to distinct rows of ``kind`` and ``entity``, one to one within a kind.
 
     All entities draw at once. A draw that is a real entity, is taken already, or is also drawn by
-    a lesser entity is a collision, and those entities draw again.
+    a lesser entity is a collision, and those entities draw again. An optional ``gender``,
+    ``female`` or ``male``, marks a name as a given name.
     """
     waiting = entities
+    if "gender" not in entities.columns:
+        waiting = entities.withColumn("gender", F.lit(None).cast("string"))
     taken = entities.select("kind", F.col("entity").alias("surrogate"))
     vault = None
     for attempt in range(MAX_ATTEMPTS):
@@ -109,7 +126,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 @built_once
 def _proposal() -> Column:
-    return propose(F.col("kind"), F.col("entity"), F.col("seed"), F.col("attempt"))
+    return propose(*map(F.col, ("kind", "entity", "gender", "seed", "attempt")))
 
 
 def _rewritten(text: Column, surrogates: Column) -> Column:

@@ -26,6 +26,10 @@ SHAPES = {
     "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
     "4000 1234 5678 9010 is 4000123456789010": r"(4\d{3}) (\d{4}) (\d{4}) (\d{4}) is \1\2\3\4",
     "Host 192.0.2.17, id 900-12-3456": r"Host [12]\d\d\.\d\.\d\.\d\d, id \d{3}-\d\d-\d{4}",
+    "From 2001:db8::8A2E:7334.": r"From 2\d{3}:[a-f]{2}\d::\d[A-F]\d[A-F]:\d{4}\.",
+    "GB00 TEST 1234 5698 7654 32 (GB00TEST12345698765432)": (
+        r"(GB\d\d) ([A-Z]{4}) (\d{4}) (\d{4}) (\d{4}) (\d\d) \(\1\2\3\4\5\6\)"
+    ),
     'auth_token = "0badc0ffee0ddf00d"': r'auth_token = "[0-9a-f]{17}"',
     "Anna Quorley met Dr. Velm. Quorley and Anna left Velm.": (
         r"([A-Z]\w+) ([A-Z]\w+) met Dr\. ([A-Z]\w+)\. \2 and \1 left \3\."
@@ -34,7 +38,10 @@ SHAPES = {
         r"[А-Я][а-яё]+ [А-Я][а-я]+[вн] и [А-Я][а-я]+[ая] [А-Я][а-я]+а"
     ),
 }
-CLEAN = ["Version 1.2.3.4.5 of 2024-06-30 costs 1,250.00. The key: patience. Annapolis, @home"]
+CLEAN = [
+    "Version 1.2.3.4.5 of 2024-06-30 costs 1,250.00. The key: patience. Annapolis, @home",
+    "At 2024:12:30:45 call face::add for part DE12 3456.",
+]
 
 
 def rewritten(spark, texts, key="one key"):
@@ -55,7 +62,7 @@ def test_format_script_and_coreference_survive_but_no_value(results, text):
 
 
 def test_clean_text_is_left_alone(results):
-    assert [(results[text].text, results[text].n_entities) for text in CLEAN] == [(CLEAN[0], 0)]
+    assert all((results[text].text, results[text].n_entities) == (text, 0) for text in CLEAN)
 
 
 def test_an_entity_is_the_same_in_another_text_and_case_however_far_in(results):
@@ -72,6 +79,18 @@ def test_a_card_passes_the_luhn_check_and_depends_on_the_key(spark, results):
     assert results[text].text == same != other
 
 
+def test_a_bank_account_passes_the_modulo_97_check(results):
+    number = results[next(text for text in SHAPES if text.startswith("GB"))].text[-23:-1]
+    assert int("".join(str(int(symbol, 36)) for symbol in number[4:] + number[:4])) % 97 == 1
+
+
+def test_a_title_tells_the_gender_of_an_unlisted_name_for_all_texts(spark):
+    texts = ["Frau Dr. Zelwa Quorley met Mr Orvek Tull.", "Dr. Zelwa Quorley"]
+    titled, plain = (result.text.split() for result in rewritten(spark, texts))
+    assert titled[2] in SCRIPTS["Latin"].female.split() and titled[2:4] == plain[1:]
+    assert titled[6] in SCRIPTS["Latin"].male.split()
+
+
 def test_crowded_formats_stay_distinct_and_names_keep_their_gender(spark, any_size):
     latin = SCRIPTS["Latin"]
     addresses = [".".join(f"{number:04}") for number in range(1500)]
