@@ -8,6 +8,8 @@ needs a whole conversation in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ ATTRIBUTION = (
     r".{0,200}?\b(?:wrote|writes|schrieb|a écrit|escribió).{0,80}\n"
 )
 BEFORE_FENCE = r"\n(?=```)"
-SENTENCE_END = r"(?<=[.!?。])\s++|\n[ \t]*+\n"
+SENTENCE_END = r"[.!?。]\s++|\n[ \t]*+\n"
 
 
 def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -102,17 +104,18 @@ def _levels(lines: Column) -> Column:
 
     def level_text(level: Column) -> Column:
         own = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))
-        return F.struct(level.alias("level"), F.lower(F.array_join(own, "\n", "")).alias("text"))
+        # Lines hold no carriage returns, so one can mark the end of each sentence.
+        marked = F.regexp_replace(F.lower(F.array_join(own, "\n", "")), SENTENCE_END, "\r")
+        normal = F.regexp_replace(marked, r"[^\p{L}\p{N}\r\n]+", "")
+        return F.struct(level.alias("level"), normal.alias("text"))
 
     def hashed(passage: Column) -> Column:
         return F.struct(F.xxhash64(passage).alias("passage"), F.length(passage).alias("length"))
 
     def passages(level: Column) -> Column:
-        ends = SENTENCE_END, f"{SENTENCE_END}|\n"
-        cut = F.array_union(*(F.split(level["text"], end) for end in ends))
-        normal = F.transform(cut, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
-        distinct = F.array_distinct(F.array_remove(normal, ""))
-        found = F.transform(distinct, hashed)
+        marked = (F.replace(level["text"], F.lit("\n"), F.lit(end)) for end in ("", "\r"))
+        cut = F.array_union(*(F.split(text, "\r") for text in marked))
+        found = F.transform(F.array_remove(cut, ""), hashed)
         return F.struct(level["level"].alias("level"), found.alias("passages"))
 
     return F.transform(F.transform(F.array_distinct(lines["level"]), level_text), passages)
@@ -178,35 +181,42 @@ def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
 def _reading_order(tree: DataFrame) -> DataFrame:
     """The ``position`` and ``depth`` of each ``id``, by pointer jumping along the Euler tour.
 
-    Every pass doubles the stretch of the tour that a step has summed, so the number of passes is
-    the logarithm of the longest conversation.
+    Every pass doubles the stretch of the tour that a step has summed. A conversation takes part
+    only until that covers its tour, so a long one does not make the others pay for its passes.
     """
-    steps, unfinished = materialize_with(_euler_tour(tree), count=F.count("back"))
-    while unfinished["count"]:
-        behind = steps.toDF("back", "further", "entered_before", "left_before")
+    steps, tours = materialize_with(_euler_tour(tree), longest=F.max("tour"))
+    summed, finished = 1, []
+    while summed < (tours["longest"] or 0):
+        finished.append(steps.where(F.col("tour") <= summed))
+        steps = steps.where(F.col("tour") > summed)
+        behind = steps.drop("tour").toDF("back", "further", "entered_before", "left_before")
         jumped = steps.join(behind, "back").selectExpr(
-            "step", "further", "entered + entered_before", "left + left_before"
+            "tour", "step", "further", "entered + entered_before", "left + left_before"
         )
-        finished = steps.where(F.col("back").isNull())
-        steps, unfinished = materialize_with(finished.union(jumped), count=F.count("back"))
+        steps, summed = materialize(steps.where(F.col("back").isNull()).union(jumped)), 2 * summed
+    steps = reduce(DataFrame.union, finished, steps)
     return steps.where("step % 2 = 0").selectExpr(
         "step DIV 2 AS id", "entered - 1 AS position", "entered - left - 1 AS depth"
     )
 
 
 def _euler_tour(tree: DataFrame) -> DataFrame:
-    """Step ``2 id`` enters a message and ``2 id + 1`` leaves it; ``back`` is the step before."""
+    """Step ``2 id`` enters a message and ``2 id + 1`` leaves it.
+
+    ``back`` is the step before, and ``tour`` the number of steps in the conversation.
+    """
     family = F.concat_ws(":", "thread", "parent").alias("family")
-    siblings = tree.select("id", "parent", "order", family)
+    tours = tree.groupBy("thread").agg((2 * F.count("*")).alias("tour"))
+    siblings = lookup_join(tree, tours, ["thread"]).select("id", "parent", "order", "tour", family)
     ranked = materialize(number_rows(siblings, ["family"], [F.col("order")], "rank").drop("order"))
     elders = ranked.selectExpr("family", "rank + 1 AS rank", "id AS elder")
     entering = ranked.join(elders, ["family", "rank"], "left").selectExpr(
-        "2 * id AS step", "coalesce(2 * elder + 1, 2 * parent) AS back", "1L entered", "0L left"
+        "tour", "2 * id step", "coalesce(2 * elder + 1, 2 * parent) back", "1L entered", "0L left"
     )
     youngest = ranked.groupBy(F.col("parent").alias("id")).agg(
         F.max_by("id", "rank").alias("youngest")
     )
     leaving = ranked.join(youngest, "id", "left").selectExpr(
-        "2 * id + 1", "coalesce(2 * youngest + 1, 2 * id)", "0L", "1L"
+        "tour", "2 * id + 1", "coalesce(2 * youngest + 1, 2 * id)", "0L", "1L"
     )
     return entering.union(leaving)

@@ -52,6 +52,14 @@ def test_a_deep_and_wide_tree_is_read_depth_first_in_parts(spark, any_size):
     assert [(m.turn, m.depth) for part in parts for m in part.messages] == list(walk(0, 0))
 
 
+def test_conversations_that_need_different_numbers_of_passes_are_all_ordered(spark):
+    sizes = [1, 2, 3, 4, 5, 8, 9]
+    places = [(size, turn) for size in sizes for turn in range(size)]
+    records = [(size, turn, "user", f"> Point {turn}\nPoint {turn + 1}") for size, turn in places]
+    linked = link_quotations(table(spark, MESSAGES, records))
+    assert rows(linked, "conv_id", "turn", "position", "depth") == [(s, t, t, t) for s, t in places]
+
+
 def test_odd_messages(spark):
     records = [
         (1, 0, "user", "> Said later.\nSaid first."),
