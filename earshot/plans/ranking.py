@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.logic import all_of
 from earshot.plans.joins import lookup_join
-from earshot.plans.scratch import materialize, measure
+from earshot.plans.scratch import BYTES_PER_FIELD, materialize, measure
 
 TASK_ROWS_SETTING = "spark.earshot.rowsPerTask"
 DEFAULT_TASK_ROWS = 1_000_000
@@ -103,8 +103,13 @@ def rank_rows(
     The rows are cut into equal ranges of the sort order, which ``identity`` lets end amid a tie,
     and each range is ranked by itself. Only two envoys of a range meet those of the others, to
     learn how many rows precede it: one of its first tie and one of its last. ``identity`` must be
-    unique in a group, so that a task that is run again picks the same envoys.
+    unique in a group, so that a task that is run again picks the same envoys. Rows that Spark
+    expects to fit one task, judging by the size of their files, take a plain window instead.
     """
+    if _estimated_rows(rows) <= rows_per_task(rows):
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.rank().over(whole).cast("long"))
+
     rank, last, weight = F.col(name), F.col("_last"), F.col("_weight")
     piece = Window.partitionBy(*keys, "_slice")
     envoys = Window.partitionBy(*keys, "_home")
@@ -134,6 +139,11 @@ def rank_rows(
     )
 
 
+def _estimated_rows(rows: DataFrame) -> int:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) // (BYTES_PER_FIELD * len(rows.columns))
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -20,6 +20,7 @@ NO_REPLANNING = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+IN_RANGES = {**NO_REPLANNING, ranking.TASK_ROWS_SETTING: "10"}
 
 
 def table(spark, schema, tuples):
@@ -67,14 +68,14 @@ def test_ranks_in_ranges_equal_those_of_one_window(spark, numbers, ranges):
     odd = [("hot", -at, value) for at, value in enumerate([None, float("nan"), -0.0] * 9, 1)]
     given, order = table(spark, NUMBERS, numbers + odd), F.desc_nulls_first("value")
     plain = given.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(order)))
-    with temporary_settings(spark, {**NO_REPLANNING, "spark.sql.shuffle.partitions": ranges}):
+    with temporary_settings(spark, {**IN_RANGES, "spark.sql.shuffle.partitions": ranges}):
         found = rows(ranking.rank_rows(given, ["key"], [order], "rank", "id"), "id", "rank")
     assert found == rows(plain, "id", "rank")
 
 
 def test_one_large_tie_is_ranked_by_several_tasks(spark):
     tied = spark.range(8000).select("id", *((F.col("id") * 0).alias(n) for n in ("key", "value")))
-    with temporary_settings(spark, NO_REPLANNING):
+    with temporary_settings(spark, IN_RANGES):
         ranked = ranking.rank_rows(tied, ["key"], [F.col("value")], "rank", "id")
         loads = Counter(rows(ranked.select("rank", F.spark_partition_id())))
     assert {rank for rank, _ in loads} == {1} and max(loads.values()) < 4000
