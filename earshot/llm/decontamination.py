@@ -36,6 +36,8 @@ UNIT_NAMES = """
 UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
 # These change along with a name, but not one to one, so they are masked without being slots.
 PRONOUNS = "he she him her his hers himself herself".split()
+# These have a capital at the start of a question, but say what is asked and are never names.
+QUESTION_WORDS = "what which who whom whose when where why how".split()
 
 # The Bloom filter of the benchmark's windows has at most so many 64-bit cells. With 25 million keys
 # in it, about one in fifty other windows still passes.
@@ -50,16 +52,15 @@ MATCHES = "array<struct<item_id long, matched_words int, coverage double, change
 class Matching:
     """When a document holds a benchmark item.
 
-    Windows have ``window`` words. One with fewer than ``min_fixed_words`` outside its slots would
-    fit too many texts and must match word for word; so must an item shorter than a window. Items
-    below ``min_item_words`` are not searched. An alignment counts if its slots are one to one to a
-    degree of ``min_consistency``. The document holds the item if such alignments cover
-    ``min_matched_words`` of its words, or ``min_coverage`` of them.
+    Windows have ``window`` words, and a shorter item is one window. An alignment counts if its
+    slots are one to one to a degree of ``min_consistency``. So that it does not fit just any list
+    of names or numbers, it must also be a plain copy, or else have a word outside its slots and
+    keep ``min_fixed_words`` of all its words, numbers aside. The document holds the item if such
+    alignments cover ``min_matched_words`` of its words, or ``min_coverage`` of them.
     """
 
     window: int = 8
     min_fixed_words: int = 4
-    min_item_words: int = 5
     min_consistency: float = 0.85
     min_matched_words: int = 13
     min_coverage: float = 0.8
@@ -72,7 +73,8 @@ def flag_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Each match names an item, the number and share of
     its words that were found, and how many of its slot values were changed: 0 for a plain copy.
-    Case, punctuation and spacing never hide a copy.
+    Case, punctuation and spacing never hide a copy. Items of any length are searched, so an item
+    of one word is found in every text that has this word.
 
     A null or empty text is clean, as is every text against an empty benchmark. Long texts are
     searched whole. The verdict depends on the text alone, so repeated rows agree; an item given
@@ -102,6 +104,7 @@ def template_of(written: Column, words: Column) -> Column:
             F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
             .when(word.isin(UNITS), "<unit>")
             .when(word.isin(PRONOUNS), "<pronoun>")
+            .when(word.isin(QUESTION_WORDS), word)
             .when((as_written != word) & as_written.rlike(r"^\p{Lu}\p{Ll}"), "<name>")
             .otherwise(word)
         )
@@ -131,37 +134,32 @@ def _in_window(tokens: str) -> Column:
     return F.slice(tokens, F.col("at") + 1, F.col("width"))
 
 
-def _window_key(template: str, matching: Matching) -> Column:
-    """The hash of a window's template, or of its words if the template says too little."""
-    spelled = F.concat_ws(" ", _in_window(template))
-    placeholders = F.octet_length(spelled) - F.octet_length(F.replace(spelled, F.lit("<")))
-    full = F.col("width") == matching.window
-    telling = full & (placeholders <= matching.window - matching.min_fixed_words)
-    return F.when(telling, F.xxhash64(spelled)).otherwise(F.xxhash64(_in_window("words")))
+def _window_key(template: str) -> Column:
+    return F.xxhash64(_in_window(template))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each window of each item, under its keys as written, in one case, and in title case."""
     items = (
         _canonical(benchmark.select(F.col("item_id").cast("long"), "text").distinct())
-        .where(F.size("words") >= matching.min_item_words)
+        .where(F.size("words") > 0)
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
     )
     uncased = evaluate_once(items, {"uncased": template_of(F.col("words"), F.col("words"))})
     keys = F.array(
-        _window_key("template", matching),
-        _window_key("uncased", matching),
+        _window_key("template"),
+        _window_key("uncased"),
         F.xxhash64(_in_window("words")),
     )
-    slot_values = F.zip_with(
+    asked = F.zip_with(
         _in_window("template"),
         _in_window("words"),
-        lambda token, word: F.when(token.isin(*SLOTS), word),
+        lambda token, word: F.struct(token.alias("token"), word.alias("word")),
     )
     return _each_window(uncased).select(
         F.struct("item_id", "text_key", F.size("words").alias("n_words"), "width").alias("item"),
         F.col("at").alias("item_at"),
-        slot_values.alias("slot_values"),
+        asked.alias("asked"),
         F.explode(F.array_distinct(keys)).alias("key"),
     )
 
@@ -177,7 +175,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         "text_key",
         "at",
         _in_window("words").alias("found"),
-        _window_key("template", matching).alias("key"),
+        _window_key("template").alias("key"),
     )
     hits = lookup_join(materialize(_possibly_among(windows, index)), index, ["key"])
     alignments = _consistent_alignments(hits, matching)
@@ -216,18 +214,29 @@ def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     """Group the hits of a text and an item by their offset, and test each group's slot values."""
 
     def binding(asked: Column, found: Column) -> Column:
-        return F.when(asked.isNotNull(), F.struct(asked.alias("asked"), found.alias("found")))
+        pair = F.struct(asked["word"].alias("asked"), found.alias("found"))
+        return F.when(asked["token"].isin(*SLOTS), pair)
+
+    def place_if_fixed(asked: Column, step: Column) -> Column:
+        unchanged = (asked["word"] == F.col("found")[step]) & (asked["token"] != "<number>")
+        return F.when(unchanged, F.col("item_at") + step)
+
+    def of_all_windows(values: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(F.array_compact(values))))
 
-    in_window = F.array_compact(F.zip_with("slot_values", "found", binding))
     bindings = F.col("bindings")
     one_to_one = F.least(*(F.size(F.array_distinct(bindings[side])) for side in ("asked", "found")))
+    consistent = one_to_one >= matching.min_consistency * F.size(bindings)
+    telling = F.col("worded") & (F.size("fixed") >= matching.min_fixed_words)
     changed = F.size(F.filter(bindings, lambda pair: pair["asked"] != pair["found"]))
     return (
         hits.groupBy("text_key", "item", F.col("at") - F.col("item_at"))
         .agg(
             F.sort_array(F.collect_set("item_at")).alias("starts"),
-            F.array_distinct(F.flatten(F.collect_set(in_window))).alias("bindings"),
+            of_all_windows(F.zip_with("asked", "found", binding)).alias("bindings"),
+            of_all_windows(F.transform("asked", place_if_fixed)).alias("fixed"),
+            F.bool_or(F.exists("asked.token", lambda token: ~token.isin(*SLOTS))).alias("worded"),
         )
-        .where(one_to_one >= matching.min_consistency * F.size(bindings))
+        .where(consistent & (telling | (changed == 0)))
         .select("text_key", "item", "starts", changed.alias("changed"))
     )

@@ -50,6 +50,33 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark, any_
     assert found == {name: slots for name, (_, slots) in CASES.items()}
 
 
+def matches_in(spark, texts, items):
+    """For each text, the position of each item found, its matched words and its changed slots."""
+    flagged = flag_contamination(documents(spark, texts), benchmark(spark, *enumerate(items)))
+    return {
+        row.text: [(m.item_id, m.matched_words, m.changed_slots) for m in row.matches]
+        for row in flagged.collect()
+    }
+
+
+def test_short_items_and_those_full_of_slots_are_found_with_other_parameters(spark):
+    drive = "{} drives {} miles in {} hours. How many miles does he drive in {} hours?"
+    items = [
+        drive.format("John", 60, 2, 5),
+        "What is 15 percent of 200 dollars?",
+        "Define zorbic drift.",
+        "Add up 1 2 3 4 10 20 30 40 50 60 70 80 90 and halve the sum.",
+    ]
+    expected = {
+        drive.format("Mark", 90, 3, 7): [(0, 16, 4)],
+        "Try this. What is 20 percent of 350 dollars? Easy.": [(1, 7, 2)],
+        "Now define zorbic drift, please.": [(2, 3, 0)],
+        "Observe zorbic drift.": [],
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14": [],
+    }
+    assert matches_in(spark, expected, items) == expected
+
+
 def test_the_corpus_has_the_leaks_that_a_search_for_thirteen_words_finds(spark, snapshot):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
