@@ -52,11 +52,12 @@ MATCHES = "array<struct<item_id long, matched_words int, coverage double, change
 class Matching:
     """When a document holds a benchmark item.
 
-    Windows have ``window`` words, and a shorter item is one window. An alignment counts if its
-    slots are one to one to a degree of ``min_consistency``. So that it does not fit just any list
-    of names or numbers, it must also be a plain copy, or else have a word outside its slots and
-    keep ``min_fixed_words`` of all its words, numbers aside. The document holds the item if such
-    alignments cover ``min_matched_words`` of its words, or ``min_coverage`` of them.
+    Windows have ``window`` words, and a shorter item is one window. Those that match word for word
+    always count. The others count if the slots of their alignment are one to one to a degree of
+    ``min_consistency``. So that it does not fit just any list of names or numbers, the alignment
+    must also have a word outside its slots and keep ``min_fixed_words`` of all its words, numbers
+    aside. The document holds the item if the windows that count cover ``min_matched_words`` of its
+    words, or ``min_coverage`` of them.
     """
 
     window: int = 8
@@ -96,20 +97,29 @@ def drop_contaminated(
     return unpacked(lookup_join(keyed, leaks, ["text_key"], "anti"))
 
 
-def template_of(written: Column, words: Column) -> Column:
-    """Lower-case ``words`` with placeholders. A name is a word ``written`` with a capital."""
+def uncased_template(words: Column) -> Column:
+    """Lower-case ``words`` with the placeholders that do not depend on how they were written."""
 
-    def canonical(as_written: Column, word: Column) -> Column:
+    def canonical(word: Column) -> Column:
         return (
             F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
             .when(word.isin(UNITS), "<unit>")
             .when(word.isin(PRONOUNS), "<pronoun>")
-            .when(word.isin(QUESTION_WORDS), word)
-            .when((as_written != word) & as_written.rlike(r"^\p{Lu}\p{Ll}"), "<name>")
             .otherwise(word)
         )
 
-    return F.zip_with(written, words, canonical)
+    return F.transform(words, canonical)
+
+
+def template_of(written: Column, uncased: Column) -> Column:
+    """The ``uncased`` template with its names masked: the words ``written`` with a capital."""
+
+    def canonical(as_written: Column, token: Column) -> Column:
+        capitalised = (as_written != token) & as_written.rlike(r"^\p{Lu}\p{Ll}")
+        is_name = capitalised & ~token.startswith("<") & ~token.isin(QUESTION_WORDS)
+        return F.when(is_name, "<name>").otherwise(token)
+
+    return F.zip_with(written, uncased, canonical)
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
@@ -119,48 +129,49 @@ def _canonical(texts: DataFrame) -> DataFrame:
             "text_key": text_key("text"),
             "written": F.regexp_extract_all(whole_text("text"), F.lit(WORD), 0),
             "words": F.transform("written", lambda word: F.lower(word)),
-            "template": template_of(F.col("written"), F.col("words")),
+            "uncased": uncased_template(F.col("words")),
+            "template": template_of(F.col("written"), F.col("uncased")),
         },
     ).drop("text", "written")
 
 
 def _each_window(rows: DataFrame) -> DataFrame:
-    """One row for each position ``at`` which ``width`` of the ``words`` fit."""
+    """One row for each ``key`` of each position ``at`` which ``width`` of the ``words`` fit.
+
+    The keys are the hashes of the two templates. The uncased one depends on the lower-case words
+    alone, so equal words always share a key.
+    """
     last = F.size("words") - F.col("width")
-    return rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    cased, uncased = F.col("template_key"), F.col("uncased_key")
+    keys = F.when(cased == uncased, F.array(cased)).otherwise(F.array(cased, uncased))
+    return (
+        rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumns({f"{of}_key": F.xxhash64(_in_window(of)) for of in ("template", "uncased")})
+        .withColumn("key", F.explode(keys))
+    )
 
 
 def _in_window(tokens: str) -> Column:
     return F.slice(tokens, F.col("at") + 1, F.col("width"))
 
 
-def _window_key(template: str) -> Column:
-    return F.xxhash64(_in_window(template))
-
-
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each window of each item, under its keys as written, in one case, and in title case."""
+    """Each window of each item, under each of its keys, with the tokens and words ``asked``."""
     items = (
         _canonical(benchmark.select(F.col("item_id").cast("long"), "text").distinct())
         .where(F.size("words") > 0)
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
     )
-    uncased = evaluate_once(items, {"uncased": template_of(F.col("words"), F.col("words"))})
-    keys = F.array(
-        _window_key("template"),
-        _window_key("uncased"),
-        F.xxhash64(_in_window("words")),
-    )
     asked = F.zip_with(
         _in_window("template"),
         _in_window("words"),
         lambda token, word: F.struct(token.alias("token"), word.alias("word")),
     )
-    return _each_window(uncased).select(
+    return _each_window(items).select(
         F.struct("item_id", "text_key", F.size("words").alias("n_words"), "width").alias("item"),
         F.col("at").alias("item_at"),
         asked.alias("asked"),
-        F.explode(F.array_distinct(keys)).alias("key"),
+        "key",
     )
 
 
@@ -171,13 +182,10 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
     widths = F.lit(sorted(seen["widths"]) or [matching.window])
     texts = _canonical(documents.select("text")).withColumn("width", F.explode(widths))
-    windows = _each_window(texts).select(
-        "text_key",
-        "at",
-        _in_window("words").alias("found"),
-        _window_key("template").alias("key"),
+    windows = _possibly_among(_each_window(texts), index).select(
+        "text_key", "at", _in_window("words").alias("found"), "key"
     )
-    hits = lookup_join(materialize(_possibly_among(windows, index)), index, ["key"])
+    hits = lookup_join(materialize(windows), index, ["key"])
     alignments = _consistent_alignments(hits, matching)
 
     def covered(start: Column) -> Column:
@@ -211,7 +219,10 @@ def _possibly_among(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Group the hits of a text and an item by their offset, and test each group's slot values."""
+    """Group the hits of a text and an item by their offset, and test each group's slot values.
+
+    A group that fails keeps the ``starts`` of the windows that match word for word.
+    """
 
     def binding(asked: Column, found: Column) -> Column:
         pair = F.struct(asked["word"].alias("asked"), found.alias("found"))
@@ -229,14 +240,21 @@ def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     consistent = one_to_one >= matching.min_consistency * F.size(bindings)
     telling = F.col("worded") & (F.size("fixed") >= matching.min_fixed_words)
     changed = F.size(F.filter(bindings, lambda pair: pair["asked"] != pair["found"]))
+    literal_start = F.when(F.col("asked.word") == F.col("found"), F.col("item_at"))
     return (
         hits.groupBy("text_key", "item", F.col("at") - F.col("item_at"))
         .agg(
             F.sort_array(F.collect_set("item_at")).alias("starts"),
+            F.sort_array(F.collect_set(literal_start)).alias("plain"),
             of_all_windows(F.zip_with("asked", "found", binding)).alias("bindings"),
             of_all_windows(F.transform("asked", place_if_fixed)).alias("fixed"),
             F.bool_or(F.exists("asked.token", lambda token: ~token.isin(*SLOTS))).alias("worded"),
         )
-        .where(consistent & (telling | (changed == 0)))
-        .select("text_key", "item", "starts", changed.alias("changed"))
+        .select(
+            "text_key",
+            "item",
+            F.when(consistent & telling, F.col("starts")).otherwise(F.col("plain")).alias("starts"),
+            F.when(consistent & telling, changed).otherwise(0).alias("changed"),
+        )
+        .where(F.size("starts") > 0)
     )

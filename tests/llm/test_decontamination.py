@@ -77,6 +77,26 @@ def test_short_items_and_those_full_of_slots_are_found_with_other_parameters(spa
     assert matches_in(spark, expected, items) == expected
 
 
+def test_neither_capitals_nor_inconsistent_slots_hide_a_copied_passage(spark):
+    fruit = (
+        "a trader at the market by the old harbour fills every basket with {} apples and {} pears "
+        "and then asks how much fruit there is in all the baskets together"
+    )
+    items = [
+        "who played the role of tovi quorley in the first film made by velm in zorland",
+        fruit.format(2, 2),
+        "how far is tovi from zorland after 3 hours if ragna rows at 5 mph to velm",
+    ]
+    expected = {
+        "Who played the role of Tovi Quorley in the first film made by Velm in Zorland?": [
+            (0, 16, 0)
+        ],
+        fruit.format(3, 5): [(1, 27, 0)],
+        "How far is Tovi from Zorland after 4 hours if Ragna rows at 6 mph to Velm?": [(2, 17, 2)],
+    }
+    assert matches_in(spark, expected, items) == expected
+
+
 def test_the_corpus_has_the_leaks_that_a_search_for_thirteen_words_finds(spark, snapshot):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
