@@ -2,7 +2,7 @@
 
 Mail and forum messages show what they answer by quoting it behind ``>``. The quote levels are
 parsed, their passages are normalised and hashed, and the hashes are joined to the messages that
-first wrote them. That gives each message its parent, and the tree is put in reading order. No step
+wrote them. That gives each message its parent, and the tree is put in reading order. No step
 needs a whole conversation in one task.
 """
 
@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.columns import null_safe_key, whole_text
 from earshot.plans.execution import evaluate_once
 from earshot.plans.joins import lookup_join
-from earshot.plans.ranking import number_rows
-from earshot.plans.scratch import materialize, materialize_with
+from earshot.plans.ranking import greatest_per_key, number_rows, running_total
+from earshot.plans.scratch import materialize, materialize_with, measure
 
 QUOTE_PREFIX = r"^[ \t]{0,3}>[> \t]*+"
 # A line such as "On Monday, Sam wrote:" that introduces a quote.
@@ -28,6 +28,11 @@ ATTRIBUTION = (
 BEFORE_FENCE = r"\n(?=```)"
 SENTENCE_END = r"[.!?。]\s++|\n[ \t]*+\n"
 
+PASSAGE = ("thread", "passage")
+QUOTE = ("id", "level", "total")
+# Each pass of the search for parents tries so many times as many writers as the one before.
+SEARCH_GROWTH = 16
+
 
 def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Link rows of ``conv_id``, ``turn``, ``role`` and ``text`` to the messages that they quote.
@@ -147,35 +152,99 @@ def _parsed(messages: DataFrame) -> DataFrame:
     )
 
 
+def _length_of(passages: Column) -> Column:
+    return F.aggregate(passages["length"], F.lit(0), lambda so_far, more: so_far + more)
+
+
+def _merit(matched: Column) -> Column:
+    """What parents are compared by: the shallower level, then the more of it, then the later."""
+    return F.struct((-F.col("level")).alias("nearness"), matched.alias("matched"), "author")
+
+
 def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
     """The ``parent``, ``parent_turn`` and ``quote_level`` of each ``id`` that has a parent."""
-    total = F.aggregate(F.col("passages.length"), F.lit(0), lambda so_far, more: so_far + more)
     passages = (
         parsed.select("id", "thread", "order", F.inline("levels"))
-        .withColumn("total", total)
-        .select("id", "thread", "order", "level", "total", F.inline("passages"))
+        .withColumn("total", _length_of(F.col("passages")))
+        .select(*QUOTE, "thread", "order", F.inline("passages"))
     )
-    originals = (
-        passages.where("level = 0")
-        .groupBy("thread", "passage")
-        .agg(F.min(F.struct("order", "id")).alias("author"))
+    written = passages.where("level = 0")
+    originals = measure(
+        written.groupBy(*PASSAGE).agg(
+            F.min(F.struct("order", "id")).alias("author"), (F.count("*") > 1).alias("repeated")
+        )
     )
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "matched", "author"))
-    return (
-        lookup_join(passages.where("level > 0"), originals, ["thread", "passage"])
+    repeated = F.col("repeated")
+    traced = materialize(
+        lookup_join(passages.where("level > 0"), originals, PASSAGE)
         .where(F.col("author.order") < F.col("order"))
-        .groupBy("id", "level", "total", "author")
-        .agg(F.sum("length").alias("matched"))
-        .where(F.col("matched") >= min_share * F.col("total"))
-        .groupBy("id")
-        .agg(best.alias("best"))
-        .selectExpr(
-            "id",
-            "best.author.id AS parent",
-            "best.author.order.turn AS parent_turn",
-            "-best.nearness AS quote_level",
+        .groupBy(*QUOTE, "thread", "order", "author")
+        .agg(
+            F.sum(F.when(repeated, 0).otherwise(F.col("length"))).alias("alone"),
+            F.collect_list(F.when(repeated, F.struct("passage", "length"))).alias("shared"),
         )
     )
+    uses = traced.select(*QUOTE, "thread", "order", F.inline("shared")).unionByName(
+        lookup_join(written, originals.rows.where(repeated).select(*PASSAGE), PASSAGE, "semi")
+    )
+    sole_authors = traced.where("alone > 0").select(*QUOTE, "author", "alone")
+    return _best_authors(sole_authors, uses, min_share).selectExpr(
+        "id",
+        "best.author.id AS parent",
+        "best.author.order.turn AS parent_turn",
+        "-best.nearness AS quote_level",
+    )
+
+
+def _best_authors(sole_authors: DataFrame, uses: DataFrame, min_share: float) -> DataFrame:
+    """The ``best`` merit that any earlier message has for each ``id``.
+
+    ``sole_authors`` has how much of a quote an ``author`` wrote ``alone``. ``uses`` has each
+    writing and quoting of the passages that several messages wrote. Their writers are tried from
+    the latest backwards, each on all its passages. A writer that lacks the quote's rarer passages
+    can match only this one and the commoner ones, so the search along a passage ends once that
+    ``ceiling`` cannot win. A footer is thus not paired with all its writers, and no parent is lost.
+    """
+    in_order, writes = [F.col("order"), F.desc("level")], (F.col("level") == 0).cast("int")
+    counted = materialize(running_total(uses, PASSAGE, in_order, writes, "nth"))
+    written = counted.where("level = 0").withColumn("author", F.struct("order", "id"))
+    quoted = counted.where("level > 0")
+    writers = measure(written.select(*PASSAGE, "nth", "author"))
+    offered = measure(written.select(F.col("id").alias("writer"), "passage", "length"))
+    enough = min_share * F.col("total")
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        wanted = candidates.join(quoted.select(*QUOTE, "passage"), list(QUOTE), "left")
+        wanted = wanted.withColumn("writer", F.col("author.id"))
+        return (
+            lookup_join(wanted, offered, ["writer", "passage"], "left")
+            .groupBy(*QUOTE, "author", "alone")
+            .agg((F.col("alone") + F.coalesce(F.sum("length"), F.lit(0))).alias("matched"))
+            .where(F.col("matched") >= enough)
+            .select("id", _merit(F.col("matched")).alias("best"))
+        )
+
+    commonest_first = Window.partitionBy(*QUOTE).orderBy(F.desc("nth"), "passage")
+    ceiling = F.sum("length").over(commonest_first).alias("ceiling")
+    pending = quoted.select(*QUOTE, *PASSAGE, F.col("nth").alias("untried"), ceiling)
+    pending = pending.where(F.col("ceiling") >= enough)
+    best, stride = scored(sole_authors), 1
+    while True:
+        rest = F.greatest(F.col("untried") - stride, F.lit(0))
+        reached = pending.withColumn("nth", F.explode(F.sequence(rest + 1, "untried")))
+        tried = lookup_join(reached.withColumn("untried", rest), writers, [*PASSAGE, "nth"])
+        rivals = tried.select(*QUOTE, "author").distinct().withColumn("alone", F.lit(0))
+        best = materialize(greatest_per_key(best.union(scored(rivals)), ["id"], ["best"]))
+        pending, left = materialize_with(
+            tried.where("untried > 0 AND nth = untried + 1")
+            .join(best, "id", "left")
+            .where(F.col("best").isNull() | (_merit(F.col("ceiling")) > F.col("best")))
+            .select(*pending.columns),
+            searches=F.count("*"),
+        )
+        if not left["searches"]:
+            return best
+        stride *= SEARCH_GROWTH
 
 
 def _reading_order(tree: DataFrame) -> DataFrame:

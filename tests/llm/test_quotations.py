@@ -36,6 +36,27 @@ def test_quotes_are_traced_through_levels_and_rewrapping_and_then_removed(spark)
     ]
 
 
+def test_the_parent_is_the_best_of_all_writers_of_repeated_wording(spark, any_size):
+    # Made-up turns: one conversation with a footer, and one drawn from a few stock sentences.
+    rng, footer = random.Random(4), "f" * 300
+    stock = [letter * rng.randrange(5, 40) for letter in "abcdefgh"]
+    conversations = [
+        [([], ["yes", footer]), ([], ["why"]), ([], ["no", footer]), (["no", footer], ["fine"])],
+        [[rng.sample(stock, rng.randint(1, 5)) for _ in range(2)] for _ in range(90)],
+    ]
+    records, expected = [], []
+    for conv_id, turns in enumerate(conversations):
+        for turn, (quote, own) in enumerate(turns):
+            records.append((conv_id, turn, "user", f"> {'. '.join(quote)}\n{'. '.join(own)}"))
+            shares = (len("".join(set(quote) & set(earlier))) for _, earlier in turns[:turn])
+            matched, parent = max(zip(shares, range(turn)), default=(0, None))
+            traced = matched > 0 and matched >= 0.25 * len("".join(quote))
+            expected.append((conv_id, turn, parent if traced else None))
+    linked = link_quotations(table(spark, MESSAGES, records))
+    assert expected[3] == (0, 3, 2)
+    assert sorted(rows(linked, "conv_id", "turn", "parent_turn")) == expected
+
+
 def test_a_deep_and_wide_tree_is_read_depth_first_in_parts(spark, any_size):
     rng, count = random.Random(8), 60
     parents = [None, *(rng.choice([0, turn - 1, turn - 1]) for turn in range(1, count))]
