@@ -54,7 +54,7 @@ class TopicSettings:
     span: int = 8
     # Linked subjects meet so often, with this share in the rarer order, and so many times as often
     # as by chance in their language, by this G statistic (p = 0.001). Each is among the other's
-    # closest few.
+    # closest few. A subject left without such a link joins the theme of its closest partner.
     min_meetings: int = 5
     min_order_share: float = 0.2
     min_lift: float = 2.0
@@ -236,8 +236,11 @@ def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
         .withColumn("term", F.explode(F.array(a, b)))
     )
     closest = [F.desc("evidence"), a, b]
-    chosen = top_per_group(associated, ["term"], closest, settings.neighbours, "rank")
-    return chosen.groupBy(a, b).count().where(F.col("count") == 2)
+    chosen = materialize(top_per_group(associated, ["term"], closest, settings.neighbours, "rank"))
+    mutual = chosen.groupBy(a, b).count().where(F.col("count") == 2).select(a, b)
+    linked = mutual.select(F.explode(F.array(a, b)).alias("term"))
+    # One link for each remaining subject attaches it to a theme, and can never merge two themes.
+    return mutual.union(chosen.where("rank = 1").join(linked, "term", "anti").select(a, b))
 
 
 def _themes(named: DataFrame, settings: TopicSettings) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -151,6 +152,16 @@ def test_planted_themes_are_recovered_despite_a_flood_of_copies(spark):
     }
 
 
+def test_a_subject_whose_partner_has_three_closer_ones_still_joins_its_theme(spark):
+    themes = [[f"{theme}{term}" for term in "wxyz"] for theme in "abcd"]
+    pairs = [pair for theme in themes for pair in permutations(theme, 2)] * 20
+    pairs += [("aw", "cable"), ("cable", "aw")] * 5
+    texts = [("en", list(pair)) for pair in pairs]
+    named = spark.createDataFrame(texts, "language string, terms array<string>")
+    found = dict(rows(topics._themes(named, topics.DEFAULT_SETTINGS), "term", "topic"))
+    assert found == {"cable": "aw", **{term: theme[0] for theme in themes for term in theme}}
+
+
 def test_themes_are_found_in_any_language_and_script(spark):
     wordings = {
         "es": "Hoy probé todo y la {} va bien. Sobre mi {}, quién sabe. {}",
