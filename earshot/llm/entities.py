@@ -51,7 +51,7 @@ SECRET = (
 )
 PERSON = (
     rf"(?=\p{{Lu}}){BEGIN}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
-    rf"|(?=(?:{'|'.join(GIVEN_NAMES)}){END}))({CAPITALISED}(?:[ -]{CAPITALISED}){{0,2}})"
+    rf"|(?=(?:{'|'.join(GIVEN_NAMES)}){END}))({CAPITALISED}(?:[ -]{CAPITALISED})*+)"
 )
 # A phone number is the same with and without its country code.
 NATIONAL_DIGITS = 10

@@ -91,6 +91,15 @@ def test_a_title_tells_the_gender_of_an_unlisted_name_for_all_texts(spark):
     assert titled[6] in SCRIPTS["Latin"].male.split()
 
 
+def test_every_part_of_a_long_name_is_replaced(spark):
+    # Made-up names. The last is long enough to overflow a pattern that recurses for each part.
+    names = ["Juan Carlos García López", "Anna-Zelwa Tull-Quorley", f"Anna{' Tull' * 5000} Orv"]
+    for name, result in zip(names, rewritten(spark, (f"{name} left." for name in names))):
+        parts = re.split("[ -]", name)
+        assert result.n_entities == len(parts) and result.text.endswith(" left.")
+        assert set(parts).isdisjoint(re.split("[ -]", result.text))
+
+
 def test_crowded_formats_stay_distinct_and_names_keep_their_gender(spark, any_size):
     latin = SCRIPTS["Latin"]
     addresses = [".".join(f"{number:04}") for number in range(1500)]
