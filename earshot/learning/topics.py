@@ -14,26 +14,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.logic import is_true
 from earshot.functions.sentiment import is_usable_score
 from earshot.functions.text import brand_key, no_strings
-from earshot.learning.features import UNSPACED
-from earshot.plans.execution import built_once, evaluate_once
+from earshot.learning.terms import is_content, spaced_tokens, with_terms
 from earshot.plans.graphs import connected_components
 from earshot.plans.joins import lookup_join
+from earshot.plans.lookups import translate_items
 from earshot.plans.ranking import greatest_per_key, top_per_group
 from earshot.plans.scratch import materialize, measure
 
-# A run of katakana, one other unspaced character, a word or number, or a run of other marks.
-SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
-TOKEN = rf"[\p{{IsKatakana}}ー]+|{SPACED}+(?:['-]{SPACED}+)*+|\p{{L}}|[^\s\p{{L}}\p{{N}}]+"
-WORD = r"^\p{L}\P{N}*$"
-# Spark's lists of function words that are used. Other languages do without.
-STOP_WORD_LANGUAGES = ("english", "spanish", "german", "french", "italian", "portuguese", "russian")
 LISTED_TERMS = 10
 
 
@@ -119,69 +112,20 @@ def _texts_with_topics(posts: DataFrame, settings: TopicSettings) -> tuple[DataF
             F.sum("score").alias("score"),
             F.min(brand_key(F.col("brand_mentioned"))).alias("brand"),
             F.coalesce(F.min(F.lower(F.left("language", F.lit(2)))), F.lit("")).alias("language"),
-            F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0).alias("tokens"),
+            spaced_tokens("text").alias("tokens"),
             _digest(),
         )
         .drop("text")
     )
-    segmented = materialize(_with_terms(texts, settings))
-    placed = segmented.select("digest", "language", F.posexplode("terms").alias("place", "term"))
-    named = materialize(
-        lookup_join(placed, _subjects(segmented, settings), ["term"], "semi")
-        .groupBy("digest", "language")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+    segmented = materialize(
+        with_terms(texts, "digest", settings.min_texts, settings.min_phrase_share)
     )
-    themes = measure(_themes(named, settings))
-    topics = (
-        lookup_join(named.withColumn("term", F.explode("terms")), themes, ["term"])
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_set("topic")).alias("topics"))
-    )
-    labelled = texts.join(topics, "digest", "left")
-    return labelled.withColumn("topics", F.coalesce("topics", no_strings())), themes.rows
-
-
-@built_once
-def _is_content(name: str) -> Column:
-    """Whether the named column holds letters, and no function word."""
-    lists = map(StopWordsRemover.loadDefaultStopWords, STOP_WORD_LANGUAGES)
-    listed = "', '".join(word.replace("'", r"\'") for word in sorted(set().union(*lists)))
-    return F.col(name).rlike(WORD) & F.expr(f"{name} NOT IN ('{listed}')")
-
-
-def _pairs(items: str, distance: int) -> Column:
-    """Each of ``items`` as ``a``, with the one so far after it, or null, as ``b``."""
-    later = F.slice(items, distance + 1, F.size(items))
-    return F.zip_with(items, later, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-
-
-def _with_terms(texts: DataFrame, settings: TopicSettings) -> DataFrame:
-    """Replace ``tokens`` by distinct ``terms``, in which tokens that belong together are joined."""
-
-    def in_how_many_texts(found: Column, *names: str) -> DataFrame:
-        counted = texts.select(found.alias(*names)).groupBy(*names).count()
-        return counted.where(F.col("count") >= settings.min_texts)
-
-    words = in_how_many_texts(F.explode(F.array_distinct("tokens")), "word")
-    words = materialize(words.where(_is_content("word")))
-    phrases = in_how_many_texts(F.inline(F.array_distinct(_pairs("tokens", 1))), "a", "b")
-    for side in "ab":
-        phrases = lookup_join(phrases, words.toDF(side, f"with_{side}"), [side])
-    bound = F.col("count") >= F.greatest("with_a", "with_b") * settings.min_phrase_share
-    neighbours = texts.select("digest", F.posexplode(_pairs("tokens", 1))).select("*", "col.*")
-    joints = (
-        lookup_join(neighbours, phrases.where(bound).select("a", "b"), ["a", "b"], "semi")
-        .groupBy("digest")
-        .agg(F.collect_list("pos").alias("joints"))
-    )
-
-    def closed(token: Column, place: Column) -> Column:
-        return F.concat(token, F.when(F.array_contains("joints", place), " ").otherwise("\n"))
-
-    lines = F.array_join(F.transform("tokens", closed), "")
-    written = F.regexp_replace(lines, f" (?=[{UNSPACED}])", "")
-    terms = {"terms": F.array_distinct(F.split(written, "\n"))}
-    return evaluate_once(texts.join(joints, "digest", "left"), terms).drop("tokens", "joints")
+    subjects = _subjects(segmented, settings).withColumn("subject", F.col("term"))
+    named = materialize(translate_items(segmented.drop("brand"), "digest", "terms", subjects))
+    themes = materialize(_themes(named, settings))
+    labelled = translate_items(named, "digest", "terms", themes.select("term", "topic"))
+    topics = F.sort_array(F.array_distinct("terms"))
+    return labelled.withColumn("topics", topics).drop("terms"), themes
 
 
 def _subjects(texts: DataFrame, settings: TopicSettings) -> DataFrame:
@@ -189,19 +133,19 @@ def _subjects(texts: DataFrame, settings: TopicSettings) -> DataFrame:
     uses, most = F.col("uses"), F.col("most_of_one_brand")
     brands = texts.groupBy("brand").count()
     largest_share = brands.agg(F.max("count") / F.sum("count")).first()[0] or 0
-    sums = {
-        "uses": F.count("*"),
-        "in_tag": F.count_if(F.lower("brand").contains(F.col("term"))),
-        "scored": F.count("tone"),
-        "score": F.sum("tone"),
-    }
+    sums = {"uses": F.count("*"), "scored": F.count("tone"), "score": F.sum("tone")}
+    in_tag = F.when(F.lower("brand").contains(F.col("term")), uses).otherwise(0)
     return (
         texts.withColumns({"tone": F.try_divide("score", "scored"), "term": F.explode("terms")})
         .groupBy("term", "brand")
         .agg(*(value.alias(name) for name, value in sums.items()))
         .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in sums), F.max(uses).alias("most_of_one_brand"))
-        .where(_is_content("term") & (uses >= settings.min_texts))
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            F.sum(in_tag).alias("in_tag"),
+            F.max(uses).alias("most_of_one_brand"),
+        )
+        .where(is_content("term") & (uses >= settings.min_texts))
         .where(~is_true(F.abs(F.try_divide("score", "scored")) > settings.max_tone))
         .where(F.col("in_tag") < uses * settings.max_tag_share)
         .where(most < uses * max(settings.max_brand_share, 2 * largest_share))
@@ -212,10 +156,10 @@ def _subjects(texts: DataFrame, settings: TopicSettings) -> DataFrame:
 def _links(named: DataFrame, settings: TopicSettings) -> DataFrame:
     """The pairs ``a`` and ``b`` of subjects that meet in both orders, more often than by chance."""
     a, b, met, expected = map(F.col, ("a", "b", "meetings", "expected"))
-    nearby = F.concat(*(_pairs("terms", step) for step in range(1, settings.span + 1)))
+    nearby = F.slice("terms", F.col("place") + 2, settings.span)
     meetings = materialize(
-        named.select("language", F.inline(nearby))
-        .where(b.isNotNull())
+        named.select("language", "terms", F.posexplode("terms").alias("place", "a"))
+        .select("language", a, F.explode(nearby).alias("b"))
         .select("language", F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), a < b)
         .toDF("language", "a", "b", "in_order")
         .groupBy("language", a, b)

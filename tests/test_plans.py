@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.plans import graphs, joins, ranking, scratch
-from earshot.schemas import LONG, REAL, TEXT, record
+from earshot.plans import graphs, joins, lookups, ranking, scratch
+from earshot.schemas import LONG, REAL, TEXT, TEXTS, record
 from earshot.session import temporary_settings
 from tests.support import frame, plan_of, rows
 
@@ -54,6 +54,14 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_its_hot_key_is_spread(spar
     assert sum(loads.values()) == 8000 and max(loads.values()) <= 3000
 
 
+def test_translated_items_keep_their_order_and_repeats(spark, any_size):
+    lists = [["b", "x", "a", None, "b"], [], None, ["x"], ["a"]]
+    given = table(spark, record(number=LONG, items=TEXTS), list(enumerate(lists)))
+    lookup = table(spark, record(item=TEXT, code=LONG), [("a", 1), ("b", 2), ("c", 3)])
+    translated = lookups.translate_items(given, "number", "items", lookup)
+    assert dict(translated.collect()) == {0: [2, 1, 2], 1: [], 2: [], 3: [], 4: [1]}
+
+
 def test_measuring_counts_rows_and_the_bytes_of_their_text(spark):
     wide = spark.range(10).select(
         F.repeat(F.lit("é"), 500).alias("a"), F.array(F.lit("x" * 1000)).alias("b")
