@@ -87,8 +87,12 @@ def post_topics(raw: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> D
     """The ``id`` and the ``topics`` of each post that has a text. A post may have none."""
     posts = materialize(_latest_texts(raw))
     texts, _ = _texts_with_topics(posts, settings)
-    keyed = posts.select("id", _digest())
-    return lookup_join(keyed, texts.select("digest", "topics"), ["digest"]).select("id", "topics")
+    # A text that was posted once has its post's id with it. Only the others need a join.
+    copied = F.when(F.col("posts") > 1, F.col("digest")).alias("digest")
+    texts = materialize(texts.select("id", "topics", copied))
+    shared = texts.dropna(subset="digest").drop("id")
+    copies = lookup_join(posts.select("id", _digest()), shared, ["digest"])
+    return texts.where(F.col("digest").isNull()).unionByName(copies).drop("digest")
 
 
 def _digest() -> Column:
@@ -103,10 +107,14 @@ def _latest_texts(raw: DataFrame) -> DataFrame:
 
 
 def _texts_with_topics(posts: DataFrame, settings: TopicSettings) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts with their posts, scores and ``topics``, and the terms of each topic."""
+    """The distinct texts with their posts, scores and ``topics``, and the terms of each topic.
+
+    A text's ``id`` is that of one of its posts.
+    """
     texts = materialize(
         posts.groupBy("text")
         .agg(
+            F.min("id").alias("id"),
             F.count("*").alias("posts"),
             F.count("score").alias("scored"),
             F.sum("score").alias("score"),

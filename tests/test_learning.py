@@ -152,6 +152,21 @@ def test_planted_themes_are_recovered_despite_a_flood_of_copies(spark):
     }
 
 
+def test_only_texts_with_several_posts_are_joined_back_to_them(spark, monkeypatch):
+    joined, lookup_join = [], topics.lookup_join
+
+    def join_and_note(posts, lookup, keys, *how):
+        if keys == ["digest"]:
+            joined.append(lookup.count())
+        return lookup_join(posts, lookup, keys, *how)
+
+    monkeypatch.setattr(topics, "lookup_join", join_and_note)
+    texts = {"a": "same", "b": "same", "c": "Same", "d": "", "e": "other"}
+    raw = raw_frame(spark, [post(name, text=text) for name, text in texts.items()] * 2)
+    assert sorted(map(tuple, topics.post_topics(raw).collect())) == [(name, []) for name in texts]
+    assert joined == [1]
+
+
 def test_a_subject_whose_partner_has_three_closer_ones_still_joins_its_theme(spark):
     themes = [[f"{theme}{term}" for term in "wxyz"] for theme in "abcd"]
     pairs = [pair for theme in themes for pair in permutations(theme, 2)] * 20
