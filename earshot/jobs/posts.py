@@ -18,7 +18,12 @@ from earshot.operators.messages import (
     letter_outcomes,
 )
 from earshot.operators.staging import inserted_posts, stage_posts, staging_rejects
-from earshot.operators.versions import deciding_changes, fresher_than, freshest_versions
+from earshot.operators.versions import (
+    deciding_changes,
+    fresher_than,
+    freshest_versions,
+    split_sole_versions,
+)
 from earshot.plans.execution import in_parallel
 from earshot.plans.joins import lookup_join
 from earshot.plans.scratch import materialize, materialize_with
@@ -60,12 +65,14 @@ def merge_posts(table: Table, versions: DataFrame) -> int:
     Only versions that win are written, so merging the same ones again touches no file.
     """
     table.recover()
-    incoming = freshest_versions(versions)
     if table.is_new():
         before = table.rows_written
-        table.replace(incoming)
+        sole, others = split_sole_versions(versions)
+        chosen = freshest_versions(others).hint("rebalance", "ingestion_date")
+        incoming = chosen.unionByName(sole, allowMissingColumns=True)
+        table.replace(incoming, aligned=table.is_aligned(sole))
         return table.rows_written - before
-    fresher = fresher_than(materialize(incoming), table.read())
+    fresher = fresher_than(materialize(freshest_versions(versions)), table.read())
     winners, counts = materialize_with(fresher, posts=F.count("*"))
     table.upsert(winners, ["id"], compact=False)
     return counts["posts"]

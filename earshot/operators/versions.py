@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.plans.joins import lookup_join
+from earshot.plans.joins import broadcast_limit, lookup_join
 from earshot.plans.ranking import greatest_per_key
+from earshot.plans.scratch import measure
 
 # What makes a version fresher: a later arrival, a later message, then counts, which only grow.
 FRESHNESS = (
@@ -37,6 +38,19 @@ def freshest_versions(posts: DataFrame) -> DataFrame:
     return freshest.select(*schemas.RAW_POSTS.names, "message_id")
 
 
+def split_sole_versions(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are known to be the only version of their post, and all other rows.
+
+    Only hashes of the ids are shuffled. If too many repeat to be broadcast, no row is set apart.
+    """
+    hashed = posts.withColumn("_hash", F.xxhash64("id"))
+    repeated = measure(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.size_in_bytes > broadcast_limit(posts):
+        return posts.limit(0), posts
+    sole, others = (lookup_join(hashed, repeated, ["_hash"], how) for how in ("anti", "semi"))
+    return sole.drop("_hash"), others.drop("_hash")
+
+
 def fresher_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of ``incoming`` that are new or beat the stored version. Both have one row per id."""
     version = F.struct(*VERSION_ORDER)

@@ -117,7 +117,7 @@ def upsert_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
 def apply_post_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the raw table after its change records are applied."""
     replica = fresh_warehouse(spark).replica_posts
-    replica.append(raw_posts(spark, folder))
+    replica.append_scan(raw_posts(spark, folder))
     posts.apply_post_changes(replica, Inputs(spark, folder).read("post_changes"))
     return replica.read()
 
@@ -125,7 +125,7 @@ def apply_post_changes(spark: SparkSession, folder: str) -> DataFrame:
 def purge_raw_posts(spark: SparkSession, folder: str, as_of: date = TODAY) -> DataFrame:
     """A stored copy of the raw table after the posts older than 90 days are deleted."""
     warehouse = fresh_warehouse(spark)
-    warehouse.raw_posts.append(raw_posts(spark, folder))
+    warehouse.raw_posts.append_scan(raw_posts(spark, folder))
     retention.purge_raw_posts(warehouse, as_of)
     return warehouse.raw_posts.read().select(*schemas.RAW_POSTS.names)
 

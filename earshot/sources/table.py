@@ -44,6 +44,19 @@ WRITE_SETTINGS = {
     # A small write costs by the file rather than by the byte, so it should not end in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# A write needs no shuffle if it makes at most so many files for each partition, plus one for
+# every so many rows.
+FILES_PER_PARTITION, ROWS_PER_FILE = 4, 20_000
+# Such a write sorts each input split in memory, where rows take several times their stored size.
+SPLIT_SETTING, MAX_ALIGNED_SPLIT = "spark.sql.files.maxPartitionBytes", 32 * 1024 * 1024
+
+
+def write_settings(spark: SparkSession, aligned: bool) -> dict[str, str]:
+    """The SQL settings under which rows are read and written to a table."""
+    if not aligned:
+        return WRITE_SETTINGS
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {**WRITE_SETTINGS, SPLIT_SETTING: str(min(split, MAX_ALIGNED_SPLIT))}
 
 
 @dataclass(frozen=True)
@@ -94,11 +107,25 @@ class Table:
         """The partitions that hold rows or once did. Only the folder names are read."""
         return {self._partition_in(name) for name in self._folders()}
 
+    def is_aligned(self, rows: DataFrame) -> bool:
+        """Whether ``rows``, written as they lie, would make few or large files. This reads them."""
+        with temporary_settings(rows.sparkSession, write_settings(rows.sparkSession, True)):
+            placed = self._conform(rows).withColumn("_task", F.spark_partition_id())
+            sizes = placed.groupBy(self.partition_by, "_task").count()
+            totals = F.count("*"), F.count_distinct(F.struct(self.partition_by)), F.sum("count")
+            files, partitions, count = sizes.agg(*totals).first()
+        return files <= FILES_PER_PARTITION * partitions + (count or 0) / ROWS_PER_FILE
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self.recover()
         self._write(self._conform(rows), "append")
 
+    def append_scan(self, scan: DataFrame) -> None:
+        """Add rows that come straight from files, without a shuffle if they prove aligned."""
+        self.recover()
+        self._write(self._conform(scan), "append", self.is_aligned(scan))
+
     def append_beside_others(self, rows: DataFrame) -> None:
         """Add a few rows, while other threads or applications may be doing the same.
 
@@ -114,7 +141,7 @@ class Table:
         finally:
             draft.discard()
 
-    def append_once(self, rows: DataFrame, load_id: str) -> None:
+    def append_once(self, rows: DataFrame, load_id: str, aligned: bool = False) -> None:
         """Add the rows of a load exactly once, however often the load is tried.
 
         Rows carry their ``load_id``. A load that began but did not end adds only the rows that
@@ -130,9 +157,9 @@ class Table:
             given = [name for name in self.schema.names if name in rows.columns]
             with_load_id = schemas.record(self._stored_schema, load_id=schemas.TEXT)
             written = self._load(self.path, with_load_id).where(F.col("load_id") == load_id)
-            rows = rows.select(*given).exceptAll(written.select(*given))
+            rows, aligned = rows.select(*given).exceptAll(written.select(*given)), False
         folders.create(self.spark, begun)
-        self._write(self._conform(rows).withColumn("load_id", F.lit(load_id)), "append")
+        self._write(self._conform(rows).withColumn("load_id", F.lit(load_id)), "append", aligned)
         folders.create(self.spark, ended)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -185,7 +212,7 @@ class Table:
         """
         self._require_own()
         journal = folders.OwnFolder(self.spark, folders.join(self.path, "_journal"), "rewrite")
-        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+        with temporary_settings(rows.sparkSession, write_settings(rows.sparkSession, aligned)):
             arranged = self._sorted(self._gathered(self._conform(rows), aligned))
             arranged.write.save(folders.join(journal.path, "rows"), self.file_format)
         listed = F.array(*map(F.lit, partitions)).cast(T.ArrayType(self._partition_type))
@@ -341,7 +368,7 @@ class Table:
         logger.info("Writing %s (%s)", self.path, mode)
         self._claim_if_new()
         seen = Observation()
-        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+        with temporary_settings(rows.sparkSession, write_settings(rows.sparkSession, aligned)):
             rows = self._gathered(rows, aligned).observe(seen, F.count("*").alias("rows"), *figures)
             self._save(self._sorted(rows), self.path, mode)
         observed = seen.get

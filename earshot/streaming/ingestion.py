@@ -21,9 +21,10 @@ from earshot.operators.landing import flag_misfits, score_raw_posts, with_arriva
 from earshot.operators.messages import accepted_posts, dead_letters, decode_post_messages
 from earshot.operators.staging import inserted_posts, stage_posts, staging_rejects
 from earshot.plans.execution import cached, in_parallel
+from earshot.session import temporary_settings
 from earshot.sources import folders
 from earshot.sources.readers import read_raw_posts
-from earshot.sources.table import Table
+from earshot.sources.table import Table, write_settings
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.runner import DRAIN, EVERY_FIVE_MINUTES, start
 
@@ -40,16 +41,25 @@ def land_raw_posts(
     Posts that do not say when they arrived get ``load_time``, by default the time of their
     batch. Rows that the raw table cannot hold are quarantined with the reason.
     """
+    spark, raw = warehouse.spark, warehouse.raw_posts
 
     def write(batch: DataFrame, load_id: str) -> None:
         fits = F.col("reject_reason").isNull()
         posts = with_arrival_defaults(batch.where(fits), load_time or utc_now())
-        _append(load_id, (warehouse.raw_posts, posts), (warehouse.raw_rejects, batch.where(~fits)))
-
-    files = read_raw_posts(warehouse.spark, folder, file_format, streaming=True)
-    source = uuid5(NAMESPACE_URL, folders.full_name(warehouse.spark, folder))
+        in_parallel(
+            spark,
+            [
+                lambda: raw.append_once(posts, load_id, raw.is_aligned(posts)),
+                lambda: warehouse.raw_rejects.append_once(batch.where(~fits), load_id),
+            ],
+        )
+
+    files = read_raw_posts(spark, folder, file_format, streaming=True)
+    source = uuid5(NAMESPACE_URL, folders.full_name(spark, folder))
     checkpoint = warehouse.checkpoint(f"land_raw_posts-{source.hex}")
-    return start(flag_misfits(files), checkpoint, write, cadence)
+    # A stream splits its files by the settings that it was started with.
+    with temporary_settings(spark, write_settings(spark, aligned=True)):
+        return start(flag_misfits(files), checkpoint, write, cadence)
 
 
 def ingest_post_messages(
