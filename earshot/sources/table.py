@@ -38,6 +38,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 OWNER_MARK = "_earshot"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 READ_OPTIONS = {"mode": "FAILFAST", "wholetext": "true"}
+# Posts are mostly text and are stored in several layers, so the codec decides much of the volume.
+CODEC_SETTING, DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 WRITE_SETTINGS = {
     # Adaptive execution is what splits a hot date over many writers.
     "spark.sql.adaptive.enabled": "true",
@@ -214,7 +216,7 @@ class Table:
         journal = folders.OwnFolder(self.spark, folders.join(self.path, "_journal"), "rewrite")
         with temporary_settings(rows.sparkSession, write_settings(rows.sparkSession, aligned)):
             arranged = self._sorted(self._gathered(self._conform(rows), aligned))
-            arranged.write.save(folders.join(journal.path, "rows"), self.file_format)
+            arranged.write.save(folders.join(journal.path, "rows"), self.file_format, **self._codec)
         listed = F.array(*map(F.lit, partitions)).cast(T.ArrayType(self._partition_type))
         scope = self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias(self.partition_by))
         scope.write.save(folders.join(journal.path, "scope"), self.file_format)
@@ -280,6 +282,12 @@ class Table:
     def _partition_type(self) -> T.DataType:
         return schemas.TEXT if self.partition_by == WHOLE_COLUMN else schemas.DATE
 
+    @property
+    def _codec(self) -> dict[str, str]:
+        if self.file_format != "parquet":
+            return {}
+        return {"compression": self.spark.conf.get(CODEC_SETTING, None) or DEFAULT_CODEC}
+
     @property
     def _stored_schema(self) -> T.StructType:
         data = T.StructType([column for column in self.schema if column.name != self.partition_by])
@@ -377,6 +385,7 @@ class Table:
 
     def _save(self, rows: DataFrame, path: str, mode: str) -> None:
         options = {
+            **self._codec,
             "partitionOverwriteMode": "dynamic",
             "ignoreNullFields": "false",
             # With the default attempt id, a write would also commit what a killed one left behind.

@@ -1,13 +1,21 @@
 """Loads of posts move no more bytes than they must."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.jobs import posts
 from earshot.operators.versions import freshest_versions
+from earshot.queries import snapshot
 from earshot.session import temporary_settings
-from earshot.sources.table import MAX_ALIGNED_SPLIT, SPLIT_SETTING, Table, write_settings
+from earshot.sources.table import (
+    CODEC_SETTING,
+    MAX_ALIGNED_SPLIT,
+    SPLIT_SETTING,
+    Table,
+    write_settings,
+)
 from earshot.streaming.ingestion import land_raw_posts
 from tests.support import data_files, deliver, june, plan_of, post, raw_frame, rows, values
 
@@ -74,3 +82,21 @@ def test_a_first_merge_compares_only_ids_that_repeat(spark, warehouse, monkeypat
 @pytest.mark.parametrize("ids, kept", [("", 0), ("ab", 2), ("aa", 1)])
 def test_a_first_merge_in_which_no_id_or_every_id_repeats(spark, warehouse, ids, kept):
     assert posts.merge_posts(warehouse.current_posts, raw_frame(spark, map(post, ids))) == kept
+
+
+def test_a_warehouse_gets_its_posts_without_a_shuffle(spark, tmp_path, monkeypatch, write_plans):
+    deliver(tmp_path / "raw_social_posts.parquet", schemas.RAW_POSTS, [post()])
+    deliver(tmp_path / "brand_master.parquet", schemas.BRAND_MASTER, [{"brand_id": 1}])
+    monkeypatch.setattr(snapshot, "refresh_warehouse", lambda *_, **__: None)
+    raw = snapshot.loaded_warehouse(spark, str(tmp_path), june(30)).raw_posts
+    assert "Exchange" not in write_plans[raw.path] and values(raw.read(), "id") == ["p1"]
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({CODEC_SETTING: "snappy"}, "SNAPPY")])
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, warehouse, settings, codec):
+    raw = warehouse.raw_posts
+    with temporary_settings(spark, settings):
+        raw.append(raw_frame(spark, [post("kept"), post("gone")]))
+        raw.delete_where(F.col("id") == "gone")
+    (file,) = data_files(raw.path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
